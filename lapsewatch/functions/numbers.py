@@ -1,8 +1,9 @@
-"""Numeric expressions: missing values, exact money sums and drift terms."""
+"""Numeric expressions: missing values, exact money sums and drift terms.
 
-from __future__ import annotations
+A name that ends in ``_sql`` gives the expression as SQL text, for use in larger expressions.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,22 +11,32 @@ from pyspark.sql import functions as F
 from lapsewatch.config import PSI_EMPTY_SHARE
 
 
-def finite(value: str | Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < math.inf, value)
+def double_sql(value: float | None) -> str:
+    """A number as an exact SQL constant."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def finite_sql(column: str) -> str:
+    """A column as a double, null if it is NaN or infinite. Spark orders NaN above infinity."""
+    return f"if(abs(double(`{column}`)) < double('inf'), double(`{column}`), NULL)"
 
 
-def cents(amount: str | Column) -> Column:
-    """An amount of money in cents, as a double.
+def finite(column: str) -> Column:
+    return F.expr(finite_sql(column))
+
+
+def cents_sql(column: str) -> str:
+    """A column of money in cents, as a double, null if it is NaN or infinite.
 
     Doubles add whole numbers without error, so sums of cents are the same in any order and on any
     partitioning. Unlike a cast to decimal, this keeps fractions of a cent and very large amounts.
     """
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    scaled = amount * 100
-    whole = F.rint(scaled)
-    return F.when(whole / 100 == amount, whole).otherwise(scaled)
+    scaled = f"{finite_sql(column)} * 100"
+    return f"if(rint({scaled}) / 100 = `{column}`, rint({scaled}), {scaled})"
+
+
+def cents(column: str) -> Column:
+    return F.expr(cents_sql(column))
 
 
 def money_total(amount_in_cents: str | Column) -> Column:
@@ -41,11 +52,11 @@ def or_false(flag: str | Column) -> Column:
     return F.coalesce(flag, F.lit(False))
 
 
-def psi_share(count: Column, total: Column) -> Column:
+def psi_share_sql(count: str, total: str) -> str:
     """A bin's share of its side. An empty bin gets a small constant to keep the logarithm finite."""
-    return F.when(count > 0, F.try_divide(count, total)).otherwise(PSI_EMPTY_SHARE)
+    return f"if({count} > 0, try_divide({count}, {total}), {double_sql(PSI_EMPTY_SHARE)})"
 
 
-def psi_term(reference_share: Column, new_share: Column) -> Column:
+def psi_term_sql(reference_share: str, new_share: str) -> str:
     """One bin's contribution to the population stability index."""
-    return (new_share - reference_share) * F.log(new_share / reference_share)
+    return f"({new_share} - {reference_share}) * ln({new_share} / {reference_share})"

@@ -2,28 +2,21 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml import Estimator, Model, PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import CUSTOMER, LABEL, PREDICTED, PROBABILITY, RFM_FEATURES, FeatureSet, Windows
-from lapsewatch.functions.risk import predicted_class
-from lapsewatch.models.preparation import VECTOR, FeaturePreparer, Preparation
-from lapsewatch.sources.storage import exists, read_document, shared_folder, write_document
+from lapsewatch.models.classifiers import fit_classifier, with_scores
+from lapsewatch.models.preparation import FeaturePreparer, Preparation
+from lapsewatch.sources.storage import exists, read_document, write_document
 
 MANIFEST = "manifest.json"
 
-# Tree fitting runs a job per tree level, so small inputs should not be spread thin, while large
-# ones must be cut fine enough for a task to hold its share.
-_FEWEST_ROWS_PER_TASK = 2_000
-_MOST_ROWS_PER_TASK = 500_000
-
 
 @dataclass(frozen=True)
 class ChurnModel:
@@ -34,22 +27,10 @@ class ChurnModel:
     path: str | None = None
 
     @classmethod
-    def fit(cls, labelled: DataFrame, features: FeatureSet | Preparation, classifier: Estimator) -> ChurnModel:
-        """Fit on stored labelled rows. Several models can share one already fitted preparation."""
-        spark = labelled.sparkSession
-        n_rows = labelled.count()
-        if n_rows == 0:
-            raise ValueError("there are no labelled customers to fit a model on")
-        preparation = features if isinstance(features, Preparation) else FeaturePreparer(features).fit(labelled)
-
-        # Boosting cuts its growing lineage by checkpointing to the shared folder.
-        shared_folder(spark)
-        busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-        tasks = max(busy_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-        # Seeded sampling inside the classifier repeats only if rows lie in the same order.
-        arranged = labelled.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER)
-        fitted = classifier.fit(preparation.transform(arranged).select(VECTOR, LABEL))
-        return cls(PipelineModel([preparation, fitted]))
+    def fit(cls, labelled: DataFrame, features: FeatureSet, classifier: Estimator) -> ChurnModel:
+        """Fit preparation and classifier on stored labelled rows."""
+        preparation = FeaturePreparer(features).fit(labelled)
+        return cls(PipelineModel([preparation, fit_classifier(classifier, preparation.transform(labelled))]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnModel:
@@ -83,9 +64,8 @@ class ChurnModel:
         """Add ``churn_probability`` and ``predicted_churn``. An absent feature counts as missing."""
         types = dict.fromkeys(self.features.numerical, "double") | dict.fromkeys(self.features.categorical, "string")
         absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in customers.columns}
-        probability = vector_to_array(F.col("probability"))[1].alias(PROBABILITY)
-        scored = self.stages.transform(customers.withColumns(absent)).select(*customers.columns, probability)
-        return scored.withColumn(PREDICTED, predicted_class())
+        scored = with_scores(self.classifier, self.preparation.transform(customers.withColumns(absent)))
+        return scored.select(*customers.columns, PROBABILITY, PREDICTED)
 
     def predict(self, customers: DataFrame, keys: Sequence[str] = (CUSTOMER,)) -> DataFrame:
         """Predictions as callers get them: keys, the three headline features, probability and ``is_churn``."""

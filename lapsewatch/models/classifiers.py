@@ -1,20 +1,33 @@
-"""Spark ML classifiers set up for the churn label."""
+"""Spark ML classifiers set up for the churn label, and how they are fitted and applied."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lapsewatch.config import LABEL, SEED, Boosting
+from lapsewatch.config import CUSTOMER, LABEL, PREDICTED, PROBABILITY, SEED, Boosting
+from lapsewatch.functions.risk import predicted_class
 from lapsewatch.models.preparation import VECTOR
+from lapsewatch.sources.storage import shared_folder
 
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL}
 _THRESHOLD_CANDIDATES = 64
 
+# Tree fitting runs a job per tree level, so small inputs should not be spread thin, while large
+# ones must be cut fine enough for a task to hold its share.
+_FEWEST_ROWS_PER_TASK = 2_000
+_MOST_ROWS_PER_TASK = 500_000
+
 
 def boosted_trees(settings: Boosting) -> GBTClassifier:
     return GBTClassifier(
@@ -54,3 +67,22 @@ def logistic_regression(n_rows: int) -> LogisticRegression:
     Spark averages the loss over the rows, so the penalty is divided by their number.
     """
     return LogisticRegression(**_COLUMNS, regParam=1 / n_rows, standardization=False, tol=1e-10, maxIter=200)
+
+
+def fit_classifier(classifier: Estimator, prepared: DataFrame) -> Model:
+    """Fit on prepared rows, with the same result however they are partitioned or ordered."""
+    spark = prepared.sparkSession
+    n_rows = prepared.count()
+    if n_rows == 0:
+        raise ValueError("there are no labelled customers to fit a model on")
+    # Boosting cuts its growing lineage by checkpointing to the shared folder.
+    shared_folder(spark)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+    tasks = max(busy_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    return classifier.fit(prepared.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).select(VECTOR, LABEL))
+
+
+def with_scores(classifier: Model, prepared: DataFrame) -> DataFrame:
+    """Add ``churn_probability`` and ``predicted_churn`` to prepared rows."""
+    probability = vector_to_array(F.col(classifier.getProbabilityCol()))[1].alias(PROBABILITY)
+    return classifier.transform(prepared).select(*prepared.columns, probability).withColumn(PREDICTED, predicted_class())

@@ -49,16 +49,12 @@ def explain(customers: DataFrame, forest: Forest, columns: Mapping[str, Column]
 def contribution_rows(explained: DataFrame, keep: Sequence[str] = (CUSTOMER,)) -> DataFrame:
     """One row per customer and feature, with the feature's value as a number or as text."""
 
-    def row(name: str) -> Column:
-        is_text = isinstance(explained.schema[name].dataType, StringType)
-        return F.struct(
-            F.lit(name).alias("feature"),
-            (F.lit(None) if is_text else F.col(name)).cast("double").alias("numeric_value"),
-            (F.col(name) if is_text else F.lit(None)).cast("string").alias("text_value"),
-            _contribution(name).alias("contribution"),
-        )
+    def row(name: str) -> str:
+        number, text = ("NULL", name) if isinstance(explained.schema[name].dataType, StringType) else (name, "NULL")
+        values = f"double({number}) AS numeric_value, string({text}) AS text_value"
+        return f"struct('{name}' AS feature, {values}, {CONTRIBUTIONS}.{name} AS contribution)"
 
-    return explained.select(*keep, F.inline(F.array(*map(row, _features(explained)))), "base_value")
+    return explained.selectExpr(*keep, f"inline(array({', '.join(map(row, _features(explained)))}))", "base_value")
 
 
 def importance(explained: DataFrame) -> DataFrame:
@@ -94,19 +90,12 @@ def distribution(explained: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def top_reasons(explained: DataFrame, k: int = 3) -> DataFrame:
     """Each customer's ``k`` largest contributions in either direction, ranked within the row."""
-    names = _features(explained)
-    reasons = (
-        F.struct(
-            (-F.round(F.abs(_contribution(name)), 9)).alias("order"),
-            F.lit(name).alias("feature"),
-            _contribution(name).alias("contribution"),
-        )
-        for name in names
-    )
-    log_odds = reduce(operator.add, map(_contribution, names), F.col("base_value"))
-    strongest = F.posexplode(F.slice(F.sort_array(F.array(*reasons)), 1, k)).alias("place", "reason")
-    return explained.select(CUSTOMER, "base_value", probability_of(log_odds).alias(PROBABILITY), strongest).select(
-        CUSTOMER, (F.col("place") + 1).alias("rank"), "reason.feature", "reason.contribution", "base_value", PROBABILITY
+    values = {name: f"{CONTRIBUTIONS}.{name}" for name in _features(explained)}
+    reasons = (f"struct(-round(abs({value}), 9), '{name}' AS feature, {value} AS contribution)" for name, value in values.items())
+    strongest = F.expr(f"posexplode(slice(sort_array(array({', '.join(reasons)})), 1, {k})) AS (place, reason)")
+    probability = probability_of(F.expr(" + ".join(["base_value", *values.values()]))).alias(PROBABILITY)
+    return explained.select(CUSTOMER, "base_value", probability, strongest).selectExpr(
+        CUSTOMER, "place + 1 AS rank", "reason.feature", "reason.contribution", "base_value", PROBABILITY
     )
 
 

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import UNKNOWN, FeatureSet
-from lapsewatch.functions.numbers import finite
 from lapsewatch.operators.encoding import category_counts
-from lapsewatch.operators.imputation import fill_numbers, fit_medians
+from lapsewatch.operators.imputation import fill_numbers, filled_sql, fit_medians
 from lapsewatch.operators.scaling import Scale, fit_standard
 from lapsewatch.session import concurrently
 
@@ -50,10 +49,8 @@ class Preparation(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def prepared_columns(self) -> dict[str, Column]:
         """Each feature as the classifier sees it: filled and, if it is a number, standardized."""
-        medians = self.getOrDefault("medians")
-        numbers = {
-            name: scale.apply(F.coalesce(finite(name), F.lit(medians[name]))) for name, scale in self.standard_scales().items()
-        }
+        medians, scales = self.getOrDefault("medians"), self.standard_scales()
+        numbers = {name: F.expr(scale.sql(filled_sql(name, medians[name]))) for name, scale in scales.items()}
         return numbers | {name: F.coalesce(name, F.lit(UNKNOWN)) for name in self.getOrDefault("categories")}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

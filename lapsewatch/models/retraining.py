@@ -25,7 +25,7 @@ from lapsewatch.sources.tables import Shop
 TRIGGERS = ("drift", "f1_dropped", "month_elapsed")
 _HISTORY_SCHEMA = (
     "version int, week date, triggers array<string>, snapshot timestamp_ntz, n_test bigint, f1 double, "
-    "roc_auc double, incumbent_roc_auc double, promoted boolean, in_service boolean"
+    "roc_auc double, incumbent_roc_auc double, promoted boolean, in_service boolean, model_dir string"
 )
 
 
@@ -93,7 +93,10 @@ def train_version(
 
 
 def version_history(registry: ModelRegistry) -> DataFrame:
-    """One row per version: why and on what it was trained, how well it did and whether it serves."""
+    """One row per version: why and on what it was trained, how well it did and whether it serves.
+
+    ``model_dir`` is relative to the registry.
+    """
     in_service = registry.in_service()
     rows = [
         (
@@ -105,6 +108,7 @@ def version_history(registry: ModelRegistry) -> DataFrame:
             record["incumbent_roc_auc"],
             record["promoted"],
             version == in_service,
+            registry.model_dir(version).removeprefix(f"{registry.path}/"),
         )
         for version, record in registry.versions().items()
     ]

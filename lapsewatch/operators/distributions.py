@@ -134,7 +134,7 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     found = (
-        frame.select(F.array(*(finite(F.col(name).cast("double")) for name in columns)).alias("values"))
+        frame.select(F.array(*map(finite, columns)).alias("values"))
         .select("values", F.inline(F.arrays_zip(first, second)).alias("a", "b"))
         .where(x.isNotNull() & y.isNotNull())
         .groupBy("a", "b")

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import FEATURES, PSI_BINS, PSI_DRIFT, PSI_EMPTY_SHARE, PSI_MODERATE, FeatureSet
-from lapsewatch.functions.numbers import or_false, or_zero, psi_share, psi_term
+from lapsewatch.functions.numbers import double_sql, or_false, psi_share_sql, psi_term_sql
 from lapsewatch.operators.encoding import CATEGORY_KEY, category_values
-from lapsewatch.operators.frames import numeric_values, small_table, stack
+from lapsewatch.operators.frames import aggregate, numeric_values, small_table, stack
+from lapsewatch.operators.joins import splittable_join
 from lapsewatch.operators.quantiles import approximate_quantiles, exact_quantiles
 
 logger = logging.getLogger(__name__)
@@ -52,22 +53,13 @@ def compare_numeric(baseline: DataFrame, values: DataFrame, by: Sequence[str] =
     Rows whose value is null or outside the edges fall in no bin but stay in the denominator, so
     they lower every share. ``psi`` is null without at least two edges.
     """
-    edges = F.col("edges")
-
-    def describe_bin(count: Column, place: Column) -> Column:
-        reference_share = psi_share(F.col("reference_counts")[place], F.col("reference_n"))
-        new_share = psi_share(count, F.col("n_rows"))
-        return F.struct(
-            place.alias("bin"),
-            edges[place].alias("lower_edge"),
-            edges[place + 1].alias("upper_edge"),
-            reference_share.alias("reference_share"),
-            new_share.alias("new_share"),
-            psi_term(reference_share, new_share).alias("term"),
-        )
-
-    psi = F.when(F.size("bins") > 0, F.aggregate("bins.term", F.lit(0.0), lambda total, term: total + term))
-    return _bin_counts(values, baseline, by, bins).withColumn("bins", F.transform("counts", describe_bin)).withColumn("psi", psi)
+    reference_share = psi_share_sql("reference_counts[bin]", "reference_n")
+    new_share = psi_share_sql("held", "n_rows")
+    described = f"""transform(counts, (held, bin) -> struct(
+        bin AS bin, edges[bin] AS lower_edge, edges[bin + 1] AS upper_edge, {reference_share} AS reference_share,
+        {new_share} AS new_share, {psi_term_sql(reference_share, new_share)} AS term))"""
+    psi = "if(size(bins) > 0, aggregate(bins.term, 0D, (total, term) -> total + term), NULL)"
+    return _bin_counts(values, baseline, by, bins).withColumn("bins", F.expr(described)).withColumn("psi", F.expr(psi))
 
 
 def numeric_drift(
@@ -86,16 +78,14 @@ def category_terms(reference: DataFrame, new: DataFrame, features: Sequence[str]
         category_values(frame, features).dropna().withColumn("is_new", F.lit(frame_is_new))
         for frame, frame_is_new in ((reference, False), (new, True))
     )
-    counts = sides.groupBy(*CATEGORY_KEY).agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("now"))
-    per_feature = counts.groupBy("feature").agg(F.sum("before").alias("all_before"), F.sum("now").alias("all_now"))
-    before, now = F.col("before"), F.col("now")
-    reference_share, new_share = psi_share(before, F.col("all_before")), psi_share(now, F.col("all_now"))
-    return counts.join(F.broadcast(per_feature), "feature").select(
+    counts = aggregate(sides, CATEGORY_KEY, n_reference="count_if(NOT is_new)", n_new="count_if(is_new)")
+    per_feature = aggregate(counts, ["feature"], all_reference="sum(n_reference)", all_new="sum(n_new)")
+    return counts.join(F.broadcast(per_feature), "feature").selectExpr(
         *CATEGORY_KEY,
-        F.when(before == 0, "new").when(now == 0, "missing").otherwise("both").alias("presence"),
-        reference_share.alias("reference_share"),
-        new_share.alias("new_share"),
-        psi_term(reference_share, new_share).alias("term"),
+        "CASE WHEN n_reference = 0 THEN 'new' WHEN n_new = 0 THEN 'missing' ELSE 'both' END AS presence",
+        f"{psi_share_sql('n_reference', 'all_reference')} AS reference_share",
+        f"{psi_share_sql('n_new', 'all_new')} AS new_share",
+        f"{psi_term_sql('reference_share', 'new_share')} AS term",
     )
 
 
@@ -121,32 +111,30 @@ def compare_categories(reference_counts: DataFrame, counts: DataFrame, by: Seque
     group starts from the index it would have with all of them missing, and each category that it
     does hold swaps its missing term for its real one.
     """
-    sizes = reference_counts.groupBy("feature").agg(F.sum("n").alias("size"))
-    share = F.col("n") / F.col("size")
-    known = reference_counts.join(F.broadcast(sizes), "feature").select(
-        *CATEGORY_KEY, share.alias("reference_share"), psi_term(share, F.lit(PSI_EMPTY_SHARE)).alias("missing_term")
+    empty = double_sql(PSI_EMPTY_SHARE)
+    per_feature = aggregate(reference_counts, ["feature"], total="sum(n)")
+    known = reference_counts.join(F.broadcast(per_feature), "feature").selectExpr(
+        *CATEGORY_KEY, "n / total AS reference_share", f"{psi_term_sql('reference_share', empty)} AS missing_term"
     )
-    all_missing = known.groupBy("feature").agg(F.sum("missing_term").alias("start"), F.count("*").alias("n_known"))
+    all_missing = aggregate(known, ["feature"], start="sum(missing_term)", n_known="count(*)")
 
     group = [*by, "feature"]
-    term = psi_term(F.coalesce("reference_share", F.lit(PSI_EMPTY_SHARE)), share)
-    held = (
-        counts.join(counts.groupBy(*group).agg(F.sum("n").alias("size")), group)
-        .join(known, list(CATEGORY_KEY), "left")
-        .groupBy(*group)
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(term - or_zero("missing_term")).alias("swapped"),
-            F.count("*").alias("n_held"),
-            F.count("reference_share").alias("n_shared"),
-        )
+    sized = splittable_join(counts, aggregate(counts, group, total="sum(n)"), group)
+    term = psi_term_sql(f"coalesce(reference_share, {empty})", "(n / total)")
+    held = aggregate(
+        sized.join(known, list(CATEGORY_KEY), "left"),
+        group,
+        n="sum(n)",
+        swapped=f"sum({term} - coalesce(missing_term, 0))",
+        n_held="count(*)",
+        n_shared="count(reference_share)",
     )
-    return held.join(F.broadcast(all_missing), "feature", "left").select(
+    return held.join(F.broadcast(all_missing), "feature", "left").selectExpr(
         *group,
         "n",
-        F.greatest(or_zero("start") + F.col("swapped"), F.lit(0.0)).alias("psi"),
-        (F.col("n_held") - F.col("n_shared")).alias("n_new_categories"),
-        (or_zero("n_known") - F.col("n_shared")).alias("n_missing_categories"),
+        "greatest(coalesce(start, 0) + swapped, 0) AS psi",
+        "n_held - n_shared AS n_new_categories",
+        "coalesce(n_known, 0) - n_shared AS n_missing_categories",
     )
 
 
@@ -181,29 +169,22 @@ def drift_report(
 
 def _bin_counts(values: DataFrame, baseline: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     """Count the values at or above each edge; a bin's count is the difference between two neighbours."""
-    edges, rounded = F.col("edges"), F.col("rounded")
-    last_place = F.size(edges) - 1
     # The last bin is closed, so only values strictly above the last edge have left it.
-    past_edge = [
-        F.count_if(F.when(last_place == k, rounded > F.get(edges, k)).otherwise(rounded >= F.get(edges, k)))
-        for k in range(bins + 1)
-    ]
-    counts = F.transform(F.slice("past_edge", 1, F.greatest(last_place, F.lit(0))), lambda past, k: past - F.col("past_edge")[k + 1])
-    return (
-        values.join(F.broadcast(baseline.select("feature", "edges")), "feature", "left")
-        .withColumn("rounded", F.round("value", _DECIMALS))
-        .groupBy(*by, "feature")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.array(*past_edge).alias("past_edge"),
-        )
-        .join(F.broadcast(baseline), "feature", "left")
-        .withColumn("counts", counts)
-        .drop("past_edge")
+    past_edge = (
+        f"count_if(if(size(edges) = {k + 1}, rounded > get(edges, {k}), rounded >= get(edges, {k})))" for k in range(bins + 1)
+    )
+    with_edges = values.join(F.broadcast(baseline.select("feature", "edges")), "feature", "left")
+    tallies = aggregate(
+        with_edges.withColumn("rounded", F.round("value", _DECIMALS)),
+        [*by, "feature"],
+        n_rows="count(*)",
+        n="count(value)",
+        mean="avg(value)",
+        std="stddev_samp(value)",
+        past=f"array({', '.join(past_edge)})",
     )
+    counts = F.expr("transform(slice(edges, 2, size(edges)), (upper_edge, k) -> past[k] - past[k + 1])")
+    return tallies.join(F.broadcast(baseline), "feature", "left").withColumn("counts", counts).drop("past")
 
 
 def _localized(per_feature: DataFrame) -> DataFrame:

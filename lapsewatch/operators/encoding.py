@@ -18,8 +18,8 @@ CATEGORY_KEY = ("feature", "category")
 
 def category_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: the column's name as ``feature``, its text as ``category``."""
-    texts = [F.col(name).cast("string") for name in columns]
-    return frame.select(*keep, *texts).unpivot(list(keep), list(columns), *CATEGORY_KEY)
+    texts = (f"string(`{name}`) AS `{name}`" for name in columns)
+    return frame.selectExpr(*keep, *texts).unpivot(list(keep), None, *CATEGORY_KEY)
 
 
 def category_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +51,7 @@ def design_matrix(training: DataFrame, current: DataFrame, features: FeatureSet
     then by category, and only the slots that are set are listed. Both frames must be free of gaps.
     """
     scales = fit_standard(training, features.numerical)
-    standardized = F.array(*(scale.apply(F.col(name)) for name, scale in scales.items()))
+    standardized = F.array(*(F.expr(scale.sql(name)) for name, scale in scales.items()))
     numbers = (
         current.select(CUSTOMER, F.posexplode(standardized).alias("slot", "value"))
         .where(F.isnotnull("value"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapsewatch.config import CAMPAIGN, LABEL, PREDICTED, PROBABILITY, UNKNOWN, Campaign
 from lapsewatch.functions.numbers import finite, or_zero
 from lapsewatch.operators.ordering import running_totals
-from lapsewatch.operators.quantiles import SKETCH_ACCURACY
+from lapsewatch.operators.quantiles import SKETCH_ACCURACY, levels_sql
 
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
 
@@ -128,7 +128,7 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int =
     Each outcome's scores are replaced by ``points`` evenly spaced quantiles from a mergeable sketch.
     The error is one of rank, so it holds however the scores crowd or tie.
     """
-    levels = F.expr(f"array({', '.join(f'{(place + 0.5) / points!r}D' for place in range(points))})")
+    levels = F.expr(levels_sql([(place + 0.5) / points for place in range(points)]))
     churned = F.col(LABEL) == 1
 
     def quantiles(outcome: Column) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import AS_OF, CATEGORY, CUSTOMER, PURCHASED_AT, UNKNOWN, WINDOWS, Windows
-from lapsewatch.functions.numbers import cents, or_zero
-from lapsewatch.functions.times import in_observation_window, whole_days
+from lapsewatch.functions.numbers import cents_sql, finite_sql
+from lapsewatch.functions.times import in_observation_window
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.transactions import WEIGHT
 
 # The features that have no value when their denominator is zero.
@@ -29,27 +30,26 @@ def customer_features(transactions: DataFrame, by: Sequence[str] = (), windows:
     """One row per customer with a transaction in the window before the ``as_of`` column.
 
     ``by`` names further keys, such as a request id, that keep sets of transactions apart. A row
-    counts ``weight`` times if there is such a column. Nothing is imputed.
+    counts ``weight`` times if there is such a column. Days are whole 24-hour periods. Nothing is
+    imputed, and ``avg_review_score`` is 0 because the shop's tables hold no reviews.
 
     Distinct counts and modes come from two plain aggregations, first per value and then per
     customer. No set or list is built, so the heaviest customer is spread over all tasks.
     """
     keys = [*by, CUSTOMER, AS_OF]
     observed = in_observation_window(F.col(PURCHASED_AT), F.col(AS_OF), windows.observation_days)
-    totals = _per_customer(_per_value(transactions.where(F.isnotnull(CUSTOMER) & observed), keys), keys)
-    tenure = whole_days(F.col("first_purchase"), F.col(AS_OF))
-    return totals.select(
+    return _per_customer(_per_value(transactions.where(F.isnotnull(CUSTOMER) & observed), keys), keys).selectExpr(
         *keys,
-        whole_days(F.col("last_purchase"), F.col(AS_OF)).alias("recency"),
+        f"bigint(extract(DAY FROM {AS_OF} - last_purchase)) AS recency",
         "frequency",
-        (or_zero("paid_cents") / 100).alias("monetary"),
-        F.try_divide("paid_cents", F.col("paid_rows") * 100.0).alias("avg_order_value"),
-        or_zero("item_rows").alias("total_items_purchased"),
+        "coalesce(paid_cents, 0) / 100 AS monetary",
+        "try_divide(paid_cents, 100D * paid_rows) AS avg_order_value",
+        "coalesce(item_rows, 0) AS total_items_purchased",
         "num_unique_products",
-        F.try_divide("freight_cents", F.col("freight_rows") * 100.0).alias("avg_freight_value"),
-        tenure.alias("time_since_first_purchase_days"),
-        F.try_divide("frequency", tenure / 30).alias("order_velocity_per_month"),
-        F.lit(0.0).alias("avg_review_score"),
+        "try_divide(freight_cents, 100D * freight_rows) AS avg_freight_value",
+        f"bigint(extract(DAY FROM {AS_OF} - first_purchase)) AS time_since_first_purchase_days",
+        "try_divide(frequency, time_since_first_purchase_days / 30) AS order_velocity_per_month",
+        "0D AS avg_review_score",
         "customer_state",
         "most_frequent_product_category",
         "payment_type_mode",
@@ -64,60 +64,53 @@ def _per_value(transactions: DataFrame, keys: list[str]) -> DataFrame:
     Item measures are later read from the product facet and payment measures from the payment
     facet, so those two keep a null value when it comes with a measure.
     """
-    weight = F.col(WEIGHT) if WEIGHT in transactions.columns else F.lit(1)
+    weight = WEIGHT if WEIGHT in transactions.columns else "1"
     measures = {
-        "rows": weight,
-        "item_rows": F.when(F.isnotnull("order_item_id"), weight),
-        "freight_rows": F.when(F.isnotnull("freight_value"), weight),
-        "freight_cents": cents("freight_value") * weight,
-        "paid_rows": F.when(F.isnotnull("payment_value"), weight),
-        "paid_cents": cents("payment_value") * weight,
+        "n_rows": weight,
+        "item_rows": f"if(order_item_id IS NULL, NULL, {weight})",
+        "freight_rows": f"if({finite_sql('freight_value')} IS NULL, NULL, {weight})",
+        "freight_cents": f"{cents_sql('freight_value')} * {weight}",
+        "paid_rows": f"if({finite_sql('payment_value')} IS NULL, NULL, {weight})",
+        "paid_cents": f"{cents_sql('payment_value')} * {weight}",
     }
-    facet = F.col("facet")
-    needed = (
-        F.isnotnull("value")
-        | ((facet == "product") & F.coalesce("item_rows", "freight_rows").isNotNull())
-        | ((facet == "payment") & F.isnotnull("paid_rows"))
-    )
-    return (
-        transactions.withColumns(measures)
-        .unpivot([*keys, PURCHASED_AT, *measures], [F.col(c).alias(f) for f, c in _FACETS.items()], "facet", "value")
-        .where(needed)
-        .groupBy(*keys, "facet", "value")
-        .agg(
-            F.min(PURCHASED_AT).alias("first_purchase"),
-            F.max(PURCHASED_AT).alias("last_purchase"),
-            *(F.sum(name).alias(name) for name in measures),
+    columns = measures | {facet: f"string({column})" for facet, column in _FACETS.items()}
+    values = (
+        transactions.selectExpr(*keys, PURCHASED_AT, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
+        .unpivot([*keys, PURCHASED_AT, *measures], None, "facet", "value")
+        .where(
+            "value IS NOT NULL"
+            " OR facet = 'product' AND coalesce(item_rows, freight_rows) IS NOT NULL"
+            " OR facet = 'payment' AND paid_rows IS NOT NULL"
         )
     )
+    return aggregate(
+        values,
+        [*keys, "facet", "value"],
+        first_purchase=f"min({PURCHASED_AT})",
+        last_purchase=f"max({PURCHASED_AT})",
+        **{name: f"sum({name})" for name in measures},
+    )
 
 
 def _per_customer(tallies: DataFrame, keys: list[str]) -> DataFrame:
-    in_facet = {facet: F.col("facet") == facet for facet in _FACETS}
-    has_value = F.isnotnull("value")
-    most_rows_then_smallest = F.struct(F.negative("rows"), "value")
-
-    def total(facet: str, measure: str) -> Column:
-        return F.sum(F.when(in_facet[facet], F.col(measure))).alias(measure)
-
-    def n_values(facet: str) -> Column:
-        return F.count_if(in_facet[facet] & has_value)
-
-    def mode(facet: str) -> Column:
-        winner = F.min(F.when(in_facet[facet] & has_value, most_rows_then_smallest))
-        return F.coalesce(winner["value"], F.lit(UNKNOWN))
-
-    return tallies.groupBy(*keys).agg(
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-        n_values("order").alias("frequency"),
-        n_values("product").alias("num_unique_products"),
-        total("product", "item_rows"),
-        total("product", "freight_rows"),
-        total("product", "freight_cents"),
-        total("payment", "paid_rows"),
-        total("payment", "paid_cents"),
-        mode("state").alias("customer_state"),
-        mode("category").alias("most_frequent_product_category"),
-        mode("payment").alias("payment_type_mode"),
+    def mode(facet: str) -> str:
+        """The value on most rows, ties to the smallest."""
+        winner = f"min(struct(-n_rows, value)) FILTER (WHERE facet = '{facet}' AND value IS NOT NULL)"
+        return f"coalesce(({winner}).value, '{UNKNOWN}')"
+
+    return aggregate(
+        tallies,
+        keys,
+        first_purchase="min(first_purchase)",
+        last_purchase="max(last_purchase)",
+        frequency="count(value) FILTER (WHERE facet = 'order')",
+        num_unique_products="count(value) FILTER (WHERE facet = 'product')",
+        item_rows="sum(item_rows) FILTER (WHERE facet = 'product')",
+        freight_rows="sum(freight_rows) FILTER (WHERE facet = 'product')",
+        freight_cents="sum(freight_cents) FILTER (WHERE facet = 'product')",
+        paid_rows="sum(paid_rows) FILTER (WHERE facet = 'payment')",
+        paid_cents="sum(paid_cents) FILTER (WHERE facet = 'payment')",
+        customer_state=mode("state"),
+        most_frequent_product_category=mode("category"),
+        payment_type_mode=mode("payment"),
     )

@@ -1,4 +1,4 @@
-"""Reshaping helpers."""
+"""Small helpers for reshaping, aggregating and ranking frames."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lapsewatch.functions.numbers import finite
+from lapsewatch.functions.numbers import finite_sql
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -19,6 +19,22 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def aggregate(frame: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
+    """Group by columns and compute the named SQL aggregates.
+
+    Wide aggregations are written as SQL text because each operation on a ``Column`` costs a dozen
+    calls into the JVM, which adds up to seconds of planning.
+    """
+    return frame.groupBy(*by).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
+
+
+def fits_one_task(frame: DataFrame) -> bool:
+    """Whether everything that the frame reads is, together, within Spark's size limit for broadcasts."""
+    budget = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())) <= budget
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or fitted statistics as a local relation, whose size Spark knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -31,8 +47,8 @@ def numeric_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
     ``name`` holds the column's name and ``value`` its value as a double, null unless finite.
     """
-    values = [finite(F.col(column).cast("double")).alias(column) for column in columns]
-    return frame.select(*keep, *values).unpivot(list(keep), list(columns), name, "value")
+    values = (f"{finite_sql(column)} AS `{column}`" for column in columns)
+    return frame.selectExpr(*keep, *values).unpivot(list(keep), None, name, "value")
 
 
 def with_share(counts: DataFrame, count: str) -> DataFrame:

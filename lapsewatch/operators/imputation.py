@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import UNKNOWN, FeatureSet
-from lapsewatch.functions.numbers import finite
+from lapsewatch.functions.numbers import double_sql, finite, finite_sql
 from lapsewatch.operators.encoding import category_counts
-from lapsewatch.operators.frames import numeric_values
+from lapsewatch.operators.frames import aggregate, numeric_values
 from lapsewatch.operators.quantiles import exact_quantiles
 
 
@@ -42,13 +42,17 @@ def fit_modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     return modes
 
 
+def filled_sql(column: str, fill: float) -> str:
+    return f"coalesce({finite_sql(column)}, {double_sql(fill)})"
+
+
 def fill_numbers(frame: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace missing numbers by a constant per column. The filled columns become doubles."""
-    return frame.withColumns({name: F.coalesce(finite(name), F.lit(float(fill))) for name, fill in fills.items()})
+    return frame.withColumns({name: F.expr(filled_sql(name, fill)) for name, fill in fills.items()})
 
 
 def columns_with_gaps(frame: DataFrame, columns: Sequence[str]) -> list[str]:
-    gaps = frame.agg(*(F.bool_or(finite(name).isNull()).alias(name) for name in columns)).first()
+    gaps = aggregate(frame, [], **{name: f"any({finite_sql(name)} IS NULL)" for name in columns}).first()
     return [name for name in columns if gaps[name]]
 
 

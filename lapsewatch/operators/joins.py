@@ -23,7 +23,7 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     would share one layout between those steps, and with it one task per key. Joining on the keys'
     hash as well changes no match, but gives the join a shuffle of its own.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
     joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
 

@@ -1,8 +1,9 @@
 """Running totals and ranks within groups of any size.
 
-A window partitioned by group sorts each group in one task. Here the rows are range-partitioned by
-group and order instead, so a large group spans many slices of equal size. The totals of the slices
-before a row, plus a window inside its own slice, give the same answer.
+A window partitioned by group sorts each group in one task, so it serves only inputs that are known
+to be small. All others are range-partitioned by group and order, which spreads a large group over
+many slices of equal size. The totals of the slices before a row, plus a window inside its own
+slice, give the same answer.
 """
 
 from __future__ import annotations
@@ -12,53 +13,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.frames import aggregate, fits_one_task
 from lapsewatch.sources.storage import materialize
 
-_SLICE = "_slice"
-
 
 def running_totals(
-    frame: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    weights: Sequence[str],
-    spanning: Column | None = None,
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str], spanning: str = "true"
 ) -> DataFrame:
     """For each weight column ``w``, add ``w_before``, ``w_through`` and ``w_total``.
 
     They sum the weight over the earlier rows of the row's group, over those and the row itself, and
     over the whole group. ``order`` must tell a group's rows apart.
 
-    ``spanning`` keeps only the rows whose span from ``w_before`` to ``w_through`` covers positions
-    of interest. It is applied to whole slices first, so slices without such a row are never sorted.
+    ``spanning`` is a condition that keeps only rows whose span from ``w_before`` to ``w_through``
+    covers positions of interest. Slices without such a row are dropped before they are sorted.
     """
+    if fits_one_task(frame):
+        return _windowed(frame, by, order, weights).where(spanning)
+
     # Range bounds come from a sample, so the slices are stored for both readers to agree on them.
-    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
-    slice_of_group = F.struct(_SLICE, *by)
+    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    slices = aggregate(sliced, [*by, "_slice"], **{w: f"sum({w})" for w in weights})
+    # Joining on a struct lets a null group value match itself.
+    part = f"struct({', '.join(['_slice', *by])}) AS _part"
+    offsets = _windowed(slices, by, ["_slice"], weights).where(spanning).selectExpr(part, "struct(*) AS _offsets")
+    rows = _windowed(sliced.selectExpr("*", part).join(offsets, "_part"), ["_slice", *by], order, weights)
 
-    group = Window.partitionBy(*by).orderBy(_SLICE)
-    slices = sliced.groupBy(*by, _SLICE).agg(*(F.sum(w).alias(w) for w in weights))
-    for w in weights:
-        through = F.sum(w).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        total = F.sum(w).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        slices = slices.withColumns({f"{w}_before": through - F.col(w), f"{w}_through": through, f"{w}_total": total})
-    if spanning is not None:
-        slices = slices.where(spanning)
+    def shifted(w: str) -> list[str]:
+        running = (f"_offsets.{w}_before + {name} AS {name}" for name in (f"{w}_before", f"{w}_through"))
+        return [*running, f"_offsets.{w}_total"]
 
-    # Joining on a struct lets a null group value match itself.
-    offsets = slices.withColumn(_SLICE, slice_of_group).drop(*by, *weights)
-    rows = sliced.withColumn(_SLICE, slice_of_group).join(offsets, _SLICE)
-    within = (
-        Window.partitionBy(F.col(_SLICE)[_SLICE], *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rows = rows.withColumns({f"{w}_through": F.col(f"{w}_before") + F.sum(w).over(within) for w in weights})
-    rows = rows.withColumns({f"{w}_before": F.col(f"{w}_through") - F.col(w) for w in weights}).drop(_SLICE)
-    return rows if spanning is None else rows.where(spanning)
+    return rows.selectExpr(*frame.columns, *(column for w in weights for column in shifted(w))).where(spanning)
 
 
 def with_positions(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 0, and the ``group_size``."""
+    """Add each row's ``position`` in its group, from 0."""
     counted = running_totals(frame.withColumn("_row", F.lit(1)), by, order, ["_row"])
-    return counted.select(*frame.columns, F.col("_row_before").alias("position"), F.col("_row_total").alias("group_size"))
+    return counted.selectExpr(*frame.columns, "_row_before AS position")
+
+
+def _windowed(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]) -> DataFrame:
+    ordered = Window.partitionBy(*by).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for w in weights:
+        through = F.sum(w).over(so_far)
+        totals |= {f"{w}_before": through - F.col(w), f"{w}_through": through, f"{w}_total": F.sum(w).over(whole)}
+    return frame.withColumns(totals)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from lapsewatch.operators.frames import aggregate, fits_one_task
 from lapsewatch.operators.ordering import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -17,7 +15,7 @@ SKETCH_ACCURACY = 10_000
 
 def value_counts(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """How often, as ``n``, each non-null value occurs in each group."""
-    return values.where(F.isnotnull("value")).groupBy(*by, "value").agg(F.count("*").alias("n"))
+    return aggregate(values.where("value IS NOT NULL"), [*by, "value"], n="count(*)")
 
 
 def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
@@ -26,29 +24,27 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float
 
 
 def quantiles_of_counts(counts: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
-    """Exact quantiles from :func:`value_counts`.
+    """Exact quantiles from :func:`value_counts`. Level q interpolates linearly at position q * (n - 1).
 
-    Level q interpolates linearly at position q * (n - 1) of the sorted values. Spark's
-    ``percentile`` gives the same numbers but holds a group's distinct values in one task's memory.
+    Spark's ``percentile`` holds a group's distinct values in one task's memory, so it serves only
+    inputs that are known to be small. Otherwise running counts find the values on either side of
+    each position.
     """
-    last = F.col("n_total") - 1
-    positions = [last * level for level in levels]
+    if fits_one_task(counts):
+        return aggregate(counts, by, n="sum(n)", quantiles=f"percentile(value, {levels_sql(levels)}, n)").where("n > 0")
 
-    def covers(rank: Column) -> Column:
-        return (F.col("n_before") <= rank) & (rank < F.col("n_through"))
+    def covers(rank: str) -> str:
+        return f"{rank} BETWEEN n_before AND n_through - 1"
 
-    def interpolated(position: Column) -> Column:
-        below = F.max(F.when(covers(F.floor(position)), F.col("value")))
-        above = F.max(F.when(covers(F.ceil(position)), F.col("value")))
-        return below + (above - below) * (position - F.floor(position))
+    def interpolated(position: str) -> str:
+        below, above = (f"max(value) FILTER (WHERE {covers(f'{side}({position})')})" for side in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * ({position} - floor({position}))"
 
-    wanted = reduce(operator.or_, (covers(F.floor(p)) | covers(F.ceil(p)) for p in positions))
-    return (
-        running_totals(counts.select(*by, "value", "n"), by, ["value"], ["n"], spanning=wanted)
-        .groupBy(*by, "n_total")
-        .agg(F.array(*map(interpolated, positions)).alias("quantiles"))
-        .withColumnRenamed("n_total", "n")
-    )
+    positions = [f"{float(level)}D * (n_total - 1)" for level in levels]
+    wanted = " OR ".join(covers(f"{side}({position})") for position in positions for side in ("floor", "ceil"))
+    neighbours = running_totals(counts.select(*by, "value", "n"), by, ["value"], ["n"], spanning=wanted)
+    found = aggregate(neighbours, [*by, "n_total"], quantiles=f"array({', '.join(map(interpolated, positions))})")
+    return found.withColumnRenamed("n_total", "n")
 
 
 def approximate_quantiles(
@@ -58,11 +54,11 @@ def approximate_quantiles(
 
     Each estimate is one of the values, at most n / accuracy ranks off. Levels 0 and 1 are exact.
     """
-    sketch = F.percentile_approx("value", [float(level) for level in levels], accuracy)
-    extremes = {0: F.min("value"), 1: F.max("value")}
-    estimates = [extremes.get(level, sketch[place]) for place, level in enumerate(levels)]
-    return (
-        values.where(F.isnotnull("value"))
-        .groupBy(*by)
-        .agg(F.count("*").alias("n"), F.array(*estimates).alias("quantiles"))
-    )
+    sketch = f"percentile_approx(value, {levels_sql(levels)}, {accuracy})"
+    extremes = {0: "min(value)", 1: "max(value)"}
+    estimates = (extremes.get(level, f"{sketch}[{place}]") for place, level in enumerate(levels))
+    return aggregate(values.where("value IS NOT NULL"), by, n="count(*)", quantiles=f"array({', '.join(estimates)})")
+
+
+def levels_sql(levels: Sequence[float]) -> str:
+    return f"array({', '.join(f'{float(level)}D' for level in levels)})"

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numbers import double_sql
+from lapsewatch.operators.frames import aggregate, numeric_values
+
 
 class Scale(NamedTuple):
     """Maps x to (x - offset) / spread. The offset is ``None`` if there was nothing to fit."""
 
-    offset: float | None
-    spread: float
+    offset: float | None = None
+    spread: float = 1.0
 
-    def apply(self, value: Column) -> Column:
-        return (value - F.lit(self.offset).cast("double")) / self.spread
+    def sql(self, value: str) -> str:
+        return f"({value} - {double_sql(self.offset)}) / {double_sql(self.spread)}"
 
 
 def fit_standard(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Centre on the mean and divide by the population standard deviation."""
-    return _fit(frame, columns, F.avg, F.stddev_pop)
+    return _fit(frame, columns, "avg(value)", "stddev_pop(value)")
 
 
 def fit_min_max(frame: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
     """Map the fitted range to [0, 1]. Values outside it are not clipped."""
-    return _fit(frame, columns, F.min, lambda value: F.max(value) - F.min(value))
+    return _fit(frame, columns, "min(value)", "max(value) - min(value)")
 
 
 def rescale(frame: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
-    return frame.withColumns({name: scale.apply(F.col(name)) for name, scale in scales.items()})
-
-
-def _fit(
-    frame: DataFrame, columns: Sequence[str], offset: Callable[[Column], Column], spread: Callable[[Column], Column]
-) -> dict[str, Scale]:
-    """A constant column gets a spread of 1. Its extremes reveal it even when rounding hides it."""
+    return frame.withColumns({name: F.expr(scale.sql(f"`{name}`")) for name, scale in scales.items()})
 
-    def scale(name: str) -> Column:
-        value = F.col(name).cast("double")
-        fitted = F.when(F.min(value) < F.max(value), F.array(offset(value), spread(value)))
-        return fitted.otherwise(F.array(F.min(value), F.lit(1.0)))
 
-    return {name: Scale(*pair) for name, pair in zip(columns, frame.agg(*map(scale, columns)).first())}
+def _fit(frame: DataFrame, columns: Sequence[str], offset: str, spread: str) -> dict[str, Scale]:
+    """A constant column gets a spread of 1. Its extremes reveal it even when rounding error hides it."""
+    values = numeric_values(frame, columns)
+    fitted = aggregate(values, ["feature"], low="min(value)", high="max(value)", offset=offset, spread=spread).collect()
+    scales = {row.feature: Scale(row.offset, row.spread) if row.low != row.high else Scale(row.low) for row in fitted}
+    return dict.fromkeys(columns, Scale()) | scales

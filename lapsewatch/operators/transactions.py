@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import CATEGORY, CUSTOMER, PURCHASED_AT
-from lapsewatch.functions.numbers import cents, finite
-from lapsewatch.operators.frames import stack
+from lapsewatch.functions.numbers import cents, finite_sql
+from lapsewatch.operators.frames import aggregate, stack
 from lapsewatch.operators.joins import childless, splittable_join
 from lapsewatch.sources.schemas import TRANSACTION
 from lapsewatch.sources.tables import Shop
@@ -49,25 +49,25 @@ def customer_order_rows(shop: Shop) -> DataFrame:
 
 def distinct_orders(order_rows: DataFrame) -> DataFrame:
     """One row per order, with the number of ``copies`` in which it was exported."""
-    kept = [F.first(name).alias(name) for name in order_rows.columns if name != "order_id"]
-    return order_rows.groupBy("order_id").agg(*kept, F.count("*").alias("copies"))
+    kept = {name: f"first({name})" for name in order_rows.columns if name != "order_id"}
+    return aggregate(order_rows, ["order_id"], **kept, copies="count(*)")
 
 
 def item_rows(shop: Shop) -> DataFrame:
     """The items' transaction columns, with NaN and infinite amounts as null."""
-    amounts = (finite(name).alias(name) for name in ("price", "freight_value"))
-    return shop.items.select("order_id", "order_item_id", "product_id", *amounts)
+    amounts = (f"{finite_sql(name)} AS {name}" for name in ("price", "freight_value"))
+    return shop.items.selectExpr("order_id", "order_item_id", "product_id", *amounts)
 
 
 def payment_rows(shop: Shop) -> DataFrame:
     """The payments' transaction columns, with NaN and infinite amounts as null."""
-    amount = finite("payment_value").alias("payment_value")
-    return shop.payments.select("order_id", "payment_sequential", "payment_type", amount)
+    amount = f"{finite_sql('payment_value')} AS payment_value"
+    return shop.payments.selectExpr("order_id", "payment_sequential", "payment_type", amount)
 
 
 def billed_cents() -> Column:
     """An item's price plus freight in cents; null if either is missing."""
-    return cents(finite("price")) + cents(finite("freight_value"))
+    return cents("price") + cents("freight_value")
 
 
 def transaction_view(shop: Shop) -> DataFrame:
@@ -88,19 +88,16 @@ def weighted_orders(shop: Shop) -> DataFrame:
     With c copies, i item rows and p payment rows, the order is on c * i * p rows, each item row on
     c * p and each payment row on c * i. An order without items or payments counts 1 for them.
     """
-    lines = stack(
-        [shop.items.select("order_id", F.lit(True).alias("is_item")), shop.payments.select("order_id", F.lit(False).alias("is_item"))]
-    )
-    sizes = lines.groupBy("order_id").agg(F.count_if("is_item").alias("items"), F.count_if(~F.col("is_item")).alias("payments"))
-    copies, items, payments = F.col("copies"), F.greatest("items", F.lit(1)), F.greatest("payments", F.lit(1))
+    lines = shop.items.selectExpr("order_id", "true AS is_item").union(shop.payments.selectExpr("order_id", "false"))
+    sizes = aggregate(lines, ["order_id"], items="count_if(is_item)", payments="count_if(NOT is_item)")
     return (
-        distinct_orders(with_customers(shop.orders, shop.accounts))
+        distinct_orders(with_customers(shop.orders, shop.accounts).select(*PART_COLUMNS["order"]))
         .join(sizes, "order_id", "left")
-        .select(
+        .selectExpr(
             *PART_COLUMNS["order"],
-            (copies * items * payments).alias("order_weight"),
-            (copies * payments).alias("item_weight"),
-            (copies * items).alias("payment_weight"),
+            "copies * greatest(items, 1) * greatest(payments, 1) AS order_weight",
+            "copies * greatest(payments, 1) AS item_weight",
+            "copies * greatest(items, 1) AS payment_weight",
         )
     )
 
@@ -116,7 +113,7 @@ def weighted_transactions(shop: Shop, orders: DataFrame) -> DataFrame:
     """
 
     def attach(lines: DataFrame, part: str) -> DataFrame:
-        owners = orders.select("order_id", CUSTOMER, PURCHASED_AT, F.col(f"{part}_weight").alias(WEIGHT))
+        owners = orders.selectExpr("order_id", CUSTOMER, PURCHASED_AT, f"{part}_weight AS {WEIGHT}")
         return splittable_join(lines, owners, ["order_id"]).drop("order_id").withColumn(PART, F.lit(part))
 
     heads = orders.withColumnRenamed("order_weight", WEIGHT).drop("item_weight", "payment_weight")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import AS_OF
 from lapsewatch.functions.fields import csv_fields, without_byte_order_mark
-from lapsewatch.functions.numbers import or_false
 from lapsewatch.operators.joins import splittable_join
 from lapsewatch.operators.validation import type_transactions
 from lapsewatch.sources.schemas import TRANSACTION
@@ -30,21 +29,20 @@ def conform_uploads(lines: DataFrame) -> DataFrame:
             "header_no",
             AS_OF,
             F.array_size("names").alias("width"),
-            F.array(*(F.array_position("names", name).cast("int") - 1 for name in TRANSACTION.names)).alias("places"),
+            F.transform(F.lit(TRANSACTION.names), lambda name: F.array_position("names", name) - 1).alias("places"),
         )
     )
     records = (
         splittable_join(lines.where(F.col("line") != ""), headers, ["upload_id"])
         .where(F.col("line_no") > F.col("header_no"))
         .withColumn("fields", csv_fields(F.col("line")))
+        .withColumn("malformed", F.expr("(array_size(fields) = width) IS NOT TRUE"))
     )
-    intact = or_false(F.array_size("fields") == F.col("width"))
-
-    def text(place: int) -> Column:
-        return F.when(intact, F.nullif(F.get("fields", F.col("places")[place]), F.lit("")))
-
-    columns = (text(place).alias(name) for place, name in enumerate(TRANSACTION.names))
-    return records.select(*LINE_KEY, (~intact).alias("malformed"), *columns, AS_OF, "line")
+    texts = (
+        f"if(malformed, NULL, nullif(get(fields, int(places[{place}])), '')) AS {name}"
+        for place, name in enumerate(TRANSACTION.names)
+    )
+    return records.selectExpr(*LINE_KEY, "malformed", *texts, AS_OF, "line")
 
 
 def validate_uploads(conformed: DataFrame) -> DataFrame:

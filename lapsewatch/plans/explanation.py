@@ -13,8 +13,8 @@ from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.training import MODEL_FOLDER, SPLIT_FOLDER, fit_with_holdout
 from lapsewatch.operators import evaluation, snapshots
 from lapsewatch.operators.splits import TEST, rows_of
-from lapsewatch.plans.features import features_as_of, shop_and_snapshot
-from lapsewatch.plans.training import saved_model
+from lapsewatch.plans.features import features_as_of
+from lapsewatch.plans.inputs import saved_model, shop_and_snapshot
 from lapsewatch.sources.storage import materialize, new_folder, store_tables
 from lapsewatch.sources.tables import read_table
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.config import FEATURES
 from lapsewatch.operators import distributions, profiling, snapshots
 from lapsewatch.operators.distributions import AMOUNTS, CHARTED_MEASURES, DESCRIBED_MEASURES, shop_measures
-from lapsewatch.plans.features import shop_and_snapshot
+from lapsewatch.plans.inputs import shop_and_snapshot
 from lapsewatch.session import concurrently
 from lapsewatch.sources.storage import new_folder, store_table
 from lapsewatch.sources.tables import read_shop, read_table

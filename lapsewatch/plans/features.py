@@ -3,29 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch.config import AS_OF, CUSTOMER, FEATURES, LABEL, SCORING_DATE, SEED, WINDOWS, Windows
 from lapsewatch.functions.risk import MONITORING_RISK, has_probability, risk_level
 from lapsewatch.functions.times import day_of
 from lapsewatch.operators import histories, labels, lifetime, snapshots, transactions
+from lapsewatch.plans.inputs import shop_and_snapshot
 from lapsewatch.sources.csv_files import write_csv
 from lapsewatch.sources.storage import materialize, new_folder, store_table
-from lapsewatch.sources.tables import Shop, read_shop, read_table
-
-
-def shop_and_snapshot(spark: SparkSession, data_dir: str, windows: Windows = WINDOWS) -> tuple[Shop, datetime | None]:
-    shop = read_shop(spark, data_dir)
-    return shop, labels.training_snapshot(shop.orders, windows)
-
-
-def labelled_customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The given columns of the training table, or all of them, stored for jobs that read it repeatedly."""
-    table = snapshots.training_table(*shop_and_snapshot(spark, data_dir))
-    return materialize(table.select(*columns) if columns else table)
+from lapsewatch.sources.tables import read_shop, read_table
 
 
 def transaction_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +25,14 @@ def transaction_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction rows of the observation window, for tracing a training feature to its source."""
-    return labels.observation_window(*_view_and_snapshot(spark, data_dir))
+    shop, snapshot = shop_and_snapshot(spark, data_dir)
+    return transactions.transaction_view(replace(shop, orders=labels.observation_window(shop.orders, snapshot)))
 
 
 def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction rows of the prediction window, which decide who counts as retained."""
-    return labels.prediction_window(*_view_and_snapshot(spark, data_dir))
+    shop, snapshot = shop_and_snapshot(spark, data_dir)
+    return transactions.transaction_view(replace(shop, orders=labels.prediction_window(shop.orders, snapshot)))
 
 
 def training_table(
@@ -151,8 +143,3 @@ def sample_customer_histories(spark: SparkSession, data_dir: str, draws: int = 5
 def most_dormant_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the customer whose last purchase lies furthest back."""
     return histories.most_dormant_history(read_shop(spark, data_dir))
-
-
-def _view_and_snapshot(spark: SparkSession, data_dir: str) -> tuple[DataFrame, datetime | None]:
-    shop, snapshot = shop_and_snapshot(spark, data_dir)
-    return transactions.transaction_view(shop), snapshot

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lapsewatch.config import AS_OF
 from lapsewatch.operators import requests, uploads
 from lapsewatch.operators.profiling import column_profile
-from lapsewatch.session import concurrently
 from lapsewatch.sources.csv_files import read_shop_csv
 from lapsewatch.sources.storage import materialize, new_folder, store_table, store_tables
 from lapsewatch.sources.tables import read_shop, read_table

@@ -14,7 +14,7 @@ from lapsewatch.operators.features import NULLABLE_FEATURES
 from lapsewatch.operators.imputation import impute_medians
 from lapsewatch.operators.snapshots import training_and_current
 from lapsewatch.plans.evaluation import RELEASE, classification_metrics, prediction_outcomes
-from lapsewatch.plans.features import labelled_customers, shop_and_snapshot
+from lapsewatch.plans.inputs import labelled_customers, shop_and_snapshot
 from lapsewatch.sources.json_files import append_new_lines
 from lapsewatch.sources.storage import new_folder
 from lapsewatch.sources.tables import read_table

@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lapsewatch.config import AS_OF, CUSTOMER, LABEL, PROBABILITY, SCORING_DATE
 from lapsewatch.functions.times import at
@@ -18,10 +17,11 @@ from lapsewatch.models.forest import Forest
 from lapsewatch.operators import requests, snapshots, uploads
 from lapsewatch.operators.features import customer_features
 from lapsewatch.operators.outreach import score_summary
-from lapsewatch.plans.training import saved_model
+from lapsewatch.plans.inputs import saved_model
 from lapsewatch.sources.csv_files import read_csv, write_csv
+from lapsewatch.sources.json_files import read_request_files, write_responses
 from lapsewatch.sources.schemas import TRANSACTION
-from lapsewatch.sources.storage import materialize, new_folder, store_tables
+from lapsewatch.sources.storage import materialize, new_folder, store_table, store_tables
 from lapsewatch.sources.tables import read_shop, read_table
 
 
@@ -81,18 +81,26 @@ def score_uploads(
 def score_requests(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Answer every request with a JSON document of predictions, kept in ``responses``, or put it in ``quarantine``."""
-    model = saved_model(spark, data_dir, model_dir)
-    delivered = read_table(spark, data_dir, "scoring_requests")
+    """Answer every request with one JSON document of predictions, or reject it.
+
+    The answers are written to ``responses.jsonl`` and the rejected requests to ``quarantine``.
+    """
+    return _answer(read_table(spark, data_dir, "scoring_requests"), saved_model(spark, data_dir, model_dir), out_dir)
+
+
+def score_request_files(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Answer a folder of files that each hold one request body, naming the ``file`` of every answer."""
+    delivered = read_request_files(spark, data_dir)
+    answers = _answer(delivered, ChurnModel.load(spark, model_dir), out_dir)
+    return answers.join(delivered.select("request_id", "file"), "request_id")
+
+
+def _answer(delivered: DataFrame, model: ChurnModel, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or new_folder(delivered.sparkSession, "scored-requests")
     parsed = materialize(requests.parse_requests(delivered))
     statuses = requests.request_statuses(parsed)
     features = requests.request_features(requests.request_transactions(parsed), model.windows)
     answers = materialize(requests.responses(statuses, model.predict(features, ["request_id", CUSTOMER])))
-    store_tables(
-        out_dir or new_folder(spark, "scored-requests"),
-        {
-            "responses": answers.where(F.isnotnull("response")).select("request_id", "response"),
-            "quarantine": requests.rejected_requests(delivered, statuses),
-        },
-    )
+    write_responses(answers, f"{out_dir}/responses.jsonl")
+    store_table(requests.rejected_requests(delivered, statuses), f"{out_dir}/quarantine")
     return answers

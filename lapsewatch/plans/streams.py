@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.config import LOGGED_FEATURES
 from lapsewatch.functions.times import day_of
-from lapsewatch.plans.features import labelled_customers
+from lapsewatch.plans.inputs import labelled_customers
 from lapsewatch.sources.storage import new_folder
 from lapsewatch.sources.tables import read_shop
 from lapsewatch.streaming import rollups, scoring

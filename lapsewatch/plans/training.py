@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +25,12 @@ from lapsewatch.config import (
 )
 from lapsewatch.functions.times import at, elapsed_days
 from lapsewatch.models import retraining, selection, training
-from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.models.training import MODEL_FOLDER
 from lapsewatch.operators import labels, snapshots
 from lapsewatch.operators.evaluation import METRICS, classification_metrics
 from lapsewatch.operators.splits import TEST, TRAIN, rows_of, stratified_split
-from lapsewatch.plans.features import labelled_customers, shop_and_snapshot
+from lapsewatch.plans.inputs import labelled_customers, shop_and_snapshot
 from lapsewatch.plans.preparation import impute_medians
 from lapsewatch.sources.csv_files import read_shop_csv, write_csv
 from lapsewatch.sources.storage import materialize, new_folder, store_table, write_document
@@ -93,19 +91,11 @@ def refit_full_model(
     settings: Boosting = FULL_BOOSTING,
 ) -> DataFrame:
     """Fit the model for deployment on all labelled customers, and save it with its features and version."""
-    labelled = labelled_customers(spark, data_dir, CUSTOMER, *FEATURES.names, LABEL)
+    labelled = labelled_customers(spark, data_dir)
     model_dir = f"{out_dir or new_folder(spark, 'refit')}/{MODEL_FOLDER}"
     return training.fit_and_save(labelled, model_dir, FEATURES, settings, version=version).score(labelled).drop(*FEATURES.names)
 
 
-def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ChurnModel:
-    """Load the named model. Only if none is named, fit and save a small starter model on the shop's tables."""
-    if model_dir is not None:
-        return ChurnModel.load(spark, model_dir)
-    labelled = labelled_customers(spark, data_dir, CUSTOMER, *FEATURES.names, LABEL)
-    return training.fit_and_save(labelled, new_folder(spark, "starter-model"), FEATURES, STARTER_BOOSTING)
-
-
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interpretable benchmark: a logistic regression of churn on recency, frequency and money."""
     return training.logistic_coefficients(labelled_customers(spark, data_dir, CUSTOMER, *RFM_FEATURES.names, LABEL))
@@ -147,3 +137,10 @@ def retrain_on_trigger(
     registry = ModelRegistry(spark, out_dir or new_folder(spark, "registry"))
     retraining.retrain_if_due(registry, read_shop(spark, data_dir), read_table(spark, data_dir, "serving_log"), settings)
     return retraining.version_history(registry)
+
+
+def roll_back_model(spark: SparkSession, registry_dir: str, version: int | None = None) -> DataFrame:
+    """Put an earlier model version back into service, by default the one before; list all versions."""
+    registry = ModelRegistry(spark, registry_dir)
+    registry.roll_back(version)
+    return retraining.version_history(registry)

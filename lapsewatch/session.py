@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Boosting checkpoints its running predictions; this clears them when they are no longer needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keep generated code for reuse, and skip recording a Python call site for every column expression.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

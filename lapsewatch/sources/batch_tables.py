@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from lapsewatch.sources.schemas import LONG
 from lapsewatch.sources.storage import child_names, write_document
 
 _BATCH = "batch"
@@ -21,9 +23,10 @@ _WHOLE = ".whole"
 class AppendTable:
     """The rows of all finished batches."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.path = path
+        self.schema = schema
 
     def batches(self) -> list[int]:
         """The finished batches, ascending."""
@@ -51,10 +54,10 @@ class AppendTable:
         return child_names(self.spark, f"{self.path}/_finished")
 
     def _scan(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            raise FileNotFoundError(f"no batch has been written to {self.path}")
-        folders = (f"{self.path}/{_BATCH}={batch}" for batch in batches)
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(StructType([*self.schema, StructField(_BATCH, LONG)]))
+        if batches:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{_BATCH}={batch}" for batch in batches))
 
 
 class KeyedTable(AppendTable):
@@ -65,8 +68,10 @@ class KeyedTable(AppendTable):
     one are no longer read and may be archived.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16) -> None:
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_every: int = 16
+    ) -> None:
+        super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_every = compact_every
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import re
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,31 +45,26 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
 
 def read_shop_csv(spark: SparkSession, csv_dir: str, multiline: bool = True) -> Shop:
     """The five exports, each a file or folder named ``<table>.csv``."""
-
-    def reader(name: str):
-        return lambda: read_csv(spark, f"{csv_dir}/{name}.csv", TABLES[name], multiline)
-
-    return Shop(*concurrently(spark, map(reader, SHOP_TABLES)))
+    readers = (partial(read_csv, spark, f"{csv_dir}/{name}.csv", TABLES[name], multiline) for name in SHOP_TABLES)
+    return Shop(*concurrently(spark, readers))
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """Spark binds CSV columns by position, so files must be read in groups that share a header."""
-    first_blocks = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
-    # The path comes as a URI, where a plus sign is itself and not an encoded space.
-    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    opening_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
     layouts = (
-        first_blocks.where(F.trim("value") != "")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy(F.struct("file_path").alias("_metadata"))
+        opening_lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
         .agg(F.min_by("value", "place").alias("line"))
-        .groupBy(csv_fields(without_byte_order_mark(F.col("line"))).alias("header"))
-        .agg(F.collect_list(file).alias("files"))
+        .groupBy(csv_fields(without_byte_order_mark(F.col("line"))))
+        .agg(F.collect_list("file_path"))
         .collect()
     )
-    for header, files in layouts:
+    for header, uris in layouts:
         if header is None:
-            raise ValueError(f"the header of {files[0]} is not a CSV record")
-    return [(header, files) for header, files in layouts]
+            raise ValueError(f"the header of {uris[0]} is not a CSV record")
+    # Readers take glob patterns, not URIs.
+    return [(header, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]) for header, uris in layouts]
 
 
 def _typed(field: StructField, header: list[str]) -> Column:

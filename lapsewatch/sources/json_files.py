@@ -1,4 +1,4 @@
-"""JSON-lines files: request bodies coming in and the summary log going out."""
+"""JSON files: request bodies coming in, responses and the summary log going out."""
 
 from __future__ import annotations
 
@@ -22,6 +22,12 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_responses(answers: DataFrame, path: str) -> None:
+    """Write one JSON line, with ``request_id`` and the ``response`` document, per answered request."""
+    line = F.format_string('{"request_id":%d,"response":%s}', "request_id", "response")
+    answers.where(F.isnotnull("response")).select(line).write.mode("overwrite").text(path)
+
+
 def append_new_lines(records: DataFrame, log_dir: str, key: str) -> DataFrame:
     """Append one JSON line per record whose key is not logged yet, and return the whole log."""
     spark = records.sparkSession

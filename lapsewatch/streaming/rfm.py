@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapsewatch.config import CUSTOMER, PURCHASED_AT
 from lapsewatch.functions.numbers import or_zero
@@ -16,6 +17,8 @@ from lapsewatch.sources.batch_tables import AppendTable, KeyedTable
 from lapsewatch.sources.tables import Shop
 
 _TICK = timedelta(microseconds=1)
+_LEDGER = f"order_id string, {CUSTOMER} string, {PURCHASED_AT} timestamp_ntz"
+_TOTALS = f"{CUSTOMER} string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, frequency long, cents double"
 
 
 class RfmTable:
@@ -26,8 +29,8 @@ class RfmTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._ledger = AppendTable(spark, f"{path}/counted_orders")
-        self._totals = KeyedTable(spark, f"{path}/totals", [CUSTOMER])
+        self._ledger = AppendTable(spark, f"{path}/counted_orders", StructType.fromDDL(_LEDGER))
+        self._totals = KeyedTable(spark, f"{path}/totals", StructType.fromDDL(_TOTALS), [CUSTOMER])
 
     def apply(self, shop: Shop, load: int) -> None:
         """Merge ``shop.orders`` as the load with this number. Numbers must rise from load to load.

@@ -87,7 +87,7 @@ def _bucket_percentiles(counts: DataFrame) -> DataFrame:
 
 
 def _maintain(changes: DataFrame, keys: Sequence[str], out_dir: str, feed: Feed) -> DataFrame:
-    table = KeyedTable(changes.sparkSession, f"{out_dir}/table", keys)
+    table = KeyedTable(changes.sparkSession, f"{out_dir}/table", changes.schema, keys)
     run_stream(changes, table.write, f"{out_dir}/checkpoint", feed)
     return table.read()
 
@@ -102,8 +102,8 @@ def _maintain_from_counts(
 ) -> DataFrame:
     """Store the counts per group and cell, and summarize again only the groups that a batch touched."""
     spark = counts.sparkSession
-    cells = KeyedTable(spark, f"{out_dir}/counts", [*group, cell])
-    table = KeyedTable(spark, f"{out_dir}/table", group)
+    cells = KeyedTable(spark, f"{out_dir}/counts", counts.schema, [*group, cell])
+    table = KeyedTable(spark, f"{out_dir}/table", summarize(cells.read()).schema, group)
 
     def write_batch(changed: DataFrame, batch: int) -> None:
         cells.write(changed, batch)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lapsewatch.config import AS_OF, CUSTOMER
 from lapsewatch.models.churn_model import ChurnModel
@@ -16,6 +17,12 @@ from lapsewatch.operators.requests import (
 from lapsewatch.sources.batch_tables import AppendTable
 from lapsewatch.streaming.runner import FEED, Feed, first_deliveries, run_stream
 
+_PREDICTIONS = (
+    "request_id long, customer_unique_id string, as_of timestamp_ntz, recency long, frequency long, "
+    "monetary double, churn_probability double, is_churn int"
+)
+_QUARANTINE = "request_id long, status string, received_at timestamp_ntz, body string"
+
 
 def score_request_stream(requests: DataFrame, model_dir: str, out_dir: str, feed: Feed = FEED) -> DataFrame:
     """Score each accepted request once and quarantine the others; return all stored predictions.
@@ -25,15 +32,19 @@ def score_request_stream(requests: DataFrame, model_dir: str, out_dir: str, feed
     """
     spark = requests.sparkSession
     model = ChurnModel.load(spark, model_dir)
-    predictions = AppendTable(spark, f"{out_dir}/predictions")
-    quarantine = AppendTable(spark, f"{out_dir}/quarantine")
+
+    def predict(parsed: DataFrame) -> DataFrame:
+        features = request_features(request_transactions(parsed), model.windows)
+        return model.predict(features, ["request_id", CUSTOMER, AS_OF])
+
+    predictions = AppendTable(spark, f"{out_dir}/predictions", StructType.fromDDL(_PREDICTIONS))
+    quarantine = AppendTable(spark, f"{out_dir}/quarantine", StructType.fromDDL(_QUARANTINE))
 
     def answer(arrived: DataFrame, batch: int) -> None:
         arrived.persist()
         parsed = parse_requests(arrived).persist()
         try:
-            features = request_features(request_transactions(parsed), model.windows)
-            predictions.write(model.predict(features, ["request_id", CUSTOMER, AS_OF]), batch)
+            predictions.write(predict(parsed), batch)
             quarantine.write(rejected_requests(arrived, request_statuses(parsed)), batch)
         finally:
             parsed.unpersist()
