@@ -5,11 +5,11 @@ Spark's casts alone are too lenient for validation: they trim blanks and accept
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import finite
-
 # The accepted forms of times, whole numbers and decimal numbers.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
@@ -33,7 +33,8 @@ def read_whole_number(text: Column) -> Column:
 
 def read_decimal_number(text: Column) -> Column:
     """A finite number with an optional sign, point and exponent."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
 
 
 def csv_fields(line: Column) -> Column:

@@ -85,4 +85,5 @@ def fit_classifier(classifier: Estimator, prepared: DataFrame) -> Model:
 def with_scores(classifier: Model, prepared: DataFrame) -> DataFrame:
     """Add ``churn_probability`` and ``predicted_churn`` to prepared rows."""
     probability = vector_to_array(F.col(classifier.getProbabilityCol()))[1].alias(PROBABILITY)
-    return classifier.transform(prepared).select(*prepared.columns, probability).withColumn(PREDICTED, predicted_class())
+    scored = classifier.transform(prepared).select(*prepared.columns, probability)
+    return scored.withColumn(PREDICTED, predicted_class())

@@ -62,7 +62,8 @@ def importance(explained: DataFrame) -> DataFrame:
     impact = "mean_abs_contribution"
     means = contribution_rows(explained, []).groupBy("feature").agg(F.avg(F.abs("contribution")).alias(impact))
     all_features = Window.partitionBy()
-    return ranked(means.withColumn("share", F.try_divide(impact, F.sum(impact).over(all_features))), F.desc(impact), "feature")
+    share = F.try_divide(impact, F.sum(impact).over(all_features))
+    return ranked(means.withColumn("share", share), F.desc(impact), "feature")
 
 
 def distribution(explained: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -91,7 +92,10 @@ def distribution(explained: DataFrame, features: Sequence[str]) -> DataFrame:
 def top_reasons(explained: DataFrame, k: int = 3) -> DataFrame:
     """Each customer's ``k`` largest contributions in either direction, ranked within the row."""
     values = {name: f"{CONTRIBUTIONS}.{name}" for name in _features(explained)}
-    reasons = (f"struct(-round(abs({value}), 9), '{name}' AS feature, {value} AS contribution)" for name, value in values.items())
+    reasons = (
+        f"struct(-round(abs({value}), 9), '{name}' AS feature, {value} AS contribution)"
+        for name, value in values.items()
+    )
     strongest = F.expr(f"posexplode(slice(sort_array(array({', '.join(reasons)})), 1, {k})) AS (place, reason)")
     probability = probability_of(F.expr(" + ".join(["base_value", *values.values()]))).alias(PROBABILITY)
     return explained.select(CUSTOMER, "base_value", probability, strongest).selectExpr(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import FEATURES, LABEL, PROBABILITY, FeatureSet
@@ -13,7 +14,7 @@ from lapsewatch.functions.numbers import or_zero
 from lapsewatch.functions.risk import predicted_class, probability_of
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.tree_shap import Node, Tree
-from lapsewatch.operators.frames import ranked, small_table, with_share
+from lapsewatch.operators.frames import aggregate, for_every, ranked, small_table
 from lapsewatch.sources.schemas import TREE_NODE
 
 # Every task gets the whole forest. This is some thirty times the size of the largest default model.
@@ -42,26 +43,30 @@ class Forest:
         splits = {(node.feature, node.category) for nodes in tables for node in nodes if node.feature is not None}
         if unknown := {name for name, _ in splits} - set(features.names):
             raise ValueError(f"the model splits on unknown features: {sorted(unknown)}")
-        categories = {name: sorted(text for feature, text in splits if feature == name) for name in features.categorical}
+        categories = {name: sorted(text for on, text in splits if on == name) for name in features.categorical}
 
-        def numbered(node) -> Node:
+        def numbered(node: Row) -> Node:
             if node.feature is None:
                 return Node(node.row_count, node.leaf_value)
             by_category = node.category is not None
             value = categories[node.feature].index(node.category) + 1.0 if by_category else node.threshold
-            return Node(node.row_count, value, features.names.index(node.feature), by_category, node.yes_node, node.no_node)
+            place = features.names.index(node.feature)
+            return Node(node.row_count, value, place, by_category, node.yes_node, node.no_node)
 
         return cls(tuple(tuple(map(numbered, nodes)) for nodes in tables), features, categories)
 
     def base_value(self) -> float:
         """The log-odds expected when nothing is known: leaves weighted by the rows that reached them."""
-        return sum((node.value * node.rows / tree[0].rows for tree in self.trees for node in tree if node.input is None), 0.0)
+        return math.fsum(
+            node.value * node.rows / tree[0].rows for tree in self.trees for node in tree if node.input is None
+        )
 
     def inputs(self, columns: Mapping[str, Column] | None = None) -> list[Column]:
         """The numbered inputs as doubles, from the features' own columns or from the given expressions."""
         columns = columns or {name: F.col(name) for name in self.features.names}
         places = {
-            name: F.array_position(F.lit(texts).cast("array<string>"), columns[name]) for name, texts in self.categories.items()
+            name: F.array_position(F.lit(texts).cast("array<string>"), columns[name])
+            for name, texts in self.categories.items()
         }
         return [places.get(name, columns[name]).cast("double") for name in self.features.names]
 
@@ -94,9 +99,8 @@ def saved_nodes(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """
     if model.path is None:
         raise ValueError("the trees are read from storage, so save and load the model first")
-    slots = small_table(
-        spark, [(slot, *meaning) for slot, meaning in enumerate(model.preparation.slots())], "slot int, feature string, category string"
-    )
+    meanings = [(slot, *meaning) for slot, meaning in enumerate(model.preparation.slots())]
+    slots = small_table(spark, meanings, "slot int, feature string, category string")
     weights = small_table(spark, enumerate(model.classifier.treeWeights), "treeID int, weight double")
     nodes = spark.read.parquet(f"{model.path}/stages/1_{model.classifier.uid}/data").select("treeID", "nodeData.*")
     is_leaf, is_indicator = F.col("leftChild") < 0, F.isnotnull("category")
@@ -128,7 +132,8 @@ def saved_forest(spark: SparkSession, model: ChurnModel) -> Forest:
 
 def feature_importance(spark: SparkSession, model: ChurnModel) -> DataFrame:
     """Every feature of a saved model ranked by its number of splits, with its share of their gain."""
-    used = saved_nodes(spark, model).groupBy("feature").agg(F.count("*").alias("n_splits"), F.sum("gain").alias("gain"))
-    features = small_table(spark, [(name,) for name in model.features.names], "feature string")
-    shares = with_share(features.join(used, "feature", "left").fillna(0), "gain")
-    return ranked(shares.select("feature", "n_splits", or_zero("share").alias("gain_share")), F.desc("n_splits"), "feature")
+    splits = saved_nodes(spark, model).where("feature IS NOT NULL")
+    used = aggregate(splits, ["feature"], n_splits="count(*)", gain="sum(gain)")
+    every_feature = for_every("feature", model.features.names, used).fillna(0)
+    share = "coalesce(try_divide(gain, sum(gain) OVER ()), 0) AS gain_share"
+    return ranked(every_feature.selectExpr("feature", "n_splits", share), F.desc("n_splits"), "feature")

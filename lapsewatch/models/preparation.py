@@ -98,5 +98,5 @@ class FeaturePreparer(Estimator):
             if row.place <= self.max_categories:
                 categories[row.feature].append(row.category)
             else:
-                logger.warning("Only the %d most common values of %s get an indicator", self.max_categories, row.feature)
+                logger.warning("Encoding only the %d most common values of %s", self.max_categories, row.feature)
         return categories

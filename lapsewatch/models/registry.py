@@ -55,8 +55,8 @@ class ModelRegistry:
     def roll_back(self, version: int | None = None) -> int:
         """Put a version into service; by default the latest older one that has served before."""
         if version is None:
-            current = self.in_service() or 0
-            version = max((e["version"] for e in self.events() if e["promoted"] and e["version"] < current), default=None)
+            served = [event["version"] for event in self.events() if event["promoted"]]
+            version = max((earlier for earlier in served if earlier < served[-1]), default=None)
         if version not in self.versions():
             raise ValueError(f"{self.path} holds no such version to roll back to")
         self._record({"action": "roll_back", "version": version, "promoted": True})

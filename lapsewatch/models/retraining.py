@@ -74,7 +74,8 @@ def train_version(
     if labelled.count() < 2:
         return None
     version = registry.next_version()
-    run = train_and_evaluate(labelled, registry.run_dir(version), FEATURES, settings, version=version, snapshot=snapshot)
+    run_dir = registry.run_dir(version)
+    run = train_and_evaluate(labelled, run_dir, FEATURES, settings, version=version, snapshot=snapshot)
 
     incumbent_area = None
     if registry.in_service() is not None:

@@ -32,10 +32,13 @@ class TrainingRun:
     metrics: dict[str, float | None]
 
 
-def fit_and_save(labelled: DataFrame, model_dir: str, features: FeatureSet, settings: Boosting, **details: Any) -> ChurnModel:
+def fit_and_save(
+    labelled: DataFrame, model_dir: str, features: FeatureSet, settings: Boosting, **details: Any
+) -> ChurnModel:
     """Fit boosted trees on stored rows, save them with ``details`` and return the model as reloaded."""
     spark = labelled.sparkSession
-    ChurnModel.fit(labelled, features, boosted_trees(settings)).save(spark, model_dir, settings=asdict(settings), **details)
+    model = ChurnModel.fit(labelled, features, boosted_trees(settings))
+    model.save(spark, model_dir, settings=asdict(settings), **details)
     return ChurnModel.load(spark, model_dir)
 
 
@@ -43,7 +46,8 @@ def fit_with_holdout(
     labelled: DataFrame, out_dir: str, features: FeatureSet, settings: Boosting, **details: Any
 ) -> tuple[ChurnModel, DataFrame]:
     """Store a stratified split and a model fitted on its train rows; return both."""
-    split = store_table(stratified_split(labelled.select(CUSTOMER, *features.names, LABEL)), f"{out_dir}/{SPLIT_FOLDER}")
+    inputs = labelled.select(CUSTOMER, *features.names, LABEL)
+    split = store_table(stratified_split(inputs), f"{out_dir}/{SPLIT_FOLDER}")
     return fit_and_save(rows_of(split, TRAIN), f"{out_dir}/{MODEL_FOLDER}", features, settings, **details), split
 
 
@@ -68,9 +72,9 @@ def logistic_coefficients(labelled: DataFrame, features: FeatureSet = RFM_FEATUR
     terms = []
     if len(label_sizes) == 2:
         model = ChurnModel.fit(labelled, FeatureSet(features.numerical), logistic_regression(sum(label_sizes.values())))
-        weights = model.classifier.coefficients.toArray().tolist()
+        scales, weights = model.preparation.standard_scales(), model.classifier.coefficients.toArray().tolist()
         terms.append(("intercept", None, None, model.classifier.intercept))
-        terms += [(name, *scale, weight) for (name, scale), weight in zip(model.preparation.standard_scales().items(), weights)]
+        terms += [(name, *scales[name], weight) for name, weight in zip(scales, weights)]
     return small_table(labelled.sparkSession, terms, "term string, mean double, deviation double, coefficient double")
 
 

@@ -1,7 +1,8 @@
 """Summary statistics, histograms, outlier fences and correlations.
 
-Most operators take ``values``, rows of ``measure`` and a finite ``value``, and treat all measures in
-the same passes. Per-measure statistics are broadcast back; there is one row for each measure.
+Most operators take ``counts``, a stored table of how often, as ``n``, each ``value`` of each
+``measure`` occurs. It is far smaller than the data, and all measures share the passes over it.
+Statistics are broadcast back to it as one row per measure.
 """
 
 from __future__ import annotations
@@ -9,118 +10,109 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import finite, or_zero
-from lapsewatch.operators.frames import numeric_values, small_table, stack
+from lapsewatch.functions.numbers import finite
+from lapsewatch.operators.frames import aggregate, for_every, numeric_values, small_table, stack
 from lapsewatch.operators.joins import splittable_join
-from lapsewatch.operators.profiling import orders_per_customer, repeat_customer_span
 from lapsewatch.operators.quantiles import QUARTILES, approximate_quantiles, quantiles_of_counts, value_counts
+from lapsewatch.operators.sales import orders_per_customer, repeat_customer_span
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import Shop
 
 AMOUNTS = ("payment_value", "price", "freight_value")
-DESCRIBED_MEASURES = (*AMOUNTS, "days_between")
-CHARTED_MEASURES = (*DESCRIBED_MEASURES, "orders_per_customer")
 
 
-def shop_measures(shop: Shop, measures: Sequence[str]) -> DataFrame:
-    """The values of any of ``CHARTED_MEASURES``. Each table is scanned once for all of its measures."""
-    sources = [shop.payments, shop.items]
-    if "days_between" in measures:
-        sources.append(repeat_customer_span(shop))
-    if "orders_per_customer" in measures:
-        sources.append(orders_per_customer(shop).withColumnRenamed("n_orders", "orders_per_customer"))
-    held = [(source, [name for name in measures if name in source.columns]) for source in sources]
-    return stack(numeric_values(source, names, name="measure") for source, names in held if names).dropna()
+def amount_values(shop: Shop) -> DataFrame:
+    """Every payment, price and freight value, as rows of ``measure`` and ``value``."""
+    return _measured(shop.payments, "payment_value").union(_measured(shop.items, "price", "freight_value"))
 
 
-def describe(values: DataFrame, measures: Sequence[str]) -> DataFrame:
+def span_values(order_rows: DataFrame) -> DataFrame:
+    """The measure ``days_between``, with a value for each repeat customer."""
+    return _measured(repeat_customer_span(order_rows), "days_between")
+
+
+def order_count_values(order_rows: DataFrame) -> DataFrame:
+    """The measure ``orders_per_customer``, with a value for each customer."""
+    name = "orders_per_customer"
+    return _measured(orders_per_customer(order_rows).withColumnRenamed("n_orders", name), name)
+
+
+def measure_counts(*values: DataFrame) -> DataFrame:
+    """The ``counts`` of the finite values."""
+    return materialize(value_counts(stack(values), ["measure"]))
+
+
+def ordered_price_counts(shop: Shop) -> DataFrame:
+    """The ``counts`` of prices over the pairs of an order row and one of its item rows."""
+    copies = aggregate(shop.orders, ["order_id"], copies="count(*)")
+    prices = numeric_values(shop.items, ["price"], ["order_id"], name="measure").dropna()
+    return materialize(aggregate(splittable_join(prices, copies, ["order_id"]), ["measure", "value"], n="sum(copies)"))
+
+
+def describe(counts: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; one row per listed measure."""
-    counts = materialize(value_counts(values, ["measure"]))
-    quantiles = quantiles_of_counts(counts, ["measure"], (0, *QUARTILES, 1)).drop("n")
+    names = ("minimum", "p25", "p50", "p75", "maximum")
+    landmarks = _landmarks(counts, dict(zip(names, (0, *QUARTILES, 1)))).drop("total")
     # Moments are taken about the median, which lies within one deviation of the mean. That keeps
     # the sum of squares free of cancellation without a further pass for the mean.
-    median = F.col("quantiles")[2]
-    gap = F.col("value") - median
-    n, gaps, squares = F.sum("n"), F.sum(gap * F.col("n")), F.sum(gap * gap * F.col("n"))
-    described = (
-        counts.join(F.broadcast(quantiles), "measure")
-        .groupBy("measure", "quantiles")
-        .agg(
-            n.alias("n"),
-            (median + gaps / n).alias("mean"),
-            F.sqrt(F.try_divide(squares - gaps * gaps / n, n - 1)).alias("std"),
-        )
-        .withColumns({name: F.col("quantiles")[i] for i, name in enumerate(("minimum", "p25", "p50", "p75", "maximum"))})
-        .drop("quantiles")
+    described = aggregate(
+        counts.join(F.broadcast(landmarks), "measure").withColumn("gap", F.expr("value - p50")),
+        landmarks.columns,
+        n="sum(n)",
+        mean="p50 + sum(n * gap) / sum(n)",
+        std="sqrt(try_divide(sum(n * gap * gap) - pow(sum(n * gap), 2) / sum(n), sum(n) - 1))",
     )
-    return _for_every(measures, described, zero=["n"])
+    return for_every("measure", measures, described.select("measure", "n", "mean", "std", *names)).fillna(0, "n")
 
 
-def outlier_profile(values: DataFrame, measures: Sequence[str], reach: float = 1.5) -> DataFrame:
+def outlier_profile(counts: DataFrame, measures: Sequence[str], reach: float = 1.5) -> DataFrame:
     """Box-plot fences, ``reach`` interquartile ranges beyond the quartiles, and the values past them."""
-    counts = materialize(value_counts(values, ["measure"]))
-    q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
-    fences = quantiles_of_counts(counts, ["measure"], (0.25, 0.75)).select(
+    margin = reach * F.expr("q3 - q1")
+    fences = _landmarks(counts, {"q1": 0.25, "q3": 0.75}).select(
         "measure",
-        "n",
-        q1.alias("q1"),
-        q3.alias("q3"),
-        F.round(q1 - reach * (q3 - q1), 6).alias("lower_fence"),
-        F.round(q3 + reach * (q3 - q1), 6).alias("upper_fence"),
-    )
-    profile = (
-        counts.withColumnRenamed("n", "times")
-        .join(F.broadcast(fences), "measure")
-        .groupBy(*fences.columns)
-        .agg(
-            F.sum(F.when(F.col("value") < F.col("lower_fence"), F.col("times"))).alias("n_below"),
-            F.sum(F.when(F.col("value") > F.col("upper_fence"), F.col("times"))).alias("n_above"),
-        )
+        "q1",
+        "q3",
+        F.round(F.col("q1") - margin, 6).alias("lower_fence"),
+        F.round(F.col("q3") + margin, 6).alias("upper_fence"),
     )
-    return _for_every(measures, profile, zero=["n", "n_below", "n_above"])
+    tallies = {
+        "n": "sum(n)",
+        "n_below": "sum(n) FILTER (WHERE value < lower_fence)",
+        "n_above": "sum(n) FILTER (WHERE value > upper_fence)",
+    }
+    profile = aggregate(counts.join(F.broadcast(fences), "measure"), fences.columns, **tallies)
+    columns = ["measure", "n", "q1", "q3", "lower_fence", "upper_fence", "n_below", "n_above"]
+    return for_every("measure", measures, profile.select(columns)).fillna(0, list(tallies))
 
 
 def estimated_quartiles(values: DataFrame) -> DataFrame:
-    """Sketched quartiles, one row per measure and ``percent``, from a single pass."""
+    """Sketched quartiles, one row per measure and ``percent``, from a single pass over the values."""
     sketched = approximate_quantiles(values, ["measure"], QUARTILES)
-    return sketched.select("measure", "n", F.posexplode("quantiles").alias("place", "estimate")).select(
-        "measure", ((F.col("place") + 1) * 25).alias("percent"), "n", "estimate"
+    return sketched.selectExpr("measure", "n", "posexplode(quantiles) AS (place, estimate)").selectExpr(
+        "measure", "25 * (place + 1) AS percent", "n", "estimate"
     )
 
 
-def histograms(values: DataFrame, bins: int = 50) -> DataFrame:
+def histograms(counts: DataFrame, bins: int = 50) -> DataFrame:
     """Equal-width bins from each measure's minimum to its maximum, empty bins included."""
-    counts = materialize(value_counts(values, ["measure"]))
-    ranges = counts.groupBy("measure").agg(*_range(F.min("value"), F.max("value")), F.lit(bins).alias("n_bins"))
-    grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    return _bin_totals(stack([_binned(counts, ranges), grid])).select(
-        "measure", F.col("bin").cast("int"), "lower_edge", "upper_edge", "n"
-    )
+    ranges = _widened(aggregate(counts, ["measure"], low="min(value)", high="max(value)", n_bins=str(bins)))
+    every_bin = ranges.selectExpr("*", "explode(sequence(0, n_bins - 1)) AS bin", "0 AS n")
+    totals = _bin_totals(stack([_binned(counts, ranges), every_bin]))
+    return totals.selectExpr("measure", "int(bin) AS bin", "lower_edge", "upper_edge", "n")
 
 
 def auto_histograms(counts: DataFrame) -> DataFrame:
-    """Non-empty bins, as many as the finer of the Sturges and Freedman-Diaconis rules asks for.
-
-    ``counts`` holds each ``measure`` and ``value`` once, with its number of occurrences ``n``.
-    """
-    counts = materialize(counts)
-    low, q1, q3, high = (F.col("quantiles")[i] for i in range(4))
+    """Non-empty bins, as many as the finer of the Sturges and Freedman-Diaconis rules asks for."""
     # Sturges' ceil(log2(n)) + 1 is read off the bit length, which is exact at powers of two.
-    sturges = F.length(F.bin(F.col("n") - 1)) + 1
-    freedman_diaconis = F.ceil(F.try_divide((high - low) * F.cbrt("n"), 2 * (q3 - q1)))
-    n_bins = F.when(low == high, 1).otherwise(F.greatest(sturges, freedman_diaconis))
-    quantiles = quantiles_of_counts(counts, ["measure"], (0, 0.25, 0.75, 1))
-    return _bin_totals(_binned(counts, quantiles.select("measure", *_range(low, high), n_bins.alias("n_bins"))))
-
-
-def ordered_price_counts(shop: Shop) -> DataFrame:
-    """How often each price occurs among the pairs of an order row and one of its item rows."""
-    copies = shop.orders.groupBy("order_id").agg(F.count("*").alias("copies"))
-    prices = numeric_values(shop.items, ["price"], ["order_id"], name="measure").dropna()
-    return splittable_join(prices, copies, ["order_id"]).groupBy("measure", "value").agg(F.sum("copies").alias("n"))
+    sturges = "length(bin(total - 1)) + 1"
+    freedman_diaconis = "ceil(try_divide((high - low) * cbrt(total), 2 * (q3 - q1)))"
+    ranges = _landmarks(counts, {"low": 0, "q1": 0.25, "q3": 0.75, "high": 1}).selectExpr(
+        "measure", "low", "high", f"if(low = high, 1, greatest({sturges}, {freedman_diaconis})) AS n_bins"
+    )
+    return _bin_totals(_binned(counts, _widened(ranges)))
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,42 +121,48 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     It is null where either column is constant, a case in which Spark's ``corr`` raises an error.
     Each unordered pair is computed once and mirrored, so the matrix is exactly symmetric.
     """
-    first, second = (F.lit(list(places)) for places in zip(*combinations_with_replacement(range(len(columns)), 2)))
-    x, y = F.col("values")[F.col("a")], F.col("values")[F.col("b")]
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    found = (
-        frame.select(F.array(*map(finite, columns)).alias("values"))
-        .select("values", F.inline(F.arrays_zip(first, second)).alias("a", "b"))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("n"), F.when(both_vary, pearson).alias("correlation"))
+    places = range(len(columns))
+    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations_with_replacement(places, 2))
+    complete = (
+        frame.select(F.array(*map(finite, columns)).alias("numbers"))
+        .selectExpr("numbers", f"inline(array({pairs}))")
+        .selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
+        .dropna()
     )
-    cells = [(columns[i], columns[j], min(i, j), max(i, j)) for i, j in product(range(len(columns)), repeat=2)]
+    pearson = "try_divide(covar_pop(x, y), sqrt(covar_pop(x, x) * covar_pop(y, y)))"
+    both_vary = "min(x) < max(x) AND min(y) < max(y)"
+    found = aggregate(complete, ["a", "b"], n="count(*)", correlation=f"if({both_vary}, {pearson}, NULL)")
+    cells = [(columns[i], columns[j], min(i, j), max(i, j)) for i, j in product(places, places)]
     grid = small_table(frame.sparkSession, cells, "feature_a string, feature_b string, a int, b int")
     return grid.join(F.broadcast(found), ["a", "b"], "left").drop("a", "b").fillna(0, "n")
 
 
-def _range(low: Column, high: Column) -> list[Column]:
-    margin = F.when(low == high, 0.5).otherwise(0.0)
-    return [(low - margin).alias("low"), (high + margin).alias("high")]
+def _measured(frame: DataFrame, *columns: str) -> DataFrame:
+    return numeric_values(frame, columns, name="measure")
 
 
-def _binned(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    place = F.floor(F.try_divide((F.col("value") - F.col("low")) * F.col("n_bins"), F.col("high") - F.col("low")))
-    return counts.join(F.broadcast(ranges), "measure").withColumn("bin", F.least(place, F.col("n_bins") - 1))
+def _landmarks(counts: DataFrame, levels: dict[str, float]) -> DataFrame:
+    """Per measure, its ``total`` of values and a column for each named quantile."""
+    named = (f"quantiles[{place}] AS {name}" for place, name in enumerate(levels))
+    return quantiles_of_counts(counts, ["measure"], list(levels.values())).selectExpr("measure", "n AS total", *named)
 
 
-def _bin_totals(binned: DataFrame) -> DataFrame:
-    def edge(place: Column) -> Column:
-        return F.col("low") + place * (F.col("high") - F.col("low")) / F.col("n_bins")
+def _widened(ranges: DataFrame) -> DataFrame:
+    margin = F.expr("if(low = high, 0.5D, 0D)")
+    return ranges.withColumns({"low": F.col("low") - margin, "high": F.col("high") + margin})
 
-    totals = binned.groupBy("measure", "low", "high", "n_bins", "bin").agg(or_zero(F.sum("n")).alias("n"))
-    return totals.select(
-        "measure", "bin", "n_bins", edge(F.col("bin")).alias("lower_edge"), edge(F.col("bin") + 1).alias("upper_edge"), "n"
-    )
+
+def _binned(counts: DataFrame, ranges: DataFrame) -> DataFrame:
+    place = F.expr("least(floor(try_divide((value - low) * n_bins, high - low)), n_bins - 1)")
+    return counts.join(F.broadcast(ranges), "measure").withColumn("bin", place)
 
 
-def _for_every(measures: Sequence[str], found: DataFrame, zero: list[str]) -> DataFrame:
-    listed = small_table(found.sparkSession, [(name,) for name in measures], "measure string")
-    return listed.join(F.broadcast(found), "measure", "left").fillna(0, zero)
+def _bin_totals(binned: DataFrame) -> DataFrame:
+    return aggregate(binned, ["measure", "low", "high", "n_bins", "bin"], n="sum(n)").selectExpr(
+        "measure",
+        "bin",
+        "n_bins",
+        "low + bin * (high - low) / n_bins AS lower_edge",
+        "low + (bin + 1) * (high - low) / n_bins AS upper_edge",
+        "n",
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewatch.config import FEATURES, PSI_BINS, PSI_DRIFT, PSI_EMPTY_SHARE, PSI_MODERATE, FeatureSet
 from lapsewatch.functions.numbers import double_sql, or_false, psi_share_sql, psi_term_sql
 from lapsewatch.operators.encoding import CATEGORY_KEY, category_values
-from lapsewatch.operators.frames import aggregate, numeric_values, small_table, stack
+from lapsewatch.operators.frames import aggregate, for_every, numeric_values, small_table, stack
 from lapsewatch.operators.joins import splittable_join
 from lapsewatch.operators.quantiles import approximate_quantiles, exact_quantiles
 
@@ -40,7 +40,8 @@ def numeric_baseline(
     counts. With ``exact`` off, the inner edges come from a sketch and nothing is sorted.
     """
     values = numeric_values(reference, features).dropna()
-    quantiles = (exact_quantiles if exact else approximate_quantiles)(values, ["feature"], [k / bins for k in range(bins + 1)])
+    find_quantiles = exact_quantiles if exact else approximate_quantiles
+    quantiles = find_quantiles(values, ["feature"], [k / bins for k in range(bins + 1)])
     merged = F.array_distinct(F.transform("quantiles", lambda edge: F.round(edge, _DECIMALS)))
     edges = _localized(quantiles.select("feature", merged.alias("edges")))
     measures = (F.col(name).alias(f"reference_{name}") for name in ("n", "mean", "std", "counts"))
@@ -68,8 +69,7 @@ def numeric_drift(
     """:func:`compare_numeric` of two frames, with a row for every feature even if a side is empty."""
     baseline = numeric_baseline(reference, features, bins, exact)
     compared = compare_numeric(baseline, numeric_values(new, features), bins=bins).drop(*baseline.columns[1:])
-    listed = small_table(new.sparkSession, [(name,) for name in features], "feature string")
-    return listed.join(baseline, "feature", "left").join(F.broadcast(compared), "feature", "left").fillna(0, ["n", "reference_n"])
+    return for_every("feature", features, compared).join(baseline, "feature", "left").fillna(0, ["n", "reference_n"])
 
 
 def category_terms(reference: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -91,17 +91,16 @@ def category_terms(reference: DataFrame, new: DataFrame, features: Sequence[str]
 
 def categorical_drift(reference: DataFrame, new: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: its ``psi`` and the sorted categories that are new or have gone."""
-    lists = {"new_categories": "new", "missing_categories": "missing"}
-    found = (
-        category_terms(reference, new, features)
-        .groupBy("feature")
-        .agg(
-            F.sum("term").alias("psi"),
-            *(F.collect_list(F.when(F.col("presence") == presence, F.col("category"))).alias(name) for name, presence in lists.items()),
-        )
+    found = aggregate(
+        category_terms(reference, new, features),
+        ["feature"],
+        psi="sum(term)",
+        new_categories="sort_array(collect_list(category) FILTER (WHERE presence = 'new'))",
+        missing_categories="sort_array(collect_list(category) FILTER (WHERE presence = 'missing'))",
     )
     listed = small_table(new.sparkSession, [(name,) for name in features], "feature string")
-    return listed.join(found, "feature", "left").withColumns({name: F.sort_array(F.coalesce(name, F.array())) for name in lists})
+    or_empty = {name: F.coalesce(name, F.array()) for name in ("new_categories", "missing_categories")}
+    return listed.join(found, "feature", "left").withColumns(or_empty)
 
 
 def compare_categories(reference_counts: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -171,7 +170,8 @@ def _bin_counts(values: DataFrame, baseline: DataFrame, by: Sequence[str], bins:
     """Count the values at or above each edge; a bin's count is the difference between two neighbours."""
     # The last bin is closed, so only values strictly above the last edge have left it.
     past_edge = (
-        f"count_if(if(size(edges) = {k + 1}, rounded > get(edges, {k}), rounded >= get(edges, {k})))" for k in range(bins + 1)
+        f"count_if(if(size(edges) = {k + 1}, rounded > get(edges, {k}), rounded >= get(edges, {k})))"
+        for k in range(bins + 1)
     )
     with_edges = values.join(F.broadcast(baseline.select("feature", "edges")), "feature", "left")
     tallies = aggregate(

@@ -28,7 +28,9 @@ def category_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str]
     return values.groupBy(*by, *CATEGORY_KEY).agg(F.count("*").alias("n"))
 
 
-def encode_categories(training: DataFrame, current: DataFrame, columns: Sequence[str] = FEATURES.categorical) -> DataFrame:
+def encode_categories(
+    training: DataFrame, current: DataFrame, columns: Sequence[str] = FEATURES.categorical
+) -> DataFrame:
     """Per current customer and column, the category's ``label_code`` and ``target_mean`` in training.
 
     A category unseen in training has no code and takes the overall churn rate.

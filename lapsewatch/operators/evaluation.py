@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import CAMPAIGN, LABEL, PREDICTED, PROBABILITY, UNKNOWN, Campaign
-from lapsewatch.functions.numbers import finite, or_zero
+from lapsewatch.functions.numbers import finite_sql, or_zero
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.quantiles import SKETCH_ACCURACY, levels_sql
 
@@ -81,30 +82,31 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def roc_curve(ladder: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The ROC curve of a :func:`score_ladder` from (0, 0), less the points between two equal steps."""
-    # Every score is a step that leaves one point and arrives at the next.
-    step = F.struct("churned", "retained")
-    arrives = F.col("arrives")
-
-    def reached(count: str) -> Column:
-        return F.when(arrives, F.col(f"{count}_through")).otherwise(F.col(f"{count}_before"))
-
-    points = (
-        ladder.withColumn("arrives", F.explode(F.lit([False, True])))
-        .groupBy(*by, "churned_total", "retained_total", reached("retained").alias("false_positives"), reached("churned").alias("true_positives"))
-        .agg(
-            F.max(F.when(arrives, F.col("threshold"))).alias("threshold"),
-            F.max(F.when(arrives, step)).alias("step_in"),
-            F.max(F.when(~arrives, step)).alias("step_out"),
-        )
+    """The ROC curve of a :func:`score_ladder`, from (0, 0).
+
+    A point between two equal steps adds nothing and is left out, unless it is the highest score's.
+    """
+    # Every score is a step that leaves one point and arrives at the next. Grouping the steps by
+    # point finds each one's neighbour without another ordered window.
+    ends = ladder.selectExpr("*", "explode(array(false, true)) AS arrives").selectExpr(
+        "*",
+        "if(arrives, retained_through, retained_before) AS false_positives",
+        "if(arrives, churned_through, churned_before) AS true_positives",
+    )
+    points = aggregate(
+        ends,
+        [*by, "false_positives", "true_positives", "churned_total", "retained_total"],
+        threshold="max(threshold) FILTER (WHERE arrives)",
+        is_first="any(churned_before + retained_before = 0)",
+        turns="sum(if(arrives, churned, -churned)) != 0 OR sum(if(arrives, retained, -retained)) != 0",
     )
-    return points.where(~F.equal_null("step_in", "step_out")).select(
+    return points.where("is_first OR turns").selectExpr(
         *by,
         "false_positives",
         "true_positives",
         "threshold",
-        F.try_divide("false_positives", "retained_total").alias("fpr"),
-        F.try_divide("true_positives", "churned_total").alias("tpr"),
+        "try_divide(false_positives, retained_total) AS fpr",
+        "try_divide(true_positives, churned_total) AS tpr",
     )
 
 
@@ -128,46 +130,41 @@ def approximate_roc_auc(scored: DataFrame, by: Sequence[str] = (), points: int =
     Each outcome's scores are replaced by ``points`` evenly spaced quantiles from a mergeable sketch.
     The error is one of rank, so it holds however the scores crowd or tie.
     """
-    levels = F.expr(levels_sql([(place + 0.5) / points for place in range(points)]))
-    churned = F.col(LABEL) == 1
-
-    def quantiles(outcome: Column) -> Column:
-        return F.percentile_approx(F.when(outcome, F.col(PROBABILITY)), levels, SKETCH_ACCURACY)
-
-    keys = [*by, "n_churned", "n_retained"]
+    levels = levels_sql([(place + 0.5) / points for place in range(points)])
+    churned, retained = (
+        f"percentile_approx({PROBABILITY}, {levels}, {SKETCH_ACCURACY}) FILTER (WHERE {LABEL} = {label})"
+        for label in (1, 0)
+    )
     # The concatenation is null if either outcome is absent, which leaves the area null.
-    sketched = scored.groupBy(*by).agg(
-        F.count_if(churned).alias("n_churned"),
-        F.count_if(~churned).alias("n_retained"),
-        F.concat(quantiles(churned), quantiles(~churned)).alias("stand_ins"),
+    sketched = aggregate(
+        scored,
+        by,
+        n_churned=f"count_if({LABEL} = 1)",
+        n_retained=f"count_if({LABEL} = 0)",
+        stand_ins=f"concat({churned}, {retained})",
     )
-    highest_first = Window.partitionBy(*keys).orderBy(F.desc("score"))
-    return (
-        sketched.select(*keys, F.posexplode_outer("stand_ins").alias("place", "score"))
-        .groupBy(*keys, "score")
-        .agg(F.count_if(F.col("place") < points).alias("churned"), F.count_if(F.col("place") >= points).alias("retained"))
-        .withColumn("churned_before", F.sum("churned").over(highest_first) - F.col("churned"))
-        .groupBy(*keys)
-        .agg(_area())
+    keys = [*by, "n_churned", "n_retained"]
+    per_score = aggregate(
+        sketched.select(*keys, F.posexplode_outer("stand_ins").alias("place", "score")),
+        [*keys, "score"],
+        churned=f"count_if(place < {points})",
+        retained=f"count_if(place >= {points})",
     )
+    at_or_above = F.sum("churned").over(Window.partitionBy(*keys).orderBy(F.desc("score")))
+    return per_score.withColumn("churned_before", at_or_above - F.col("churned")).groupBy(*keys).agg(_area())
 
 
 def error_analysis(scored: DataFrame, segment: str, features: Sequence[str]) -> DataFrame:
     """Per segment and outcome: rows, their share, the segment's error rate and the features' means."""
-    wrong = F.col(LABEL) != F.col(PREDICTED)
-    outcome = F.concat(
-        F.when(wrong, "false_").otherwise("true_"), F.when(F.col(PREDICTED) == 1, "positive").otherwise("negative")
-    )
-    means = {f"avg_{name}": F.avg(finite(name)) for name in features}
-    cells = (
-        scored.fillna(UNKNOWN, segment)
-        .groupBy(segment, outcome.alias("outcome"))
-        .agg(F.count("*").alias("n"), F.count_if(wrong).alias("errors"), *(mean.alias(name) for name, mean in means.items()))
-    )
+    wrong = f"{LABEL} != {PREDICTED}"
+    outcome = F.expr(f"if({wrong}, 'false_', 'true_') || if({PREDICTED} = 1, 'positive', 'negative')")
+    means = {f"avg_{name}": f"avg({finite_sql(name)})" for name in features}
+    judged = scored.fillna(UNKNOWN, segment).withColumn("outcome", outcome)
+    cells = aggregate(judged, [segment, "outcome"], n="count(*)", errors=f"count_if({wrong})", **means)
     four_outcomes = Window.partitionBy(segment)
     size = F.sum("n").over(four_outcomes)
-    error_rate = F.sum("errors").over(four_outcomes) / size
-    return cells.select(segment, "outcome", "n", (F.col("n") / size).alias("share"), error_rate.alias("error_rate"), *means)
+    share, error_rate = F.col("n") / size, F.sum("errors").over(four_outcomes) / size
+    return cells.select(segment, "outcome", "n", share.alias("share"), error_rate.alias("error_rate"), *means)
 
 
 def campaign_profit(scored: DataFrame, by: Sequence[str] = (), campaign: Campaign = CAMPAIGN) -> DataFrame:

@@ -42,7 +42,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(table, schema)
 
 
-def numeric_values(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "feature") -> DataFrame:
+def for_every(key: str, names: Sequence[str], found: DataFrame) -> DataFrame:
+    """One row per listed name: its row of ``found``, which has at most one for each, or else nulls."""
+    listed = small_table(found.sparkSession, [(name,) for name in names], f"{key} string")
+    return listed.join(F.broadcast(found), key, "left")
+
+
+def numeric_values(
+    frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "feature"
+) -> DataFrame:
     """One row per input row and column, so that all columns are handled in one pass.
 
     ``name`` holds the column's name and ``value`` its value as a double, null unless finite.

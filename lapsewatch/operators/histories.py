@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import CUSTOMER, PURCHASED_AT, SEED
@@ -36,23 +36,27 @@ def histories_of(shop: Shop, customer_ids: Sequence[str]) -> DataFrame:
 
 
 def sample_customers(shop: Shop, draws: int = 5, seed: int = SEED) -> list[str]:
-    """The customers of ``draws`` transaction rows drawn uniformly without replacement.
+    """The customers of ``draws`` random transaction rows, so that heavy buyers are favoured."""
+    row_counts = weighted_orders(shop).groupBy(CUSTOMER).agg(F.sum("order_weight").alias("n_rows"))
+    return sorted({row[CUSTOMER] for row in draw_rows(row_counts, draws, seed).collect()} - {None})
+
+
+def draw_rows(row_counts: DataFrame, draws: int, seed: int) -> DataFrame:
+    """The customer of each of ``draws`` rows drawn uniformly without replacement, from their ``n_rows``.
 
     Think of every row as running an exponential clock; the first rows to ring are a uniform sample.
     Among a customer's w rows, the wait for the next ring after k of them is exponential with rate
-    w - k. So row counts suffice and the view is never built. The waits come from hashes of the
-    customer and the seed, which makes the sample independent of the input's order and layout.
+    w - k, so the rows themselves are never needed. The waits come from hashes of the customer and
+    the seed, which makes the sample independent of the input's order and layout.
     """
-    rows = weighted_orders(shop).groupBy(CUSTOMER).agg(F.sum("order_weight").alias("rows"))
 
-    def after_next_ring(time, rung):
+    def after_next_ring(time: Column, rung: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), CUSTOMER, rung), 11) + 1) / 2.0**53
-        return time - F.log(uniform) / (F.col("rows") - rung)
+        return time - F.log(uniform) / (F.col("n_rows") - rung)
 
-    rings = rows.withColumn("ring", F.explode(F.sequence(F.lit(0), F.least("rows", F.lit(draws)) - 1)))
+    rings = row_counts.withColumn("ring", F.explode(F.sequence(F.lit(0), F.least("n_rows", F.lit(draws)) - 1)))
     ring_time = F.aggregate(F.sequence(F.lit(0), "ring"), F.lit(0.0), after_next_ring)
-    drawn = rings.select(CUSTOMER, ring_time.alias("time")).orderBy("time", CUSTOMER).take(draws)
-    return sorted({row[CUSTOMER] for row in drawn} - {None})
+    return rings.select(CUSTOMER, ring_time.alias("time")).orderBy("time", CUSTOMER).limit(draws).select(CUSTOMER)
 
 
 def most_dormant_history(shop: Shop) -> DataFrame:

@@ -46,7 +46,8 @@ def weekly_quality_alerts(
     outcomes: DataFrame, min_precision: float = 0.75, min_recall: float = 0.70, max_rate_change: float = 0.1
 ) -> DataFrame:
     """Precision, recall and the predicted churn rate per week, with a flag for each breached limit."""
-    weekly = outcomes.groupBy(week_of("logged_at").alias("week")).agg(*class_measures(), F.avg(PREDICTED).alias("churn_rate"))
+    churn_rate = F.avg(PREDICTED).alias("churn_rate")
+    weekly = outcomes.groupBy(week_of("logged_at").alias("week")).agg(*class_measures(), churn_rate)
     week_before = Window.orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     change = F.round(F.try_divide("churn_rate", F.max("churn_rate").over(week_before)) - 1, 9)
     return weekly.select("week", "n", "precision", "recall", "churn_rate", change.alias("rate_change")).withColumns(
@@ -76,7 +77,8 @@ def weekly_feature_watch(
     return (
         _compare_weeks(entries, training, features)
         .join(medians, key)
-        .select(*key, "n", "mean", F.col("quantiles")[0].alias("median"), "std", "psi", "drift_detected", or_false(moved).alias("mean_alert"))
+        .withColumns({"median": F.col("quantiles")[0], "mean_alert": or_false(moved)})
+        .select(*key, "n", "mean", "median", "std", "psi", "drift_detected", "mean_alert")
     )
 
 
@@ -124,5 +126,6 @@ def _logged_features(log: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def _compare_weeks(entries: DataFrame, training: DataFrame, features: Sequence[str]) -> DataFrame:
-    compared = compare_numeric(numeric_baseline(training, features), numeric_values(entries, features, ["week"]), ["week"])
+    values = numeric_values(entries, features, ["week"])
+    compared = compare_numeric(numeric_baseline(training, features), values, ["week"])
     return compared.where(F.col("n") > 0).select("*", drifted())

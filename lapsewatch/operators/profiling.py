@@ -1,38 +1,27 @@
-"""Profiles of raw tables: their shape, their gaps and who buys what. Repeated rows count."""
+"""Profiles of any tables: their shape, their gaps and their distinct values. Repeated rows count."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
-from lapsewatch.config import CATEGORY, CUSTOMER, PURCHASED_AT
-from lapsewatch.functions.numbers import or_zero
-from lapsewatch.functions.times import month_of, whole_days
-from lapsewatch.operators.frames import ranked, small_table, stack, top, with_share
-from lapsewatch.operators.transactions import (
-    PART,
-    PART_COLUMNS,
-    WEIGHT,
-    customer_order_rows,
-    weighted_orders,
-    weighted_transactions,
-    with_categories,
-    with_customers,
-)
+from lapsewatch.operators.frames import aggregate, small_table, stack
+from lapsewatch.operators.transactions import PART, PART_COLUMNS, WEIGHT, weighted_orders, weighted_transactions
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import Shop
 
 # 2^14 registers give a distinct-count sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
+_COLUMN_KEY = ["table_name", "column_name"]
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and columns of each table."""
     return stack(
-        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), F.lit(len(table.columns)).alias("n_columns"))
+        _named(name, aggregate(table, [], n_rows="count(*)", n_columns=str(len(table.columns))))
         for name, table in tables.items()
     )
 
@@ -40,25 +29,25 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 def missing_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The columns with null or NaN values, ranked within each table from the worst."""
 
-    def counts(field: StructField) -> list[Column]:
-        missing = F.isnull(field.name) | F.isnan(field.name) if _is_float(field) else F.isnull(field.name)
-        return [F.count("*").alias("n_rows"), F.count_if(missing).alias("n_missing")]
+    def counts(field: StructField) -> str:
+        value = f"nanvl(`{field.name}`, NULL)" if _is_float(field) else f"`{field.name}`"
+        return f"count(*) AS n_rows, count_if({value} IS NULL) AS n_missing"
 
     worst_first = Window.partitionBy("table_name").orderBy(F.desc("n_missing"), "column_name")
     return (
         stack(_per_column(name, table, {f.name: counts(f) for f in table.schema}) for name, table in tables.items())
-        .where(F.col("n_missing") > 0)
-        .withColumns({"missing_pct": _percent("n_missing", "n_rows"), "rank": F.row_number().over(worst_first)})
+        .where("n_missing > 0")
+        .withColumns({"missing_pct": F.expr("100 * n_missing / n_rows"), "rank": F.row_number().over(worst_first)})
     )
 
 
 def approximate_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The filled values and estimated distinct values of every text column, from one scan per table."""
 
-    def counts(name: str) -> list[Column]:
+    def counts(column: str) -> str:
         # The sketch would skip empty text, so it is given hashes.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), _SKETCH_BITS)
-        return [F.count(name).alias("n_filled"), F.hll_sketch_estimate(sketch).alias("approx_distinct")]
+        sketch = f"hll_sketch_agg(if(`{column}` IS NULL, NULL, xxhash64(`{column}`)), {_SKETCH_BITS})"
+        return f"count(`{column}`) AS n_filled, hll_sketch_estimate({sketch}) AS approx_distinct"
 
     return stack(
         _per_column(name, table, {f.name: counts(f.name) for f in table.schema if isinstance(f.dataType, StringType)})
@@ -75,33 +64,26 @@ def column_profile(tables: Mapping[str, DataFrame], weight: str | None = None) -
 
     def cells(name: str) -> DataFrame:
         # Adding zero folds -0.0 into 0.0, so that numbers compare by value.
-        texts = [(F.col(f.name) + 0.0 if _is_float(f) else F.col(f.name)).cast("string").alias(f.name) for f in fields[name]]
-        table = tables[name].select(F.lit(name).alias("_table"), (F.col(weight) if weight else F.lit(1)).alias("_n"), *texts)
-        return table.unpivot(["_table", "_n"], None, "_column", "_text").toDF("table_name", "n", "column_name", "text")
+        texts = (f"string(`{f.name}`{' + 0D' if _is_float(f) else ''}) AS `{f.name}`" for f in fields[name])
+        long = tables[name].selectExpr(f"{weight or 1} AS _n", *texts).unpivot("_n", None, "_column", "_text")
+        return _named(name, long.toDF("n", "column_name", "text"))
 
     measures = {
-        "n_rows": F.sum("n"),
-        "n_filled": F.sum(F.when(F.isnotnull("text"), F.col("n"))),
-        "n_distinct": F.count("text"),
-        "n_chars": F.sum(F.length("text") * F.col("n")),
+        "n_rows": "sum(n)",
+        "n_filled": "sum(n) FILTER (WHERE text IS NOT NULL)",
+        "n_distinct": "count(text)",
+        "n_chars": "sum(length(text) * n)",
     }
-    key = ["table_name", "column_name"]
-    counted = (
-        stack(map(cells, tables))
-        .groupBy(*key, "text")
-        .agg(F.sum("n").alias("n"))
-        .groupBy(*key)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
+    per_value = aggregate(stack(map(cells, tables)), [*_COLUMN_KEY, "text"], n="sum(n)")
     declared = small_table(
-        counted.sparkSession,
+        per_value.sparkSession,
         [(name, field.name, field.dataType.simpleString()) for name in tables for field in fields[name]],
         "table_name string, column_name string, data_type string",
     )
     return (
-        declared.join(counted, key, "left")
+        declared.join(aggregate(per_value, _COLUMN_KEY, **measures), _COLUMN_KEY, "left")
         .fillna(0, list(measures))
-        .withColumn("n_chars", F.when(F.col("data_type") == "string", F.col("n_chars")))
+        .withColumn("n_chars", F.expr("if(data_type = 'string', n_chars, NULL)"))
     )
 
 
@@ -109,131 +91,19 @@ def transaction_overview(shop: Shop) -> DataFrame:
     """Type, fill and exact cardinality of each column of the transaction view, without building it."""
     rows = weighted_transactions(shop, materialize(weighted_orders(shop)))
     parts = {part: rows.where(F.col(PART) == part).select(*names, WEIGHT) for part, names in PART_COLUMNS.items()}
-    # Only the order part is on every row of the view.
+    # Only the order part is on every row of the view. The window spans one row per column.
     view_rows = F.max("n_rows").over(Window.partitionBy())
     return column_profile(parts, WEIGHT).withColumn("n_rows", view_rows).drop("table_name", "n_chars")
 
 
-def time_range(orders: DataFrame) -> DataFrame:
-    """One row: order rows, the first and last purchase, and the whole days between them."""
-    return orders.agg(*_span("span_days"))
-
-
-def monthly_orders(orders: DataFrame) -> DataFrame:
-    """Order rows per calendar month that has any."""
-    timed = orders.where(F.isnotnull(PURCHASED_AT))
-    return timed.groupBy(month_of(PURCHASED_AT).alias("month")).agg(F.count("*").alias("n_orders"))
-
-
-def orders_per_customer(shop: Shop) -> DataFrame:
-    return customer_order_rows(shop).groupBy(CUSTOMER).agg(F.count("*").alias("n_orders"))
-
-
-def order_count_distribution(shop: Shop) -> DataFrame:
-    """Customers at each order count, smallest count first. N orders allow at most sqrt(2N) rows."""
-    counts = orders_per_customer(shop).groupBy("n_orders").agg(F.count("*").alias("n_customers"))
-    return ranked(with_share(counts, "n_customers"), "n_orders")
-
-
-def repeat_share(shop: Shop) -> DataFrame:
-    """One row: customers, and how many and what percentage of them ordered once or more often."""
-    counts = orders_per_customer(shop).agg(
-        F.count("*").alias("n_customers"),
-        F.count_if(F.col("n_orders") == 1).alias("one_order_customers"),
-        F.count_if(F.col("n_orders") > 1).alias("repeat_customers"),
-    )
-    return counts.withColumns(
-        {"one_order_pct": _percent("one_order_customers", "n_customers"), "repeat_pct": _percent("repeat_customers", "n_customers")}
-    )
-
-
-def repeat_customer_span(shop: Shop) -> DataFrame:
-    """First and last order, and the whole days between, of customers with several timed order rows."""
-    timed = customer_order_rows(shop.with_orders(F.isnotnull(PURCHASED_AT)))
-    return timed.groupBy(CUSTOMER).agg(*_span("days_between")).where(F.col("n_orders") > 1)
-
-
-def orders_by_state(shop: Shop) -> DataFrame:
-    placed = with_customers(shop.orders, shop.accounts).where(F.isnotnull("customer_state"))
-    return placed.groupBy("customer_state").agg(F.count("*").alias("n_orders"))
-
-
-def items_by_category(shop: Shop) -> DataFrame:
-    """Item rows per category, null included. Counting per product first tames a best-seller."""
-    sold = shop.items.groupBy("product_id").agg(F.count("*").alias("n_items"))
-    return with_categories(sold, shop.products).groupBy(CATEGORY).agg(F.sum("n_items").alias("n_items"))
-
-
-def top_states(shop: Shop, k: int = 10) -> DataFrame:
-    return top(orders_by_state(shop), k, F.desc("n_orders"), "customer_state")
-
-
-def top_categories(shop: Shop, k: int = 15) -> DataFrame:
-    return top(items_by_category(shop).where(F.isnotnull(CATEGORY)), k, F.desc("n_items"), CATEGORY)
-
-
-def category_coverage(shop: Shop) -> DataFrame:
-    """One row: item rows, their distinct categories, and how many and what percentage have none."""
-    counts = items_by_category(shop).agg(
-        or_zero(F.sum("n_items")).alias("n_items"),
-        F.count(CATEGORY).alias("n_categories"),
-        or_zero(F.sum(F.when(F.isnull(CATEGORY), F.col("n_items")))).alias("items_without_category"),
-    )
-    return counts.withColumn("without_category_pct", _percent("items_without_category", "n_items"))
-
-
-def value_shares(frame: DataFrame, column: str, count: str = "n") -> DataFrame:
-    """The number and share of rows with each non-null value of a column."""
-    return with_share(frame.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias(count)), count)
-
-
-def headline_figures(shop: Shop) -> DataFrame:
-    """One row that sums up orders, customers and items."""
-    figures = stack(
-        [
-            time_range(shop.orders),
-            repeat_share(shop),
-            orders_by_state(shop).agg(F.count("*").alias("n_states")),
-            category_coverage(shop),
-        ]
-    )
-    return figures.agg(*(F.max(name).alias(name) for name in figures.columns)).select(
-        "n_orders",
-        "first_order",
-        "last_order",
-        "span_days",
-        "n_customers",
-        "n_states",
-        F.try_divide("n_orders", "n_customers").alias("orders_per_customer"),
-        "one_order_customers",
-        "repeat_customers",
-        "one_order_pct",
-        "repeat_pct",
-        "n_items",
-        "n_categories",
-        "items_without_category",
-        "without_category_pct",
-    )
-
-
-def _per_column(name: str, table: DataFrame, aggregates: Mapping[str, list[Column]]) -> DataFrame:
+def _per_column(name: str, table: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """Aggregate a table once and return one row for each column's aggregates."""
-    rows = [F.struct(F.lit(column).alias("column_name"), *values) for column, values in aggregates.items()]
-    return table.agg(F.array(*rows).alias("rows")).select(F.lit(name).alias("table_name"), F.inline("rows"))
-
-
-def _span(days_name: str) -> list[Column]:
-    first, last = F.min(PURCHASED_AT), F.max(PURCHASED_AT)
-    return [
-        F.count("*").alias("n_orders"),
-        first.alias("first_order"),
-        last.alias("last_order"),
-        whole_days(first, last).alias(days_name),
-    ]
+    rows = (f"struct('{column}' AS column_name, {sql})" for column, sql in aggregates.items())
+    return _named(name, aggregate(table, [], columns=f"array({', '.join(rows)})").select(F.inline("columns")))
 
 
-def _percent(part: str, whole: str) -> Column:
-    return F.try_divide(100.0 * F.col(part), whole)
+def _named(table_name: str, frame: DataFrame) -> DataFrame:
+    return frame.select(F.lit(table_name).alias("table_name"), "*")
 
 
 def _is_float(field: StructField) -> bool:

@@ -1,7 +1,7 @@
 """JSON scoring requests: acceptance, flattening, features and responses.
 
-A request arrives as a single value, so its rows always fit one task. Requests are shuffled once by
-id, to drop repeated deliveries, and every later per-request step reuses that layout.
+A request arrives as a single value, so whatever is derived from it fits one task, and windows and
+lists per request are bounded. Repeated deliveries are dropped first, before and after one shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from lapsewatch.functions.tagged_json import as_list, as_object, as_scalar_text,
 from lapsewatch.operators.features import NULLABLE_FEATURES, customer_features
 from lapsewatch.operators.joins import splittable_join
 from lapsewatch.operators.validation import type_transactions
-from lapsewatch.sources.schemas import TRANSACTION
+from lapsewatch.sources.schemas import REQUEST_MEMBERS, TRANSACTION
 
 ACCEPTED = "ok"
 
@@ -38,8 +38,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     )
     unnested = (
         requests.dropDuplicates(["request_id"])
-        .select("request_id", parse_document(F.col("body"), ["current_date", "transactions"]).alias("document"))
-        .withColumns({AS_OF: read_time(as_string(member(document, "current_date"))), "elements": as_list(member(document, "transactions"))})
+        .select("request_id", parse_document(F.col("body"), REQUEST_MEMBERS).alias("document"))
+        .withColumn(AS_OF, read_time(as_string(member(document, "current_date"))))
+        .withColumn("elements", as_list(member(document, "transactions")))
         .select("request_id", AS_OF, fault.alias("fault"), F.when(fault.isNull(), elements).alias("elements"))
         .select("request_id", AS_OF, "fault", F.posexplode_outer(elements).alias("place", "element"))
         .withColumn("element", as_object(F.col("element"), TRANSACTION.names))
@@ -93,7 +94,8 @@ def request_features(transactions: DataFrame, windows: Windows = WINDOWS) -> Dat
 def impute_within_requests(features: DataFrame) -> DataFrame:
     """Fill gaps with the medians of the same request's customers, or with 0."""
     request = Window.partitionBy("request_id")
-    return features.withColumns({name: F.coalesce(name, F.median(name).over(request), F.lit(0.0)) for name in NULLABLE_FEATURES})
+    filled = {name: F.coalesce(name, F.median(name).over(request), F.lit(0.0)) for name in NULLABLE_FEATURES}
+    return features.withColumns(filled)
 
 
 def responses(statuses: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -91,7 +91,10 @@ def prediction_outcomes(
         customer_order_rows(shop.with_orders(bought.isNotNull()))
         .withColumn("blocks_ahead", F.explode(F.lit([0, 1])))
         .groupBy(CUSTOMER, (block_of(bought) - ahead).alias("block"))
-        .agg(F.max(F.when(ahead == 0, bought)).alias("last_in_block"), F.min(F.when(ahead == 1, bought)).alias("first_in_next"))
+        .agg(
+            F.max(F.when(ahead == 0, bought)).alias("last_in_block"),
+            F.min(F.when(ahead == 1, bought)).alias("first_in_next"),
+        )
     )
     settled = log.where(has_probability() & F.isnotnull(CUSTOMER) & (logged <= at(latest) - horizon))
     entries = distinct_entries(settled, CUSTOMER, "logged_at", "model_version", PROBABILITY, *keep)

@@ -85,7 +85,8 @@ def training_and_current(
 ) -> tuple[DataFrame, DataFrame]:
     """The labelled features at the snapshot and the unlabelled ones at a scoring date, both unimputed."""
     columns = [CUSTOMER, *FEATURES.names]
-    both = materialize(labelled_snapshots(shop, filter(None, (snapshot, as_of)), windows).select(AS_OF, *columns, LABEL))
+    times = [snapshot, as_of] if snapshot else [as_of]
+    both = materialize(labelled_snapshots(shop, times, windows).select(AS_OF, *columns, LABEL))
     return (
         both.where(F.col(AS_OF) == at(snapshot)).select(*columns, LABEL),
         both.where(F.col(AS_OF) == at(as_of)).select(*columns),
@@ -105,7 +106,8 @@ def order_grain_features(shop: Shop, snapshot: datetime | None, windows: Windows
         .join(paid, "order_id", "left")
         .select("order_id", PURCHASED_AT, CUSTOMER, "customer_state", "payment_value")
     )
-    observed = observation_window(orders, snapshot, windows).withColumns({f"{p}_weight": F.lit(1) for p in PART_COLUMNS})
+    unweighted = {f"{part}_weight": F.lit(1) for part in PART_COLUMNS}
+    observed = observation_window(orders, snapshot, windows).withColumns(unweighted)
     # Money stays on the order rows only; the payment rows just vote on the payment type.
     transactions = weighted_transactions(once, observed).withColumns(
         {AS_OF: at(snapshot), "payment_value": F.when(F.col(PART) == "order", F.col("payment_value"))}

@@ -22,7 +22,11 @@ def conform_uploads(lines: DataFrame) -> DataFrame:
     """
     headers = (
         lines.groupBy("upload_id")
-        .agg(F.min("line_no").alias("header_no"), F.min_by("line", "line_no").alias("header"), F.min("uploaded_at").alias(AS_OF))
+        .agg(
+            F.min("line_no").alias("header_no"),
+            F.min_by("line", "line_no").alias("header"),
+            F.min("uploaded_at").alias(AS_OF),
+        )
         .withColumn("names", csv_fields(without_byte_order_mark(F.col("header"))))
         .select(
             "upload_id",

@@ -46,7 +46,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where predictions go wrong: error rates by state, and the mean features of right and wrong ones."""
     logged = [f"features.{name}" for name in ("customer_state", *RFM_FEATURES.names)]
-    outcomes = serving.prediction_outcomes(read_table(spark, data_dir, "serving_log"), read_shop(spark, data_dir), logged)
+    log = read_table(spark, data_dir, "serving_log")
+    outcomes = serving.prediction_outcomes(log, read_shop(spark, data_dir), logged)
     errors = evaluation.error_analysis(outcomes, "customer_state", RFM_FEATURES.names)
     return errors.withColumnRenamed("error_rate", "state_error_rate")
 

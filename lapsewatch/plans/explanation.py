@@ -11,10 +11,10 @@ from lapsewatch.config import CUSTOMER, FEATURES, LABEL, PROBABILITY, SCORING_DA
 from lapsewatch.models import explanation, forest
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.training import MODEL_FOLDER, SPLIT_FOLDER, fit_with_holdout
-from lapsewatch.operators import evaluation, snapshots
+from lapsewatch.operators import evaluation
 from lapsewatch.operators.splits import TEST, rows_of
 from lapsewatch.plans.features import features_as_of
-from lapsewatch.plans.inputs import saved_model, shop_and_snapshot
+from lapsewatch.plans.inputs import labelled_customers, saved_model
 from lapsewatch.sources.storage import materialize, new_folder, store_tables
 from lapsewatch.sources.tables import read_table
 
@@ -27,14 +27,14 @@ def evaluate_and_explain_model(
     ``run_dir`` is the output folder of a training job. Without one, a starter model is trained first.
     """
     if run_dir is None:
-        labelled = snapshots.training_table(*shop_and_snapshot(spark, data_dir))
+        labelled = labelled_customers(spark, data_dir)
         model, split = fit_with_holdout(labelled, new_folder(spark, "starter-training"), FEATURES, STARTER_BOOSTING)
     else:
         model = ChurnModel.load(spark, f"{run_dir}/{MODEL_FOLDER}")
         split = spark.read.parquet(f"{run_dir}/{SPLIT_FOLDER}")
 
-    scored = model.score(rows_of(split, TEST))
-    explained = materialize(explanation.explain(scored, forest.saved_forest(spark, model), model.preparation.prepared_columns()))
+    scored, trees = model.score(rows_of(split, TEST)), forest.saved_forest(spark, model)
+    explained = materialize(explanation.explain(scored, trees, model.preparation.prepared_columns()))
     ladder = evaluation.score_ladder(explained)
     metrics = materialize(evaluation.ladder_metrics(ladder))
     store_tables(

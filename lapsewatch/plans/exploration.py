@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.config import FEATURES
-from lapsewatch.operators import distributions, profiling, snapshots
-from lapsewatch.operators.distributions import AMOUNTS, CHARTED_MEASURES, DESCRIBED_MEASURES, shop_measures
+from lapsewatch.config import CUSTOMER, FEATURES, PURCHASED_AT
+from lapsewatch.operators import distributions, profiling, sales, snapshots
+from lapsewatch.operators.distributions import AMOUNTS, amount_values, measure_counts, order_count_values, span_values
+from lapsewatch.operators.transactions import with_customers
 from lapsewatch.plans.inputs import shop_and_snapshot
-from lapsewatch.session import concurrently
-from lapsewatch.sources.storage import new_folder, store_table
-from lapsewatch.sources.tables import read_shop, read_table
+from lapsewatch.sources.storage import materialize, new_folder, store_tables
+from lapsewatch.sources.tables import Shop, read_shop, read_table
+
+_DESCRIBED = (*AMOUNTS, "days_between")
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,67 +37,71 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that the orders cover."""
-    return profiling.time_range(read_table(spark, data_dir, "shop_orders"))
+    return sales.time_range(read_table(spark, data_dir, "shop_orders"))
 
 
 def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per calendar month."""
-    return profiling.monthly_orders(read_table(spark, data_dir, "shop_orders"))
+    return sales.monthly_orders(read_table(spark, data_dir, "shop_orders"))
 
 
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's number of order rows over all of their accounts."""
-    return profiling.orders_per_customer(read_shop(spark, data_dir))
+    return sales.orders_per_customer(_order_rows(read_shop(spark, data_dir)))
 
 
 def order_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers placed one order, two orders and so on."""
-    return profiling.order_count_distribution(read_shop(spark, data_dir))
+    return sales.order_count_distribution(_order_rows(read_shop(spark, data_dir)))
 
 
 def repeat_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers bought once and how many came back."""
-    return profiling.repeat_share(read_shop(spark, data_dir))
+    return sales.repeat_share(_order_rows(read_shop(spark, data_dir)))
 
 
 def repeat_customer_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time from first to last order of every customer who ordered more than once."""
-    return profiling.repeat_customer_span(read_shop(spark, data_dir))
+    return sales.repeat_customer_span(_order_rows(read_shop(spark, data_dir)))
 
 
 def top_states(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The states with the most orders."""
-    return profiling.top_states(read_shop(spark, data_dir), k)
+    return sales.top_states(_order_rows(read_shop(spark, data_dir)), k)
 
 
 def top_categories(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The product categories with the most items sold."""
-    return profiling.top_categories(read_shop(spark, data_dir), k)
+    return sales.top_categories(read_shop(spark, data_dir), k)
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many categories sell, and how many sold items have none."""
-    return profiling.category_coverage(read_shop(spark, data_dir))
+    return sales.category_coverage(read_shop(spark, data_dir))
 
 
 def payment_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of payment types."""
-    return profiling.value_shares(read_table(spark, data_dir, "order_payments"), "payment_type", "n_payments")
+    return sales.value_shares(read_table(spark, data_dir, "order_payments"), "payment_type", "n_payments")
 
 
 def describe_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of payments, prices, freight and repeat customers' spans."""
-    return distributions.describe(shop_measures(read_shop(spark, data_dir), DESCRIBED_MEASURES), DESCRIBED_MEASURES)
+    shop = read_shop(spark, data_dir)
+    return distributions.describe(measure_counts(amount_values(shop), span_values(_order_rows(shop))), _DESCRIBED)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of payments, prices and freight from a single pass."""
-    return distributions.estimated_quartiles(shop_measures(read_shop(spark, data_dir), AMOUNTS))
+    return distributions.estimated_quartiles(amount_values(read_shop(spark, data_dir)))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Histograms of payments, prices, freight, orders per customer and repeat customers' spans."""
-    return distributions.histograms(shop_measures(read_shop(spark, data_dir), CHARTED_MEASURES), bins)
+    shop = read_shop(spark, data_dir)
+    order_rows = _order_rows(shop)
+    counts = measure_counts(amount_values(shop), span_values(order_rows), order_count_values(order_rows))
+    return distributions.histograms(counts, bins)
 
 
 def auto_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def auto_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box-plot fences of payments, prices and freight, and the values beyond them."""
-    return distributions.outlier_profile(shop_measures(read_shop(spark, data_dir), AMOUNTS), AMOUNTS)
+    return distributions.outlier_profile(measure_counts(amount_values(read_shop(spark, data_dir))), AMOUNTS)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,28 +121,28 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.correlation_matrix(labelled, FEATURES.numerical)
 
 
-def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row that sums up the shop's orders, customers and items."""
-    return profiling.headline_figures(read_shop(spark, data_dir))
-
-
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the table behind every chart of the analysis, each under its job's name; return the headline."""
-    out_dir = out_dir or new_folder(spark, "exploration")
-    sections = (
-        headline_figures,
-        describe_measures,
-        measure_histograms,
-        table_shapes,
-        missing_profile,
-        monthly_orders,
-        order_count_distribution,
-        top_states,
-        top_categories,
-        payment_type_shares,
-    )
-
-    def write(section) -> DataFrame:
-        return store_table(section(spark, data_dir), f"{out_dir}/{section.__name__}")
-
-    return concurrently(spark, (partial(write, section) for section in sections))[0]
+    """Write the table behind every chart of the analysis, and return its headline figures.
+
+    The join of orders to accounts and the counts of all measures are computed once for all tables.
+    """
+    shop = read_shop(spark, data_dir)
+    order_rows = materialize(_order_rows(shop))
+    counts = measure_counts(amount_values(shop), span_values(order_rows), order_count_values(order_rows))
+    tables = {
+        "headline_figures": sales.headline_figures(order_rows, shop),
+        "describe_measures": distributions.describe(counts, _DESCRIBED),
+        "measure_histograms": distributions.histograms(counts),
+        "table_shapes": profiling.table_shapes(shop.by_name()),
+        "missing_profile": profiling.missing_profile(shop.by_name()),
+        "monthly_orders": sales.monthly_orders(shop.orders),
+        "order_count_distribution": sales.order_count_distribution(order_rows),
+        "top_states": sales.top_states(order_rows),
+        "top_categories": sales.top_categories(shop),
+        "payment_type_shares": payment_type_shares(spark, data_dir),
+    }
+    return store_tables(out_dir or new_folder(spark, "exploration"), tables)["headline_figures"]
+
+
+def _order_rows(shop: Shop) -> DataFrame:
+    return with_customers(shop.orders, shop.accounts).select(CUSTOMER, "customer_state", PURCHASED_AT)

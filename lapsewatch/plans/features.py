@@ -130,7 +130,8 @@ def engineered_feature_set(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def customer_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full transaction history of everyone who was ever scored as high risk."""
-    flagged = read_table(spark, data_dir, "serving_log").where(has_probability() & (risk_level(MONITORING_RISK) == "High"))
+    high_risk = has_probability() & (risk_level(MONITORING_RISK) == "High")
+    flagged = read_table(spark, data_dir, "serving_log").where(high_risk)
     return histories.histories_of_listed(read_shop(spark, data_dir), flagged)
 
 

@@ -13,13 +13,17 @@ from lapsewatch.sources.storage import materialize, new_folder, store_table, sto
 from lapsewatch.sources.tables import read_shop, read_table
 
 
-def ingest_entity_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_entity_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, single_line: bool = False
+) -> DataFrame:
     """Load the five CSV exports into typed tables, and report what arrived column by column.
 
-    The output folder can serve as the data folder of every other job.
+    The output folder can serve as the data folder of every other job. Set ``single_line`` if no
+    value holds a line break, so that one large file is read by many tasks.
     """
     out_dir = out_dir or new_folder(spark, "shop")
-    store_tables(out_dir, {f"{name}.parquet": table for name, table in read_shop_csv(spark, data_dir).by_name().items()})
+    exports = read_shop_csv(spark, data_dir, multiline=not single_line).by_name()
+    store_tables(out_dir, {f"{name}.parquet": table for name, table in exports.items()})
     missing = (F.col("n_rows") - F.col("n_filled")).alias("n_missing")
     profile = column_profile(read_shop(spark, out_dir).by_name())
     return profile.select("table_name", "column_name", "n_rows", missing, "n_distinct", "n_chars")

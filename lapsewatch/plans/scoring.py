@@ -66,7 +66,8 @@ def score_uploads(
     predictions = materialize(model.predict(features, ["upload_id", CUSTOMER]))
 
     write_csv(predictions, f"{out_dir}/predictions.csv")
-    summaries = uploads.upload_sizes(lines, validated).join(score_summary(predictions, ["upload_id"]), "upload_id", "left")
+    risk = score_summary(predictions, ["upload_id"])
+    summaries = uploads.upload_sizes(lines, validated).join(risk, "upload_id", "left")
     store_tables(
         out_dir,
         {

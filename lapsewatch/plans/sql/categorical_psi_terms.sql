@@ -1,6 +1,7 @@
 -- uses: category_values
 WITH counts AS (
-    SELECT feature, category, count(*) FILTER (side = 'training') AS earlier, count(*) FILTER (side = 'current') AS later
+    SELECT feature, category, count(*) FILTER (side = 'training') AS earlier,
+           count(*) FILTER (side = 'current') AS later
     FROM category_values GROUP BY feature, category
 ), shares AS (
     SELECT feature, category,

@@ -14,9 +14,12 @@ from lapsewatch.streaming.rfm import RfmTable
 from lapsewatch.streaming.runner import FEED, Feed, read_stream
 
 
-def score_request_stream(spark: SparkSession, landing_dir: str, model_dir: str, out_dir: str, feed: Feed = FEED) -> DataFrame:
+def score_request_stream(
+    spark: SparkSession, landing_dir: str, model_dir: str, out_dir: str, feed: Feed = FEED
+) -> DataFrame:
     """Score requests as they arrive, answering each once even across stops and restarts."""
-    return scoring.score_request_stream(read_stream(spark, landing_dir, "scoring_requests", feed), model_dir, out_dir, feed)
+    requests = read_stream(spark, landing_dir, "scoring_requests", feed)
+    return scoring.score_request_stream(requests, model_dir, out_dir, feed)
 
 
 def summary_stream(spark: SparkSession, landing_dir: str, out_dir: str, feed: Feed = FEED) -> DataFrame:
@@ -25,10 +28,13 @@ def summary_stream(spark: SparkSession, landing_dir: str, out_dir: str, feed: Fe
     return summaries.withColumn("period_start", day_of("period_start")).withColumnRenamed("period_start", "day")
 
 
-def category_drift_stream(spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, feed: Feed = FEED) -> DataFrame:
+def category_drift_stream(
+    spark: SparkSession, landing_dir: str, data_dir: str, out_dir: str, feed: Feed = FEED
+) -> DataFrame:
     """Watch the weekly mix of states and payment types against the shop's training data."""
     training = labelled_customers(spark, data_dir, *LOGGED_FEATURES.categorical)
-    return rollups.maintain_category_drift(read_stream(spark, landing_dir, "serving_log", feed), training, out_dir, feed)
+    log = read_stream(spark, landing_dir, "serving_log", feed)
+    return rollups.maintain_category_drift(log, training, out_dir, feed)
 
 
 def latency_percentile_stream(spark: SparkSession, landing_dir: str, out_dir: str, feed: Feed = FEED) -> DataFrame:

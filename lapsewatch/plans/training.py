@@ -17,7 +17,6 @@ from lapsewatch.config import (
     LABEL,
     RFM_FEATURES,
     SHORT_BOOSTING,
-    STARTER_BOOSTING,
     WINDOWS,
     Boosting,
     FeatureSet,
@@ -57,14 +56,15 @@ def train_churn_model(
     snapshot = labels.training_snapshot(shop.orders, windows)
     labelled = materialize(snapshots.training_table(shop, snapshot, windows))
     write_csv(labelled, f"{out_dir}/features.csv")
-    return training.train_and_evaluate(labelled, out_dir, FEATURES, settings, snapshot=snapshot, windows=asdict(windows)).scores
+    details = {"snapshot": snapshot, "windows": asdict(windows)}
+    return training.train_and_evaluate(labelled, out_dir, FEATURES, settings, **details).scores
 
 
 def train_compact_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = COMPACT_BOOSTING
 ) -> DataFrame:
     """Train, save and evaluate the compact model, which needs only four numbers and the customer's state."""
-    labelled = snapshots.training_table(*shop_and_snapshot(spark, data_dir))
+    labelled = labelled_customers(spark, data_dir, CUSTOMER, *COMPACT_FEATURES.names, LABEL)
     out_dir = out_dir or new_folder(spark, "compact-training")
     return training.train_and_evaluate(labelled, out_dir, COMPACT_FEATURES, settings).scores
 
@@ -93,7 +93,8 @@ def refit_full_model(
     """Fit the model for deployment on all labelled customers, and save it with its features and version."""
     labelled = labelled_customers(spark, data_dir)
     model_dir = f"{out_dir or new_folder(spark, 'refit')}/{MODEL_FOLDER}"
-    return training.fit_and_save(labelled, model_dir, FEATURES, settings, version=version).score(labelled).drop(*FEATURES.names)
+    model = training.fit_and_save(labelled, model_dir, FEATURES, settings, version=version)
+    return model.score(labelled).drop(*FEATURES.names)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def retrain_on_trigger(
     ``out_dir`` is the model registry. Schedule the job weekly; a second run in a week changes nothing.
     """
     registry = ModelRegistry(spark, out_dir or new_folder(spark, "registry"))
-    retraining.retrain_if_due(registry, read_shop(spark, data_dir), read_table(spark, data_dir, "serving_log"), settings)
+    log = read_table(spark, data_dir, "serving_log")
+    retraining.retrain_if_due(registry, read_shop(spark, data_dir), log, settings)
     return retraining.version_history(registry)
 
 

@@ -78,6 +78,15 @@ class KeyedTable(AppendTable):
     def read(self) -> DataFrame:
         return self._latest(self._scan(self._live_batches()))
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted``, which holds some or all of the key columns.
+
+        Other rows are dropped before versions are merged, so they are never shuffled for a small batch.
+        """
+        key = F.struct(*wanted.columns)
+        versions, keys = self._scan(self._live_batches()), wanted.select(key.alias("_key")).distinct()
+        return self._latest(versions.join(keys, key == F.col("_key"), "left_semi"))
+
     def _store(self, rows: DataFrame, batch: int, suffix: str = "") -> None:
         live = self._live_batches()
         if live and batch < live[-1]:

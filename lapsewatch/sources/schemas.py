@@ -43,6 +43,9 @@ REQUIRED_TRANSACTION_FIELDS = (
     "customer_state",
 )
 
+# A request body is an object with a scoring date and a list of objects with the transaction fields.
+REQUEST_MEMBERS = ("current_date", "transactions")
+
 TREE_NODE = _record(
     node=INT,
     feature=TEXT,

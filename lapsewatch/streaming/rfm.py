@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from lapsewatch.config import CUSTOMER, PURCHASED_AT
 from lapsewatch.functions.numbers import or_zero
 from lapsewatch.functions.times import at, whole_days
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.joins import splittable_join
 from lapsewatch.operators.transactions import billed_cents, purchase_range, with_customers
 from lapsewatch.sources.batch_tables import AppendTable, KeyedTable
@@ -56,14 +57,13 @@ class RfmTable:
             F.lit(1).cast("long").alias("frequency"),
             "cents",
         )
-        if finished:
-            touched = orders.select(F.col(CUSTOMER).alias("touched")).distinct()
-            rows = rows.unionByName(self._totals.read().join(touched, F.equal_null(CUSTOMER, "touched"), "left_semi"))
-        merged = rows.groupBy(CUSTOMER).agg(
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("frequency").alias("frequency"),
-            F.sum("cents").alias("cents"),
+        merged = aggregate(
+            rows.unionByName(self._totals.read_matching(orders.select(CUSTOMER))),
+            [CUSTOMER],
+            first_purchase="min(first_purchase)",
+            last_purchase="max(last_purchase)",
+            frequency="sum(frequency)",
+            cents="sum(cents)",
         )
         self._totals.write(merged, load)
 

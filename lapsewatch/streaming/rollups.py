@@ -17,6 +17,7 @@ from lapsewatch.functions.risk import has_probability, predicted_class, summary_
 from lapsewatch.functions.times import day_of, week_of
 from lapsewatch.operators.drift import compare_categories, drifted
 from lapsewatch.operators.encoding import category_counts
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.serving import LATENCY_PERCENTS, latest_scores
 from lapsewatch.sources.batch_tables import KeyedTable
 from lapsewatch.sources.storage import materialize
@@ -79,11 +80,11 @@ def maintain_latency_percentiles(log: DataFrame, out_dir: str, feed: Feed = FEED
 def _bucket_percentiles(counts: DataFrame) -> DataFrame:
     group = Window.partitionBy("day", "model_version")
     running = counts.withColumns({"through": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)})
-    percentiles = (
-        F.min(F.when(F.col("through") * 100 >= F.col("total") * percent, F.col("slowest"))).cast("double").alias(f"p{percent}_ms")
+    percentiles = {
+        f"p{percent}_ms": f"double(min(slowest) FILTER (WHERE through * 100 >= total * {percent}))"
         for percent in LATENCY_PERCENTS
-    )
-    return running.groupBy("day", "model_version").agg(F.sum("n").alias("n"), *percentiles)
+    }
+    return aggregate(running, ["day", "model_version"], n="sum(n)", **percentiles)
 
 
 def _maintain(changes: DataFrame, keys: Sequence[str], out_dir: str, feed: Feed) -> DataFrame:
@@ -107,8 +108,8 @@ def _maintain_from_counts(
 
     def write_batch(changed: DataFrame, batch: int) -> None:
         cells.write(changed, batch)
-        touched = cells.read_batches([batch]).select(*group)
-        table.write(summarize(cells.read().join(touched, group, "left_semi")), batch)
+        touched = materialize(cells.read_matching(cells.read_batches([batch]).select(*group)))
+        table.write(summarize(touched), batch)
 
     run_stream(counts, write_batch, f"{out_dir}/checkpoint", feed)
     return table.read()

@@ -13,7 +13,9 @@ from lapsewatch.sources.schemas import TABLES
 
 # State grows with the number of distinct ids, so it lives on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -47,11 +49,13 @@ def first_deliveries(rows: DataFrame, feed: Feed, key: str = "log_id", time: str
     if feed.max_lateness is None:
         return rows.dropDuplicates([key])
     # A watermark needs a timestamp with a zone.
-    timed = rows.withColumn("_event_time", F.col(time).cast("timestamp")).withWatermark("_event_time", feed.max_lateness)
-    return timed.dropDuplicates([key, "_event_time"]).drop("_event_time")
+    timed = rows.withColumn("_time", F.col(time).cast("timestamp")).withWatermark("_time", feed.max_lateness)
+    return timed.dropDuplicates([key, "_time"]).drop("_time")
 
 
-def run_stream(changes: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, feed: Feed) -> None:
+def run_stream(
+    changes: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint_dir: str, feed: Feed
+) -> None:
     """Hand each batch's new and changed rows to ``write_batch``, which must tolerate a repeated batch."""
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)

@@ -38,7 +38,7 @@ def split_record(line: str) -> list[str] | None:
         else:
             fields[-1] += char
             state = "plain"
-    return fields
+    return None if state == "quoted" else fields
 
 
 def read_time(text: str) -> datetime | None:

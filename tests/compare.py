@@ -17,8 +17,7 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM '{path}'")
         table = connection.sql(sql).to_arrow_table()
     return table.column_names, [tuple(row.values()) for row in table.to_pylist()]
 
