@@ -71,7 +71,7 @@ class FeaturePreparer(Estimator):
     most common values. Rarer ones are encoded like unseen ones, as all zeros, with a warning.
     """
 
-    def __init__(self, features: FeatureSet, max_categories: int = 1000) -> None:
+    def __init__(self, features: FeatureSet, max_categories: int = 500) -> None:
         super().__init__()
         self.features = features
         self.max_categories = max_categories

@@ -5,9 +5,9 @@ However many snapshots are asked for, the shop's tables are read and joined once
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,26 +58,25 @@ def features_as_of(shop: Shop, as_of: datetime, windows: Windows = WINDOWS) -> D
     return impute_medians(materialize(scoring_features(shop, as_of, windows)), NULLABLE_FEATURES)
 
 
-def labelled_snapshots(shop: Shop, snapshots: Iterable[datetime], windows: Windows = WINDOWS) -> DataFrame:
-    """Labelled features at each of the given times, which the ``as_of`` column tells apart."""
-    snapshots = sorted(set(snapshots))
-    if not snapshots:
-        raise ValueError("name at least one snapshot")
-    each = F.explode(F.array(*map(at, snapshots)))
-    return _labelled_features(shop, snapshots[0], snapshots[-1], each, windows)
+def monthly_snapshots(shop: Shop, months: Sequence[date] = (), windows: Windows = WINDOWS) -> DataFrame:
+    """Labelled features ``as_of`` the start of every month, or of the given ones.
 
-
-def monthly_snapshots(shop: Shop, windows: Windows = WINDOWS) -> DataFrame:
-    """Labelled features at every month start whose two windows lie within the order history."""
+    A month is left out unless both of its windows lie within the order history.
+    """
     earliest, latest = purchase_range(shop.orders)
     first = earliest and earliest + timedelta(days=windows.observation_days)
     last = latest and latest - timedelta(days=windows.prediction_days)
+    starts = sorted(datetime(month.year, month.month, 1) for month in months)
+    if starts and earliest:
+        first, last = max(first, starts[0]), min(last, starts[-1])
+
     time = F.col(PURCHASED_AT)
     nearby = month_starts(
         F.greatest(time - days(windows.prediction_days), at(first)),
         F.least(time + days(windows.observation_days), at(last)),
     )
-    return _labelled_features(shop, first, last, F.explode(nearby), windows)
+    wanted = F.array_intersect(nearby, F.array(*map(at, starts))) if starts else nearby
+    return _labelled_features(shop, first, last, F.explode(wanted), windows)
 
 
 def training_and_current(
@@ -85,8 +84,9 @@ def training_and_current(
 ) -> tuple[DataFrame, DataFrame]:
     """The labelled features at the snapshot and the unlabelled ones at a scoring date, both unimputed."""
     columns = [CUSTOMER, *FEATURES.names]
-    times = [snapshot, as_of] if snapshot else [as_of]
-    both = materialize(labelled_snapshots(shop, times, windows).select(AS_OF, *columns, LABEL))
+    times = sorted({snapshot or as_of, as_of})
+    each = F.explode(F.array(*map(at, times)))
+    both = materialize(_labelled_features(shop, times[0], times[-1], each, windows).select(AS_OF, *columns, LABEL))
     return (
         both.where(F.col(AS_OF) == at(snapshot)).select(*columns, LABEL),
         both.where(F.col(AS_OF) == at(as_of)).select(*columns),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,11 +61,7 @@ def monthly_snapshot_backfill(
 
     Given ``months``, only those snapshots are rebuilt and the others stay as they are.
     """
-    shop = read_shop(spark, data_dir)
-    if months:
-        built = snapshots.labelled_snapshots(shop, (datetime.combine(month.replace(day=1), time()) for month in months))
-    else:
-        built = snapshots.monthly_snapshots(shop)
+    built = snapshots.monthly_snapshots(read_shop(spark, data_dir), months)
     rows = built.select(day_of(AS_OF).alias("snapshot_date"), CUSTOMER, *FEATURES.names, LABEL)
     path = f"{out_dir or new_folder(spark, 'backfill')}/snapshots"
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="snapshot_date")

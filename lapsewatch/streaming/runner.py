@@ -59,7 +59,7 @@ def run_stream(
     """Hand each batch's new and changed rows to ``write_batch``, which must tolerate a repeated batch."""
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(changes.sparkSession):
+    with _state_settings(changes.sparkSession):
         query = writer.option("checkpointLocation", checkpoint_dir).start()
     try:
         query.awaitTermination()
@@ -68,11 +68,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open. A query copies them when it starts."""
-    supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for the default 200.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    supplied = [name for name in settings if spark.conf.get(name, None) is None]
     for name in supplied:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
