@@ -75,11 +75,13 @@ def fit_classifier(classifier: Estimator, prepared: DataFrame) -> Model:
     n_rows = prepared.count()
     if n_rows == 0:
         raise ValueError("there are no labelled customers to fit a model on")
-    # Boosting cuts its growing lineage by checkpointing to the shared folder.
-    shared_folder(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
     tasks = max(busy_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    return classifier.fit(prepared.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).select(VECTOR, LABEL))
+    arranged = prepared.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).select(VECTOR, LABEL)
+    # Every job of the fit carries its input's lineage, so that is cut first. Boosting cuts its own
+    # growing lineage in the same folder.
+    shared_folder(spark)
+    return classifier.fit(arranged.checkpoint())
 
 
 def with_scores(classifier: Model, prepared: DataFrame) -> DataFrame:

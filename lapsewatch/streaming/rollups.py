@@ -108,7 +108,7 @@ def _maintain_from_counts(
 
     def write_batch(changed: DataFrame, batch: int) -> None:
         cells.write(changed, batch)
-        touched = materialize(cells.read_matching(cells.read_batches([batch]).select(*group)))
+        touched = cells.read_matching(cells.read_batches([batch]).select(*group))
         table.write(summarize(touched), batch)
 
     run_stream(counts, write_batch, f"{out_dir}/checkpoint", feed)
