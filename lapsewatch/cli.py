@@ -16,6 +16,7 @@ from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.plans import (
@@ -81,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"lapsewatch {name}")
     try:
         result = jobs()[name](spark, **arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"lapsewatch {name}: {error}\n")
     if result_dir:
         result.write.parquet(result_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lapsewatch.config import ALERT_DROP, FEATURES, WINDOWS, Boosting
 from lapsewatch.functions.times import at, days
 from lapsewatch.models.registry import ModelRegistry
-from lapsewatch.models.training import SPLIT_FOLDER, train_and_evaluate
+from lapsewatch.models.training import read_split, train_and_evaluate
 from lapsewatch.operators.evaluation import classification_metrics
 from lapsewatch.operators.frames import small_table
 from lapsewatch.operators.labels import training_snapshot
@@ -49,7 +49,8 @@ def retrain_if_due(registry: ModelRegistry, shop: Shop, log: DataFrame, settings
 
     # Only this week's entries, and those whose outcome settles in it, bear on the decision.
     logged, monday = F.col("logged_at"), at(datetime.combine(week, time()))
-    drift = weekly_feature_drift(log.where(logged >= monday), _training_rows(registry, registry.in_service()))
+    trained_on = read_split(registry.spark, registry.run_dir(registry.in_service()))
+    drift = weekly_feature_drift(log.where(logged >= monday), trained_on)
     outcomes = prediction_outcomes(log.where(logged >= monday - days(WINDOWS.prediction_days)), shop)
     decision = retrain_decision(log, drift, outcomes).where(F.col("week") == week).first()
     triggers = [name for name in TRIGGERS if decision[name]]
@@ -79,7 +80,7 @@ def train_version(
 
     incumbent_area = None
     if registry.in_service() is not None:
-        held_out = rows_of(_training_rows(registry, version), TEST)
+        held_out = rows_of(read_split(registry.spark, run_dir), TEST)
         incumbent_area = classification_metrics(registry.load().score(held_out)).first().roc_auc
     registry.register(
         version,
@@ -116,9 +117,5 @@ def version_history(registry: ModelRegistry) -> DataFrame:
     return small_table(registry.spark, rows, _HISTORY_SCHEMA)
 
 
-def _training_rows(registry: ModelRegistry, version: int) -> DataFrame:
-    return registry.spark.read.parquet(f"{registry.run_dir(version)}/{SPLIT_FOLDER}")
-
-
 def _monday(moment: datetime) -> date:
     return moment.date() - timedelta(days=moment.weekday())

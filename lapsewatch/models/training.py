@@ -6,7 +6,7 @@ import logging
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.config import CUSTOMER, LABEL, PREDICTED, PROBABILITY, RFM_FEATURES, Boosting, FeatureSet
 from lapsewatch.models.churn_model import ChurnModel
@@ -51,6 +51,11 @@ def fit_with_holdout(
     return fit_and_save(rows_of(split, TRAIN), f"{out_dir}/{MODEL_FOLDER}", features, settings, **details), split
 
 
+def read_split(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The labelled customers of a training run, each marked as a train or a test row."""
+    return spark.read.parquet(f"{run_dir}/{SPLIT_FOLDER}")
+
+
 def train_and_evaluate(
     labelled: DataFrame, out_dir: str, features: FeatureSet, settings: Boosting, **details: Any
 ) -> TrainingRun:

@@ -52,13 +52,14 @@ def fill_numbers(frame: DataFrame, fills: Mapping[str, float]) -> DataFrame:
 
 
 def columns_with_gaps(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that need filling. The others can keep their type and be spared a sort."""
     gaps = aggregate(frame, [], **{name: f"any({finite_sql(name)} IS NULL)" for name in columns}).first()
     return [name for name in columns if gaps[name]]
 
 
 def impute_medians(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill each column with its own median. Complete columns keep their type and are not sorted."""
-    return fill_numbers(frame, fit_medians(frame, columns_with_gaps(frame, columns)))
+    """Fill each column with its own median."""
+    return fill_numbers(frame, fit_medians(frame, columns))
 
 
 def impute_mean_mode(frame: DataFrame, features: FeatureSet) -> DataFrame:

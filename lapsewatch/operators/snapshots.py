@@ -1,6 +1,6 @@
 """Point-in-time feature tables of the shop: for training, for scoring and for past months.
 
-However many snapshots are asked for, the shop's tables are read and joined once.
+Several snapshots share the same scans and joins of the shop's tables.
 """
 
 from __future__ import annotations

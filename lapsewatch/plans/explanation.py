@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.config import CUSTOMER, FEATURES, LABEL, PROBABILITY, SCORING_DATE, STARTER_BOOSTING
 from lapsewatch.models import explanation, forest
 from lapsewatch.models.churn_model import ChurnModel
-from lapsewatch.models.training import MODEL_FOLDER, SPLIT_FOLDER, fit_with_holdout
+from lapsewatch.models.training import MODEL_FOLDER, fit_with_holdout, read_split
 from lapsewatch.operators import evaluation
 from lapsewatch.operators.splits import TEST, rows_of
 from lapsewatch.plans.features import features_as_of
@@ -30,8 +30,7 @@ def evaluate_and_explain_model(
         labelled = labelled_customers(spark, data_dir)
         model, split = fit_with_holdout(labelled, new_folder(spark, "starter-training"), FEATURES, STARTER_BOOSTING)
     else:
-        model = ChurnModel.load(spark, f"{run_dir}/{MODEL_FOLDER}")
-        split = spark.read.parquet(f"{run_dir}/{SPLIT_FOLDER}")
+        model, split = ChurnModel.load(spark, f"{run_dir}/{MODEL_FOLDER}"), read_split(spark, run_dir)
 
     scored, trees = model.score(rows_of(split, TEST)), forest.saved_forest(spark, model)
     explained = materialize(explanation.explain(scored, trees, model.preparation.prepared_columns()))

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import ALERT_DROP, BASELINE_METRICS, FEATURES, PSI_DRIFT, RFM_FEATURES, SCORING_DATE, FeatureSet
+from lapsewatch.models.training import read_split
 from lapsewatch.operators import drift, monitoring, serving
 from lapsewatch.operators.features import NULLABLE_FEATURES
 from lapsewatch.operators.imputation import impute_medians
 from lapsewatch.operators.snapshots import training_and_current
 from lapsewatch.plans.evaluation import RELEASE, classification_metrics, prediction_outcomes
+from lapsewatch.plans.features import features_as_of
 from lapsewatch.plans.inputs import labelled_customers, shop_and_snapshot
 from lapsewatch.sources.json_files import append_new_lines
 from lapsewatch.sources.storage import new_folder
@@ -26,9 +28,17 @@ def drift_report(
     as_of: datetime = SCORING_DATE,
     features: FeatureSet = FEATURES,
     threshold: float = PSI_DRIFT,
+    run_dir: str | None = None,
 ) -> DataFrame:
-    """Grade each feature's drift from the training data to current customers, and advise on retraining."""
-    return drift.drift_report(*_compared_sides(spark, data_dir, as_of), features, threshold)
+    """Grade each feature's drift from the training data to current customers, and advise on retraining.
+
+    The training data is that of the training run in ``run_dir``, or else is built from the shop's tables.
+    """
+    if run_dir is None:
+        training, current = _compared_sides(spark, data_dir, as_of)
+    else:
+        training, current = read_split(spark, run_dir), features_as_of(spark, data_dir, as_of)
+    return drift.drift_report(training, current, features, threshold)
 
 
 def numeric_psi_bins(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:

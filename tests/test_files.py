@@ -1,4 +1,4 @@
-"""CSV and JSON files, batch tables and the shared folder."""
+"""CSV and JSON files, batch tables and the shared folder. The awkward values are made up for the tests."""
 
 from __future__ import annotations
 

@@ -7,11 +7,13 @@ import math
 import pytest
 
 from lapsewatch.config import FeatureSet
-from lapsewatch.functions.risk import MONITORING_RISK, OUTREACH_RISK, predicted_class, risk_level
+from lapsewatch.functions.risk import MONITORING_RISK, OUTREACH_RISK, predicted_class, risk_level, summary_measures
 from lapsewatch.operators import distributions, drift, evaluation
 from lapsewatch.operators.frames import small_table
 from lapsewatch.operators.monitoring import performance_alerts
-from tests.compare import assert_same_rows
+from lapsewatch.plans import monitoring
+from lapsewatch.plans.sql import statement
+from tests.compare import assert_matches_sql, assert_same_rows
 
 
 def scored(spark, rows):
@@ -43,6 +45,10 @@ def test_the_drift_report_takes_features_and_threshold_and_skips_absent_ones(spa
     assert "Skipping feature old" in caplog.text
 
 
+def test_drift_can_be_measured_from_a_stored_training_run(spark, messy_dir, run_dir):
+    assert_matches_sql(monitoring.drift_report(spark, messy_dir, run_dir=run_dir), messy_dir, statement("drift_report"))
+
+
 def test_a_population_does_not_drift_from_itself(spark):
     rows = spark.range(500).selectExpr("sqrt(id) AS x", "string(id % 9) AS kind")
     report = drift.drift_report(rows, rows, FeatureSet(("x",), ("kind",)))
@@ -75,6 +81,11 @@ def test_a_probability_on_a_cutoff_takes_the_lower_tier(spark):
     assert tiers == [(0, "Low", "Low"), (0, "Medium", "Low"), (1, "Medium", "Medium"), (1, "High", "Medium")]
 
 
+def test_a_batch_summary_counts_one_customer_per_tier(spark):
+    summary = scored(spark, [(1, 0.85), (0, 0.23), (1, 0.67)]).agg(*summary_measures())
+    assert_same_rows(summary, [(3, 2, 2 / 3, 1.75 / 3, 1, 1, 1)])
+
+
 def test_histograms_widen_a_constant_measure(spark):
     counts = small_table(spark, [("flat", 3.0, 4)], "measure string, value double, n long")
     assert_same_rows(distributions.histograms(counts, bins=2), [("flat", 0, 2.5, 3.0, 0), ("flat", 1, 3.0, 3.5, 4)])

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from lapsewatch.config import CUSTOMER, FeatureSet
 from lapsewatch.models.preparation import VECTOR, FeaturePreparer
 from lapsewatch.operators.frames import small_table
-from lapsewatch.operators.imputation import impute_medians
+from lapsewatch.operators.imputation import columns_with_gaps, impute_medians
 from lapsewatch.operators.scaling import fit_standard, rescale
 from lapsewatch.operators.splits import holdout_quotas, stratified_folds, stratified_split
 from lapsewatch.plans import preparation
@@ -29,7 +29,7 @@ def test_medians_interpolate_and_fill_every_kind_of_gap(any_spark):
     values = [1.0, 2.0, 3.0, 10.0, None, math.inf, math.nan]
     frame = small_table(any_spark, [(value, None, 4) for value in values], "some double, none double, whole long")
     expected = [(value, 0.0, 4) for value in (1.0, 2.0, 3.0, 10.0, 2.5, 2.5, 2.5)]
-    assert_same_rows(impute_medians(frame, frame.columns), expected)
+    assert_same_rows(impute_medians(frame, columns_with_gaps(frame, frame.columns)), expected)
 
 
 def test_standardizing_uses_the_population_deviation_and_zeroes_constants(spark):

@@ -94,3 +94,19 @@ def test_each_request_has_its_own_features_and_medians(spark, messy_tables, mess
             filled = (median(known[name] or [0.0]) if value is None else value for name, value in row.items())
             expected.append((number, customer, as_of, *filled))
     assert_same_rows(intake.request_features(spark, messy_dir), expected)
+
+
+def test_a_customer_with_two_orders_gets_the_features_worked_out_by_hand(spark, tmp_path):
+    recent = transaction(freight_value=7.39, payment_type="credit_card", payment_value=37.29)
+    older = transaction(
+        order_id="o2",
+        order_purchase_timestamp="2025-04-02T12:00:00",
+        product_id="p2",
+        product_category_name="watches",
+        freight_value=10.0,
+        payment_type="boleto",
+        payment_value=69.9,
+    )
+    folder = made_up.write_tables(tmp_path, scoring_requests=[{"request_id": 1, "body": request_body(recent, older)}])
+    features = intake.request_features(spark, folder).first()[3:]
+    assert features == (30, 2, 107.19, 53.595, 2, 2, 8.695, 60, 1.0, 0.0, "AA", "toys", "boleto")
