@@ -9,11 +9,11 @@ from lapsewatch.plans.training import train_churn_model
 from lapsewatch.session import build_session
 from tests import made_up
 
-# The tests run thousands of tiny jobs, which gain nothing from large pages, a long history or C2 compilation.
+# The tests run thousands of tiny jobs, which gain nothing from large pages or a long history.
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "3g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn256m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:ReservedCodeCacheSize=512m",
     "spark.buffer.pageSize": "1m",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
