@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -15,6 +16,8 @@ from lapsewatch.models.classifiers import fit_classifier, with_scores
 from lapsewatch.models.preparation import FeaturePreparer, Preparation
 from lapsewatch.sources.storage import exists, read_document, write_document
 
+logger = logging.getLogger(__name__)
+
 MANIFEST = "manifest.json"
 
 
@@ -61,9 +64,11 @@ class ChurnModel:
         return Windows(**self.manifest.get("windows", {}))
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add ``churn_probability`` and ``predicted_churn``. An absent feature counts as missing."""
+        """Add ``churn_probability`` and ``predicted_churn``. An absent feature counts as missing, with a warning."""
         types = dict.fromkeys(self.features.numerical, "double") | dict.fromkeys(self.features.categorical, "string")
         absent = {name: F.lit(None).cast(kind) for name, kind in types.items() if name not in customers.columns}
+        if absent:
+            logger.warning("Scoring without the features %s", ", ".join(absent))
         scored = with_scores(self.classifier, self.preparation.transform(customers.withColumns(absent)))
         return scored.select(*customers.columns, PROBABILITY, PREDICTED)
 

@@ -34,9 +34,9 @@ def drifted(threshold: float = PSI_DRIFT) -> Column:
 def numeric_baseline(
     reference: DataFrame, features: Sequence[str], bins: int = PSI_BINS, exact: bool = True
 ) -> DataFrame:
-    """All that later comparisons need of the reference, as one row per feature with values.
+    """All that later comparisons need of a population, as one row per feature with values.
 
-    A row holds the distinct quantile ``edges`` and the reference's count, mean, deviation and bin
+    A row holds the distinct quantile ``edges`` and the values' count, mean, deviation and bin
     counts. With ``exact`` off, the inner edges come from a sketch and nothing is sorted.
     """
     values = numeric_values(reference, features).dropna()

@@ -159,8 +159,8 @@ def error_analysis(scored: DataFrame, segment: str, features: Sequence[str]) ->
     wrong = f"{LABEL} != {PREDICTED}"
     outcome = F.expr(f"if({wrong}, 'false_', 'true_') || if({PREDICTED} = 1, 'positive', 'negative')")
     means = {f"avg_{name}": f"avg({finite_sql(name)})" for name in features}
-    judged = scored.fillna(UNKNOWN, segment).withColumn("outcome", outcome)
-    cells = aggregate(judged, [segment, "outcome"], n="count(*)", errors=f"count_if({wrong})", **means)
+    classified = scored.fillna(UNKNOWN, segment).withColumn("outcome", outcome)
+    cells = aggregate(classified, [segment, "outcome"], n="count(*)", errors=f"count_if({wrong})", **means)
     four_outcomes = Window.partitionBy(segment)
     size = F.sum("n").over(four_outcomes)
     share, error_rate = F.col("n") / size, F.sum("errors").over(four_outcomes) / size

@@ -92,7 +92,7 @@ def retrain_decision(
 ) -> DataFrame:
     """Per logged week, whether drift, a fall in F1 or a release over a month old calls for retraining.
 
-    A week is judged only by what was known at its end: F1 covers the outcomes that settled in it.
+    A week is decided only by what was known at its end: F1 covers the outcomes that settled in it.
     """
     first_seen = log.groupBy("model_version", week_of("logged_at").alias("week")).agg(F.min("logged_at").alias("first"))
     releases = (

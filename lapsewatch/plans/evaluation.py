@@ -1,4 +1,4 @@
-"""How well the releases in the serving log did, judged by what their customers went on to do."""
+"""How well the releases in the serving log did, measured by what their customers went on to do."""
 
 from __future__ import annotations
 

@@ -20,7 +20,7 @@ from lapsewatch.operators.outreach import score_summary
 from lapsewatch.plans.inputs import saved_model
 from lapsewatch.sources.csv_files import read_csv, write_csv
 from lapsewatch.sources.json_files import read_request_files, write_responses
-from lapsewatch.sources.schemas import TRANSACTION
+from lapsewatch.sources.schemas import REQUIRED_TRANSACTION_FIELDS, TRANSACTION
 from lapsewatch.sources.storage import materialize, new_folder, store_table, store_tables
 from lapsewatch.sources.tables import read_shop, read_table
 
@@ -45,7 +45,7 @@ def score_transaction_files(
 ) -> DataFrame:
     """Score a CSV file or folder of already joined transactions as one set, into ``predictions.csv``."""
     model = ChurnModel.load(spark, model_dir)
-    transactions = read_csv(spark, data_dir, TRANSACTION).withColumn(AS_OF, at(as_of))
+    transactions = read_csv(spark, data_dir, TRANSACTION, REQUIRED_TRANSACTION_FIELDS).withColumn(AS_OF, at(as_of))
     predictions = materialize(model.predict(customer_features(transactions, windows=model.windows)))
     write_csv(predictions, f"{out_dir or new_folder(spark, 'scored-files')}/predictions.csv")
     return predictions

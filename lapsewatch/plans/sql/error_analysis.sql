@@ -1,5 +1,5 @@
 -- uses: prediction_outcomes, logged_features
-WITH judged AS (
+WITH classified AS (
     SELECT coalesce(customer_state, 'unknown') AS customer_state, recency, frequency, monetary,
            (is_churn <> predicted_churn)::INT AS wrong,
            CASE WHEN predicted_churn = 1 THEN if(is_churn = 1, 'true_positive', 'false_positive')
@@ -9,6 +9,6 @@ WITH judged AS (
 SELECT customer_state, outcome, count(*) AS n, count(*) / sum(count(*)) OVER w AS share,
        sum(sum(wrong)) OVER w / sum(count(*)) OVER w AS state_error_rate,
        avg(recency) AS avg_recency, avg(frequency) AS avg_frequency, avg(monetary) AS avg_monetary
-FROM judged
+FROM classified
 GROUP BY customer_state, outcome
 WINDOW w AS (PARTITION BY customer_state)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lapsewatch.functions.fields import csv_fields, without_byte_order_mark
 from lapsewatch.session import concurrently
-from lapsewatch.sources.schemas import INT, LONG, TABLES, TEXT
+from lapsewatch.sources.schemas import INT, LONG, SHOP_KEYS, TABLES, TEXT
 from lapsewatch.sources.tables import SHOP_TABLES, Shop
 
 # RFC 4180: a quote is escaped by doubling it, and blanks are part of the value.
@@ -25,16 +26,21 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT, timestampNTZFormat=ISO_TIME).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = (), multiline: bool = True
+) -> DataFrame:
     """Read a file or folder into a declared schema, matching each file's columns by header name.
 
-    Extra columns are ignored and absent ones are null, as are empty text and NaN. A value that does
-    not fit its type fails the job. Times may have a space or a T before the clock.
+    Extra columns are ignored and absent ones are null, as are empty text and NaN. The job fails on
+    a header that lacks a ``required`` column and on a value that does not fit its type. Times may
+    have a space or a T before the clock.
 
     Turn ``multiline`` off if no value holds a line break; Spark can then split a large file.
     """
 
     def read_layout(header: list[str], files: list[str]) -> DataFrame:
+        if lacking := [name for name in required if name not in header]:
+            raise ValueError(f"the header of {files[0]} lacks {', '.join(lacking)}")
         positional = StructType([StructField(f"_{place}", TEXT) for place in range(len(header))])
         texts = spark.read.options(**_DIALECT, multiLine=multiline).schema(positional).csv(files)
         return texts.select(*(_typed(field, header).alias(field.name) for field in schema))
@@ -45,7 +51,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
 
 def read_shop_csv(spark: SparkSession, csv_dir: str, multiline: bool = True) -> Shop:
     """The five exports, each a file or folder named ``<table>.csv``."""
-    readers = (partial(read_csv, spark, f"{csv_dir}/{name}.csv", TABLES[name], multiline) for name in SHOP_TABLES)
+    readers = (
+        partial(read_csv, spark, f"{csv_dir}/{name}.csv", TABLES[name], SHOP_KEYS[name], multiline)
+        for name in SHOP_TABLES
+    )
     return Shop(*concurrently(spark, readers))
 
 

@@ -57,6 +57,15 @@ TREE_NODE = _record(
     row_count=LONG,
 )
 
+# The columns that identify a row of each shop table. Rows that agree in them are copies.
+SHOP_KEYS = {
+    "shop_orders": ("order_id",),
+    "shop_customers": ("customer_id",),
+    "order_items": ("order_id", "order_item_id"),
+    "products": ("product_id",),
+    "order_payments": ("order_id", "payment_sequential"),
+}
+
 TABLES = {
     "shop_orders": _record(
         order_id=TEXT, customer_id=TEXT, order_status=TEXT, order_purchase_timestamp=TIME, loaded_at=TIME

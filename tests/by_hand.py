@@ -94,13 +94,13 @@ def conform_lines(lines: Iterable[dict]) -> dict[tuple[int, int], dict | None]:
     return conformed
 
 
-def judge_request(body: str | None) -> tuple[str, datetime | None, list[dict | None]]:
+def check_request(body: str | None) -> tuple[str, datetime | None, list[dict | None]]:
     """A request's status, date and typed transactions, with ``None`` for each bad one."""
 
     def refuse(constant: str):
         raise ValueError(constant)
 
-    def judge_element(element) -> dict | None:
+    def check_element(element) -> dict | None:
         if not isinstance(element, dict):
             return None
         for name in TRANSACTION.names:
@@ -121,8 +121,8 @@ def judge_request(body: str | None) -> tuple[str, datetime | None, list[dict | N
         return "bad_date", None, []
     if not isinstance(elements, list) or not elements:
         return "no_transactions", None, []
-    judged = [judge_element(element) for element in elements]
-    return "bad_transaction" if None in judged else "ok", read_time(date), judged
+    checked = [check_element(element) for element in elements]
+    return "bad_transaction" if None in checked else "ok", read_time(date), checked
 
 
 def features(transactions: Iterable[dict], as_of: datetime) -> dict[str, dict]:

@@ -54,6 +54,12 @@ def test_a_csv_value_of_the_wrong_type_fails_the_load(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL(SCHEMA)).collect()
 
 
+def test_a_csv_file_without_a_required_column_fails_the_load(spark, tmp_path):
+    (tmp_path / "semicolons.csv").write_text("id;amount\n1;2\n")
+    with pytest.raises(ValueError, match="semicolons.csv lacks id"):
+        read_csv(spark, str(tmp_path), StructType.fromDDL(SCHEMA), required=["id"])
+
+
 def test_ingestion_reports_what_arrived(spark, messy_tables, messy_dir, tmp_path):
     for name, table in read_shop(spark, messy_dir).by_name().items():
         write_csv(table.select(*reversed(table.columns)), f"{tmp_path}/exports/{name}.csv")

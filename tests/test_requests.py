@@ -65,8 +65,8 @@ def bodies_dir(tmp_path_factory, bodies) -> str:
 
 def test_each_request_gets_the_first_status_that_applies(spark, bodies, bodies_dir, tmp_path):
     expected = [
-        (number, status, len(judged) or None, judged.count(None) if judged else None)
-        for number, (status, _, judged) in enumerate(map(by_hand.judge_request, bodies))
+        (number, status, len(checked) or None, checked.count(None) if checked else None)
+        for number, (status, _, checked) in enumerate(map(by_hand.check_request, bodies))
     ]
     assert len({row[1] for row in expected}) == 5
     assert_same_rows(intake.validate_requests(spark, bodies_dir, str(tmp_path)), expected)
@@ -77,9 +77,9 @@ def test_each_request_gets_the_first_status_that_applies(spark, bodies, bodies_d
 def test_accepted_requests_flatten_to_typed_rows(any_spark, bodies, bodies_dir):
     expected = [
         (number, position, as_of, *typed.values())
-        for number, (status, as_of, judged) in enumerate(map(by_hand.judge_request, bodies))
+        for number, (status, as_of, checked) in enumerate(map(by_hand.check_request, bodies))
         if status == "ok"
-        for position, typed in enumerate(judged, start=1)
+        for position, typed in enumerate(checked, start=1)
     ]
     assert_same_rows(intake.flatten_requests(any_spark, bodies_dir), expected)
 
@@ -87,8 +87,8 @@ def test_accepted_requests_flatten_to_typed_rows(any_spark, bodies, bodies_dir):
 def test_each_request_has_its_own_features_and_medians(spark, messy_tables, messy_dir):
     expected = []
     for number, body in {row["request_id"]: row["body"] for row in messy_tables["scoring_requests"]}.items():
-        status, as_of, judged = by_hand.judge_request(body)
-        customers = by_hand.features(judged, as_of) if status == "ok" else {}
+        status, as_of, checked = by_hand.check_request(body)
+        customers = by_hand.features(checked, as_of) if status == "ok" else {}
         known = {name: [row[name] for row in customers.values() if row[name] is not None] for name in NULLABLE_FEATURES}
         for customer, row in customers.items():
             filled = (median(known[name] or [0.0]) if value is None else value for name, value in row.items())

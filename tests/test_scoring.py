@@ -54,10 +54,11 @@ def test_a_missing_model_is_never_replaced_by_a_new_one(spark, messy_dir, tmp_pa
         scoring.score_customers(spark, messy_dir, f"{tmp_path}/absent")
 
 
-def test_absent_features_count_as_missing(spark, model_dir, predict):
+def test_absent_features_count_as_missing(spark, model_dir, predict, caplog):
     sparse = ChurnModel.load(spark, model_dir).score(small_table(spark, [(4,)], "frequency long")).first()
     (full,) = predict({0: {"c": dict.fromkeys(FEATURES.names) | {"frequency": 4}}})
     assert sparse.churn_probability == full.churn_probability
+    assert "Scoring without the features recency, monetary" in caplog.text
 
 
 def test_each_upload_is_scored_alone_as_of_its_arrival(spark, messy_tables, messy_dir, model_dir, predict, tmp_path):
@@ -82,8 +83,8 @@ def test_each_upload_is_scored_alone_as_of_its_arrival(spark, messy_tables, mess
 
 
 def test_each_request_gets_one_ordered_answer(spark, messy_tables, messy_dir, model_dir, predict, tmp_path):
-    judged = {row["request_id"]: by_hand.judge_request(row["body"]) for row in messy_tables["scoring_requests"]}
-    groups = {key: by_hand.features(rows, as_of) for key, (status, as_of, rows) in judged.items() if status == "ok"}
+    checked = {row["request_id"]: by_hand.check_request(row["body"]) for row in messy_tables["scoring_requests"]}
+    groups = {key: by_hand.features(rows, as_of) for key, (status, as_of, rows) in checked.items() if status == "ok"}
     documents = {key: {"predictions": []} for key in groups}
     for row in predict(groups):
         prediction = {name: row[name] for name in (CUSTOMER, "churn_probability", "is_churn")}
@@ -91,14 +92,14 @@ def test_each_request_gets_one_ordered_answer(spark, messy_tables, messy_dir, mo
     assert {"predictions": []} in documents.values()
 
     answers = scoring.score_requests(spark, messy_dir, model_dir, str(tmp_path)).collect()
-    assert_same_rows([answer[:2] for answer in answers], [(key, verdict[0]) for key, verdict in judged.items()])
+    assert_same_rows([answer[:2] for answer in answers], [(key, verdict[0]) for key, verdict in checked.items()])
     assert {answer.request_id: json.loads(answer.response) for answer in answers if answer.response} == documents
     for answer in answers:
         listed = documents.get(answer.request_id, {"predictions": []})["predictions"]
         assert answer.customer_ids == [prediction[CUSTOMER] for prediction in listed]
     written = [json.loads(row.value) for row in spark.read.text(f"{tmp_path}/responses.jsonl").collect()]
     assert {line["request_id"]: line["response"] for line in written} == documents
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(judged) - len(groups)
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(checked) - len(groups)
 
 
 def test_a_csv_file_and_a_request_file_of_the_same_purchase_score_alike(spark, model_dir, tmp_path):
