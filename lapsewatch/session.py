@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import atexit
+import re
+import tempfile
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +37,26 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def single_machine_folder(spark: SparkSession) -> str | None:
+    """A new working folder, removed at exit, if the session runs in one process. A cluster gets None."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        return None
+    folder = tempfile.TemporaryDirectory(prefix="lapsewatch-", ignore_cleanup_errors=True, delete=False)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the duration of a block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], parallelism: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(parallelism) as pool:

@@ -3,30 +3,28 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import partial
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.session import concurrently
+from lapsewatch.session import concurrently, setting, single_machine_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may go without the setting; it then gets a temporary folder.
+    Only a session that runs in one process may go without the setting.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir() or single_machine_folder(spark)
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapsewatch-")
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -56,12 +54,42 @@ def materialize(frame: DataFrame) -> DataFrame:
     Like a reliable checkpoint, it cuts the lineage and outlives any executor. Unlike one, it lets
     later steps prune columns, push down filters and choose joins by the table's true size.
     """
-    spark = frame.sparkSession
-    scratch = new_folder(spark, "scratch")
-    frame.write.parquet(scratch)
-    files, path = _locate(spark, scratch)
-    files.deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(scratch)
+    return _write_scratch(frame, new_folder(frame.sparkSession, "scratch"))
+
+
+class Workspace:
+    """The scratch tables of a job with many large steps. They are deleted when its ``with`` block ends.
+
+    A step's shuffle files are released as soon as its table is written, so the job needs disk for
+    its live tables and one step's shuffles.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        folder = new_folder(self._spark, "scratch")
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+            table = _write_scratch(frame, folder)
+        self._folders[table] = folder
+        return table
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Store a table that outlives the block."""
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
+            return materialize(frame)
+
+    def free(self, *tables: DataFrame) -> None:
+        """Delete tables from :meth:`store` that no later step reads."""
+        for table in tables:
+            _delete_scratch(self._spark, self._folders.pop(table))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -95,6 +123,20 @@ def read_document(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
+def _write_scratch(frame: DataFrame, folder: str) -> DataFrame:
+    spark = frame.sparkSession
+    frame.write.parquet(folder)
+    files, path = _locate(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def _delete_scratch(spark: SparkSession, folder: str) -> None:
+    files, path = _locate(spark, folder)
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path object of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
