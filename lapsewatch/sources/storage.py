@@ -92,6 +92,12 @@ class Workspace:
             _delete_scratch(self._spark, self._folders.pop(table))
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which names the same place to a reader without Hadoop's settings."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     files, path = _locate(spark, location)
     return files.exists(path)
@@ -125,7 +131,7 @@ def read_document(spark: SparkSession, location: str) -> Any:
 
 def _write_scratch(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression="zstd")
     files, path = _locate(spark, folder)
     files.deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
