@@ -74,9 +74,9 @@ def _repeated_spans(texts: DataFrame, length: int, choices: int, block_bytes: in
     A window chooses its anchor among ``choices`` substrings, so a segment has at most as many windows.
     """
     cut = partial(_segments, length=length, choices=choices)
-    schema = "key binary, start int, size int, anchor long, digest binary, copies int"
+    schema = "key binary, start int, size int, anchor long, digest binary, copies int, sightings long"
     segments = work.store(texts.mapInArrow(cut, schema))
-    common = segments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
+    common = segments.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1").select("anchor")
     places = work.store(splittable_join(segments, common, ["anchor"], "left_semi"))
     work.free(segments)
 
@@ -134,12 +134,15 @@ def _whole_characters(data: Column, run: Column) -> Column:
 
 
 def _segments(batches: Iterable[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts into segments, each with the first 128 bits of its SHA-256 digest."""
+    """Cut texts into segments, with 128 bits of their SHA-256 digests and the ``sightings`` of their anchors."""
     powers = np.cumprod(np.full(_HASHED_AT_ONCE + length, _BASE, dtype=np.uint64))
     for batch in small_batches(batches, "data"):
         data, offsets = unpack(batch["data"])
-        parts = (data[at : at + _HASHED_AT_ONCE + length - 1] for at in range(0, len(data) - length + 1, _HASHED_AT_ONCE))
-        anchors = np.concatenate([np.empty(0, np.uint64), *(_anchors(part, length, choices, powers) for part in parts)])
+        if len(data) < length:
+            continue
+        firsts = range(0, len(data) - length + 1, _HASHED_AT_ONCE)
+        parts = (_anchors(data[at : at + _HASHED_AT_ONCE + length - 1], length, choices, powers) for at in firsts)
+        anchors, sighted = map(np.concatenate, zip(*parts))
 
         # Runs of one anchor are cut at both ends of a text's windows, and long ones into equal parts.
         limits = np.maximum(offsets[1:] - length + 1, offsets[:-1])
@@ -150,6 +153,8 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int, choices: int) -> I
         starts = bounds[run] + (np.arange(len(run)) - offsets_of(pieces)[run]) * choices
         ends = np.minimum(starts + choices, bounds[run + 1]) + length - 1
 
+        # A periodic text shows its anchor again within one segment, whose windows may then equal each other.
+        again = np.subtract(*np.searchsorted(np.flatnonzero(sighted), [ends - length, starts], side="right"))
         raw, rows = memoryview(data), text[run]
         digests = [hashlib.sha256(raw[a:b]).digest()[:16] for a, b in zip(starts.tolist(), ends.tolist())]
         yield pa.record_batch(
@@ -160,23 +165,24 @@ def _segments(batches: Iterable[pa.RecordBatch], length: int, choices: int) -> I
                 "anchor": anchors[starts].view(np.int64),
                 "digest": pa.array(digests, pa.binary()),
                 "copies": batch["copies"].take(rows),
+                "sightings": batch["copies"].to_numpy()[rows] + again,
             }
         )
 
 
-def _anchors(data: np.ndarray, length: int, choices: int, powers: np.ndarray) -> np.ndarray:
-    """For each window of ``length`` bytes, the smallest polynomial hash of its ``choices`` longest substrings."""
+def _anchors(data: np.ndarray, length: int, choices: int, powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the smallest polynomial hash of its ``choices`` substrings, and whether its last one has it."""
     width = length - choices + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(data * powers[: len(data)], out=sums[1:])
     # Multiplying by the falling powers makes a substring's hash the same at every position.
-    least = mix((sums[width:] - sums[:-width]) * powers[::-1][: len(data) - width + 1])
+    least = hashes = mix((sums[width:] - sums[:-width]) * powers[::-1][: len(data) - width + 1])
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
         least = np.minimum(least[:-step], least[step:])
         covered += step
-    return least
+    return least, least == hashes[choices - 1 :]
 
 
 def _search(batches: Iterable[pa.RecordBatch], length: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
