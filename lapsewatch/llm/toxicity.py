@@ -46,13 +46,17 @@ class Training:
 
     It weighs the ``max_features`` features that are most over-represented in the toxic ones. Weights are not
     negative, and each unit of weight costs ``penalty`` in log-likelihood, which leaves most of them at 0.
+    Each step hides the share ``dropout`` of the toxic documents' sentences, or else one insult would
+    explain a document and the others in it would never be learned.
     """
 
     max_examples: int = 20_000
     max_features: int = 5_000
-    penalty: float = 0.3
+    penalty: float = 0.1
+    dropout: float = 0.3
     steps: int = 400
     step_size: float = 0.2
+    seed: int = 42
 
 
 @dataclass(frozen=True)
@@ -160,13 +164,14 @@ def _fit(bags: pa.Table, n_features: int, training: Training) -> tuple[np.ndarra
 
     parameters = np.append(np.zeros(n_features), np.log(toxic.sum() / bags["n_sentences"].to_numpy().sum()))
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    random = np.random.default_rng(training.seed)
     for step in range(1, training.steps + 1):
-        bias = parameters[-1]
-        logits = bias + np.bincount(sentence, parameters[feature])
+        bias, shown = parameters[-1], ~toxic[bag] | (random.random(len(bag)) >= training.dropout)
+        logits = bias + np.bincount(sentence, parameters[feature]) * shown
         hazard = plain * np.logaddexp(0, bias) + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
         pull = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
         by_sentence = pull[bag] * _sigmoid(logits)
-        by_feature = np.bincount(feature, by_sentence[sentence], n_features) + training.penalty
+        by_feature = np.bincount(feature, (by_sentence * shown)[sentence], n_features) + training.penalty
         gradient = np.append(by_feature, by_sentence.sum() + (pull * plain).sum() * _sigmoid(bias))
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
