@@ -101,17 +101,23 @@ class Splitter:
         text = self.normalizer.normalize_str(text) if self.normalizer else text
         return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(text)]
 
-    def cuts(self, data: np.ndarray) -> np.ndarray:
-        """For each position in UTF-8 text, its end included, whether a chunk may start there."""
+    def bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the chunks start, and the last one ends, in UTF-8 texts that lie end to end.
+
+        The last white-space character before a word starts a chunk, and ends one too unless it is a space.
+        An ASCII letter ends a chunk if another ASCII character follows.
+        """
+        cuts = np.zeros(len(data) + 1, dtype=bool)
+        cuts[offsets] = True
         space, letter = among(string.whitespace.encode(), data), among(string.ascii_letters.encode(), data)
         doubtful = _WIDE_SPACE_LEADS + bytes(special.encode()[0] for special in self.special_ids)
-        last_space = space[:-1] & ~among(string.whitespace.encode() + doubtful, data[1:])
-        cuts = np.zeros(len(data) + 1, dtype=bool)
-        cuts[:-2] = last_space
+        last_space = space[:-1] & ~among(string.whitespace.encode() + doubtful, data[1:]) & ~cuts[1:-1]
+        cuts[:-2] |= last_space
         cuts[1:-1] |= last_space & (data[:-1] != ord(" ")) | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         for special in self._special_bytes.finditer(memoryview(data)):
             cuts[special.start() + 1 : special.end()] = False
-        return cuts
+        cuts[offsets] = True
+        return np.flatnonzero(cuts)
 
 
 class ChunkMap:
@@ -123,9 +129,7 @@ class ChunkMap:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = unpack(texts)
-        cuts = self._splitter.cuts(data)
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
+        bounds = self._splitter.bounds(data, offsets)
         chunks = pc.dictionary_encode(pack(data, bounds))
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
 

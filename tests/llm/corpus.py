@@ -1,14 +1,17 @@
-"""Small made-up corpora for the tests."""
+"""Small made-up corpora for the tests, and what their results are compared with."""
 
 from __future__ import annotations
 
 import random
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from lapsewatch.llm.chunks import tokenizer_path
 from lapsewatch.operators.frames import small_table
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "ÉCOLE école 中文 😀 x", "a\x00b <|endoftext|>\n\n", "long " * 30_000]
@@ -33,3 +36,17 @@ def prose(draw: random.Random, n_words: int) -> list[str]:
 
 def stored_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values()))
+
+
+@cache
+def library(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path(name))
+
+
+def library_ids(name: str, text: str | None) -> list[int]:
+    return library(name).encode(text or "", add_special_tokens=False).ids
+
+
+def area_under_roc(scored: Sequence[tuple[float, int]]) -> float:
+    pairs = [(high, low) for high, label in scored if label for low, other in scored if not other]
+    return sum((high > low) + (high == low) / 2 for high, low in pairs) / len(pairs)

@@ -14,17 +14,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lapsewatch.llm import bpe, jobs, token_counts
 from lapsewatch.llm.chunks import Splitter, tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, documents, stored_rows
+from tests.llm.corpus import ODD_TEXTS, documents, library, library_ids, stored_rows
 
 NAMES = (jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER)
 # Pieces that meet at the places where splitting, normalization and special strings interact.
 PIECES = [
     *"aerstlvd'' \n\t.!1<|>İΣßéǅ中😀\x00\x0b\x1c\x85\xa0 　​",
-    *("'re", "'ll", "  ", "\r\n", " the", "ing", "aaaa", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("'re", "'ll", "  ", "\r\n", "\n\n", " the", "ing", "aaaa", "</w>"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 COMPOSING = ["é", "́", "̣", "각", "Å", "क़", "≠"]
 
@@ -35,12 +35,7 @@ def texts_of(pieces: list[str]) -> st.SearchStrategy[list[str]]:
 
 @cache
 def built(kind: type, name: str):
-    definition = Path(tokenizer_path(name)).read_text()
-    return Tokenizer.from_str(definition) if kind is Tokenizer else kind(definition)
-
-
-def library_ids(name: str, text: str | None) -> list[int]:
-    return built(Tokenizer, name).encode(text or "", add_special_tokens=False).ids
+    return kind(Path(tokenizer_path(name)).read_text())
 
 
 def encoded(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -79,6 +74,11 @@ def test_a_budget_never_separates_a_letter_from_its_accent(texts):
             assert len(library_ids(jobs.WORD_TOKENIZER, text[:cut])) == table[cut]
 
 
+def test_a_text_is_not_affected_by_the_next_one():
+    texts = ["end\n\n", "start <|endof", "text|> it'", "s"]
+    assert encoded(jobs.BYTE_TOKENIZER, texts) == [library_ids(jobs.BYTE_TOKENIZER, text) for text in texts]
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_very_long_words(name):
     letters = "".join(random.Random(1).choices("aeinrst", k=100_000))
@@ -92,7 +92,7 @@ def test_very_long_words(name):
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 50_300), max_size=12))
 def test_any_ids_decode_as_in_the_library(ids):
     decoded = built(bpe.Decoder, jobs.BYTE_TOKENIZER)(pa.array([bpe.as_bytes(ids), None]))
-    assert decoded.to_pylist() == [built(Tokenizer, jobs.BYTE_TOKENIZER).decode(ids, skip_special_tokens=False), ""]
+    assert decoded.to_pylist() == [library(jobs.BYTE_TOKENIZER).decode(ids, skip_special_tokens=False), ""]
 
 
 def test_an_unknown_split_pattern_is_refused():
