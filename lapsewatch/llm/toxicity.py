@@ -2,7 +2,9 @@
 
 A sentence is toxic with a probability that is logistic in its features, and a document is toxic if
 any sentence is (noisy-or). Maximising the likelihood of the document labels finds the features that
-explain them, and the sentence probabilities then show where a document offends.
+explain them, and the sentence probabilities then show where a document offends. A sentence without
+any of those features is clean, so mere length never makes a document toxic. Labels that no sentence
+explains are put down to a *leak* while training.
 
 Features are lower-cased words and their first few letters, which tie together the inflected forms
 of a word in any language. A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white
@@ -36,7 +38,6 @@ THRESHOLD = 0.3
 
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _STEM_LETTERS = range(4, 9)
-_UNTRAINED_BIAS = -20.0
 _RESULT = "struct<score: double, offending: array<struct<start: long, end: long, score: double, sentence: string>>>"
 
 
@@ -52,7 +53,8 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 5_000
-    penalty: float = 0.1
+    bias: float = -7.0
+    penalty: float = 0.2
     dropout: float = 0.3
     steps: int = 400
     step_size: float = 0.2
@@ -96,10 +98,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     with Workspace(docs.sparkSession) as work:
         examples = work.store(aggregate(examples, ["text"], toxic="max(toxic)").withColumn("order", F.xxhash64("text")))
         features = _telling_features(examples, training.max_features)
-        schema = "order long, toxic int, n_sentences long, sentences array<int>, features array<int>"
+        schema = "order long, toxic int, sentences array<int>, features array<int>"
         bags = examples.mapInArrow(partial(_bags, features=features), schema).toArrow().sort_by("order")
-    weights, bias = _fit(bags, len(features), training) if len(features) else (np.empty(0), _UNTRAINED_BIAS)
-    return ToxicityModel(features[weights > 0].tolist(), weights[weights > 0].tolist(), bias)
+    weights = _fit(bags, len(features), training) if len(features) else np.empty(0)
+    return ToxicityModel(features[weights > 0].tolist(), weights[weights > 0].tolist(), training.bias)
 
 
 def toxicity(text: Column | str, model: ToxicityModel, threshold: float = THRESHOLD) -> Column:
@@ -144,48 +146,47 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _bags(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Per document: its number of sentences, and which of them have which features."""
+    """Per document: which of its sentences have which features."""
     for batch in small_batches(batches, "text"):
         sentences = _split(*unpack(batch["text"]))
         sentence, feature = _present(sentences, features)
         firsts = np.searchsorted(sentences.text, np.arange(len(batch) + 1))
         offsets, within = np.searchsorted(sentence, firsts), sentence - firsts[sentences.text[sentence]]
         found = {"sentences": lists(within.astype(np.int32), offsets), "features": lists(feature.astype(np.int32), offsets)}
-        yield pa.record_batch({"order": batch["order"], "toxic": batch["toxic"], "n_sentences": np.diff(firsts), **found})
+        yield pa.record_batch({"order": batch["order"], "toxic": batch["toxic"], **found})
 
 
-def _fit(bags: pa.Table, n_features: int, training: Training) -> tuple[np.ndarray, float]:
-    """Maximise the penalised noisy-or likelihood with projected Adam. Sentences without features are only counted."""
-    toxic = bags["toxic"].to_numpy() == 1
-    feature, bag = pc.list_flatten(bags["features"]).to_numpy(), owners(pc.list_value_length(bags["features"]).to_numpy())
+def _fit(bags: pa.Table, n_features: int, training: Training) -> np.ndarray:
+    """Maximise the penalised noisy-or likelihood with projected Adam. The last parameter is the leak's log-odds."""
+    toxic, feature = bags["toxic"].to_numpy() == 1, pc.list_flatten(bags["features"]).to_numpy()
+    bag = owners(pc.list_value_length(bags["features"]).to_numpy())
     opens = changes(bag) | changes(pc.list_flatten(bags["sentences"]).to_numpy())
     sentence, bag = np.cumsum(opens) - 1, bag[opens]
-    plain = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(toxic))
 
-    parameters = np.append(np.zeros(n_features), np.log(toxic.sum() / bags["n_sentences"].to_numpy().sum()))
+    parameters = np.append(np.zeros(n_features), training.bias)
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     random = np.random.default_rng(training.seed)
     for step in range(1, training.steps + 1):
-        bias, shown = parameters[-1], ~toxic[bag] | (random.random(len(bag)) >= training.dropout)
-        logits = bias + np.bincount(sentence, parameters[feature]) * shown
-        hazard = plain * np.logaddexp(0, bias) + np.bincount(bag, np.logaddexp(0, logits), len(toxic))
-        pull = np.where(toxic, -1 / np.expm1(np.clip(hazard, 1e-12, 50)), 1)
-        by_sentence = pull[bag] * _sigmoid(logits)
-        by_feature = np.bincount(feature, (by_sentence * shown)[sentence], n_features) + training.penalty
-        gradient = np.append(by_feature, by_sentence.sum() + (pull * plain).sum() * _sigmoid(bias))
+        leak, shown = parameters[-1], ~toxic[bag] | (random.random(len(bag)) >= training.dropout)
+        logits = training.bias + np.bincount(sentence, parameters[feature])
+        hazard = np.logaddexp(0, leak) + np.bincount(bag, np.logaddexp(0, logits) * shown, len(toxic))
+        pull = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)
+        by_feature = np.bincount(feature, (pull[bag] * _sigmoid(logits) * shown)[sentence], n_features)
+        gradient = np.append(by_feature + training.penalty, pull.sum() * _sigmoid(leak))
 
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.9 * scale + 0.1 * gradient**2
         size = training.step_size * (1 - (step - 1) / training.steps) / np.sqrt(1 - 0.9**step)
         parameters -= size * momentum / (np.sqrt(scale) + 1e-8)
         parameters[:-1] = np.maximum(parameters[:-1], 0)
-    return parameters[:-1], float(parameters[-1])
+    return parameters[:-1]
 
 
 def _judge(texts: pa.Array, features: np.ndarray, weights: np.ndarray, bias: float, threshold: float) -> pa.Array:
     data, offsets = unpack(texts)
     sentences = _split(data, offsets)
     sentence, feature = _present(sentences, features)
-    logits = bias + np.bincount(sentence, weights[feature], len(sentences.text))
+    evidence = np.bincount(sentence, weights[feature], len(sentences.text))
+    logits = np.where(evidence > 0, bias + evidence, -np.inf)
     scores = -np.expm1(-np.bincount(sentences.text, np.logaddexp(0, logits), len(texts)).astype(float))
 
     chances, likeliest = _sigmoid(logits), np.zeros(len(texts))
