@@ -79,7 +79,7 @@ def encode_word(vocabulary: Vocabulary, word: str) -> list[int]:
             dead_ends.add(at)
             at -= length[tokens[-1]]
             token = shorter[tokens.pop()]
-        elif at + length[token] not in dead_ends and (not tokens or compatible(tokens[-1], token)):
+        elif at + length[token] not in dead_ends and (not tokens or compatible[tokens[-1] * vocabulary.size + token]):
             tokens.append(token)
             at += length[token]
             token = longest[at]

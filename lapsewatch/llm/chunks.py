@@ -81,8 +81,9 @@ class Splitter:
         flags = ("single_word", "lstrip", "rstrip", "normalized")
         if splits not in _SPLITS or any(step not in allowed for step in normalizers):
             raise ValueError("the tokenizer's normalizer or split pattern is not supported")
-        if any(token[flag] or re.search(r"\s", token["content"]) for token in parts["added_tokens"] for flag in flags):
-            raise ValueError("special tokens must be matched literally and hold no white space")
+        for token in parts["added_tokens"]:
+            if any(map(token.get, flags)) or re.search(r"\s|^[A-Za-z]*$", token["content"]):
+                raise ValueError(f"the added token {token['content']!r} is not supported")
 
         self.special_ids = {token["content"]: token["id"] for token in parts["added_tokens"]}
         self.composes = _NFC in normalizers
@@ -104,16 +105,16 @@ class Splitter:
     def bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where the chunks start, and the last one ends, in UTF-8 texts that lie end to end.
 
-        The last white-space character before a word starts a chunk, and ends one too unless it is a space.
-        An ASCII letter ends a chunk if another ASCII character follows.
+        A chunk ends before a run of white space, after a lone line break or tab, and between an ASCII letter
+        and another ASCII character. These cuts hold for every prefix of a text as well.
         """
-        cuts = np.zeros(len(data) + 1, dtype=bool)
-        cuts[offsets] = True
         space, letter = among(string.whitespace.encode(), data), among(string.ascii_letters.encode(), data)
-        doubtful = _WIDE_SPACE_LEADS + bytes(special.encode()[0] for special in self.special_ids)
-        last_space = space[:-1] & ~among(string.whitespace.encode() + doubtful, data[1:]) & ~cuts[1:-1]
-        cuts[:-2] |= last_space
-        cuts[1:-1] |= last_space & (data[:-1] != ord(" ")) | letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+        wide = among(_WIDE_SPACE_LEADS, data)
+        visible = ~(space | wide | np.roll(wide, 1) | np.roll(wide, 2))
+        opens_run = space & np.roll(visible, 1)
+        cuts = np.append(opens_run, False)
+        cuts[1:-1] |= opens_run[:-1] & (data[:-1] != ord(" ")) & visible[1:]
+        cuts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
         for special in self._special_bytes.finditer(memoryview(data)):
             cuts[special.start() + 1 : special.end()] = False
         cuts[offsets] = True

@@ -11,8 +11,8 @@ so ids, repeats and other columns play no part. A null text is empty.
 
 from __future__ import annotations
 
-import struct
-from itertools import accumulate, pairwise
+from collections.abc import Sequence
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import PreTokenizedString, normalizers
 
-from lapsewatch.llm.arrays import lists, unpack
+from lapsewatch.llm.arrays import lists, offsets_of, pack, unpack
 from lapsewatch.llm.chunks import ChunkMap, Splitter, tokenizer_udf
 from lapsewatch.llm.vocabulary import NO_TOKEN, Vocabulary
 
@@ -61,15 +61,16 @@ def truncate(text: Column | str, counts: Column | str, budget: Column | int) ->
 
 def word_prefix_counts(vocabulary: Vocabulary, word: str) -> list[int]:
     """The number of tokens that each prefix of a word has as a word of its own."""
-    compatible = vocabulary.compatible
-    last_inner = [NO_TOKEN] * (len(word) + 1)
-    inside, counts = [0] * (len(word) + 1), [0] * (len(word) + 1)
+    compatible, size = vocabulary.compatible, vocabulary.size
+    # For each prefix inside a longer word: its count, and the row of its last token in the table of pairs.
+    inside, rows = [0] * (len(word) + 1), [0] * (len(word) + 1)
+    counts = inside.copy()
     for last, (width, inner, final) in vocabulary.matches(word):
         end = last + 1
         start = end - width
-        if not inside[end] and inner != NO_TOKEN and (not start or compatible(last_inner[start], inner)):
-            last_inner[end], inside[end] = inner, inside[start] + 1
-        if not counts[end] and final != NO_TOKEN and (not start or compatible(last_inner[start], final)):
+        if not inside[end] and inner != NO_TOKEN and (not start or compatible[rows[start] + inner]):
+            inside[end], rows[end] = inside[start] + 1, inner * size
+        if not counts[end] and final != NO_TOKEN and (not start or compatible[rows[start] + final]):
             counts[end] = inside[start] + 1
     return counts
 
@@ -81,15 +82,24 @@ class PrefixCounter:
         self._splitter, self._vocabulary = Splitter(definition), Vocabulary(definition)
         self._compose = normalizers.NFC().normalize_str
         self._widths: dict[str, int] = {}
-        self._chunks = ChunkMap(self._splitter, lambda chunks: [self._steps(chunk) for chunk in chunks])
+        self._chunks = ChunkMap(self._splitter, self._steps)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        steps, offsets = unpack(self._chunks(texts), np.dtype("<i4"))
+        steps, offsets = unpack(self._chunks(texts), np.int32)
         starts = offsets + np.arange(len(offsets))
         running = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
         return lists(running - np.repeat(running[starts[:-1]], np.diff(starts)), starts)
 
-    def _steps(self, chunk: str) -> bytes:
+    def _steps(self, chunks: list[str]) -> list[bytes]:
+        offsets = offsets_of(list(map(len, chunks)))
+        counts = np.fromiter(chain.from_iterable(map(self._table, chunks)), np.int32)
+        steps = np.delete(np.diff(counts, prepend=np.int32(0)), offsets[:-1] + np.arange(len(chunks)))
+        return pack(steps, offsets).to_numpy(zero_copy_only=False).tolist()
+
+    def _table(self, chunk: str) -> list[int]:
+        if chunk.isascii() and chunk.removeprefix(" ").isalpha():
+            (word,) = self._splitter.words(chunk)
+            return [0] * (len(chunk) - len(word)) + word_prefix_counts(self._vocabulary, word)
         counts = [0]
         for text, special in self._splitter.around_specials(chunk):
             # A special string is ordinary text until its last character.
@@ -97,7 +107,7 @@ class PrefixCounter:
             if special:
                 table.append(table[len(text)] + 1)
             counts += [counts[-1] + tokens for tokens in table[1:]]
-        return struct.pack(f"<{len(chunk)}i", *(after - before for before, after in pairwise(counts)))
+        return counts
 
     def _ordinary(self, text: str) -> list[int]:
         composed = self._compose(text) if self._splitter.composes and not text.isascii() else text
@@ -118,24 +128,29 @@ class PrefixCounter:
         previous_start = previous_total = 0
         for word, start, end in self._placed_words(text):
             table = word_prefix_counts(self._vocabulary, word)
-            ends = range(1, len(table)) if text.isascii() else accumulate(map(self._width, text[start:end]))
-            within = [total + table[min(symbols, len(word))] for symbols in ends]
-            counts += [total] * (start + 1 - len(counts))
             # One character can turn into the end of a word and the start of the next.
-            if len(counts) > start + 1:
-                ends = accumulate(map(self._width, text[end - 1 : start : -1]), initial=0)
-                within = [total + table[len(word) - symbols] for symbols in ends][::-1]
-            counts[start + 1 :] = within
+            starts_afresh = len(counts) <= start + 1
+            counts += [total] * (start + 1 - len(counts))
+            counts[start + 1 :] = [total + table[n] for n in self._ends(text[start:end], len(word), starts_afresh)]
 
             # A word's first two characters may split differently on their own: as white space, or half of 're.
-            for cut in range(start + 1, min(start + 2, end) + 1):
-                if text[start] == "'" or start > previous_start and text[start].isspace():
+            if text[start] == "'" or (start and text[start].isspace()):
+                for cut in range(start + 1, min(start + 2, end) + 1):
                     again = self._splitter.words(text[previous_start:cut])
                     counts[cut] = previous_total + sum(word_prefix_counts(self._vocabulary, part)[-1] for part in again)
-            previous_start, previous_total = start, total
+            if starts_afresh:
+                previous_start, previous_total = start, total
             total += table[-1]
         return counts + [total] * (len(text) + 1 - len(counts))
 
+    def _ends(self, characters: str, symbols: int, starts_afresh: bool) -> Sequence[int]:
+        """How many of a word's symbols are complete after each of the characters that it was made from."""
+        if characters.isascii():
+            return range(1, symbols + 1)
+        if starts_afresh:
+            return [*accumulate(map(self._width, characters[:-1])), symbols]
+        return [symbols - later for later in accumulate(map(self._width, characters[:0:-1]), initial=0)][::-1]
+
     def _placed_words(self, text: str) -> list[tuple[str, int, int]]:
         pieces = PreTokenizedString(text)
         if self._splitter.normalizer:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 
@@ -24,8 +24,21 @@ BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 
 
+class _PairTable(dict):
+    """A table that is filled on demand and bounded in size, since all pairs would be billions."""
+
+    def __init__(self, decide: Callable[[int], bool]) -> None:
+        super().__init__()
+        self._decide = decide
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= _MAX_PAIRS:
+            self.clear()
+        return self.setdefault(pair, self._decide(pair))
+
+
 class Vocabulary:
-    """An Aho-Corasick automaton of the tokens, and the table of compatible pairs.
+    """An Aho-Corasick automaton of the tokens, and the table ``compatible``, indexed by ``left * size + right``.
 
     A vocabulary with an end-of-word suffix has two tokens for many strings: an *inner* and a *final* one.
     """
@@ -35,11 +48,11 @@ class Vocabulary:
         if model["type"] != "BPE" or any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")):
             raise ValueError("only plain byte-level BPE models are supported")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self._size = max(ids.values()) + 1
-        self._rank = [-1] * self._size
-        self._halves: list[tuple[int, int] | None] = [None] * self._size
+        self.size = max(ids.values()) + 1
+        self._rank = [-1] * self.size
+        self._halves: list[tuple[int, int] | None] = [None] * self.size
         self._merges: dict[int, int] = {}
-        self._compatible: dict[int, bool] = {}
+        self.compatible = _PairTable(lambda pair: self._stay_apart(*divmod(pair, self.size)))
 
         # A token is usable only if its own text encodes to it, which an earlier merge across its halves prevents.
         usable = {symbol + end for symbol in BYTE_OF_SYMBOL for end in ("", suffix)}
@@ -49,13 +62,13 @@ class Vocabulary:
             left, right = merge.split(" ") if isinstance(merge, str) else merge
             if left in usable and right in usable and self._stay_apart(ids[left], ids[right]):
                 usable.add(left + right)
-                self._merges[ids[left] * self._size + ids[right]] = rank
+                self._merges[ids[left] * self.size + ids[right]] = rank
                 self._rank[ids[left + right]], self._halves[ids[left + right]] = rank, (ids[left], ids[right])
 
         final = {token.removesuffix(suffix): ids[token] for token in usable if token.endswith(suffix)}
         inner = {token: ids[token] for token in usable if not token.endswith(suffix)} if suffix else final
-        self.length = [0] * self._size
-        self.next_shorter = [NO_TOKEN] * self._size
+        self.length = [0] * self.size
+        self.next_shorter = [NO_TOKEN] * self.size
         self._automaton = ahocorasick.Automaton()
         for text in inner.keys() | final.keys():
             tokens = inner.get(text, NO_TOKEN), final.get(text, NO_TOKEN)
@@ -69,20 +82,10 @@ class Vocabulary:
         """Every token in a word as ``(last position, (length, inner id, final id))``, by position and longest first."""
         return self._automaton.iter(word)
 
-    def compatible(self, left: int, right: int) -> bool:
-        """Look a pair up in the compatibility table, which is filled on demand and bounded in size."""
-        pair = left * self._size + right
-        answer = self._compatible.get(pair)
-        if answer is None:
-            if len(self._compatible) >= _MAX_PAIRS:
-                self._compatible.clear()
-            answer = self._compatible[pair] = self._stay_apart(left, right)
-        return answer
-
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges on both sides of the seam, latest first, and look for a merge across it that came sooner."""
         rank, deadline = self._rank, math.inf
-        while self._merges.get(left * self._size + right, deadline) >= deadline:
+        while self._merges.get(left * self.size + right, deadline) >= deadline:
             if rank[left] > rank[right]:
                 deadline, left = rank[left], self._halves[left][1]
             elif rank[right] >= 0:
