@@ -1,219 +1,232 @@
-"""Scores documents by cross-entropy difference (Moore and Lewis, 2010), with exact counts of the whole corpus.
+"""Scores documents by cross-entropy difference (Moore and Lewis, 2010), with the counts of the whole corpus.
 
 Two word n-gram models are matched in order, smoothing, vocabulary and weight of evidence: one of the
-target documents and one of all documents. The vocabulary is every word that the target has often
+target documents and one of all documents. The vocabulary is every word that the corpus has often
 enough; the rest are one unknown word. A token's loss under the target model minus its loss under
 the background model is negative where the token is more typical of the target. A document's own
-counts are left out of both models, so being in the target gives it no advantage.
+counts are left out of both models, so being in the target gives it no advantage. Its copies are
+not, so remove those first.
 
-Neither the vocabulary nor the models are gathered anywhere. Documents are tokenized once into
-blocks. Each block sends the counts of its distinct n-grams to the shards that own them, and gets
-the totals back. A very common n-gram thus costs one entry per block. N-grams are told apart by
-64-bit hashes.
+Neither the vocabulary nor the models are gathered anywhere, and no text is shuffled. Documents are
+tokenized where they lie, into blocks. Each block sends the counts of its distinct n-grams to the
+shards that own them, and gets the totals back in single precision. A very common n-gram thus costs
+one entry per block. N-grams are told apart by 64-bit hashes.
 
 Words are lower-cased and end at ASCII white space. A null text, or one without words, has null
-scores. A null target flag is false, and with no target text all differences are 0. Every row is
-counted and scored, whatever its id. Other columns are ignored.
+scores. Every row is counted and scored, whatever its id; a null id is never in the target. With no
+target text all differences are 0. Other columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import bundle, changes, factorize, lists, mix, offsets_of, owners, pack, small_batches, unbundle, unpack
+from lapsewatch.llm import arrays
+from lapsewatch.llm.arrays import factorize, mix, offsets_of, pack, unpack
 from lapsewatch.llm.columns import text_or_empty
 from lapsewatch.llm.words import find_words, hashes
+from lapsewatch.operators.frames import aggregate, stack
+from lapsewatch.operators.joins import splittable_join
 from lapsewatch.sources.storage import Workspace
 
-Arrays = dict[str, np.ndarray]
+Block = dict[str, np.ndarray]
 
 # Places in a block's vocabulary, whose keys are the same numbers, and the key of what precedes a document.
 _END, _UNKNOWN, _BEGIN = 0, 1, 2
-_SUMS = ("target_tokens", "tokens", "target_unknown", "unknown", "words")
 
 
 @dataclass(frozen=True)
 class Models:
-    """The n-gram ``order``, the target count that admits a word, and the weight of each order's ``prior``.
+    """The n-gram ``order``, the count that admits a word, and the weight of each order's ``prior``.
 
     An order is smoothed towards the next lower one as if that had been seen ``prior`` times in its context.
+    The sizes of blocks and shards do not change the result.
     """
 
     order: int = 2
-    min_count: int = 2
+    min_count: int = 5
     prior: float = 100.0
     block_bytes: int = 4 << 20
     shard_tokens: int = 1 << 20
 
 
-def cross_entropy_difference(docs: DataFrame, in_target: Column, models: Models = Models(), per_token: bool = False) -> DataFrame:
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, models: Models = Models(), per_token: bool = False
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``target_entropy``, ``background_entropy`` and their difference, ``score``.
 
+    ``target`` lists the target documents by ``doc_id``; to score against another corpus, append that to ``docs``.
     Entropies are in bits per token, and the end of a document is a token. Lower scores are more like the
-    target. ``per_token`` adds ``loss_differences``, whose mean is the score. To score against another corpus,
-    append it to the documents and flag its rows.
+    target. ``per_token`` adds ``loss_differences``, whose mean is the score.
     """
     id_type = docs.select("doc_id").dtypes[0][1]
-    stored = f"doc_ids array<{id_type}>, arrays binary"
-    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"), in_target.eqNullSafe(True).alias("target"))
+    stored = f"doc_ids array<{id_type}>, arrays binary, tokens long"
+    texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
     with Workspace(docs.sparkSession) as work:
-        raw = texts.mapInArrow(partial(_tokenize, block_bytes=models.block_bytes), f"{stored}, tokens long")
+        raw = texts.mapInArrow(partial(_tokenize, block_bytes=models.block_bytes), stored)
         raw = work.store(raw.withColumn("block", F.monotonically_increasing_id()))
         shards = math.ceil((raw.agg(F.sum("tokens")).first()[0] or 1) / models.shard_tokens)
 
-        word_totals = work.store(_exchange(raw, _word_counts, shards))
-        schema = f"block long, {stored}, {', '.join(f'{name} double' for name in _SUMS)}"
-        blocks = work.store(_with_totals(raw, word_totals, partial(_apply_vocabulary, min_count=models.min_count), schema))
-        work.free(raw, word_totals)
-        corpus = blocks.agg(*(F.round(F.sum(name)).alias(name) for name in _SUMS)).first().asDict()
+        def prepare(row: pa.Table, news: pa.Table) -> pa.Table:
+            return _prepare(row, news, models.min_count, shards)
 
-        ngram_totals = work.store(_exchange(blocks, partial(_ngram_counts, order=models.order), shards))
+        places = raw.select("block", F.posexplode("doc_ids").alias("in_target", "doc_id"))
+        chosen = splittable_join(places, target.select("doc_id").distinct(), ["doc_id"], "left_semi").drop("doc_id")
+        news = work.store(stack([_exchange(raw, 1, shards), chosen]))
+        schema = f"{stored}, block long, target_tokens long, words double"
+        blocks = work.store(raw.groupBy("block").cogroup(news.groupBy("block")).applyInArrow(prepare, schema))
+        work.free(raw, news)
+        sizes = aggregate(blocks, [], target="sum(target_tokens)", all="sum(tokens)", words="round(sum(words))")
+        corpus = sizes.first()
+
+        def score(row: pa.Table, replies: pa.Table) -> pa.Table:
+            block = arrays.unbundle(row["arrays"][0])
+            losses = _losses(block, replies, corpus, models, shards)
+            return _scores(row["doc_ids"][0].values, block["lengths"], losses, per_token)
+
+        totals = stack(work.store(_exchange(blocks, order, shards)) for order in range(1, models.order + 1))
         schema = f"doc_id {id_type}, n_words long, target_entropy double, background_entropy double, score double"
-        score = partial(_score, models=models, corpus=corpus, per_token=per_token)
-        return work.result(_with_totals(blocks, ngram_totals, score, schema + ", loss_differences array<double>" * per_token))
+        schema += ", loss_differences array<double>" if per_token else ""
+        return work.result(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(score, schema))
 
 
-def _exchange(blocks: DataFrame, count: Callable[[Arrays], tuple[np.ndarray, np.ndarray]], shards: int) -> DataFrame:
-    """Per block and shard, the corpus's target and background totals of the block's keys."""
+def _exchange(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    """Per block and shard, the corpus's target and background totals of the block's n-grams of one order."""
 
     def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, arrays in zip(batch["block"].to_pylist(), batch["arrays"]):
-                keys, counts = count(unbundle(arrays))
-                shard = _shard_of(keys, shards)
-                order = np.argsort(shard, kind="stable")
-                firsts = np.flatnonzero(changes(shard[order]))
-                offsets = np.append(firsts, len(keys))
-                sent = {"keys": pack(keys[order], offsets), "counts": pack(counts[order].astype(np.uint32).ravel(), 2 * offsets)}
-                yield pa.record_batch({"block": np.full(len(firsts), block), "shard": shard[order[firsts]].astype(np.int64), **sent})
+            for number, stored in zip(batch["block"].to_pylist(), batch["arrays"]):
+                yield _requests(number, arrays.unbundle(stored), order, shards)
 
     def replies(requested: pa.Table) -> pa.Table:
         keys, offsets = unpack(requested["keys"].combine_chunks(), np.uint64)
         counts = unpack(requested["counts"].combine_chunks(), np.uint32)[0].reshape(-1, 2)
         _, key = factorize(keys)
-        totals = np.column_stack([np.bincount(key, side) for side in counts.T]).astype(np.int64)[key]
-        answers = requested.select(["block", "shard"]).append_column("shards", [np.full(len(requested), shards)])
-        return answers.append_column("totals", pack(totals.ravel(), 2 * offsets))
+        totals = np.column_stack([np.bincount(key, side) for side in counts.T]).astype(np.float32).take(key, axis=0)
+        return requested.select(["block", "shard"]).append_column("totals", pack(totals.ravel(), 2 * offsets))
 
     asked = blocks.select("block", "arrays").mapInArrow(requests, "block long, shard long, keys binary, counts binary")
-    return asked.groupBy("shard").applyInArrow(replies, "block long, shard long, shards long, totals binary")
-
-
-def _with_totals(blocks: DataFrame, totals: DataFrame, finish: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Call ``finish`` with each block and a function that gives the totals of the keys that it had sent."""
-
-    def together(block: pa.Table, replies: pa.Table) -> pa.Table:
-        def totals_of(keys: np.ndarray) -> np.ndarray:
-            found = np.empty((len(keys), 2), dtype=np.int64)
-            if len(keys):
-                received = unpack(replies.sort_by("shard")["totals"].combine_chunks(), np.int64)[0]
-                found[np.argsort(_shard_of(keys, replies["shards"][0].as_py()), kind="stable")] = received.reshape(-1, 2)
-            return found
-
-        return finish(block, totals_of)
-
-    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(together, schema)
-
-
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    answered = asked.groupBy("shard").applyInArrow(replies, "block long, shard long, totals binary")
+    return answered.withColumn("order", F.lit(order))
+
+
+def _requests(number: int, block: Block, order: int, shards: int) -> pa.RecordBatch:
+    """A block's distinct n-grams by shard, with how often each occurs in its target documents and in all."""
+    keys, places = _ngrams(block, order)
+    sides = places[np.repeat(block["target"], block["lengths"])], places
+    counts = np.column_stack([np.bincount(side, minlength=len(keys)) for side in sides]).astype(np.uint32)
+    shard, dealt = _deal(keys, shards)
+    firsts = np.flatnonzero(arrays.changes(shard[dealt]))
+    offsets = np.append(firsts, len(keys))
+    return pa.record_batch(
+        {
+            "block": np.full(len(firsts), number),
+            "shard": shard[dealt[firsts]].astype(np.int64),
+            "keys": pack(keys[dealt], offsets),
+            "counts": pack(counts.take(dealt, axis=0).ravel(), 2 * offsets),
+        }
+    )
+
+
+def _totals(keys: np.ndarray, replies: pa.Table, order: int, shards: int) -> np.ndarray:
+    """The totals of the keys that a block has sent, back in their order."""
+    received = replies.filter(pc.field("order") == order).sort_by("shard")["totals"].combine_chunks()
+    totals = np.empty((len(keys), 2))
+    totals[_deal(keys, shards)[1]] = unpack(received, np.float32)[0].reshape(-1, 2)
+    return totals
+
+
+def _deal(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's shard, and the order in which the keys are sent."""
+    shard = (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    return shard, np.argsort(shard, kind="stable")
 
 
 def _tokenize(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """A block holds the ``keys`` of its words, its ``tokens`` as places among them, and each document's length."""
-    for batch in small_batches(batches, "text", block_bytes):
+    for batch in arrays.small_batches(batches, "text", block_bytes):
         words = find_words(*unpack(batch["text"]), string.whitespace.encode())
         tokens = np.insert(words.tokens + 2, words.offsets[1:], _END)
         keys = np.append(np.array([_END, _UNKNOWN], dtype=np.uint64), hashes(words.vocabulary))
-        target = batch["target"].to_numpy(zero_copy_only=False)
-        arrays = bundle(keys=keys, tokens=tokens, lengths=np.diff(words.offsets) + 1, target=target)
-        yield pa.record_batch({"doc_ids": lists(batch["doc_id"], [0, len(batch)]), "arrays": [arrays], "tokens": [len(tokens)]})
-
-
-def _counts(places: np.ndarray, size: int, block: Arrays) -> np.ndarray:
-    """How often each of ``size`` keys occurs in a block's target documents, and in all."""
-    in_target = np.repeat(block["target"], block["lengths"])
-    return np.column_stack([np.bincount(places[in_target], minlength=size), np.bincount(places, minlength=size)])
-
-
-def _word_counts(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    return block["keys"], _counts(block["tokens"], len(block["keys"]), block)
-
+        target = np.zeros(len(batch), dtype=bool)
+        block = arrays.bundle(keys=keys, tokens=tokens, lengths=np.diff(words.offsets) + 1, target=target)
+        doc_ids = arrays.lists(batch["doc_id"], [0, len(batch)])
+        yield pa.record_batch({"doc_ids": doc_ids, "arrays": [block], "tokens": [len(tokens)]})
+
+
+def _prepare(row: pa.Table, news: pa.Table, min_count: int, shards: int) -> pa.Table:
+    """Mark a block's target documents, and replace its rare words by the unknown one."""
+    block = arrays.unbundle(row["arrays"][0])
+    block["target"][news["in_target"].drop_null().to_numpy()] = True
+    totals = _totals(block["keys"], news, 1, shards)[:, 1]
+    known = totals >= min_count
+    known[[_END, _UNKNOWN]] = False
+    # Each block counts its share of a word's occurrences, so over all blocks the word counts once.
+    words = (np.bincount(block["tokens"], minlength=len(known))[known] / totals[known]).sum()
 
-def _apply_vocabulary(row: pa.Table, totals_of: Callable, min_count: int) -> pa.Table:
-    """Replace rare words by the unknown one, and keep the totals of the others with the block."""
-    block = unbundle(row["arrays"][0])
-    keys, counts = _word_counts(block)
-    totals = totals_of(keys)
-    known = totals[:, 0] >= min_count
     known[[_END, _UNKNOWN]] = True
     places = np.where(known, np.cumsum(known) - 1, _UNKNOWN).astype(np.int32)
-    arrays = bundle(**block | {"keys": keys[known], "totals": totals[known], "tokens": places[block["tokens"]]})
-    # Each block counts its share of a word's occurrences, so over all blocks the word counts once.
-    words = (counts[known, 1][2:] / totals[known, 1][2:]).sum()
-    sums = {name: [float(value)] for name, value in zip(_SUMS, (*counts.sum(axis=0), *counts[~known].sum(axis=0), words))}
-    return pa.table({"block": row["block"], "doc_ids": row["doc_ids"], "arrays": [arrays], **sums})
+    prepared = arrays.bundle(**block | {"keys": block["keys"][known], "tokens": places[block["tokens"]]})
+    sums = {"target_tokens": [block["lengths"][block["target"]].sum()], "words": [words]}
+    return pa.table(dict(zip(row.column_names, row.columns)) | {"arrays": [prepared], **sums})
 
 
-def _ngrams(block: Arrays, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each order from 2, the distinct keys and the place of the n-gram that ends at each token."""
+def _ngrams(block: Block, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a block's n-grams, and the place among them of the one that ends at each token."""
+    if order == 1:
+        return block["keys"], block["tokens"]
     words = keys = block["keys"][block["tokens"]]
-    found = []
     for length in range(2, order + 1):
         before = np.roll(keys, 1)
         before[offsets_of(block["lengths"])[:-1]] = _BEGIN
         keys = mix(mix(before + np.uint64(length)) ^ words)
-        found.append(factorize(keys))
-    return found
+    return factorize(keys)
 
 
-def _ngram_counts(block: Arrays, order: int) -> tuple[np.ndarray, np.ndarray]:
-    ngrams = _ngrams(block, order)
-    counts = [np.empty((0, 2), dtype=np.int64), *(_counts(places, len(keys), block) for keys, places in ngrams)]
-    return _all_keys(ngrams), np.concatenate(counts)
-
-
-def _all_keys(ngrams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype=np.uint64), *(keys for keys, _ in ngrams)])
-
-
-def _score(row: pa.Table, totals_of: Callable, models: Models, corpus: dict[str, float], per_token: bool) -> pa.Table:
-    """Arrays have a row per token, and a column each for the target and the background model."""
-    block = unbundle(row["arrays"][0])
-    lengths, offsets, document = block["lengths"], offsets_of(block["lengths"]), owners(block["lengths"])
+def _losses(block: Block, replies: pa.Table, corpus: Row, models: Models, shards: int) -> np.ndarray:
+    """Each token's loss in bits. Arrays have a column each for the target and the background model."""
+    lengths, document = block["lengths"], arrays.owners(block["lengths"])
+    firsts = offsets_of(lengths)[:-1]
     member = np.column_stack([block["target"], np.ones(len(lengths))])
-    others = np.array([corpus["target_tokens"], corpus["tokens"]]) - member * lengths[:, None]
+    others = np.array([corpus.target, corpus.all]) - member * lengths[:, None]
     # The background's counts are scaled down to the target's size, so both are smoothed equally.
-    scale = others[:, :1] / np.maximum(others, 1)
-
-    def elsewhere(totals: np.ndarray, places: np.ndarray) -> np.ndarray:
-        _, in_document = factorize(document * len(totals) + places)
-        own = np.bincount(in_document)[in_document, None] * np.repeat(member, lengths, axis=0)
-        return (totals.take(places, axis=0) - own) * np.repeat(scale, lengths, axis=0)
-
-    block["totals"][_UNKNOWN] = corpus["target_unknown"], corpus["unknown"]
-    counts = elsewhere(block["totals"], block["tokens"])
-    probability = (counts + 1) / (others[document, :1] + corpus["words"] + 2)
-    ngrams = _ngrams(block, models.order)
-    totals = np.split(totals_of(_all_keys(ngrams)), np.cumsum([len(keys) for keys, _ in ngrams], dtype=np.int64))
-    for (_, places), of_order in zip(ngrams, totals):
+    scale = np.repeat(others[:, :1] / np.maximum(others, 1), lengths, axis=0)
+    member = np.repeat(member, lengths, axis=0)
+
+    def in_other_documents(order: int) -> np.ndarray:
+        keys, places = _ngrams(block, order)
+        _, in_document = factorize(document * len(keys) + places)
+        own = np.bincount(in_document)[in_document, None] * member
+        return np.maximum(_totals(keys, replies, order, shards).take(places, axis=0) - own, 0) * scale
+
+    counts = in_other_documents(1)
+    probability = (counts + 1) / (others[document, :1] + corpus.words + 2)
+    # The context of a first token occurs once per document, as does the end token.
+    documents = counts[firsts + lengths - 1]
+    for order in range(2, models.order + 1):
         contexts = np.roll(counts, 1, axis=0)
-        contexts[offsets[:-1]] = (block["totals"][_END] - member) * scale
-        counts = elsewhere(of_order, places)
+        contexts[firsts] = documents
+        counts = in_other_documents(order)
         probability = (counts + models.prior * probability) / (contexts + models.prior)
+    return -np.log2(probability)
+
 
-    losses = -np.log2(probability)
+def _scores(doc_ids: pa.Array, lengths: np.ndarray, losses: np.ndarray, per_token: bool) -> pa.Table:
+    offsets = offsets_of(lengths)
     target, background = (np.add.reduceat(losses, offsets[:-1]) / lengths[:, None]).T
     entropies = {"target_entropy": target, "background_entropy": background, "score": target - background}
-    columns = {"doc_id": row["doc_ids"][0].values, "n_words": lengths - 1}
+    columns = {"doc_id": doc_ids, "n_words": lengths - 1}
     columns |= {name: pa.array(values, mask=lengths == 1) for name, values in entropies.items()}
-    return pa.table(columns | ({"loss_differences": lists(losses[:, 0] - losses[:, 1], offsets)} if per_token else {}))
+    if per_token:
+        columns["loss_differences"] = arrays.lists(losses[:, 0] - losses[:, 1], offsets)
+    return pa.table(columns)

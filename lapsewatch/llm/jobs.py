@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lapsewatch.llm import bpe, cross_entropy, jaccard, neighbours, packing, quality, repeats, token_counts, toxicity, warc
 from lapsewatch.llm.chunks import tokenizer_path
 from lapsewatch.llm.columns import text_or_empty
-from lapsewatch.operators.joins import splittable_join
 from lapsewatch.sources.storage import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -101,9 +100,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy under the documents labelled as good, minus that under all documents."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "quality").distinct()
-    docs = splittable_join(read_table(spark, data_dir, "documents").select("doc_id", "text"), good, ["doc_id"], "left")
-    return cross_entropy.cross_entropy_difference(docs, F.col("quality") == 1)
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy.cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from lapsewatch.llm import jobs
 from lapsewatch.llm.cross_entropy import Models, cross_entropy_difference
@@ -17,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, area_under_roc, documents, stored_rows
 def by_hand(texts: list[str | None], in_target: list[bool], models: Models) -> list[list[float]]:
     """Each text's loss differences under models of all the other texts."""
     split = [[word.decode().lower() for word in (text or "").encode().split()] for text in texts]
-    in_targets = Counter(word for words, wanted in zip(split, in_target) if wanted for word in words)
-    vocabulary = {word for word, n in in_targets.items() if n >= models.min_count}
+    seen = Counter(word for words in split for word in words)
+    vocabulary = {word for word, n in seen.items() if n >= models.min_count}
     begin, unknown, end = 0, 1, 2
     padded = [[begin] * models.order + [w if w in vocabulary else unknown for w in words] + [end] for words in split]
     grams = [
@@ -33,8 +32,8 @@ def by_hand(texts: list[str | None], in_target: list[bool], models: Models) -> l
         scale = size / max(model[None,], 1)
         probability = (scale * model[token[0]] + 1) / (size + len(vocabulary) + 2)
         for gram in token[1:]:
-            seen = scale * model[*gram[:-1], None]
-            probability = (scale * model[gram] + models.prior * probability) / (seen + models.prior)
+            context = scale * model[*gram[:-1], None]
+            probability = (scale * model[gram] + models.prior * probability) / (context + models.prior)
         return -math.log2(probability)
 
     differences = []
@@ -49,15 +48,16 @@ def test_losses_over_many_blocks_and_shards(large_spark, order):
     draw = random.Random(order)
     stock = ["the", "Of", "É", *(f"w{k}" for k in range(60))]
     texts = [" ".join(draw.choices(stock, [1 / k for k in range(1, 64)], k=draw.randint(1, 40))) for _ in range(40)]
-    rows = [(k % 7 or None, text, "en", ("books", "web", None)[k % 3]) for k, text in enumerate(texts + ODD_TEXTS)]
+    rows = [(k % 7 or None, text) for k, text in enumerate(texts + ODD_TEXTS)]
     rows += rows[:3]
     models = Models(order=order, prior=3.0, block_bytes=300, shard_tokens=3_000)
-    scored = cross_entropy_difference(documents(large_spark, rows), F.col("source") == "books", models, per_token=True)
+    target = documents(large_spark, [(doc_id, None) for doc_id in (1, 2, 2, 99, None)])
+    scored = cross_entropy_difference(documents(large_spark, rows), target, models, per_token=True)
 
     def comparable(doc_id: int | None, differences: list[float]) -> tuple:
         return doc_id, *(round(difference, 7) for difference in differences)
 
-    expected = by_hand([row[1] for row in rows], [row[3] == "books" for row in rows], models)
+    expected = by_hand([text for _, text in rows], [doc_id in (1, 2) for doc_id, _ in rows], models)
     found = scored.collect()
     assert Counter(comparable(row.doc_id, row.loss_differences) for row in found) == Counter(
         comparable(row[0], differences) for row, differences in zip(rows, expected)
@@ -68,7 +68,8 @@ def test_losses_over_many_blocks_and_shards(large_spark, order):
 
 @pytest.mark.parametrize("rows", [[], [(1, "no target here"), (2, "nor here")]])
 def test_without_a_target_nothing_differs(spark, rows):
-    assert [row.score for row in cross_entropy_difference(documents(spark, rows), F.lit(False)).collect()] == [0] * len(rows)
+    scored = cross_entropy_difference(documents(spark, rows), documents(spark, []))
+    assert [row.score for row in scored.collect()] == [0] * len(rows)
 
 
 def test_job_ranks_junk_after_good_documents(spark, corpus_dir):
