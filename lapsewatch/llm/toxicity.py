@@ -38,6 +38,7 @@ THRESHOLD = 0.3
 
 _SEPARATORS = (string.whitespace + string.punctuation).encode()
 _STEM_LETTERS = range(4, 9)
+_LEAST_ODDS_RATIO = 4
 _RESULT = "struct<score: double, offending: array<struct<start: long, end: long, score: double, sentence: string>>>"
 
 
@@ -55,7 +56,7 @@ class Training:
     max_features: int = 5_000
     bias: float = -7.0
     penalty: float = 0.2
-    dropout: float = 0.3
+    dropout: float = 0.4
     steps: int = 400
     step_size: float = 0.2
     seed: int = 42
@@ -124,13 +125,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _telling_features(examples: DataFrame, most: int) -> np.ndarray:
-    """The features whose documents are toxic more often than the rest, by the log-likelihood ratio of that excess."""
+    """The features that raise the odds of a toxic label, by the log-likelihood ratio of that rise."""
     rate = examples.agg(F.avg("toxic")).first()[0]
     if rate in (None, 0, 1):
         return np.empty(0, dtype=np.int64)
     counts = examples.mapInArrow(_document_counts, "feature long, toxic long, n long")
-    counts = aggregate(counts, ["feature"], toxic="sum(toxic)", n="sum(n)").where(f"toxic > 1 AND toxic > {(1 + rate) / 2}D * n")
-    evidence = f"toxic * ln(toxic / n / {rate}D) + coalesce((n - toxic) * ln((1 - toxic / n) / {1 - rate}D), 0)"
+    counts = aggregate(counts, ["feature"], toxic="sum(toxic)", clean="sum(n - toxic)", n="sum(n)")
+    counts = counts.where(f"toxic > 1 AND toxic > {_LEAST_ODDS_RATIO * rate / (1 - rate)}D * clean")
+    evidence = f"toxic * ln(toxic / n / {rate}D) + coalesce(clean * ln(clean / n / {1 - rate}D), 0)"
     best = counts.orderBy(F.expr(evidence).desc(), "feature").limit(most)
     return np.sort(best.toArrow()["feature"].to_numpy())
 
