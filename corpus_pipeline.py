@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import jaccard, jobs, quality, repeats, toxicity
+from lapsewatch.llm import jaccard, jobs, packing, quality, repeats, toxicity
 from lapsewatch.llm.columns import WORD
 from lapsewatch.sources.storage import Workspace
 
@@ -19,7 +19,7 @@ MIN_REPEAT_BYTES = 250
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the stored labels, and drop the documents that the model rejects."""
-    return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
+    return toxicity.drop_toxic(docs, jobs.toxicity_model(docs, sf_dir))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,18 +34,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occur more than once, and drop the documents that this leaves without a word."""
-    cut = repeats.remove_repeats(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("row")), MIN_REPEAT_BYTES)
+    others = F.expr("struct(* EXCEPT (text))").alias("row")
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others), MIN_REPEAT_BYTES)
     whole = F.size("removed") == 0
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns["text"] = F.when(whole, F.col("text")).otherwise(F.col("kept_text"))
     if "n_chars" in columns:
         columns["n_chars"] = F.when(whole, columns["n_chars"]).otherwise(F.length("kept_text"))
-    return cut.where(whole | F.col("kept_text").rlike(WORD)).select(*(value.alias(name) for name, value in columns.items()))
+    left = cut.where(whole | F.col("kept_text").rlike(WORD))
+    return left.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a training sequence, and every sequence in a balanced step."""
-    return jobs.packing_plan(docs)
+    """Cut the documents' token ids into pieces of training sequences, and place those in balanced steps."""
+    return packing.balance_steps(jobs.checked_pieces(docs))
 
 
 STAGES = [

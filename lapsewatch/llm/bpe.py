@@ -117,7 +117,8 @@ class Decoder:
         spelled = {}
         for token, token_id in parts["model"]["vocab"].items():
             stem, end = (token.removesuffix(suffix), b" ") if suffix and token.endswith(suffix) else (token, b"")
-            spelled[token_id] = bytes(map(BYTE_OF_SYMBOL.get, stem)) + end if BYTE_OF_SYMBOL.keys() >= set(stem) else b""
+            if BYTE_OF_SYMBOL.keys() >= set(stem):
+                spelled[token_id] = bytes(map(BYTE_OF_SYMBOL.get, stem)) + end
         spelled |= {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
         self._unknown = max(spelled) + 1
         self._bytes, self._offsets = unpack(pa.array([spelled.get(token_id) for token_id in range(self._unknown + 1)]))

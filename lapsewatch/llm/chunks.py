@@ -46,7 +46,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenizer_udf(path: str, build: Callable[[str], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[..., Column]:
+def tokenizer_udf(path: str, build: Callable[[str], Callable], returns: str) -> Callable[..., Column]:
     """An Arrow UDF that applies ``build(definition)`` to small slices of a column."""
     kernel = per_worker(path, build)
 
@@ -89,7 +89,8 @@ class Splitter:
         self.composes = _NFC in normalizers
         specials = "|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)"
         self._special, self._special_bytes = re.compile(f"({specials})"), re.compile(specials.encode())
-        steps = Tokenizer.from_str(json.dumps(parts | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
+        no_tokens = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        steps = Tokenizer.from_str(json.dumps(parts | no_tokens))
         self.normalizer, self.pre_tokenizer = steps.normalizer, steps.pre_tokenizer
 
     def around_specials(self, text: str) -> Iterator[tuple[str, str]]:

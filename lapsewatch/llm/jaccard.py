@@ -79,13 +79,15 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Link
     """Every link. The work grows with their number, so prefer :func:`jaccard_classes` for deduplication.
 
     ``members`` has ``doc_id``, ``n_shingles``, ``representative_id`` (the smallest id with an equal set) and
-    ``n_links`` (linked documents, copies included). ``pairs`` has ``left_id``, ``right_id``, ``overlap`` and ``jaccard``.
+    ``n_links`` (linked documents, copies included). ``pairs`` has ``left_id``, ``right_id``, their
+    ``overlap`` and their ``jaccard`` similarity.
     """
     with Workspace(docs.sparkSession) as work:
         index = _build_index(docs, similarity, work)
         links = work.store(_verified(_candidates(index.prefixes, index.prefixes, "<"), index.segments, similarity))
         for end in "ab":
-            links = links.join(index.sets.selectExpr(f"set_id AS {end}", f"struct(first.doc_id, n_rows) AS {end}_set"), end)
+            named = index.sets.selectExpr(f"set_id AS {end}", f"struct(first.doc_id, n_rows) AS {end}_set")
+            links = links.join(named, end)
         pairs = links.selectExpr(
             "least(a_set.doc_id, b_set.doc_id) AS left_id",
             "greatest(a_set.doc_id, b_set.doc_id) AS right_id",
@@ -124,7 +126,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def shingle_set(text: Column, shingle_words: int) -> Column:
     """The sorted, distinct hashes of a text's shingles."""
     ascii_only = F.length(text) == F.octet_length(text)
-    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(translated)
 
     def shingles(hashes: Column) -> Column:
         whole = F.when(F.size(hashes).between(1, shingle_words - 1), F.array(F.xxhash64(hashes)))
@@ -178,7 +181,11 @@ def _build_index(docs: DataFrame, similarity: Similarity, work: Workspace) -> _I
     prefix = f"slice(ranks, 1, size(ranks) - {similarity.least_shared('size')} + 1)"
     prefixes = ordered.selectExpr("set_id", "size", "size(ranks) AS n", f"posexplode({prefix}) AS (position, rank)")
     prefixes = prefixes.selectExpr(
-        "rank", "set_id", "size", f"{similarity.largest_partner('size', 'n - position')} AS reach", "set_id AS component"
+        "rank",
+        "set_id",
+        "size",
+        f"{similarity.largest_partner('size', 'n - position')} AS reach",
+        "set_id AS component",
     )
     return _Index(documents.drop("probed"), sets, prefixes, work.store(_segments(ordered, similarity.fragments)))
 
@@ -192,7 +199,8 @@ def _distinct_sets(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sets = aggregate(documents.where("n_shingles > 0"), [*_SET, "n_shingles"], first=first, n_rows="count(*)")
     shares_enough = F.expr(f"n_shingles - coalesce(n_own, 0) >= {similarity.least_shared('n_shingles')}")
     hash_collides = F.count("*").over(Window.partitionBy("set_hash")) > 1
-    return sets.join(own, "set_hash", "left").select(*_SET, "first", "n_rows", (shares_enough | hash_collides).alias("linkable"))
+    linkable = (shares_enough | hash_collides).alias("linkable")
+    return sets.join(own, "set_hash", "left").select(*_SET, "first", "n_rows", linkable)
 
 
 def _in_global_order(sets: DataFrame) -> DataFrame:
@@ -203,7 +211,8 @@ def _in_global_order(sets: DataFrame) -> DataFrame:
     postings = sets.selectExpr("set_id", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = aggregate(postings, ["shingle"], n="count(*)").where("n > 1")
     ranks = shared.selectExpr("shingle", "shiftleft(floor(log2(n)), 57) | shiftrightunsigned(shingle, 7) AS rank")
-    return aggregate(splittable_join(postings, ranks, ["shingle"]), ["set_id", "size"], ranks="sort_array(collect_list(rank))")
+    ranked = splittable_join(postings, ranks, ["shingle"])
+    return aggregate(ranked, ["set_id", "size"], ranks="sort_array(collect_list(rank))")
 
 
 def _segments(ordered: DataFrame, fragments: int) -> DataFrame:
@@ -221,7 +230,8 @@ def _segments(ordered: DataFrame, fragments: int) -> DataFrame:
 
 def _candidates(probes: DataFrame, prefixes: DataFrame, relation: str) -> DataFrame:
     """The pairs that share a prefix rank, lie within each other's reach and have components in the given relation."""
-    sides = [side.selectExpr("rank", f"struct(set_id, size, reach, component) AS {name}") for side, name in ((probes, "x"), (prefixes, "y"))]
+    entry = F.struct("set_id", "size", "reach", "component")
+    sides = probes.select("rank", entry.alias("x")), prefixes.select("rank", entry.alias("y"))
     return _pairs(splittable_join(*sides, ["rank"]).where(f"x.component {relation} y.component"))
 
 
@@ -250,7 +260,8 @@ def _components(index: _Index, similarity: Similarity, work: Workspace) -> DataF
     """
     entries = index.prefixes.selectExpr("rank", "struct(reach - size AS slack, set_id, size, reach) AS x")
     buckets = aggregate(entries, ["rank"], y="max(x)", smallest="min(x.size)", farthest="max(x.reach)", n="count(*)")
-    entries = splittable_join(entries, buckets.where("n > 1"), ["rank"]).where("x.reach >= smallest AND x.size <= farthest")
+    entries = splittable_join(entries, buckets.where("n > 1"), ["rank"])
+    entries = entries.where("x.reach >= smallest AND x.size <= farthest")
     entries = work.store(entries.select("rank", "x", "y"))
     links = work.store(_verified(_pairs(entries.where("x.set_id <> y.set_id")), index.segments, similarity))
     labels = connected_components(links, work)
@@ -261,7 +272,8 @@ def _components(index: _Index, similarity: Similarity, work: Workspace) -> DataF
         if entries.isEmpty():
             break
         quota = _PROBE_GROWTH**step
-        probing = F.expr(f"component <> largest AND pmod(xxhash64({step}, set_id), {2**40}) / {2**40} * outsiders < {quota}")
+        lot = f"pmod(xxhash64({step}, set_id), {2**40}) / {2**40}"
+        probing = F.expr(f"component <> largest AND {lot} * outsiders < {quota}")
         links = work.store(_verified(_candidates(entries.where(probing), entries, "<>"), index.segments, similarity))
         labels = connected_components(links, work, known=labels)
         entries = entries.where((F.col("outsiders") > quota) & ~probing).select("rank", "set_id", "size", "reach")

@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import bpe, cross_entropy, jaccard, neighbours, packing, quality, repeats, token_counts, toxicity, warc
+from lapsewatch.llm import (
+    bpe,
+    cross_entropy,
+    jaccard,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    token_counts,
+    toxicity,
+    warc,
+)
 from lapsewatch.llm.chunks import tokenizer_path
 from lapsewatch.llm.columns import text_or_empty
 from lapsewatch.sources.storage import new_folder
@@ -31,14 +42,14 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, and on which step and device."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.balance_steps(checked_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The balanced pieces of some documents, with a checksum in place of their ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces of some documents, each with a checksum of its ids."""
     pieces = packing.pack_documents(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.balance_steps(pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "context"))
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "context", "ids")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +118,16 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending sentences, and whether its label was held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    judged = docs.select("doc_id", toxicity.toxicity("text", toxicity_model(spark, docs, data_dir)).alias("verdict"))
+    judged = docs.select("doc_id", toxicity.toxicity("text", toxicity_model(docs, data_dir)).alias("verdict"))
     predicted = (F.col("verdict.score") >= toxicity.THRESHOLD).cast("int")
-    return judged.select("doc_id", _held_out().alias("held_out"), "verdict.score", predicted.alias("predicted"), "verdict.offending")
+    return judged.select(
+        "doc_id", _held_out().alias("held_out"), "verdict.score", predicted.alias("predicted"), "verdict.offending"
+    )
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model of some documents' stored labels, a quarter of which are held out for evaluation."""
-    return toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    return toxicity.train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
 
 
 def _held_out() -> Column:

@@ -31,7 +31,8 @@ def grow(points: np.ndarray, depth: int) -> KdTree:
             axes.append(axis)
             cuts.append(cut)
             on_axis, right = np.arange(len(low)) == axis, members[:, axis] > cut
-            children += [(members[~right], low, np.where(on_axis, cut, high)), (members[right], np.where(on_axis, cut, low), high)]
+            children.append((members[~right], low, np.where(on_axis, cut, high)))
+            children.append((members[right], np.where(on_axis, cut, low), high))
         level = children
     _, lows, highs = zip(*level)
     return KdTree(np.array(axes, dtype=np.int64), np.array(cuts, dtype=float), np.array(lows), np.array(highs))

@@ -82,7 +82,8 @@ def build_index(embeddings: DataFrame, indexing: Indexing = Indexing()) -> Index
         def build(rows: pa.Table) -> pa.Table:
             return _shard(rows, directions)
 
-        return Index(directions, tree, work.result(placed.groupBy(*_SHARD).applyInArrow(build, "cell long, shard long, arrays binary")))
+        shards = placed.groupBy(*_SHARD).applyInArrow(build, "cell long, shard long, arrays binary")
+        return Index(directions, tree, work.result(shards))
 
 
 def nearest_neighbours(
@@ -113,7 +114,8 @@ def nearest_neighbours(
     with Workspace(queries.sparkSession) as work:
         asked = _usable(queries).where(F.size("vector") == width).withColumn("cell", _own_cell(directions, tree))
         asked = splittable_join(asked, aggregate(shards, ["cell"], n="count(*)"), ["cell"], "left")
-        asked = work.store(asked.selectExpr("id", "vector", "cell", "pmod(xxhash64('shard', id), coalesce(n, 1)) AS shard"))
+        shard = "pmod(xxhash64('shard', id), coalesce(n, 1)) AS shard"
+        asked = work.store(asked.selectExpr("id", "vector", "cell", shard))
         near = work.store(visit(asked.withColumn("radius", F.lit(math.inf))))
 
         radii = aggregate(near, ["id"], radius=f"if(count(*) = {k}, max(score), NULL)")
@@ -146,13 +148,15 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = embeddings.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    return aggregate(rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)"), ["id"], vector="min(vector)")
+    usable = rows.where(f"id IS NOT NULL AND {finite} AND exists(vector, x -> x <> 0)")
+    return aggregate(usable, ["id"], vector="min(vector)")
 
 
 def _in_parts(rows: DataFrame, keys: Sequence[str], name: str, size: int) -> DataFrame:
     """Add a column that splits each key's rows, by their ``id``, into parts of about ``size`` rows."""
     parts = aggregate(rows, keys, parts=f"ceil(count(*) / {size})")
-    return splittable_join(rows, parts, keys).withColumn(name, F.expr(f"pmod(xxhash64('{name}', id), parts)")).drop("parts")
+    part = F.pmod(F.xxhash64(F.lit(name), "id"), "parts")
+    return splittable_join(rows, parts, keys).withColumn(name, part).drop("parts")
 
 
 def _own_cell(directions: np.ndarray, tree: kdtree.KdTree) -> Column:
@@ -179,7 +183,8 @@ def _shard(rows: pa.Table, directions: np.ndarray) -> pa.Table:
     leaves = kdtree.leaves_of(tree, points)
     order = np.argsort(leaves, kind="stable")
     offsets = offsets_of(np.bincount(leaves, minlength=len(tree.lows)))
-    arrays = bundle(ids=rows["id"].to_numpy()[order], vectors=vectors[order], points=points[order], offsets=offsets, **tree._asdict())
+    by_leaf = {"ids": rows["id"].to_numpy()[order], "vectors": vectors[order], "points": points[order]}
+    arrays = bundle(offsets=offsets, **by_leaf, **tree._asdict())
     return rows.select(_SHARD)[:1].append_column("arrays", pa.array([arrays]))
 
 
@@ -198,7 +203,7 @@ def _search(
 
 
 def _nearest(
-    shard: dict[str, np.ndarray], own: int | None, vector: np.ndarray, point: np.ndarray, radius: float, k: int, critical: float
+    shard: dict, own: int | None, vector: np.ndarray, point: np.ndarray, radius: float, k: int, critical: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids and distances of up to ``k`` points within ``radius``, verified until the stopping test holds."""
     tree = kdtree.KdTree(*(shard[name] for name in kdtree.KdTree._fields))

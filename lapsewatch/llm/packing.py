@@ -34,7 +34,7 @@ from lapsewatch.llm.chunks import ChunkMap, Splitter, per_worker
 from lapsewatch.llm.columns import text_or_empty
 from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.ordering import with_positions
-from lapsewatch.sources.storage import Workspace, materialize
+from lapsewatch.sources.storage import Workspace
 
 _PIECE = "start long, length long, doc_tokens long, sequence_id long, offset long, context long, ids binary"
 _ROW_BYTES = 32
@@ -96,7 +96,8 @@ def balance_steps(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     of a tier are ranked by cost over the whole corpus and dealt back and forth over the devices, so
     that none waits for another. Only the last step of each tier can be incomplete.
     """
-    pieces = materialize(pieces)
+    with Workspace(pieces.sparkSession) as work:
+        pieces = work.result(pieces)
     sequences = aggregate(pieces, ["sequence_id", "context"], attention_cost="sum(length * length)")
     ranked = with_positions(sequences, ["context"], [F.desc("attention_cost"), "sequence_id"])
     devices, tiers = packing.devices, packing.tiers

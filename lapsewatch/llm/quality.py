@@ -76,7 +76,8 @@ def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = docs.select(row_key().alias("key"), "doc_id", *GROUP, text.alias("text"), words(text).alias("words"), lines.alias("lines"))
+    parts = text.alias("text"), words(text).alias("words"), lines.alias("lines")
+    split = docs.select(row_key().alias("key"), "doc_id", *GROUP, *parts)
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -86,7 +87,7 @@ def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
     }
-    measured = split.select("key", "doc_id", *GROUP, *(count.cast("long").alias(name) for name, count in counts.items()))
+    measured = split.select("key", "doc_id", *GROUP, *(n.cast("long").alias(name) for name, n in counts.items()))
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return measured.withColumn("base_failed", F.expr(failed))
 
@@ -105,26 +106,31 @@ def thresholds(sketched: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     def quartiles(name: str, *by: str) -> DataFrame:
         found = sketches.quantiles(sketches.merge(sketched, by), by, {"lower": 0.25, "upper": 0.75})
-        return found.selectExpr(*(f"{column} AS {name}_{column}" for column in by), f"struct(n, lower, upper) AS {name}")
+        return found.selectExpr(*(f"{key} AS {name}_{key}" for key in by), f"struct(n, lower, upper) AS {name}")
 
     levels = quartiles("own", *GROUP, "signal")
-    levels = levels.join(quartiles("wide", "lang", "signal"), F.expr("own_lang <=> wide_lang AND own_signal = wide_signal"))
+    same_language = F.expr("own_lang <=> wide_lang AND own_signal = wide_signal")
+    levels = levels.join(quartiles("wide", "lang", "signal"), same_language)
     levels = levels.join(quartiles("corpus", "signal"), F.expr("own_signal = corpus_signal"))
     chosen = f"CASE WHEN own.n >= {rules.min_group} THEN own WHEN wide.n >= {rules.min_group} THEN wide ELSE corpus END"
-    levels = levels.selectExpr("own_lang AS lang", "own_source AS source", "own_signal AS signal", f"{chosen} AS middle")
+    levels = levels.selectExpr(*(f"own_{key} AS {key}" for key in (*GROUP, "signal")), f"{chosen} AS middle")
 
     shapes = [(signal.name, signal.least_spread, signal.two_sided) for signal in rules.signals]
     shapes = small_table(sketched.sparkSession, shapes, "signal string, least_spread double, two_sided boolean")
     margin = f"{float(rules.fence)}D * greatest(middle.upper - middle.lower, least_spread)"
     fences = f"struct(if(two_sided, middle.lower - {margin}, 0) AS low, middle.upper + {margin} AS high)"
-    return aggregate(levels.join(F.broadcast(shapes), "signal"), GROUP, fences=f"map_from_entries(collect_list((signal, {fences})))")
+    by_signal = f"map_from_entries(collect_list((signal, {fences})))"
+    return aggregate(levels.join(F.broadcast(shapes), "signal"), GROUP, fences=by_signal)
 
 
 def apply_thresholds(measured: DataFrame, limits: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add ``kept`` and ``outliers``. A group without thresholds is judged by the base rules alone."""
     group = F.struct(*GROUP).alias("group")
     joined = measured.select("*", group).join(limits.select(group, "fences"), "group", "left")
-    beyond = (f"if({_value(s)} NOT BETWEEN fences['{s.name}'].low AND fences['{s.name}'].high, '{s.name}', NULL)" for s in rules.signals)
+    beyond = (
+        f"if({_value(s)} NOT BETWEEN fences['{s.name}'].low AND fences['{s.name}'].high, '{s.name}', NULL)"
+        for s in rules.signals
+    )
     judged = joined.withColumn("outliers", F.expr(f"array_compact(array({', '.join(beyond)}))"))
     return judged.selectExpr(*measured.columns, "NOT base_failed AND size(outliers) = 0 AS kept", "outliers")
 
@@ -143,5 +149,8 @@ def _repeated_words(text_words: Column) -> Column:
 
         return F.size(F.array_distinct(F.flatten(F.array_compact(windows(ordered, 2, both)))))
 
-    placed = windows(text_words, 3, lambda window, at: F.struct(F.concat_ws(" ", *window).alias("words"), at.alias("at")))
+    def with_place(window: list[Column], at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window).alias("words"), at.alias("at"))
+
+    placed = windows(text_words, 3, with_place)
     return let(F.sort_array(placed), covered)

@@ -102,7 +102,8 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     segment = F.struct("first.start", "size", "digest", "anchor", "copies")
     wanted = firsts.groupBy(F.col("first.key").alias("key")).agg(F.sort_array(F.collect_list(segment)).alias("wanted"))
     cut = texts.select("key", "data").join(wanted, "key").select("data", F.inline("wanted"))
-    return cut.selectExpr("digest AS key", "substring(data, start + 1, size) AS data", "copies", "anchor", "size").distinct()
+    segments = cut.selectExpr("digest AS key", "substring(data, start + 1, size) AS data", "copies", "anchor", "size")
+    return segments.distinct()
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:

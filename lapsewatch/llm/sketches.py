@@ -33,7 +33,8 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, by: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """Per group: its number of values ``n``, and the named quantiles. A group has a few thousand buckets at most."""
     group = Window.partitionBy(*by)
-    ranked = sketches.withColumns({"through": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)})
+    running = {"through": F.sum("n").over(group.orderBy("bucket")), "total": F.sum("n").over(group)}
+    ranked = sketches.withColumns(running)
     value = f"coalesce(2 * pow({_GROWTH}D, bucket) / {_GROWTH + 1}D, 0)"
     found = {name: f"min({value}) FILTER (WHERE through > {level}D * (total - 1))" for name, level in levels.items()}
     return aggregate(ranked, by, n="sum(n)", **found)

@@ -29,7 +29,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import among, changes, factorize, lists, mix, offsets_of, owners, slices, small_batches, unpack
+from lapsewatch.llm.arrays import (
+    among,
+    changes,
+    factorize,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    slices,
+    small_batches,
+    unpack,
+)
 from lapsewatch.llm.words import find_words, hashes
 from lapsewatch.operators.frames import aggregate
 from lapsewatch.sources.storage import Workspace, read_document, write_document
@@ -154,7 +165,8 @@ def _bags(batches: Iterable[pa.RecordBatch], features: np.ndarray) -> Iterator[p
         sentence, feature = _present(sentences, features)
         firsts = np.searchsorted(sentences.text, np.arange(len(batch) + 1))
         offsets, within = np.searchsorted(sentence, firsts), sentence - firsts[sentences.text[sentence]]
-        found = {"sentences": lists(within.astype(np.int32), offsets), "features": lists(feature.astype(np.int32), offsets)}
+        pairs = {"sentences": within, "features": feature}
+        found = {name: lists(values.astype(np.int32), offsets) for name, values in pairs.items()}
         yield pa.record_batch({"order": batch["order"], "toxic": batch["toxic"], **found})
 
 
@@ -229,7 +241,8 @@ def _present(sentences: _Sentences, features: np.ndarray) -> tuple[np.ndarray, n
     places = places.reshape(sentences.features.shape)
     marked = np.flatnonzero((places >= 0).any(axis=1)[sentences.spelling])
     word, kind = np.nonzero(places[sentences.spelling[marked]] >= 0)
-    return _distinct_pairs(sentences.of_word[marked[word]], places[sentences.spelling[marked[word]], kind], len(features))
+    word = marked[word]
+    return _distinct_pairs(sentences.of_word[word], places[sentences.spelling[word], kind], len(features))
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray, right_values: int) -> tuple[np.ndarray, np.ndarray]:

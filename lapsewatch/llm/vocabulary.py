@@ -45,7 +45,7 @@ class Vocabulary:
 
     def __init__(self, definition: str) -> None:
         model = json.loads(definition)["model"]
-        if model["type"] != "BPE" or any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "ignore_merges")):
+        if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
             raise ValueError("only plain byte-level BPE models are supported")
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         self.size = max(ids.values()) + 1

@@ -67,11 +67,14 @@ def write_archives(
     """
     spark = pages.sparkSession
     rows = pages.selectExpr(
-        "page_id IS NULL AS unnamed", "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
+        "page_id IS NULL AS unnamed",
+        "bigint(page_id) AS page_id",
+        "make_valid_utf8(url) AS url",
+        "binary(coalesce(html, '')) AS payload",
     )
     shareable = F.length("payload") >= min_revisit_bytes
     keyed = rows.where(shareable).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    originals = aggregate(keyed, ["content"], first="min(struct(unnamed, page_id, url, payload))").select("content", "first.*")
+    originals = aggregate(keyed, ["content"], first="min(struct(unnamed, page_id, url, payload))")
 
     with Workspace(spark) as work:
         name = "struct(unnamed, page_id, url, monotonically_increasing_id() AS number) AS name"
@@ -82,7 +85,8 @@ def write_archives(
 
         date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         write = partial(_write_files, location=qualified(spark, f"{folder}/archives"), date=date, file_bytes=file_bytes)
-        records = stack([originals, rows.where(~shareable), revisits] if min_revisit_bytes > 0 else [originals, revisits])
+        small = rows.where(~shareable & F.lit(min_revisit_bytes > 0))
+        records = stack([originals.select("content", "first.*"), small, revisits])
         return store_table(records.mapInArrow(write, from_arrow_schema(INDEX)), f"{folder}/index")
 
 
@@ -100,7 +104,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
     ranges = selected.select("file", "offset", "length")
     ranges = ranges.repartition("file", F.expr(f"offset DIV {_TASK_BYTES}")).sortWithinPartitions("file", "offset")
     location = qualified(selected.sparkSession, f"{folder}/archives")
-    return ranges.mapInArrow(partial(_read_ranges, location=location, max_gap=max_gap, max_read=max_read), from_arrow_schema(RECORDS))
+    read = partial(_read_ranges, location=location, max_gap=max_gap, max_read=max_read)
+    return ranges.mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def read_pages(selected: DataFrame, folder: str) -> DataFrame:
@@ -124,7 +129,9 @@ def coalesce_ranges(ranges: Iterable[tuple[int, int]], max_gap: int, max_read: i
         yield read
 
 
-def _write_files(batches: Iterable[pa.RecordBatch], location: str, date: str, file_bytes: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterable[pa.RecordBatch], location: str, date: str, file_bytes: int
+) -> Iterator[pa.RecordBatch]:
     files, folder = _open(location)
     task = TaskContext.get().partitionId()
     rows = enumerate(row for batch in small_batches(batches, "payload") for row in batch.to_pylist())
@@ -132,7 +139,8 @@ def _write_files(batches: Iterable[pa.RecordBatch], location: str, date: str, fi
         files.create_dir(folder)
         unfinished, content, entries = f"{folder}/.{uuid.uuid4().hex}", hashlib.sha256(), []
         with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
-            info = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(location, date, "info", task, first[0]), "WARC-Date": date}
+            info_id = _record_id(location, date, "info", task, first[0])
+            info = {"WARC-Type": "warcinfo", "WARC-Record-ID": info_id, "WARC-Date": date}
             offset = stream.write(_member(info, "application/warc-fields", b"format: WARC File Format 1.1\r\n"))
             for number, row in chain([first], rows):
                 headers, block = _record(row, partial(_record_id, location, date), (task, number))
@@ -177,7 +185,9 @@ def _member(headers: Mapping[str, object], content_type: str, block: bytes) -> b
     return zlib.compress(f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n", _COMPRESSION_LEVEL, _GZIP)
 
 
-def _read_ranges(batches: Iterable[pa.RecordBatch], location: str, max_gap: int, max_read: int) -> Iterator[pa.RecordBatch]:
+def _read_ranges(
+    batches: Iterable[pa.RecordBatch], location: str, max_gap: int, max_read: int
+) -> Iterator[pa.RecordBatch]:
     files, folder = _open(location)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, ranges in groupby(rows, itemgetter(0)):
@@ -195,7 +205,8 @@ def _parse(member: memoryview) -> dict:
     http, _, payload = rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")
     if headers["WARC-Type"] == "revisit":
         size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-        return _described(headers) | {"payload_bytes": size, "refers_to": _integer(headers.get("WARC-Refers-To-Page-ID"))}
+        refers_to = _integer(headers.get("WARC-Refers-To-Page-ID"))
+        return _described(headers) | {"payload_bytes": size, "refers_to": refers_to}
     if _digest(hashlib.sha1(payload).digest()) != headers["WARC-Payload-Digest"]:
         raise ValueError(f"the payload of record {headers['WARC-Record-ID']} does not match its digest")
     return _described(headers) | {"payload_bytes": len(payload), "payload": payload}

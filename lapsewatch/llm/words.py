@@ -31,7 +31,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separators: bytes) -> Word
     spelled = pc.dictionary_encode(pack(letters, np.append(np.flatnonzero(opens[inside]), len(letters))))
     lowered = pc.dictionary_encode(pc.utf8_lower(spelled.dictionary.cast(pa.string())))
     starts = np.flatnonzero(opens)
-    return Words(starts, lowered.indices.take(spelled.indices).to_numpy(), np.searchsorted(starts, offsets), lowered.dictionary)
+    tokens = lowered.indices.take(spelled.indices).to_numpy()
+    return Words(starts, tokens, np.searchsorted(starts, offsets), lowered.dictionary)
 
 
 def hashes(strings: pa.Array) -> np.ndarray:

@@ -14,9 +14,10 @@ from tokenizers import Tokenizer
 from lapsewatch.llm.chunks import tokenizer_path
 from lapsewatch.operators.frames import small_table
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "ÉCOLE école 中文 😀 x", "a\x00b <|endoftext|>\n\n", "long " * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Two  WORDS", "ÉCOLE école 中文 😀\xa0x", "a\x00b <|endoftext|>\n\n"]
+ODD_TEXTS.append("long " * 30_000)
 # Names that the operators use for their own columns. Every test table has them as extra columns.
-CLASHING = ("key", "row", "n", "size", "start", "data", "order", "pool", "words", "value", "rank", "target", "runs", "ids")
+CLASHING = "key row n size start data order pool words value rank target runs ids".split()
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -55,13 +55,14 @@ def test_odd_rows_and_a_row_repeated_beyond_a_pool(large_spark):
     packing = Packing(tiers=(16, 64), devices=2, pool_bytes=2_000)
     pieces = pack_documents(documents(large_spark, rows).repartition(4), tokenizer_path(jobs.BYTE_TOKENIZER), packing)
     sequences = training_sequences(balance_steps(pieces, packing), pad_id=-1).collect()
-    assert all(len(row.input_ids) == row.context == sum(row.piece_lengths) + row.input_ids.count(-1) for row in sequences)
+    for row in sequences:
+        assert len(row.input_ids) == row.context == sum(row.piece_lengths) + row.input_ids.count(-1)
     expected = Counter(token for _, text in rows for token in [*library_ids(jobs.BYTE_TOKENIZER, text), 1])
     assert Counter(token for row in sequences for token in row.input_ids if token >= 0) == expected
 
 
 def test_an_empty_table(spark):
-    assert jobs.packing_plan(documents(spark, [])).collect() == []
+    assert balance_steps(jobs.checked_pieces(documents(spark, []))).collect() == []
 
 
 def test_job_on_the_stored_corpus(spark, corpus_dir):
@@ -84,4 +85,4 @@ def test_job_on_the_stored_corpus(spark, corpus_dir):
     assert busy / sum(max(step.values()) * len(step) for step in costs.values()) > 0.97
 
     shuffled = jobs.read_table(spark, corpus_dir, "documents").repartition(5)
-    assert sorted(jobs.packing_plan(shuffled).collect()) == sorted(pieces)
+    assert sorted(balance_steps(jobs.checked_pieces(shuffled).drop("ids")).collect()) == sorted(pieces)

@@ -37,7 +37,8 @@ def test_planted_cases_go_at_their_stage(spark, tmp_path):
         assert docs.dtypes == before.dtypes and {row.doc_id for row in docs.collect()} == left
 
     final = {k: texts[k].replace(f"{passage}é", "").replace(f"{passage}è", "") for k in left}
-    assert sorted(docs.select("text", "n_chars", "removed").collect()) == sorted((t, len(t), "en") for t in final.values())
+    expected = [(text, len(text), "en") for text in final.values()]
+    assert sorted(docs.select("text", "n_chars", "removed").collect()) == sorted(expected)
     packed = corpus_pipeline.pack(spark, docs, data_dir).groupBy("doc_id").sum("length").collect()
     assert dict(packed) == {k: len(library_ids(jobs.BYTE_TOKENIZER, text)) + 1 for k, text in final.items()}
 

@@ -54,7 +54,8 @@ def test_what_is_an_outlier_depends_on_the_group(large_spark):
 
 def test_merged_sketches_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 900), np.zeros(100))
-    rows = small_table(spark, [("g", k % 7, value) for k, value in enumerate(values)], "g string, batch int, value double")
+    batched = [("g", k % 7, value) for k, value in enumerate(values)]
+    rows = small_table(spark, batched, "g string, batch int, value double")
     levels = {"zero": 0.05, "median": 0.5, "high": 0.99}
     found = sketches.quantiles(sketches.merge(sketches.sketch(rows, ["g", "batch"]), ["g"]), ["g"], levels).first()
     assert found.n == 1_000

@@ -119,7 +119,8 @@ def test_invalid_bytes_count_as_replacement_characters(spark):
 
 
 def test_budget_questions_are_answered_from_the_table(spark):
-    name, texts = jobs.WORD_TOKENIZER, [None, "", "  ", "Unbelievable transformations, they're saying", "a b c d e f"] * 2
+    name = jobs.WORD_TOKENIZER
+    texts = [None, "", "  ", "Unbelievable transformations, they're saying", "a b c d e f"] * 2
     counts = token_counts.prefix_counts("text", tokenizer_path(name))
     docs = documents(spark, [(1, text) for text in texts]).withColumn("counts", counts)
     answers = [token_counts.truncate("text", "counts", 3), token_counts.tokens_in_prefix("counts", 9)]

@@ -87,7 +87,9 @@ def test_job_on_held_out_labels(spark):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = {row.doc_id: row for row in jobs.toxic_documents(spark, data_dir).collect()}
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in scored.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) == bool(row.offending) for row in scored.values())
-    held_out = [(scored[k], toxic) for k, toxic in stored_rows(data_dir, "labels", "doc_id", "toxic") if scored[k].held_out]
+    for row in scored.values():
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) == bool(row.offending)
+    known = stored_rows(data_dir, "labels", "doc_id", "toxic")
+    held_out = [(scored[doc_id], toxic) for doc_id, toxic in known if scored[doc_id].held_out]
     assert area_under_roc([(row.score, toxic) for row, toxic in held_out]) > 0.97
     assert sum(row.predicted == toxic for row, toxic in held_out) > 0.98 * len(held_out)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
-import re
 from collections import Counter
 from pathlib import Path
 
@@ -96,9 +95,11 @@ def test_a_damaged_payload_is_an_error(spark, tmp_path):
     entry = warc.write_archives(pages(spark, [(1, None, "sound")]), str(tmp_path)).first()
     path = tmp_path / "archives" / entry.file
     # The damage is made up for this test.
-    path.write_bytes(damaged := gzip.compress(re.sub(b"sound", b"wrong", gzip.decompress(path.read_bytes()[entry.offset :]))))
+    damaged = gzip.compress(gzip.decompress(path.read_bytes()[entry.offset :]).replace(b"sound", b"wrong"))
+    path.write_bytes(damaged)
+    selected = small_table(spark, [(entry.file, 0, len(damaged))], "file string, offset long, length long")
     with pytest.raises(PythonException, match="does not match its digest"):
-        read_back(small_table(spark, [(entry.file, 0, len(damaged))], "file string, offset long, length long"), str(tmp_path))
+        read_back(selected, str(tmp_path))
 
 
 def test_near_ranges_are_read_together():
