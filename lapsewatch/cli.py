@@ -13,7 +13,7 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.errors import AnalysisException
@@ -49,20 +49,21 @@ _JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the public functions that take a session first."""
     return {
         name: job
-        for module in _JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(job).parameters)) == "spark"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapsewatch", description="Customer-retention analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         _, *parameters = inspect.signature(job, eval_str=True).parameters.values()
@@ -72,8 +73,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    parser = build_parser(modules)
     arguments = vars(parser.parse_args(argv))
     name, result_dir = arguments.pop("job"), arguments.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -81,7 +82,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession() or build_session(f"lapsewatch {name}")
     try:
-        result = jobs()[name](spark, **arguments)
+        result = jobs(modules)[name](spark, **arguments)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"lapsewatch {name}: {error}\n")
     if result_dir:
