@@ -28,13 +28,6 @@ def aggregate(frame: DataFrame, by: Sequence[str], /, **measures: str) -> DataFr
     return frame.groupBy(*by).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
 
 
-def fits_one_task(frame: DataFrame) -> bool:
-    """Whether everything that the frame reads is, together, within Spark's size limit for broadcasts."""
-    budget = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size())) <= budget
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of settings or fitted statistics as a local relation, whose size Spark knows."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

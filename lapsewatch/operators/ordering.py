@@ -1,9 +1,8 @@
 """Running totals and ranks within groups of any size.
 
-A window partitioned by group sorts each group in one task, so it serves only inputs that are known
-to be small. All others are range-partitioned by group and order, which spreads a large group over
-many slices of equal size. The totals of the slices before a row, plus a window inside its own
-slice, give the same answer.
+A window partitioned by group would sort each group in one task. Instead, rows are range-partitioned
+by group and order, which spreads a large group over many slices of equal size. The totals of the
+slices before a row, plus a window inside its own slice, give the same answer.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.frames import aggregate, fits_one_task
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.sources.storage import materialize
 
 
@@ -28,9 +27,6 @@ def running_totals(
     ``spanning`` is a condition that keeps only rows whose span from ``w_before`` to ``w_through``
     covers positions of interest. Slices without such a row are dropped before they are sorted.
     """
-    if fits_one_task(frame):
-        return _windowed(frame, by, order, weights).where(spanning)
-
     # Range bounds come from a sample, so the slices are stored for both readers to agree on them.
     sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     slices = aggregate(sliced, [*by, "_slice"], **{w: f"sum({w})" for w in weights})

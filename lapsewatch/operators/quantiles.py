@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from lapsewatch.operators.frames import aggregate, fits_one_task
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.ordering import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -26,12 +26,9 @@ def exact_quantiles(values: DataFrame, by: Sequence[str], levels: Sequence[float
 def quantiles_of_counts(counts: DataFrame, by: Sequence[str], levels: Sequence[float]) -> DataFrame:
     """Exact quantiles from :func:`value_counts`. Level q interpolates linearly at position q * (n - 1).
 
-    Spark's ``percentile`` holds a group's distinct values in one task's memory, so it serves only
-    inputs that are known to be small. Otherwise running counts find the values on either side of
-    each position.
+    Spark's ``percentile`` would hold a group's distinct values in one task's memory. Here running counts
+    find the values on either side of each position.
     """
-    if fits_one_task(counts):
-        return aggregate(counts, by, n="sum(n)", quantiles=f"percentile(value, {levels_sql(levels)}, n)").where("n > 0")
 
     def covers(rank: str) -> str:
         return f"{rank} BETWEEN n_before AND n_through - 1"
