@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lapsewatch.sources.schemas import LONG
-from lapsewatch.sources.storage import child_names, write_document
+from lapsewatch.sources.storage import child_names, delete_own, exists, write_document
 
 _BATCH = "batch"
 _WHOLE = ".whole"
@@ -34,7 +34,7 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a batch unless it is already there."""
-        if batch in self.batches():
+        if any(exists(self.spark, self._paths(batch, suffix)[0]) for suffix in ("", _WHOLE)):
             # A stateful stream commits its state only when the batch is read, so read it anyway.
             rows.write.format("noop").mode("overwrite").save()
         else:
@@ -47,8 +47,13 @@ class AppendTable:
         return self._scan(batches).drop(_BATCH)
 
     def _store(self, rows: DataFrame, batch: int, suffix: str = "") -> None:
-        rows.write.parquet(f"{self.path}/{_BATCH}={batch}", mode="overwrite")
-        write_document(self.spark, f"{self.path}/_finished/{batch:020d}{suffix}", {_BATCH: batch})
+        marker, folder = self._paths(batch, suffix)
+        rows.write.parquet(folder, mode="overwrite")
+        write_document(self.spark, marker, {_BATCH: batch})
+
+    def _paths(self, batch: int, suffix: str) -> tuple[str, str]:
+        """A batch's marker and its folder."""
+        return f"{self.path}/_finished/{batch:020d}{suffix}", f"{self.path}/{_BATCH}={batch}"
 
     def _markers(self) -> list[str]:
         return child_names(self.spark, f"{self.path}/_finished")
@@ -64,8 +69,9 @@ class KeyedTable(AppendTable):
     """One row per key, from the latest batch that holds the key.
 
     A batch stores only the rows it changes. Every ``compact_every`` batches the whole table is
-    written instead, so a read never merges more folders than that. Folders before the latest whole
-    one are no longer read and may be archived.
+    written instead, so a read never merges more folders than that. The writer then deletes the
+    batches that it wrote before the previous whole one, which leaves open readers time to finish.
+    Superseded batches of earlier writers are no longer read and may be archived.
     """
 
     def __init__(
@@ -74,6 +80,7 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self._written: list[tuple[int, str]] = []
 
     def read(self) -> DataFrame:
         return self._latest(self._scan(self._live_batches()))
@@ -94,6 +101,10 @@ class KeyedTable(AppendTable):
         if len(live) >= self.compact_every:
             rows, suffix = self._latest(self._scan(live).unionByName(rows.withColumn(_BATCH, F.lit(batch)))), _WHOLE
         super()._store(rows, batch, suffix)
+        self._written.append((batch, suffix))
+        while suffix == _WHOLE and self._written[0][0] < live[0]:
+            for path in self._paths(*self._written.pop(0)):
+                delete_own(self.spark, path)
 
     def _live_batches(self) -> list[int]:
         markers = self._markers()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import partial, reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from lapsewatch.sources.tables import SHOP_TABLES, Shop
 # RFC 4180: a quote is escaped by doubling it, and blanks are part of the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 ISO_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_LARGER_THAN_ANY_FILE = 1 << 40
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -60,15 +62,8 @@ def read_shop_csv(spark: SparkSession, csv_dir: str, multiline: bool = True) ->
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
     """Spark binds CSV columns by position, so files must be read in groups that share a header."""
-    opening_lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    layouts = (
-        opening_lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("line"))
-        .groupBy(csv_fields(without_byte_order_mark(F.col("line"))))
-        .agg(F.collect_list("file_path"))
-        .collect()
-    )
+    header = csv_fields(without_byte_order_mark(F.col("value")))
+    layouts = _first_lines(spark, path).groupBy(header).agg(F.collect_list("file_path")).collect()
     for header, uris in layouts:
         if header is None:
             raise ValueError(f"the header of {uris[0]} is not a CSV record")
@@ -76,6 +71,16 @@ def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], li
     return [(header, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]) for header, uris in layouts]
 
 
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first line with text. Every file is a task, which stops reading after its first batch."""
+    session = spark.newSession()
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", _LARGER_THAN_ANY_FILE)
+    lines = session.read.text(path).where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    lines = lines.select("_metadata.file_path", "value")
+    return lines.mapInArrow(lambda batches: (batch[:1] for batch in islice(batches, 1)), lines.schema)
+
+
 def _typed(field: StructField, header: list[str]) -> Column:
     if field.name not in header:
         return F.lit(None).cast(field.dataType)

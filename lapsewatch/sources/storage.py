@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial, wraps
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from lapsewatch.session import concurrently, setting, single_machine_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The scratch folders that the innermost scope has to free.
+_scope: ContextVar[list[str]] = ContextVar("scratch scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,12 +54,44 @@ def store_tables(folder: str, frames: Mapping[str, DataFrame]) -> dict[str, Data
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into a scratch table that lasts until the application ends.
+    """Compute a frame once into a scratch table that lasts until its :func:`scratch_scope` or the application ends.
 
     Like a reliable checkpoint, it cuts the lineage and outlives any executor. Unlike one, it lets
     later steps prune columns, push down filters and choose joins by the table's true size.
     """
-    return _write_scratch(frame, new_folder(frame.sparkSession, "scratch"))
+    folder = new_folder(frame.sparkSession, "scratch")
+    _scope.get([]).append(folder)
+    return _write_scratch(frame, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete, when the block ends, the tables materialized in it. A long session wraps each use of a job in one."""
+    folders: list[str] = []
+    token = _scope.set(folders)
+    try:
+        yield folders
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            delete_own(spark, folder)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job delete its scratch tables when it returns, except for those that its result reads."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        outer = _scope.get([])
+        with scratch_scope(spark) as folders:
+            result = job(spark, *arguments, **options)
+            read = _table_names(result) if folders else set()
+            for folder in [folder for folder in folders if folder.rpartition("/")[2] in read]:
+                folders.remove(folder)
+                outer.append(folder)
+        return result
+
+    return run
 
 
 class Workspace:
@@ -89,7 +126,14 @@ class Workspace:
     def free(self, *tables: DataFrame) -> None:
         """Delete tables from :meth:`store` that no later step reads."""
         for table in tables:
-            _delete_scratch(self._spark, self._folders.pop(table))
+            delete_own(self._spark, self._folders.pop(table))
+
+
+def delete_own(spark: SparkSession, location: str) -> None:
+    """Delete a file or folder that this process has made itself."""
+    files, path = _locate(spark, location)
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -104,20 +148,24 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder is absent."""
+    """The sorted names in a folder, without hidden ones; none if the folder is absent."""
     files, path = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in files.listStatus(path)) if files.exists(path) else []
+    names = (status.getPath().getName() for status in (files.listStatus(path) if files.exists(path) else ()))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def write_document(spark: SparkSession, location: str, document: Any) -> None:
-    """Write one small JSON document, replacing an earlier one. Times are written in ISO form."""
+    """Write one small JSON document, replacing an earlier one. Times are written in ISO form.
+
+    It is written under a hidden name and then renamed, so a crash never leaves part of a new document.
+    """
     text = json.dumps(document, indent=2, default=lambda moment: moment.isoformat())
     files, path = _locate(spark, location)
-    stream = files.create(path, True)
-    try:
-        stream.write(f"{text}\n".encode())
-    finally:
-        stream.close()
+    _, unfinished = _locate(spark, f"{path.getParent()}/.{uuid.uuid4().hex}")
+    _write_bytes(files, unfinished, f"{text}\n".encode())
+    # Some file systems refuse to rename onto an existing file.
+    if not files.rename(unfinished, path):
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(files, unfinished, files, path, True, True, files.getConf())
 
 
 def read_document(spark: SparkSession, location: str) -> Any:
@@ -129,6 +177,23 @@ def read_document(spark: SparkSession, location: str) -> Any:
         stream.close()
 
 
+def _write_bytes(files: Any, path: Any, data: bytes) -> None:
+    stream = files.create(path, True)
+    try:
+        stream.write(data)
+    finally:
+        stream.close()
+
+
+def _table_names(frame: DataFrame) -> set[str]:
+    """The last part of each path that a frame or one of its subqueries scans."""
+    plan, jvm = frame._jdf.queryExecution().analyzed(), frame.sparkSession._jvm
+    listed = jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    leaves = (leaf for part in (plan, *listed(plan.subqueriesAll())) for leaf in listed(part.collectLeaves()))
+    scans = (leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation")
+    return {path.getName() for scan in scans for path in listed(scan.location().rootPaths())}
+
+
 def _write_scratch(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
     frame.write.parquet(folder, compression="zstd")
@@ -137,12 +202,6 @@ def _write_scratch(frame: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def _delete_scratch(spark: SparkSession, folder: str) -> None:
-    files, path = _locate(spark, folder)
-    files.delete(path, True)
-    files.cancelDeleteOnExit(path)
-
-
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path object of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -9,10 +9,12 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapsewatch.operators.frames import small_table
 from lapsewatch.plans import intake, monitoring
+from lapsewatch.session import concurrently
 from lapsewatch.sources import storage
 from lapsewatch.sources.batch_tables import AppendTable, KeyedTable
 from lapsewatch.sources.csv_files import read_csv, write_csv
@@ -102,6 +104,8 @@ def test_a_keyed_table_upserts_across_compactions(spark, tmp_path):
         table.write(small_table(spark, [(name, batch) for name in names], schema), batch)
     assert_same_rows(table.read(), [("a", 2), ("b", 5), ("c", 3), ("d", 6), (None, 4)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=5", "batch=6"}
+    assert sorted(path.name for path in tmp_path.glob("batch=*")) == [f"batch={batch}" for batch in (3, 4, 5, 6)]
+    assert table.batches() == [3, 4, 5, 6]
     with pytest.raises(ValueError, match="older"):
         table.write(small_table(spark, [], schema), 0)
 
@@ -115,3 +119,27 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    files = []
+
+    @storage.frees_scratch
+    def job(spark):
+        tables = concurrently(spark, [lambda: storage.materialize(spark.range(0, 3, 1, 1))] * 3)
+        files.extend(table.inputFiles()[0] for table in tables)
+        return tables[1].select(tables[2].agg(F.max("id")).scalar())
+
+    with storage.scratch_scope(spark):
+        assert job(spark).collect() == [(2,)] * 3
+        assert [storage.exists(spark, file) for file in files] == [False, True, True]
+    assert not any(storage.exists(spark, file) for file in files)
+
+
+def test_one_large_single_line_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("\n".join(["", "id", *map(str, range(50_000))]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    rows = read_csv(session, f"{tmp_path}/large.csv", StructType.fromDDL("id long"), multiline=False)
+    assert rows.rdd.getNumPartitions() >= 4
+    assert rows.agg(F.count("*"), F.sum("id")).first() == (50_000, sum(range(50_000)))
