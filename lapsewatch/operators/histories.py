@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from lapsewatch.config import CUSTOMER, PURCHASED_AT, SEED
 from lapsewatch.functions.times import at
+from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.joins import splittable_join
-from lapsewatch.operators.transactions import customer_order_rows, transaction_view, weighted_orders
+from lapsewatch.operators.transactions import counted_orders, customer_order_rows, transaction_view
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import Shop
 
@@ -37,7 +38,10 @@ def histories_of(shop: Shop, customer_ids: Sequence[str]) -> DataFrame:
 
 def sample_customers(shop: Shop, draws: int = 5, seed: int = SEED) -> list[str]:
     """The customers of ``draws`` random transaction rows, so that heavy buyers are favoured."""
-    row_counts = weighted_orders(shop).groupBy(CUSTOMER).agg(F.sum("order_weight").alias("n_rows"))
+    orders = counted_orders(shop)
+    for name, lines in (("items", shop.items), ("payments", shop.payments)):
+        orders = orders.join(aggregate(lines, ["order_id"], **{name: "count(*)"}), "order_id", "left")
+    row_counts = aggregate(orders, [CUSTOMER], n_rows="sum(copies * greatest(items, 1) * greatest(payments, 1))")
     return sorted({row[CUSTOMER] for row in draw_rows(row_counts, draws, seed).collect()} - {None})
 
 

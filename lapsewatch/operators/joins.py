@@ -1,8 +1,8 @@
 """Equi-joins that stay parallel when one key holds a large share of the rows.
 
 Adaptive execution broadcasts a side once it has measured it as small, and otherwise splits an
-oversized partition over many tasks. It splits only under two conditions, which these helpers
-bring about: both inputs come straight from a shuffle whose layout no other operator shares, and
+oversized partition over many tasks. It splits only under two conditions, which this helper
+brings about: both inputs come straight from a shuffle whose layout no other operator shares, and
 the hot side is not the optional side of an outer join.
 """
 
@@ -26,12 +26,3 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     key_hash = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")
     joined = left.withColumn(_KEY_HASH, key_hash).join(right.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
-
-
-def childless(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """The distinct parent keys that no child has.
-
-    Appended to the children as otherwise null rows, they turn a left join into an inner join with
-    the same result, which can be split when one parent has very many children.
-    """
-    return parents.select(key).distinct().join(children.select(key).distinct(), key, "left_anti")

@@ -67,7 +67,8 @@ def class_balance(labelled: DataFrame) -> DataFrame:
 
 def baseline_activity(shop: Shop, snapshot: datetime | None, windows: Windows = WINDOWS) -> DataFrame:
     """Last purchase, orders and summed prices in the observation window, with later orders and the label."""
-    orders = distinct_orders(customer_order_rows(around_snapshots(shop, snapshot, snapshot, windows)))
+    rows = customer_order_rows(around_snapshots(shop, snapshot, snapshot, windows))
+    orders = distinct_orders(rows.select("order_id", CUSTOMER, PURCHASED_AT))
     prices = item_rows(shop).groupBy("order_id").agg(F.sum(cents("price")).alias("cents"))
     observed = F.col(PURCHASED_AT) < at(snapshot)
     return (

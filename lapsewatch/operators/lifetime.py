@@ -37,9 +37,8 @@ PAYMENT_TYPES = ("credit_card", "boleto", "debit_card", "voucher")
 
 def order_history(shop: Shop, snapshot: datetime | None) -> DataFrame:
     """The distinct orders of known customers at or before the snapshot."""
-    return distinct_orders(history_until(customer_order_rows(shop), snapshot)).select(
-        "order_id", CUSTOMER, PURCHASED_AT, "customer_city", "customer_state", "copies"
-    )
+    rows = history_until(customer_order_rows(shop), snapshot)
+    return distinct_orders(rows.select("order_id", CUSTOMER, PURCHASED_AT, "customer_city", "customer_state"))
 
 
 def lifetime_rfm(history: DataFrame, shop: Shop, snapshot: datetime | None) -> DataFrame:

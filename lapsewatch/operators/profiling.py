@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from lapsewatch.operators.frames import aggregate, small_table, stack
-from lapsewatch.operators.transactions import PART, PART_COLUMNS, WEIGHT, weighted_orders, weighted_transactions
+from lapsewatch.operators.transactions import PART, PART_COLUMNS, WEIGHT, counted_orders, weighted_transactions
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import Shop
 
@@ -89,7 +89,7 @@ def column_profile(tables: Mapping[str, DataFrame], weight: str | None = None) -
 
 def transaction_overview(shop: Shop) -> DataFrame:
     """Type, fill and exact cardinality of each column of the transaction view, without building it."""
-    rows = weighted_transactions(shop, materialize(weighted_orders(shop)))
+    rows = materialize(weighted_transactions(shop, materialize(counted_orders(shop))))
     parts = {part: rows.where(F.col(PART) == part).select(*names, WEIGHT) for part, names in PART_COLUMNS.items()}
     # Only the order part is on every row of the view. The window spans one row per column.
     view_rows = F.max("n_rows").over(Window.partitionBy())

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.config import CUSTOMER, LABEL, PREDICTED, PROBABILITY, PURCHASED_AT, WINDOWS
+from lapsewatch.config import CUSTOMER, LABEL, LOGGED_FEATURES, PREDICTED, PROBABILITY, PURCHASED_AT, WINDOWS
 from lapsewatch.functions.risk import has_probability, predicted_class, summary_measures
 from lapsewatch.functions.times import at, day_of, days, whole_days
 from lapsewatch.operators.joins import splittable_join
@@ -20,6 +20,23 @@ from lapsewatch.sources.tables import Shop
 LATENCY_PERCENTS = (50, 95, 99)
 
 
+def log_entries(scored: DataFrame, batch_id: int, release: str, logged_at: datetime) -> DataFrame:
+    """Scored customers as rows of the serving log. A batch has no time per row, so latencies are null."""
+    numbers = (F.col(name).cast("double").alias(name) for name in LOGGED_FEATURES.numerical)
+    return scored.select(
+        F.xxhash64(F.lit(batch_id), CUSTOMER).alias("log_id"),
+        F.lit(batch_id).cast("long").alias("batch_id"),
+        at(logged_at).alias("logged_at"),
+        at(logged_at).alias("collected_at"),
+        CUSTOMER,
+        PROBABILITY,
+        F.struct(*numbers, *LOGGED_FEATURES.categorical).alias("features"),
+        F.lit(release).alias("model_version"),
+        F.lit(None).cast("long").alias("inference_time_ms"),
+        F.lit(None).cast("string").alias("error_message"),
+    )
+
+
 def distinct_entries(log: DataFrame, *columns: Column | str) -> DataFrame:
     """``log_id`` and the given columns, once per entry however often it was delivered."""
     return log.select("log_id", *columns).distinct()
@@ -82,13 +99,14 @@ def prediction_outcomes(
     """
     _, latest = purchase_range(shop.orders)
     logged, horizon = F.col("logged_at"), days(horizon_days)
+    first_logged = log.agg(F.min(logged)).first()[0]
 
     def block_of(time: Column) -> Column:
         return F.floor(whole_days(at(datetime.min), time) / horizon_days)
 
     bought, ahead = F.col(PURCHASED_AT), F.col("blocks_ahead")
     blocks = (
-        customer_order_rows(shop.with_orders(bought.isNotNull()))
+        customer_order_rows(shop.with_orders(bought >= at(first_logged)))
         .withColumn("blocks_ahead", F.explode(F.lit([0, 1])))
         .groupBy(CUSTOMER, (block_of(bought) - ahead).alias("block"))
         .agg(

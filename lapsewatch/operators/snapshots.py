@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import AS_OF, CUSTOMER, FEATURES, LABEL, PURCHASED_AT, WINDOWS, Windows
@@ -20,13 +20,10 @@ from lapsewatch.operators.imputation import impute_medians
 from lapsewatch.operators.labels import around_snapshots, observation_window, prediction_window, with_label
 from lapsewatch.operators.transactions import (
     PART,
-    PART_COLUMNS,
-    customer_order_rows,
-    distinct_orders,
-    item_rows,
-    payment_rows,
+    as_transactions,
+    counted_orders,
+    order_parts,
     purchase_range,
-    weighted_orders,
     weighted_transactions,
 )
 from lapsewatch.sources.storage import materialize
@@ -99,19 +96,12 @@ def order_grain_features(shop: Shop, snapshot: datetime | None, windows: Windows
     In the transaction view each payment is repeated per item and each item per payment, which
     inflates money and counts. Here nothing is, and ``avg_order_value`` is a mean over paid orders.
     """
-    once = replace(shop, items=item_rows(shop).distinct(), payments=payment_rows(shop).distinct())
-    paid = once.payments.groupBy("order_id").agg((F.sum(cents("payment_value")) / 100).alias("payment_value"))
-    orders = materialize(
-        distinct_orders(customer_order_rows(around_snapshots(shop, snapshot, snapshot, windows)))
-        .join(paid, "order_id", "left")
-        .select("order_id", PURCHASED_AT, CUSTOMER, "customer_state", "payment_value")
-    )
-    unweighted = {f"{part}_weight": F.lit(1) for part in PART_COLUMNS}
-    observed = observation_window(orders, snapshot, windows).withColumns(unweighted)
+    orders = _stored_orders(around_snapshots(shop, snapshot, snapshot, windows))
+    parts = order_parts(shop, observation_window(orders, snapshot, windows)).distinct()
+    paid = F.sum(cents("payment_value")).over(Window.partitionBy("order_id")) / 100
     # Money stays on the order rows only; the payment rows just vote on the payment type.
-    transactions = weighted_transactions(once, observed).withColumns(
-        {AS_OF: at(snapshot), "payment_value": F.when(F.col(PART) == "order", F.col("payment_value"))}
-    )
+    parts = parts.withColumns({AS_OF: at(snapshot), "payment_value": F.when(F.col(PART) == "order", paid)})
+    transactions = as_transactions(parts, shop.products)
     features = customer_features(transactions, windows=windows)
     return with_label(features, prediction_window(orders, snapshot, windows)).select(CUSTOMER, *FEATURES.names, LABEL)
 
@@ -129,4 +119,4 @@ def _labelled_features(
 
 
 def _stored_orders(shop: Shop) -> DataFrame:
-    return materialize(weighted_orders(shop).where(F.isnotnull(CUSTOMER)).drop("customer_id"))
+    return materialize(counted_orders(shop).where(F.isnotnull(CUSTOMER)).drop("customer_id"))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import CATEGORY, CUSTOMER, PURCHASED_AT
 from lapsewatch.functions.numbers import cents, finite_sql
 from lapsewatch.operators.frames import aggregate, stack
-from lapsewatch.operators.joins import childless, splittable_join
 from lapsewatch.sources.schemas import TRANSACTION
 from lapsewatch.sources.tables import Shop
 
@@ -49,8 +48,7 @@ def customer_order_rows(shop: Shop) -> DataFrame:
 
 def distinct_orders(order_rows: DataFrame) -> DataFrame:
     """One row per order, with the number of ``copies`` in which it was exported."""
-    kept = {name: f"first({name})" for name in order_rows.columns if name != "order_id"}
-    return aggregate(order_rows, ["order_id"], **kept, copies="count(*)")
+    return aggregate(order_rows, order_rows.columns, copies="count(*)")
 
 
 def item_rows(shop: Shop) -> DataFrame:
@@ -73,54 +71,51 @@ def billed_cents() -> Column:
 def transaction_view(shop: Shop) -> DataFrame:
     """One row per order row, item row and payment row of the same order.
 
-    An order without items or payments stays, with nulls in their columns.
+    An order without items or payments stays, with nulls in their columns. An order has few lines, so
+    its items and payments join on one layout. A hot account or product is split by adaptive execution.
     """
-    orders = with_customers(shop.orders, shop.accounts)
-    payments = stack([payment_rows(shop), childless(shop.orders, shop.payments, "order_id")])
-    items = stack([with_categories(item_rows(shop), shop.products), childless(shop.orders, shop.items, "order_id")])
-    paid = splittable_join(orders, payments, ["order_id"])
-    return splittable_join(paid, items, ["order_id"]).select(*TRANSACTION.names)
+    items = with_categories(item_rows(shop), shop.products)
+    paid = with_customers(shop.orders, shop.accounts).join(payment_rows(shop), "order_id", "left")
+    return paid.join(items, "order_id", "left").select(*TRANSACTION.names)
 
 
-def weighted_orders(shop: Shop) -> DataFrame:
-    """One row per order, saying on how many rows of the transaction view each of its parts appears.
+def counted_orders(shop: Shop) -> DataFrame:
+    """One row per order, with its transaction columns and its ``copies``."""
+    orders = distinct_orders(shop.orders.select("order_id", PURCHASED_AT, "customer_id"))
+    return with_customers(orders, shop.accounts).select(*PART_COLUMNS["order"], "copies")
 
-    With c copies, i item rows and p payment rows, the order is on c * i * p rows, each item row on
-    c * p and each payment row on c * i. An order without items or payments counts 1 for them.
+
+def order_parts(shop: Shop, orders: DataFrame) -> DataFrame:
+    """A row for each of some :func:`counted_orders` and for each of their item and payment rows.
+
+    A row names its ``part`` and has the order's columns. Items and payments are scanned and joined once.
+    ``orders`` is read twice and should be a stored table.
     """
-    lines = shop.items.selectExpr("order_id", "true AS is_item").union(shop.payments.selectExpr("order_id", "false"))
-    sizes = aggregate(lines, ["order_id"], items="count_if(is_item)", payments="count_if(NOT is_item)")
-    return (
-        distinct_orders(with_customers(shop.orders, shop.accounts).select(*PART_COLUMNS["order"]))
-        .join(sizes, "order_id", "left")
-        .selectExpr(
-            *PART_COLUMNS["order"],
-            "copies * greatest(items, 1) * greatest(payments, 1) AS order_weight",
-            "copies * greatest(payments, 1) AS item_weight",
-            "copies * greatest(items, 1) AS payment_weight",
-        )
-    )
+    parts = {"order": orders.select("order_id"), "item": item_rows(shop), "payment": payment_rows(shop)}
+    return stack(rows.withColumn(PART, F.lit(part)) for part, rows in parts.items()).join(orders, "order_id")
 
 
 def weighted_transactions(shop: Shop, orders: DataFrame) -> DataFrame:
-    """The transaction view of some :func:`weighted_orders`, without pairing items and payments.
-
-    Every order, item and payment is one row. It names its ``part``, its customer and its time, and
-    fills only that part's columns. Counted ``weight`` times, a column holds exactly the values that
-    it has in the view, so the size is items plus payments where the view's is items times payments.
+    """The transaction view of some :func:`counted_orders`, without pairing items and payments.
 
-    ``orders`` is read three times and should be a stored table.
+    With c copies, i item rows and p payment rows, an order is on c * i * p rows of the view, each item
+    row on c * p and each payment row on c * i; an order without items or payments counts 1 for them.
+    Here each is one row with that ``weight``, so the size is items plus payments, not their product.
     """
 
-    def attach(lines: DataFrame, part: str) -> DataFrame:
-        owners = orders.selectExpr("order_id", CUSTOMER, PURCHASED_AT, f"{part}_weight AS {WEIGHT}")
-        return splittable_join(lines, owners, ["order_id"]).drop("order_id").withColumn(PART, F.lit(part))
-
-    heads = orders.withColumnRenamed("order_weight", WEIGHT).drop("item_weight", "payment_weight")
-    return stack(
-        [
-            heads.withColumn(PART, F.lit("order")),
-            with_categories(attach(item_rows(shop), "item"), shop.products),
-            attach(payment_rows(shop).drop("payment_sequential"), "payment"),
-        ]
-    )
+    def others(part: str) -> Column:
+        lines = F.count_if(F.col(PART) == part).over(Window.partitionBy("order_id"))
+        return F.when(F.col(PART) == part, 1).otherwise(F.greatest(lines, F.lit(1)))
+
+    weight = F.col("copies") * others("item") * others("payment")
+    return as_transactions(order_parts(shop, orders).withColumn(WEIGHT, weight), shop.products)
+
+
+def as_transactions(parts: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`order_parts` with categories, and with an order's id and state on its own row only."""
+    # Rows without a product would otherwise all meet in the partition of the null key.
+    scatter = F.when(F.isnull("product_id"), F.hash("order_id")).otherwise(0)
+    categories = products.select("product_id", CATEGORY, F.when(F.isnotnull("product_id"), 0).alias("_scatter"))
+    joined = parts.withColumn("_scatter", scatter).join(categories, ["_scatter", "product_id"], "left").drop("_scatter")
+    own_row = F.col(PART) == "order"
+    return joined.withColumns({name: F.when(own_row, F.col(name)) for name in ("order_id", "customer_state")})

@@ -14,7 +14,7 @@ from lapsewatch.functions.times import day_of
 from lapsewatch.operators import histories, labels, lifetime, snapshots, transactions
 from lapsewatch.plans.inputs import shop_and_snapshot
 from lapsewatch.sources.csv_files import write_csv
-from lapsewatch.sources.storage import materialize, new_folder, store_table
+from lapsewatch.sources.storage import frees_scratch, materialize, new_folder, store_table
 from lapsewatch.sources.tables import read_shop, read_table
 
 
@@ -35,6 +35,7 @@ def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.transaction_view(replace(shop, orders=labels.prediction_window(shop.orders, snapshot)))
 
 
+@frees_scratch
 def training_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, windows: Windows = WINDOWS
 ) -> DataFrame:
@@ -44,6 +45,7 @@ def training_table(
     return table
 
 
+@frees_scratch
 def features_as_of(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """The 13 features of every customer active before a scoring date, with gaps filled by medians."""
     return snapshots.features_as_of(read_shop(spark, data_dir), as_of)
@@ -54,6 +56,7 @@ def order_grain_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.order_grain_features(*shop_and_snapshot(spark, data_dir))
 
 
+@frees_scratch
 def monthly_snapshot_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, months: Sequence[date] = ()
 ) -> DataFrame:
@@ -64,7 +67,8 @@ def monthly_snapshot_backfill(
     built = snapshots.monthly_snapshots(read_shop(spark, data_dir), months)
     rows = built.select(day_of(AS_OF).alias("snapshot_date"), CUSTOMER, *FEATURES.names, LABEL)
     path = f"{out_dir or new_folder(spark, 'backfill')}/snapshots"
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy="snapshot_date")
+    writer = rows.hint("rebalance", "snapshot_date").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="snapshot_date")
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -118,6 +122,7 @@ def payment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetime.payment_profile(lifetime.order_history(shop, snapshot), shop)
 
 
+@frees_scratch
 def engineered_feature_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All lifetime features and their interactions, stored as the table ``engineered_features``."""
     features = lifetime.engineered_features(*shop_and_snapshot(spark, data_dir))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.config import SCORING_DATE
 from lapsewatch.operators import labels, serving, transactions, uploads
-from lapsewatch.plans import explanation, intake, outreach, scoring
+from lapsewatch.plans import evaluation, explanation, intake, outreach, scoring
 from lapsewatch.sources.storage import materialize
-from lapsewatch.sources.tables import Shop, read_shop
+from lapsewatch.sources.tables import SHOP_TABLES, Shop, read_shop
 
 ROWS = 60_000
 HOT_KEY = "if(id % 3 = 0, '0', string(id))"
@@ -43,33 +43,57 @@ def tight_spark(spark) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", "40")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     return session
 
 
 @pytest.fixture(scope="module")
 def hot_shop(tight_spark) -> Shop:
-    """One account has a third of the orders. One order, and one product, has a third of the items."""
+    """One account has a third of the orders, and one product a third of the items."""
     key, amount = "string(id)", "double(hash(id))"
     return Shop(
         orders=generated(tight_spark, order_id=key, customer_id=HOT_KEY, order_purchase_timestamp=SOME_TIME),
         accounts=generated(tight_spark, customer_id=key, customer_unique_id=key, customer_state=key, customer_city=key),
         items=generated(
-            tight_spark, order_id=HOT_KEY, order_item_id="id", product_id=HOT_KEY, price=amount, freight_value=amount
+            tight_spark, order_id=key, order_item_id="id", product_id=HOT_KEY, price=amount, freight_value=amount
         ),
         products=generated(tight_spark, product_id=key, product_category_name=key),
         payments=generated(tight_spark, order_id=key, payment_sequential="1", payment_type=key, payment_value=amount),
     )
 
 
-def test_the_view_splits_a_hot_account_order_and_product(hot_shop):
-    assert sorted(split_join_keys(transactions.transaction_view(hot_shop))) == ["customer_id", "order_id", "product_id"]
+def scanned_tables(frame: DataFrame) -> list[str]:
+    return sorted(re.findall(r"Location: .*/(\w+)\.parquet", formatted_plan(frame)))
 
 
-def test_weighted_transactions_split_a_hot_account_order_and_product(hot_shop):
-    orders = transactions.weighted_orders(hot_shop)
+def formatted_plan(frame: DataFrame) -> str:
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def test_the_view_splits_a_hot_account_and_product(hot_shop):
+    assert sorted(split_join_keys(transactions.transaction_view(hot_shop))) == ["customer_id", "product_id"]
+
+
+def test_weighted_transactions_split_a_hot_account_and_product(hot_shop):
+    orders = transactions.counted_orders(hot_shop)
     assert split_join_keys(orders) == ["customer_id"]
-    lines = transactions.weighted_transactions(hot_shop, materialize(orders))
-    assert sorted(split_join_keys(lines)) == ["order_id", "product_id"]
+    assert split_join_keys(transactions.weighted_transactions(hot_shop, materialize(orders))) == ["product_id"]
+
+
+def test_each_table_is_scanned_once(large_spark, messy_dir):
+    shop = read_shop(large_spark, messy_dir)
+    view = transactions.transaction_view(shop)
+    assert scanned_tables(view) == sorted(SHOP_TABLES)
+    assert executed_plan(view).count("Exchange") == 7
+    weighted = transactions.weighted_transactions(shop, materialize(transactions.counted_orders(shop)))
+    assert scanned_tables(weighted) == ["order_items", "order_payments", "products"]
+    assert executed_plan(weighted).count("Exchange") == 4
+
+
+def test_outcomes_skip_the_orders_before_the_log(spark, messy_dir, messy_tables):
+    first = min(entry["logged_at"] for entry in messy_tables["serving_log"])
+    plan = formatted_plan(evaluation.prediction_outcomes(spark, messy_dir))
+    assert f"GreaterThanOrEqual(order_purchase_timestamp,{first.isoformat()})" in plan
 
 
 def test_outcomes_split_a_customer_who_is_hot_in_both_the_log_and_the_orders(tight_spark, hot_shop):
@@ -92,10 +116,9 @@ def test_a_huge_upload_is_parsed_by_many_tasks(tight_spark):
 def test_the_window_and_the_column_choice_reach_the_scans(spark, messy_dir):
     shop = read_shop(spark, messy_dir)
     observed = replace(shop, orders=labels.observation_window(shop.orders, SCORING_DATE))
-    execution = transactions.weighted_orders(observed)._jdf.queryExecution()
-    plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    plan = formatted_plan(transactions.counted_orders(observed))
     assert "LessThan(order_purchase_timestamp,2025-08-25T00:00)" in plan
-    assert plan.count("ReadSchema: struct<order_id:string>") == 2
+    assert "order_status" not in plan and "customer_city" not in plan and "SortAggregate" not in plan
 
 
 def test_top_lists_are_cut_before_the_shuffle(large_spark, messy_dir):
