@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from lapsewatch.operators.frames import aggregate
 from lapsewatch.operators.joins import splittable_join
 from lapsewatch.operators.transactions import billed_cents, purchase_range, with_customers
 from lapsewatch.sources.batch_tables import AppendTable, KeyedTable
+from lapsewatch.sources.storage import exists, read_document, write_document
 from lapsewatch.sources.tables import Shop
 
-_TICK = timedelta(microseconds=1)
 _LEDGER = f"order_id string, {CUSTOMER} string, {PURCHASED_AT} timestamp_ntz"
 _TOTALS = f"{CUSTOMER} string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, frequency long, cents double"
 
@@ -30,6 +30,7 @@ class RfmTable:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._mark = spark, f"{path}/loaded_through.json"
         self._ledger = AppendTable(spark, f"{path}/counted_orders", StructType.fromDDL(_LEDGER))
         self._totals = KeyedTable(spark, f"{path}/totals", StructType.fromDDL(_TOTALS), [CUSTOMER])
 
@@ -37,11 +38,50 @@ class RfmTable:
         """Merge ``shop.orders`` as the load with this number. Numbers must rise from load to load.
 
         A finished load is skipped, and an order that an earlier load brought is not counted again.
+        A load that was stopped after it had entered its orders in the ledger is finished first.
         """
-        finished = self._totals.batches()
-        if load in finished:
+        if load < self._next_load():
             return
+        finished = [earlier for earlier in self._ledger.batches() if earlier < load]
+        if finished and finished[-1] >= self._next_load():
+            self._merge(shop, finished[-1])
         self._ledger.write(self._uncounted(shop, finished).sortWithinPartitions(PURCHASED_AT), load)
+        self._merge(shop, load)
+
+    def catch_up(self, shop: Shop, loads: int = 1) -> None:
+        """Apply the orders exported since the last finished load, cut by ``loaded_at`` into equal spans.
+
+        The time up to which orders were loaded is stored after each load. The next run starts at that very
+        time, because more orders may have arrived with it, and the ledger removes those already counted.
+        """
+        loaded, mark = F.col("loaded_at"), datetime.min
+        if exists(self._spark, self._mark):
+            mark = datetime.fromisoformat(read_document(self._spark, self._mark))
+        pending = shop.with_orders(loaded >= at(mark))
+        first, last = (moment or mark for moment in pending.orders.agg(F.min(loaded), F.max(loaded)).first())
+        cuts = [first + (last - first) * place // loads for place in range(loads + 1)]
+        for start, end in dict.fromkeys(zip(cuts, cuts[1:])):
+            self.apply(shop.with_orders(loaded.between(at(start), at(end))), max(self._ledger.batches(), default=0) + 1)
+            write_document(self._spark, self._mark, end)
+
+    def read(self) -> DataFrame:
+        """One row per customer. Recency is derived here, so a load rewrites only the customers in it."""
+        totals = self._totals.read()
+        latest = totals.agg(F.max("last_purchase")).scalar()
+        return totals.where(F.isnotnull(CUSTOMER)).select(
+            CUSTOMER,
+            "first_purchase",
+            "last_purchase",
+            whole_days(F.col("last_purchase"), latest).alias("recency"),
+            "frequency",
+            (or_zero("cents") / 100).alias("monetary"),
+        )
+
+    def _next_load(self) -> int:
+        return max(self._totals.batches(), default=-1) + 1
+
+    def _merge(self, shop: Shop, load: int) -> None:
+        """Add the orders that the ledger holds under a load's number to the totals."""
         orders = self._ledger.read_batches([load])
         billed = (
             splittable_join(shop.items, orders, ["order_id"], "left_semi")
@@ -67,33 +107,6 @@ class RfmTable:
         )
         self._totals.write(merged, load)
 
-    def catch_up(self, shop: Shop, loads: int = 1) -> None:
-        """Apply the orders exported since the last finished load, cut by ``loaded_at`` into equal spans.
-
-        Each load is numbered by the time at which it ends, so a run after a stop knows where to go on.
-        """
-        loaded = F.col("loaded_at")
-        finished = self._totals.batches()
-        mark = datetime.min + finished[-1] * _TICK if finished else datetime.min
-        pending = shop.with_orders(loaded >= at(mark))
-        first, last = (moment or mark for moment in pending.orders.agg(F.min(loaded), F.max(loaded)).first())
-        for step in range(loads):
-            start, end = (first + (last - first) * place // loads for place in (step, step + 1))
-            self.apply(shop.with_orders(loaded.between(at(start), at(end))), (end - datetime.min) // _TICK)
-
-    def read(self) -> DataFrame:
-        """One row per customer. Recency is derived here, so a load rewrites only the customers in it."""
-        totals = self._totals.read()
-        latest = totals.agg(F.max("last_purchase")).scalar()
-        return totals.where(F.isnotnull(CUSTOMER)).select(
-            CUSTOMER,
-            "first_purchase",
-            "last_purchase",
-            whole_days(F.col("last_purchase"), latest).alias("recency"),
-            "frequency",
-            (or_zero("cents") / 100).alias("monetary"),
-        )
-
     def _uncounted(self, shop: Shop, finished: list[int]) -> DataFrame:
         orders = shop.orders.where(F.isnotnull(PURCHASED_AT)).select("order_id", "customer_id", PURCHASED_AT).distinct()
         if finished:

@@ -151,3 +151,14 @@ def test_loads_continue_after_a_crash_between_ledger_and_totals(spark, messy_dir
         streams.incremental_rfm_upsert(spark, messy_dir, str(tmp_path))
     resumed = streams.incremental_rfm_upsert(spark, messy_dir, str(tmp_path), loads=1)
     assert_matches_sql(resumed, messy_dir, statement("incremental_rfm_upsert"))
+
+
+def test_an_order_that_arrives_with_the_last_load_time_is_counted(spark, tmp_path):
+    def export(name: str, n_orders: int) -> str:
+        times = dict.fromkeys(("order_purchase_timestamp", "loaded_at"), datetime(2025, 1, 1))
+        orders = [{"order_id": f"o{n}", "customer_id": "a", **times} for n in range(n_orders)]
+        accounts = [{"customer_id": "a", CUSTOMER: "c"}]
+        return made_up.write_tables(tmp_path / name, shop_orders=orders, shop_customers=accounts)
+
+    assert streams.incremental_rfm_upsert(spark, export("first", 2), f"{tmp_path}/rfm").first().frequency == 2
+    assert streams.incremental_rfm_upsert(spark, export("second", 3), f"{tmp_path}/rfm").first().frequency == 3
