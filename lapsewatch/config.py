@@ -62,13 +62,14 @@ class FeatureSet:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of boosted trees. A depth of 5 allows 32 leaves."""
+    """Settings of boosted trees. A depth of 5 allows 32 leaves, and a number is cut into at most ``bins`` ranges."""
 
     trees: int = 300
     rate: float = 0.05
     depth: int = 5
     min_leaf_rows: int = 20
     feature_share: float = 0.8
+    bins: int = 255
     seed: int = SEED
 
 
@@ -107,7 +108,4 @@ LOGGED_FEATURES = FeatureSet(
 
 FULL_BOOSTING = Boosting()
 COMPACT_BOOSTING = Boosting(trees=500, rate=0.03)
-# The full model cut short, for jobs that need a saved model and are given none.
-STARTER_BOOSTING = Boosting(trees=10)
-# Few small trees with large steps, for benchmarks and routine retraining.
-SHORT_BOOSTING = Boosting(trees=15, rate=0.2, depth=3)
+BASELINE_BOOSTING = Boosting(trees=100, rate=0.1, feature_share=1.0)

@@ -11,7 +11,7 @@ from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.config import CUSTOMER, LABEL, PREDICTED, PROBABILITY, RFM_FEATURES, FeatureSet, Windows
+from lapsewatch.config import CUSTOMER, FEATURES, LABEL, PREDICTED, PROBABILITY, RFM_FEATURES, FeatureSet, Windows
 from lapsewatch.models.classifiers import fit_classifier, with_scores
 from lapsewatch.models.preparation import FeaturePreparer, Preparation
 from lapsewatch.sources.storage import exists, read_document, write_document
@@ -36,10 +36,14 @@ class ChurnModel:
         return cls(PipelineModel([preparation, fit_classifier(classifier, preparation.transform(labelled))]))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ChurnModel:
+    def load(cls, spark: SparkSession, path: str, available: FeatureSet = FEATURES) -> ChurnModel:
+        """Load a model, unless it needs other features than those that the caller has ``available``."""
         if not exists(spark, f"{path}/{MANIFEST}"):
             raise FileNotFoundError(f"there is no saved churn model at {path}; train one first")
-        return cls(PipelineModel.load(path), read_document(spark, f"{path}/{MANIFEST}"), path)
+        manifest = read_document(spark, f"{path}/{MANIFEST}")
+        if lacking := [name for name in manifest["features"] if name not in available.names]:
+            raise ValueError(f"the model at {path} needs features that this job does not build: {', '.join(lacking)}")
+        return cls(PipelineModel.load(path), manifest, path)
 
     def save(self, spark: SparkSession, path: str, **details: Any) -> None:
         """Save the model, replacing an earlier one. The manifest comes last and marks it complete."""

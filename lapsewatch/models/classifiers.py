@@ -21,12 +21,13 @@ from lapsewatch.models.preparation import VECTOR
 from lapsewatch.sources.storage import shared_folder
 
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL}
-_THRESHOLD_CANDIDATES = 64
 
 # Tree fitting runs a job per tree level, so small inputs should not be spread thin, while large
-# ones must be cut fine enough for a task to hold its share.
+# ones must be cut fine enough for a task to hold its share. The fit depends on the layout, so that
+# follows from the number of rows alone and never from the cluster.
 _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 500_000
+_TASKS_FOR_SMALL_INPUTS = 8
 
 
 def boosted_trees(settings: Boosting) -> GBTClassifier:
@@ -37,14 +38,14 @@ def boosted_trees(settings: Boosting) -> GBTClassifier:
         maxDepth=settings.depth,
         minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=str(float(settings.feature_share)),
-        maxBins=_THRESHOLD_CANDIDATES,
+        maxBins=settings.bins,
         seed=settings.seed,
     )
 
 
 def decision_tree(depth: int = 5, min_leaf_rows: int = 20, seed: int = SEED) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(
-        **_COLUMNS, maxDepth=depth, minInstancesPerNode=min_leaf_rows, maxBins=_THRESHOLD_CANDIDATES, seed=seed
+        **_COLUMNS, maxDepth=depth, minInstancesPerNode=min_leaf_rows, maxBins=Boosting.bins, seed=seed
     )
 
 
@@ -56,7 +57,7 @@ def random_forest(trees: int = 50, depth: int = 7, min_leaf_rows: int = 10, seed
         maxDepth=depth,
         minInstancesPerNode=min_leaf_rows,
         featureSubsetStrategy="onethird",
-        maxBins=_THRESHOLD_CANDIDATES,
+        maxBins=Boosting.bins,
         seed=seed,
     )
 
@@ -70,18 +71,22 @@ def logistic_regression(n_rows: int) -> LogisticRegression:
 
 
 def fit_classifier(classifier: Estimator, prepared: DataFrame) -> Model:
-    """Fit on prepared rows, with the same result however they are partitioned or ordered."""
-    spark = prepared.sparkSession
+    """Fit on prepared rows, with the same result on any cluster and however they are partitioned or ordered."""
+    return classifier.fit(training_input(prepared))
+
+
+def training_input(prepared: DataFrame) -> DataFrame:
+    """Prepared rows, checkpointed in a layout that depends on nothing but themselves. Several fits can share it."""
     n_rows = prepared.count()
     if n_rows == 0:
         raise ValueError("there are no labelled customers to fit a model on")
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
+    fewest = min(_TASKS_FOR_SMALL_INPUTS, math.ceil(n_rows / _FEWEST_ROWS_PER_TASK))
+    tasks = max(fewest, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     arranged = prepared.repartition(tasks, CUSTOMER).sortWithinPartitions(CUSTOMER).select(VECTOR, LABEL)
     # Every job of the fit carries its input's lineage, so that is cut first. Boosting cuts its own
     # growing lineage in the same folder.
-    shared_folder(spark)
-    return classifier.fit(arranged.checkpoint())
+    shared_folder(prepared.sparkSession)
+    return arranged.checkpoint()
 
 
 def with_scores(classifier: Model, prepared: DataFrame) -> DataFrame:

@@ -1,18 +1,18 @@
 """The Spark ML stage that turns customer features into a model's input vector.
 
-Spark's stock stages differ from what the models need: ``Imputer`` takes approximate medians,
-``StandardScaler`` the sample deviation, and ``StringIndexer`` collects every distinct category.
+Spark's stock stages differ from what the models need: ``Imputer`` takes approximate medians and
+``StandardScaler`` the sample deviation.
 """
 
 from __future__ import annotations
 
-import logging
+import math
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import UNKNOWN, FeatureSet
@@ -21,10 +21,11 @@ from lapsewatch.operators.imputation import fill_numbers, filled_sql, fit_median
 from lapsewatch.operators.scaling import Scale, fit_standard
 from lapsewatch.session import concurrently
 
-logger = logging.getLogger(__name__)
-
 VECTOR = "model_input"
 
+# Every task gets the list of categories. A fit with more fails; none is ever left out.
+MAX_CATEGORIES = 1_000_000
+
 
 class Preparation(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Fills, standardizes and one-hot encodes features by statistics of the training rows.
@@ -54,27 +55,28 @@ class Preparation(Model, DefaultParamsReadable, DefaultParamsWritable):
         return numbers | {name: F.coalesce(name, F.lit(UNKNOWN)) for name in self.getOrDefault("categories")}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prepared = self.prepared_columns()
-
-        def indicators(name: str, values: list[str]) -> Column:
-            return F.transform(F.lit(values), lambda value: (value == prepared[name]).cast("double"))
-
-        numbers = F.array(*(prepared[name] for name in self.getOrDefault("scales")))
-        blocks = (indicators(name, values) for name, values in self.getOrDefault("categories").items())
-        return dataset.withColumn(VECTOR, array_to_vector(F.concat(numbers, *blocks)))
+        """Add the input vector. It is sparse, and a category costs one hash lookup however many there are."""
+        prepared = {f"_{name}": column for name, column in self.prepared_columns().items()}
+        rows, inputs = dataset.withColumns(prepared), [f"_{name}" for name in self.getOrDefault("scales")]
+        for name, values in self.getOrDefault("categories").items():
+            place, indicators = f"_{name}_place", f"_{name}_indicators"
+            rows = StringIndexerModel.from_labels(values, f"_{name}", place, handleInvalid="keep").transform(rows)
+            # The encoder needs only the number of places, and would refuse an empty text as the name of one.
+            rows = rows.withMetadata(place, {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+            # The last place is that of unseen values, so dropping it leaves them all zeros.
+            rows = OneHotEncoder(inputCol=place, outputCol=indicators, dropLast=True).fit(rows).transform(rows)
+            inputs.append(indicators)
+        assembled = VectorAssembler(inputCols=inputs, outputCol=VECTOR).transform(rows)
+        plain_numbers = {"ml_attr": {"num_attrs": len(self.slots())}}
+        return assembled.select(*dataset.columns, F.col(VECTOR).alias(VECTOR, metadata=plain_numbers))
 
 
 class FeaturePreparer(Estimator):
-    """Fits a :class:`Preparation`.
-
-    A model's width must be bounded, so a feature gets indicators for at most its ``max_categories``
-    most common values. Rarer ones are encoded like unseen ones, as all zeros, with a warning.
-    """
+    """Fits a :class:`Preparation` in which every category of the training rows has its own indicator."""
 
-    def __init__(self, features: FeatureSet, max_categories: int = 500) -> None:
+    def __init__(self, features: FeatureSet) -> None:
         super().__init__()
         self.features = features
-        self.max_categories = max_categories
 
     def _fit(self, dataset: DataFrame) -> Preparation:
         (medians, scales), categories = concurrently(
@@ -84,19 +86,22 @@ class FeaturePreparer(Estimator):
 
     def _fit_numbers(self, dataset: DataFrame) -> tuple[dict[str, float], dict[str, Scale]]:
         medians = fit_medians(dataset, self.features.numerical)
-        return medians, fit_standard(fill_numbers(dataset, medians), self.features.numerical)
+        scales = fit_standard(fill_numbers(dataset, medians), self.features.numerical)
+        return medians, {name: _rounded(*scale) for name, scale in scales.items()}
 
     def _fit_categories(self, dataset: DataFrame) -> dict[str, list[str]]:
         names = list(self.features.categorical)
         if not names:
             return {}
-        place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("n"), "category"))
-        counts = category_counts(dataset.fillna(UNKNOWN, names), names)
-        common = counts.withColumn("place", place).where(F.col("place") <= self.max_categories + 1).collect()
-        categories: dict[str, list[str]] = {name: [] for name in names}
-        for row in sorted(common, key=lambda row: row.category):
-            if row.place <= self.max_categories:
-                categories[row.feature].append(row.category)
-            else:
-                logger.warning("Encoding only the %d most common values of %s", self.max_categories, row.feature)
-        return categories
+        seen = category_counts(dataset.fillna(UNKNOWN, names), names).limit(MAX_CATEGORIES + 1).collect()
+        if len(seen) > MAX_CATEGORIES:
+            raise ValueError(f"{', '.join(names)} have over {MAX_CATEGORIES} values; encode them as numbers first")
+        return {name: sorted(row.category for row in seen if row.feature == name) or [UNKNOWN] for name in names}
+
+
+def _rounded(mean: float | None, deviation: float) -> Scale:
+    """Drop the last digits of a scale, which depend on the order in which the rows were summed."""
+    if mean is None:
+        return Scale(mean, deviation)
+    decimals = 11 - math.floor(math.log10(max(abs(mean), deviation)))
+    return Scale(round(mean, decimals), float(f"{deviation:.11e}"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +15,8 @@ from lapsewatch.sources.storage import child_names, read_document, write_documen
 class ModelRegistry:
     """A folder of training runs and an append-only list of events. No version is ever removed.
 
-    An event registers a version, puts it into service, or both. A registry has one writer at a time.
+    An event registers a version, puts it into service, or both, or it notes the last week that was
+    reviewed for retraining. A registry has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,6 +34,14 @@ class ModelRegistry:
     def in_service(self) -> int | None:
         return next((event["version"] for event in reversed(self.events()) if event["promoted"]), None)
 
+    def reviewed_through(self) -> date:
+        """The Monday of the last week that was reviewed for retraining."""
+        weeks = (date.fromisoformat(event["week"]) for event in self.events() if event["action"] == "review")
+        return max(weeks, default=date.min)
+
+    def note_review(self, week: date) -> None:
+        self._record({"action": "review", "week": week, "promoted": False})
+
     def next_version(self) -> int:
         return max(self.versions(), default=0) + 1
 

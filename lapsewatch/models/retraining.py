@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
@@ -9,20 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import ALERT_DROP, FEATURES, WINDOWS, Boosting
-from lapsewatch.functions.times import at, days
+from lapsewatch.functions.times import at, days, week_of
 from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.models.training import read_split, train_and_evaluate
-from lapsewatch.operators.evaluation import classification_metrics
+from lapsewatch.operators.evaluation import class_measures, classification_metrics
 from lapsewatch.operators.frames import small_table
 from lapsewatch.operators.labels import training_snapshot
-from lapsewatch.operators.monitoring import retrain_decision, weekly_feature_drift
+from lapsewatch.operators.monitoring import weekly_feature_drift
 from lapsewatch.operators.serving import prediction_outcomes
 from lapsewatch.operators.snapshots import training_table
 from lapsewatch.operators.splits import TEST, rows_of
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import Shop
 
-TRIGGERS = ("drift", "f1_dropped", "month_elapsed")
+# Ten bins of fewer values show drift by chance alone, and F1 swings by more than the alert level.
+MIN_EVIDENCE = 100
+
+_WEEK = timedelta(days=7)
 _HISTORY_SCHEMA = (
     "version int, week date, triggers array<string>, snapshot timestamp_ntz, n_test bigint, f1 double, "
     "roc_auc double, incumbent_roc_auc double, promoted boolean, in_service boolean, model_dir string"
@@ -30,37 +34,42 @@ _HISTORY_SCHEMA = (
 
 
 def retrain_if_due(registry: ModelRegistry, shop: Shop, log: DataFrame, settings: Boosting) -> int | None:
-    """Train a version if the log's latest week calls for one and has had none yet; return its number.
+    """Train a version if drift, a fall in F1 or a month since the last training calls for one; return its number.
+
+    The log's latest entry is the present. Every complete week since the last review or training is
+    reviewed once. While no newer purchase has arrived there is nothing new to learn, so triggers wait.
 
     An empty registry first gets a version fitted on the orders exported before the latest release,
     so that there is a model to measure drift from, to compare with and to roll back to.
     """
     releases = log.groupBy("model_version").agg(F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
-    released_at, last_logged = releases.agg(F.max("first"), F.max("last")).first()
-    if last_logged is None:
+    released_at, now = releases.agg(F.max("first"), F.max("last")).first()
+    if now is None:
         return None
-    week = _monday(last_logged)
     if registry.in_service() is None:
         known_then = shop.with_orders(F.col("loaded_at") < at(released_at))
-        if train_version(registry, known_then, _monday(released_at), [], settings) is None:
-            return train_version(registry, shop, week, [], settings)
-    if any(record["triggers"] and record["week"] == week.isoformat() for record in registry.versions().values()):
+        if train_version(registry, known_then, released_at, [], settings) is None:
+            return train_version(registry, shop, now, [], settings)
+
+    *_, latest = registry.versions().values()
+    trained_at = datetime.fromisoformat(latest.get("trained_at", latest["week"]))
+    first_week, last_week = max(_monday(trained_at), registry.reviewed_through() + _WEEK), _monday(now) - _WEEK
+    triggers = _breaches(registry, shop, log, first_week, last_week) if first_week <= last_week else []
+    if now - trained_at >= timedelta(days=monthrange(trained_at.year, trained_at.month)[1]):
+        triggers.append("month_elapsed")
+    if triggers and training_snapshot(shop.orders) == datetime.fromisoformat(latest["snapshot"]):
         return None
 
-    # Only this week's entries, and those whose outcome settles in it, bear on the decision.
-    logged, monday = F.col("logged_at"), at(datetime.combine(week, time()))
-    trained_on = read_split(registry.spark, registry.run_dir(registry.in_service()))
-    drift = weekly_feature_drift(log.where(logged >= monday), trained_on)
-    outcomes = prediction_outcomes(log.where(logged >= monday - days(WINDOWS.prediction_days)), shop)
-    decision = retrain_decision(log, drift, outcomes).where(F.col("week") == week).first()
-    triggers = [name for name in TRIGGERS if decision[name]]
-    return train_version(registry, shop, week, triggers, settings) if triggers else None
+    version = train_version(registry, shop, now, triggers, settings) if triggers else None
+    if first_week <= last_week:
+        registry.note_review(last_week)
+    return version
 
 
 def train_version(
     registry: ModelRegistry,
     shop: Shop,
-    week: date,
+    trained_at: datetime,
     triggers: Sequence[str],
     settings: Boosting,
     tolerance: float = ALERT_DROP,
@@ -85,7 +94,8 @@ def train_version(
     registry.register(
         version,
         promoted=incumbent_area is None or run.metrics["roc_auc"] >= incumbent_area - tolerance,
-        week=week,
+        trained_at=trained_at,
+        week=_monday(trained_at),
         triggers=list(triggers),
         snapshot=snapshot,
         metrics=run.metrics,
@@ -117,5 +127,26 @@ def version_history(registry: ModelRegistry) -> DataFrame:
     return small_table(registry.spark, rows, _HISTORY_SCHEMA)
 
 
+def _breaches(registry: ModelRegistry, shop: Shop, log: DataFrame, first_week: date, last_week: date) -> list[str]:
+    """Which of ``drift`` and ``f1_dropped`` any of the weeks shows against the version in service.
+
+    A week's F1 is that of the predictions whose outcome settled in it.
+    """
+    in_service = registry.in_service()
+    start, end = (at(datetime.combine(day, time())) for day in (first_week, last_week + _WEEK))
+    logged, horizon, enough = F.col("logged_at"), days(WINDOWS.prediction_days), F.col("n") >= MIN_EVIDENCE
+
+    trained_on = read_split(registry.spark, registry.run_dir(in_service))
+    drift = weekly_feature_drift(log.where((logged >= start) & (logged < end)), trained_on)
+    outcomes = prediction_outcomes(log.where((logged >= start - horizon) & (logged < end - horizon)), shop)
+    quality = outcomes.groupBy(week_of(logged + horizon)).agg(*class_measures())
+    tested_f1 = registry.versions()[in_service]["metrics"]["f1"]
+    breaches = {
+        "drift": drift.where(enough & F.col("drift_detected")),
+        "f1_dropped": quality.where(enough & (tested_f1 - F.col("f1") > ALERT_DROP)),
+    }
+    return [name for name, weeks in breaches.items() if not weeks.isEmpty()]
+
+
 def _monday(moment: datetime) -> date:
     return moment.date() - timedelta(days=moment.weekday())

@@ -39,7 +39,7 @@ def fit_and_save(
     spark = labelled.sparkSession
     model = ChurnModel.fit(labelled, features, boosted_trees(settings))
     model.save(spark, model_dir, settings=asdict(settings), **details)
-    return ChurnModel.load(spark, model_dir)
+    return ChurnModel.load(spark, model_dir, features)
 
 
 def fit_with_holdout(

@@ -74,6 +74,10 @@ def upload_sizes(lines: DataFrame, validated: DataFrame) -> DataFrame:
 
 
 def upload_previews(rows: DataFrame, k: int = 10) -> DataFrame:
-    """Each upload's first ``k`` data rows. Spark keeps ``k`` per upload and task before it shuffles."""
+    """Each upload's first ``k`` data rows, with the raw ``line`` and whether it is ``malformed``.
+
+    Spark keeps ``k`` per upload and task before it shuffles.
+    """
     place = F.row_number().over(Window.partitionBy("upload_id").orderBy("line_no"))
-    return rows.select(*LINE_KEY, place.alias("row_no"), *TRANSACTION.names).where(F.col("row_no") <= k)
+    numbered = rows.select(*LINE_KEY, place.alias("row_no"), "malformed", *TRANSACTION.names, "line")
+    return numbered.where(F.col("row_no") <= k)

@@ -1,4 +1,7 @@
-"""Why customers score as they do, under our own saved model and under the exported one."""
+"""Why customers score as they do, under our own saved model and under the exported one.
+
+The jobs on current customers explain the saved model in ``model_dir``, or else the exported ``model_trees``.
+"""
 
 from __future__ import annotations
 
@@ -7,31 +10,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.config import CUSTOMER, FEATURES, LABEL, PROBABILITY, SCORING_DATE, STARTER_BOOSTING
+from lapsewatch.config import CUSTOMER, FEATURES, LABEL, PROBABILITY, SCORING_DATE
 from lapsewatch.models import explanation, forest
 from lapsewatch.models.churn_model import ChurnModel
-from lapsewatch.models.training import MODEL_FOLDER, fit_with_holdout, read_split
+from lapsewatch.models.training import MODEL_FOLDER, read_split
 from lapsewatch.operators import evaluation
+from lapsewatch.operators.snapshots import scoring_features
 from lapsewatch.operators.splits import TEST, rows_of
 from lapsewatch.plans.features import features_as_of
-from lapsewatch.plans.inputs import labelled_customers, saved_model
-from lapsewatch.sources.storage import materialize, new_folder, store_tables
-from lapsewatch.sources.tables import read_table
+from lapsewatch.sources.storage import frees_scratch, materialize, new_folder, store_tables
+from lapsewatch.sources.tables import read_shop, read_table
 
 
-def evaluate_and_explain_model(
-    spark: SparkSession, data_dir: str, run_dir: str | None = None, out_dir: str | None = None
-) -> DataFrame:
+@frees_scratch
+def evaluate_and_explain_model(spark: SparkSession, run_dir: str, out_dir: str | None = None) -> DataFrame:
     """Explain each held-out customer's score by feature, and write the model's evaluation tables.
 
-    ``run_dir`` is the output folder of a training job. Without one, a starter model is trained first.
+    ``run_dir`` is the output folder of a training job.
     """
-    if run_dir is None:
-        labelled = labelled_customers(spark, data_dir)
-        model, split = fit_with_holdout(labelled, new_folder(spark, "starter-training"), FEATURES, STARTER_BOOSTING)
-    else:
-        model, split = ChurnModel.load(spark, f"{run_dir}/{MODEL_FOLDER}"), read_split(spark, run_dir)
-
+    model, split = ChurnModel.load(spark, f"{run_dir}/{MODEL_FOLDER}"), read_split(spark, run_dir)
     scored, trees = model.score(rows_of(split, TEST)), forest.saved_forest(spark, model)
     explained = materialize(explanation.explain(scored, trees, model.preparation.prepared_columns()))
     ladder = evaluation.score_ladder(explained)
@@ -52,44 +49,68 @@ def evaluate_and_explain_model(
     return rows.select(CUSTOMER, "feature", LABEL, PROBABILITY, "base_value", "contribution")
 
 
-def feature_importance(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def feature_importance(spark: SparkSession, model_dir: str) -> DataFrame:
     """A saved model's features ranked by how often it splits on them, with their share of its gain."""
-    return forest.feature_importance(spark, saved_model(spark, data_dir, model_dir))
+    return forest.feature_importance(spark, ChurnModel.load(spark, model_dir))
 
 
-def shapley_values(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
-    """Every current customer's score under the exported model as exact additive contributions."""
-    return explanation.contribution_rows(_explained(spark, data_dir, as_of))
+@frees_scratch
+def shapley_values(
+    spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, model_dir: str | None = None
+) -> DataFrame:
+    """Every current customer's score as exact additive contributions."""
+    return explanation.contribution_rows(_explained(spark, data_dir, as_of, model_dir))
 
 
-def shapley_importance(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
+@frees_scratch
+def shapley_importance(
+    spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, model_dir: str | None = None
+) -> DataFrame:
     """The features ranked by their average impact on customers' scores."""
-    return explanation.importance(_explained(spark, data_dir, as_of))
+    return explanation.importance(_explained(spark, data_dir, as_of, model_dir))
 
 
-def shapley_distribution(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
+@frees_scratch
+def shapley_distribution(
+    spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, model_dir: str | None = None
+) -> DataFrame:
     """The spread and direction of each numerical feature's contributions, from low values to high ones."""
-    return explanation.distribution(_explained(spark, data_dir, as_of), FEATURES.numerical)
+    return explanation.distribution(_explained(spark, data_dir, as_of, model_dir), FEATURES.numerical)
 
 
-def top_churn_reasons(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, k: int = 3) -> DataFrame:
+@frees_scratch
+def top_churn_reasons(
+    spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, k: int = 3, model_dir: str | None = None
+) -> DataFrame:
     """For every customer, the features that move their churn score most."""
-    return explanation.top_reasons(_explained(spark, data_dir, as_of), k)
+    return explanation.top_reasons(_explained(spark, data_dir, as_of, model_dir), k)
 
 
+@frees_scratch
 def shapley_dependence(
-    spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, feature: str = "recency"
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SCORING_DATE,
+    feature: str = "recency",
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How a feature's contribution to the churn score changes with its value."""
-    return explanation.dependence(_explained(spark, data_dir, as_of), feature)
+    return explanation.dependence(_explained(spark, data_dir, as_of, model_dir), feature)
 
 
-def shapley_interactions(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
+@frees_scratch
+def shapley_interactions(
+    spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE, model_dir: str | None = None
+) -> DataFrame:
     """How the effect of recency, in steps of 30 days, differs between buyers of one, two and more orders."""
     buckets = {"recency": F.floor(F.col("recency") / 30), "frequency": F.least("frequency", F.lit(3))}
-    return explanation.interactions(_explained(spark, data_dir, as_of), buckets)
+    return explanation.interactions(_explained(spark, data_dir, as_of, model_dir), buckets)
 
 
-def _explained(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+def _explained(spark: SparkSession, data_dir: str, as_of: datetime, model_dir: str | None) -> DataFrame:
+    if model_dir is not None:
+        model = ChurnModel.load(spark, model_dir)
+        customers = scoring_features(read_shop(spark, data_dir), as_of, model.windows)
+        return explanation.explain(customers, forest.saved_forest(spark, model), model.preparation.prepared_columns())
     exported = forest.Forest.from_table(read_table(spark, data_dir, "model_trees"))
     return explanation.explain(features_as_of(spark, data_dir, as_of), exported)

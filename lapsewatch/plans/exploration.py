@@ -9,7 +9,7 @@ from lapsewatch.operators import distributions, profiling, sales, snapshots
 from lapsewatch.operators.distributions import AMOUNTS, amount_values, measure_counts, order_count_values, span_values
 from lapsewatch.operators.transactions import with_customers
 from lapsewatch.plans.inputs import shop_and_snapshot
-from lapsewatch.sources.storage import materialize, new_folder, store_tables
+from lapsewatch.sources.storage import frees_scratch, materialize, new_folder, store_tables
 from lapsewatch.sources.tables import Shop, read_shop, read_table
 
 _DESCRIBED = (*AMOUNTS, "days_between")
@@ -121,6 +121,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.correlation_matrix(labelled, FEATURES.numerical)
 
 
+@frees_scratch
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table behind every chart of the analysis, and return its headline figures.
 

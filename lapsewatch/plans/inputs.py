@@ -1,4 +1,4 @@
-"""What many jobs start from: the snapshot, the labelled customers and a saved model."""
+"""What many jobs start from: the snapshot and the labelled customers."""
 
 from __future__ import annotations
 
@@ -6,12 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.config import CUSTOMER, FEATURES, LABEL, STARTER_BOOSTING, WINDOWS, Windows
-from lapsewatch.models.churn_model import ChurnModel
-from lapsewatch.models.training import fit_and_save
+from lapsewatch.config import CUSTOMER, FEATURES, LABEL, WINDOWS, Windows
 from lapsewatch.operators.labels import training_snapshot
 from lapsewatch.operators.snapshots import training_table
-from lapsewatch.sources.storage import materialize, new_folder
+from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import Shop, read_shop
 
 
@@ -24,11 +22,3 @@ def labelled_customers(spark: SparkSession, data_dir: str, *columns: str) -> Dat
     """Columns of the training table, stored for repeated reading; by default id, features and label."""
     table = training_table(*shop_and_snapshot(spark, data_dir))
     return materialize(table.select(*(columns or (CUSTOMER, *FEATURES.names, LABEL))))
-
-
-def saved_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ChurnModel:
-    """Load the named model. Only if none is named, fit and save a small starter model on the shop's tables."""
-    if model_dir is not None:
-        return ChurnModel.load(spark, model_dir)
-    labelled = labelled_customers(spark, data_dir)
-    return fit_and_save(labelled, new_folder(spark, "starter-model"), FEATURES, STARTER_BOOSTING)

@@ -36,7 +36,7 @@ def conform_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_previews(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The first rows of every upload, to show a sender how their file was read."""
-    return uploads.upload_previews(conform_uploads(spark, data_dir), k)
+    return uploads.upload_previews(uploads.conform_uploads(read_table(spark, data_dir, "upload_lines")), k)
 
 
 def validate_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

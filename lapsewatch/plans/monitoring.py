@@ -18,10 +18,11 @@ from lapsewatch.plans.evaluation import RELEASE, classification_metrics, predict
 from lapsewatch.plans.features import features_as_of
 from lapsewatch.plans.inputs import labelled_customers, shop_and_snapshot
 from lapsewatch.sources.json_files import append_new_lines
-from lapsewatch.sources.storage import new_folder
+from lapsewatch.sources.storage import frees_scratch, new_folder
 from lapsewatch.sources.tables import read_table
 
 
+@frees_scratch
 def drift_report(
     spark: SparkSession,
     data_dir: str,
@@ -41,12 +42,14 @@ def drift_report(
     return drift.drift_report(training, current, features, threshold)
 
 
+@frees_scratch
 def numeric_psi_bins(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """Each numerical feature's stability index by decile bin, to show where customers have shifted."""
     compared = drift.numeric_drift(*_compared_sides(spark, data_dir, as_of), FEATURES.numerical)
     return compared.select("feature", F.inline("bins"))
 
 
+@frees_scratch
 def approx_numeric_psi(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """Numerical drift over sketched decile edges, which spares the sort of the training data."""
     return drift.numeric_drift(*_compared_sides(spark, data_dir, as_of), FEATURES.numerical, exact=False).select(
@@ -59,6 +62,7 @@ def approx_numeric_psi(spark: SparkSession, data_dir: str, as_of: datetime = SCO
     )
 
 
+@frees_scratch
 def categorical_psi_terms(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """Category shares in training and now, with each category's drift and which are new or gone."""
     return drift.category_terms(*training_and_current(*shop_and_snapshot(spark, data_dir), as_of), FEATURES.categorical)
@@ -76,12 +80,14 @@ def weekly_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weekly_quality_alerts(prediction_outcomes(spark, data_dir))
 
 
+@frees_scratch
 def weekly_feature_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's logged recency, frequency and money against the training data."""
     training = labelled_customers(spark, data_dir, *RFM_FEATURES.names)
     return monitoring.weekly_feature_watch(read_table(spark, data_dir, "serving_log"), training)
 
 
+@frees_scratch
 def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each week, whether drift, a fall in F1 or the release's age calls for retraining."""
     log = read_table(spark, data_dir, "serving_log")

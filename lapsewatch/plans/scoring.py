@@ -1,11 +1,11 @@
 """Batch scoring of the shop's customers, of files and of requests.
 
-``model_dir`` names a saved model, which is loaded and never refitted. A job given no model at all
-first fits a small starter model on the shop's tables.
+``model_dir`` names a saved model, which is loaded and never refitted.
 """
 
 from __future__ import annotations
 
+import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +14,43 @@ from lapsewatch.config import AS_OF, CUSTOMER, LABEL, PROBABILITY, SCORING_DATE
 from lapsewatch.functions.times import at
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.forest import Forest
+from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.operators import requests, snapshots, uploads
 from lapsewatch.operators.features import customer_features
 from lapsewatch.operators.outreach import score_summary
-from lapsewatch.plans.inputs import saved_model
+from lapsewatch.operators.serving import log_entries
 from lapsewatch.sources.csv_files import read_csv, write_csv
 from lapsewatch.sources.json_files import read_request_files, write_responses
-from lapsewatch.sources.schemas import REQUIRED_TRANSACTION_FIELDS, TRANSACTION
-from lapsewatch.sources.storage import materialize, new_folder, store_table, store_tables
+from lapsewatch.sources.schemas import REQUIRED_TRANSACTION_FIELDS, TABLES, TRANSACTION
+from lapsewatch.sources.storage import exists, frees_scratch, materialize, new_folder, store_table, store_tables
 from lapsewatch.sources.tables import read_shop, read_table
 
 
-def score_customers(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, as_of: datetime = SCORING_DATE
-) -> DataFrame:
+def score_customers(spark: SparkSession, data_dir: str, model_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """The churn probability of every customer who bought in the observation window before a date."""
-    model = saved_model(spark, data_dir, model_dir)
+    model = ChurnModel.load(spark, model_dir)
     return model.predict(snapshots.scoring_features(read_shop(spark, data_dir), as_of, model.windows))
 
 
+def score_and_log(
+    spark: SparkSession, data_dir: str, registry_dir: str, log_dir: str, as_of: datetime = SCORING_DATE
+) -> DataFrame:
+    """Score the active customers with the version in service, and add them to ``serving_log`` in ``log_dir``.
+
+    A date and a version make one batch, which is logged once however often the job runs. It returns the
+    batch's entries. The monitoring, outreach and retraining jobs read them like any others.
+    """
+    registry = ModelRegistry(spark, registry_dir)
+    model, release = registry.load(), f"v{registry.in_service()}"
+    batch_id = int.from_bytes(hashlib.sha256(f"{release} {as_of.isoformat()}".encode()).digest()[:7])
+    batch_dir = f"{log_dir}/serving_log.parquet/batch_id={batch_id}"
+    if not exists(spark, f"{batch_dir}/_SUCCESS"):
+        scored = model.score(snapshots.scoring_features(read_shop(spark, data_dir), as_of, model.windows))
+        store_table(log_entries(scored, batch_id, release, as_of).drop("batch_id"), batch_dir)
+    return read_table(spark, log_dir, "serving_log").where(f"batch_id = {batch_id}").select(TABLES["serving_log"].names)
+
+
+@frees_scratch
 def score_exported_model(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """Score the same customers with ``model_trees``, a boosted model that was fitted elsewhere."""
     forest = Forest.from_table(read_table(spark, data_dir, "model_trees"))
@@ -41,25 +59,33 @@ def score_exported_model(spark: SparkSession, data_dir: str, as_of: datetime = S
 
 
 def score_transaction_files(
-    spark: SparkSession, data_dir: str, model_dir: str, as_of: datetime, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    as_of: datetime,
+    out_dir: str | None = None,
+    single_line: bool = False,
 ) -> DataFrame:
-    """Score a CSV file or folder of already joined transactions as one set, into ``predictions.csv``."""
+    """Score a CSV file or folder of already joined transactions as one set, into ``predictions.csv``.
+
+    Set ``single_line`` if no value holds a line break, so that one large file is read by many tasks.
+    """
     model = ChurnModel.load(spark, model_dir)
-    transactions = read_csv(spark, data_dir, TRANSACTION, REQUIRED_TRANSACTION_FIELDS).withColumn(AS_OF, at(as_of))
-    predictions = materialize(model.predict(customer_features(transactions, windows=model.windows)))
+    transactions = read_csv(spark, data_dir, TRANSACTION, REQUIRED_TRANSACTION_FIELDS, multiline=not single_line)
+    features = customer_features(transactions.withColumn(AS_OF, at(as_of)), windows=model.windows)
+    predictions = materialize(model.predict(features))
     write_csv(predictions, f"{out_dir or new_folder(spark, 'scored-files')}/predictions.csv")
     return predictions
 
 
-def score_uploads(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
-) -> DataFrame:
+@frees_scratch
+def score_uploads(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each upload on its own, as of its arrival, from raw lines to ``predictions.csv``.
 
     Invalid lines go to ``quarantine``. ``previews`` and ``summaries`` describe each upload.
     """
     out_dir = out_dir or new_folder(spark, "scored-uploads")
-    model = saved_model(spark, data_dir, model_dir)
+    model = ChurnModel.load(spark, model_dir)
     lines = read_table(spark, data_dir, "upload_lines")
     validated = materialize(uploads.validate_uploads(uploads.conform_uploads(lines)))
     features = customer_features(uploads.accepted_lines(validated), ["upload_id"], model.windows)
@@ -72,23 +98,23 @@ def score_uploads(
         out_dir,
         {
             "quarantine": uploads.rejected_lines(validated),
-            "previews": uploads.upload_previews(validated),
+            "previews": uploads.upload_previews(validated.selectExpr("*", "reasons = array('malformed') AS malformed")),
             "summaries": summaries.fillna(0, ["n_customers", "predicted_churners", "high_risk_customers"]),
         },
     )
     return predictions
 
 
-def score_requests(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None
-) -> DataFrame:
+@frees_scratch
+def score_requests(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer every request with one JSON document of predictions, or reject it.
 
     The answers are written to ``responses.jsonl`` and the rejected requests to ``quarantine``.
     """
-    return _answer(read_table(spark, data_dir, "scoring_requests"), saved_model(spark, data_dir, model_dir), out_dir)
+    return _answer(read_table(spark, data_dir, "scoring_requests"), ChurnModel.load(spark, model_dir), out_dir)
 
 
+@frees_scratch
 def score_request_files(spark: SparkSession, data_dir: str, model_dir: str, out_dir: str | None = None) -> DataFrame:
     """Answer a folder of files that each hold one request body, naming the ``file`` of every answer."""
     delivered = read_request_files(spark, data_dir)

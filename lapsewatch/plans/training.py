@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import (
+    BASELINE_BOOSTING,
     COMPACT_BOOSTING,
     COMPACT_FEATURES,
     CUSTOMER,
@@ -16,7 +18,7 @@ from lapsewatch.config import (
     FULL_BOOSTING,
     LABEL,
     RFM_FEATURES,
-    SHORT_BOOSTING,
+    SCORING_DATE,
     WINDOWS,
     Boosting,
     FeatureSet,
@@ -32,12 +34,13 @@ from lapsewatch.operators.splits import TEST, TRAIN, rows_of, stratified_split
 from lapsewatch.plans.inputs import labelled_customers, shop_and_snapshot
 from lapsewatch.plans.preparation import impute_medians
 from lapsewatch.sources.csv_files import read_shop_csv, write_csv
-from lapsewatch.sources.storage import materialize, new_folder, store_table, write_document
-from lapsewatch.sources.tables import read_shop, read_table
+from lapsewatch.sources.storage import frees_scratch, materialize, new_folder, store_table, write_document
+from lapsewatch.sources.tables import Shop, read_shop, read_table
 
 _ACTIVITY_FEATURES = FeatureSet(("last_purchase", "total_orders", "monetary"))
 
 
+@frees_scratch
 def train_churn_model(
     spark: SparkSession,
     data_dir: str,
@@ -45,14 +48,19 @@ def train_churn_model(
     from_csv: bool = False,
     settings: Boosting = FULL_BOOSTING,
     windows: Windows = WINDOWS,
+    single_line: bool = False,
 ) -> DataFrame:
     """The whole training job, from the five shop tables to a saved model; returns every customer's score.
 
     It writes ``features.csv``, ``split``, ``model``, ``scores``, ``metrics.json`` and ``report.json``,
-    replacing those of an earlier run.
+    replacing those of an earlier run. CSV exports are parsed once; set ``single_line`` if no value
+    holds a line break, so that one large file is read by many tasks.
     """
     out_dir = out_dir or new_folder(spark, "training")
-    shop = (read_shop_csv if from_csv else read_shop)(spark, data_dir)
+    if from_csv:
+        shop = Shop(*map(materialize, read_shop_csv(spark, data_dir, multiline=not single_line).by_name().values()))
+    else:
+        shop = read_shop(spark, data_dir)
     snapshot = labels.training_snapshot(shop.orders, windows)
     labelled = materialize(snapshots.training_table(shop, snapshot, windows))
     write_csv(labelled, f"{out_dir}/features.csv")
@@ -60,6 +68,7 @@ def train_churn_model(
     return training.train_and_evaluate(labelled, out_dir, FEATURES, settings, **details).scores
 
 
+@frees_scratch
 def train_compact_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = COMPACT_BOOSTING
 ) -> DataFrame:
@@ -69,8 +78,9 @@ def train_compact_model(
     return training.train_and_evaluate(labelled, out_dir, COMPACT_FEATURES, settings).scores
 
 
+@frees_scratch
 def train_baseline_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = SHORT_BOOSTING
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = BASELINE_BOOSTING
 ) -> DataFrame:
     """Train and evaluate a benchmark on three plain activity measures, for richer models to beat.
 
@@ -83,6 +93,7 @@ def train_baseline_model(
     return training.train_and_evaluate(activity, out_dir, _ACTIVITY_FEATURES, settings, snapshot=snapshot).scores
 
 
+@frees_scratch
 def refit_full_model(
     spark: SparkSession,
     data_dir: str,
@@ -97,29 +108,39 @@ def refit_full_model(
     return model.score(labelled).drop(*FEATURES.names)
 
 
+@frees_scratch
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The interpretable benchmark: a logistic regression of churn on recency, frequency and money."""
     return training.logistic_coefficients(labelled_customers(spark, data_dir, CUSTOMER, *RFM_FEATURES.names, LABEL))
 
 
-def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def compare_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = FULL_BOOSTING
+) -> DataFrame:
     """Logistic regression, a tree, a forest and boosted trees on one held-out set, kept in ``test_scores``."""
     split = materialize(stratified_split(impute_medians(spark, data_dir)))
     train = rows_of(split, TRAIN)
-    scores = selection.contender_scores(train, rows_of(split, TEST))
+    scores = selection.contender_scores(train, rows_of(split, TEST), settings)
     scores = store_table(scores, f"{out_dir or new_folder(spark, 'comparison')}/test_scores")
     sizes = F.lit(train.count()).cast("long").alias("n_train"), F.col("n").alias("n_test")
     return classification_metrics(scores, ["model"]).select("model", *sizes, *METRICS)
 
 
+@frees_scratch
 def tune_model(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     candidates: Sequence[Boosting] = selection.DEFAULT_CANDIDATES,
     folds: int = 5,
+    random_draws: int = 0,
 ) -> DataFrame:
-    """Cross-validate boosting settings on the train rows; keep ``best_settings.json`` and its refitted ``model``."""
+    """Cross-validate boosting settings on the train rows; keep ``best_settings.json`` and its refitted ``model``.
+
+    ``random_draws`` adds that many candidates from a wide grid, for a random search.
+    """
+    candidates = [*candidates, *selection.random_settings(selection.SEARCH_SPACE, random_draws)]
     out_dir = out_dir or new_folder(spark, "tuning")
     train = materialize(rows_of(stratified_split(impute_medians(spark, data_dir)), TRAIN))
     results, best = selection.cross_validate(train, candidates, folds)
@@ -128,12 +149,13 @@ def tune_model(
     return results
 
 
+@frees_scratch
 def retrain_on_trigger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = SHORT_BOOSTING
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Boosting = FULL_BOOSTING
 ) -> DataFrame:
-    """Add a model version if the latest week shows drift, a fall in F1 or an old release; list all versions.
+    """Add a model version on drift, on a fall in F1 or a month after the last one; list all versions.
 
-    ``out_dir`` is the model registry. Schedule the job weekly; a second run in a week changes nothing.
+    ``out_dir`` is the model registry. The job may run at any interval: it reviews each complete week once.
     """
     registry = ModelRegistry(spark, out_dir or new_folder(spark, "registry"))
     log = read_table(spark, data_dir, "serving_log")
@@ -141,6 +163,21 @@ def retrain_on_trigger(
     return retraining.version_history(registry)
 
 
+@frees_scratch
+def retrain_now(
+    spark: SparkSession,
+    data_dir: str,
+    registry_dir: str,
+    as_of: datetime = SCORING_DATE,
+    settings: Boosting = FULL_BOOSTING,
+) -> DataFrame:
+    """Add a model version without waiting for a trigger, dated ``as_of``; list all versions."""
+    registry = ModelRegistry(spark, registry_dir)
+    if retraining.train_version(registry, read_shop(spark, data_dir), as_of, ["manual"], settings) is None:
+        raise ValueError("there are no labelled customers to fit a model on")
+    return retraining.version_history(registry)
+
+
 def roll_back_model(spark: SparkSession, registry_dir: str, version: int | None = None) -> DataFrame:
     """Put an earlier model version back into service, by default the one before; list all versions."""
     registry = ModelRegistry(spark, registry_dir)

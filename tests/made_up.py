@@ -16,6 +16,7 @@ from lapsewatch.config import SCORING_DATE, Boosting
 from lapsewatch.sources.schemas import TABLES, TRANSACTION
 
 FEW_TREES = Boosting(trees=4, min_leaf_rows=5)
+STUMPS = Boosting(trees=2, depth=1, min_leaf_rows=5)
 LATEST = datetime(2025, 8, 31, 2, 30)
 SNAPSHOT = LATEST - timedelta(days=90)
 

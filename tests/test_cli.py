@@ -37,5 +37,5 @@ def test_a_job_writes_its_result(spark, messy_dir, tmp_path):
 
 def test_a_missing_model_ends_with_a_message(spark, messy_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
-        cli.main(["score_customers", messy_dir, "--model-dir", f"{tmp_path}/absent"])
+        cli.main(["score_customers", messy_dir, f"{tmp_path}/absent"])
     assert "no saved churn model" in capsys.readouterr().err

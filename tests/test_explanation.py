@@ -14,7 +14,7 @@ from lapsewatch.config import CUSTOMER, FEATURES
 from lapsewatch.models import forest, tree_shap
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.operators.frames import small_table
-from lapsewatch.plans import explanation
+from lapsewatch.plans import explanation, scoring
 from lapsewatch.plans.sql import statement
 from lapsewatch.sources.schemas import TABLES
 from lapsewatch.sources.tables import read_table
@@ -112,7 +112,7 @@ def test_interactions_group_by_recency_and_frequency(spark, messy_dir, explained
 
 
 def test_our_own_model_is_explained_additively_and_its_tables_agree(spark, messy_dir, run_dir, tmp_path):
-    rows = explanation.evaluate_and_explain_model(spark, messy_dir, run_dir, str(tmp_path)).collect()
+    rows = explanation.evaluate_and_explain_model(spark, run_dir, str(tmp_path)).collect()
     held_out = spark.read.parquet(f"{run_dir}/scores").where("split = 'test'").collect()
     assert len(rows) == 13 * len(held_out)
     for customer in held_out:
@@ -137,7 +137,7 @@ def test_split_counts_and_gains_agree_with_spark(spark, messy_dir, model_dir):
     gains = dict.fromkeys(FEATURES.names, 0.0)
     for (name, _), gain in zip(model.preparation.slots(), model.classifier.featureImportances.toArray()):
         gains[name] += gain
-    rows = explanation.feature_importance(spark, messy_dir, model_dir).orderBy("rank").collect()
+    rows = explanation.feature_importance(spark, model_dir).orderBy("rank").collect()
     assert sum(row.n_splits for row in rows) == (model.classifier.totalNumNodes - made_up.FEW_TREES.trees) / 2
     assert {row.feature: row.gain_share for row in rows} == pytest.approx(gains)
     assert rows == sorted(rows, key=lambda row: (-row.n_splits, row.feature))
@@ -148,3 +148,14 @@ def test_an_oversized_model_is_refused(spark, monkeypatch):
     stump = small_table(spark, [(0, made_up.random_tree(random.Random(1), 1))], TABLES["model_trees"])
     with pytest.raises(ValueError, match="3 nodes"):
         forest.Forest.from_table(stump)
+
+
+def test_current_customers_are_explained_under_a_saved_model(spark, messy_dir, model_dir):
+    scores = dict(scoring.score_customers(spark, messy_dir, model_dir).select(CUSTOMER, "churn_probability").collect())
+    rows = explanation.shapley_values(spark, messy_dir, model_dir=model_dir).collect()
+    strongest = explanation.top_churn_reasons(spark, messy_dir, k=1, model_dir=model_dir).collect()
+    assert {reason[CUSTOMER] for reason in strongest} == scores.keys()
+    for reason in strongest:
+        own = [row.contribution for row in rows if row[CUSTOMER] == reason[CUSTOMER]]
+        assert 1 / (1 + math.exp(-rows[0].base_value - sum(own))) == pytest.approx(scores[reason[CUSTOMER]])
+        assert abs(reason.contribution) == pytest.approx(max(map(abs, own)))

@@ -42,15 +42,16 @@ def test_the_model_input_fills_gaps_and_zeroes_unseen_categories(spark):
     schema = "x double, kind string"
     fitted = FeaturePreparer(FeatureSet(("x",), ("kind",))).fit(small_table(spark, [(1.0, "b"), (3.0, "")], schema))
     prepared = fitted.transform(small_table(spark, [(3.0, ""), (None, "b"), (math.inf, "z"), (0.0, None)], schema))
-    assert [list(row[VECTOR]) for row in prepared.collect()] == [[1, 1, 0], [0, 0, 1], [0, 0, 0], [-2, 0, 0]]
+    assert [list(row[VECTOR].toArray()) for row in prepared.collect()] == [[1, 1, 0], [0, 0, 1], [0, 0, 0], [-2, 0, 0]]
     assert fitted.slots() == [("x", None), ("kind", ""), ("kind", "b")]
 
 
-def test_the_model_input_keeps_the_most_common_categories_and_says_so(spark, caplog):
-    rows = small_table(spark, [(1.0, kind) for kind in "abbccc"], "x double, kind string")
-    fitted = FeaturePreparer(FeatureSet(("x",), ("kind",)), max_categories=2).fit(rows)
-    assert fitted.slots()[1:] == [("kind", "b"), ("kind", "c")]
-    assert "most common values of kind" in caplog.text
+def test_each_of_many_categories_has_its_own_slot_in_a_sparse_vector(spark):
+    kinds, schema = [f"kind{number:03d}" for number in range(600)], "x double, kind string"
+    fitted = FeaturePreparer(FeatureSet(("x",), ("kind",))).fit(small_table(spark, [(1.0, k) for k in kinds], schema))
+    rows = fitted.transform(small_table(spark, [(1.0, kind) for kind in [*kinds, "unseen"]], schema)).collect()
+    assert [row[VECTOR].indices.tolist() for row in rows] == [[slot] for slot in range(1, 601)] + [[]]
+    assert fitted.slots()[1:] == [("kind", kind) for kind in kinds]
 
 
 @given(st.integers(0, 10**13), st.integers(1, 10**13))

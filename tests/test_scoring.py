@@ -7,11 +7,12 @@ from datetime import datetime
 
 import pytest
 
-from lapsewatch.config import CUSTOMER, FEATURES
+from lapsewatch.config import CUSTOMER, FEATURES, SCORING_DATE
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.operators.frames import small_table
-from lapsewatch.plans import scoring
+from lapsewatch.plans import features, scoring
 from lapsewatch.plans.sql import statement
+from lapsewatch.sources.csv_files import write_csv
 from tests import by_hand, made_up
 from tests.compare import assert_same_rows, run_sql
 
@@ -111,3 +112,12 @@ def test_a_csv_file_and_a_request_file_of_the_same_purchase_score_alike(spark, m
     assert from_csv[:4] == ("c1", 29, 1, 24.75)
     assert json.loads(answer.response)["predictions"][0]["churn_probability"] == from_csv.churn_probability
     assert answer.file.endswith("request.json")
+
+
+def test_a_joined_export_scores_like_the_shop_it_came_from(spark, shop_dir, model_dir, tmp_path):
+    write_csv(features.transaction_view(spark, shop_dir), f"{tmp_path}/joined")
+    expected = scoring.score_customers(spark, shop_dir, model_dir).collect()
+    scored = scoring.score_transaction_files(spark, f"{tmp_path}/joined", model_dir, SCORING_DATE, str(tmp_path))
+    assert len(expected) > 500
+    assert_same_rows(scored, expected)
+    assert_same_rows(spark.read.schema(scored.schema).csv(f"{tmp_path}/predictions.csv", header=True), expected)

@@ -5,28 +5,24 @@ from __future__ import annotations
 import json
 from collections import Counter
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from pathlib import Path
 from statistics import fmean
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from lapsewatch.config import COMPACT_FEATURES, CUSTOMER, FEATURES, FULL_BOOSTING, RFM_FEATURES
-from lapsewatch.models import retraining, selection
+from lapsewatch.models import selection
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.classifiers import boosted_trees
-from lapsewatch.models.registry import ModelRegistry
-from lapsewatch.plans import training
+from lapsewatch.plans import explanation, scoring, training
 from lapsewatch.plans.sql import statement
 from lapsewatch.sources.csv_files import write_csv
 from lapsewatch.sources.tables import read_shop
 from tests import by_hand, made_up
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.made_up import FEW_TREES
-
-STUMPS = replace(FEW_TREES, trees=2, depth=1)
+from tests.made_up import FEW_TREES, STUMPS
 
 
 def document(*path) -> dict:
@@ -59,6 +55,7 @@ def test_the_default_settings_reach_the_classifier(spark):
     trees = boosted_trees(FULL_BOOSTING)
     assert (trees.getMaxIter(), trees.getStepSize(), trees.getMaxDepth()) == (300, 0.05, 5)
     assert (trees.getMinInstancesPerNode(), trees.getFeatureSubsetStrategy(), trees.getSeed()) == (20, "0.8", 42)
+    assert trees.getMaxBins() == 255 and FULL_BOOSTING in selection.DEFAULT_CANDIDATES
 
 
 def test_training_from_csv_replaces_a_run_from_tables_with_the_same_result(spark, shop_dir, tmp_path):
@@ -85,6 +82,10 @@ def test_the_baseline_learns_without_seeing_later_orders(spark, messy_dir, tmp_p
     scores = training.train_baseline_model(spark, messy_dir, str(tmp_path), STUMPS)
     assert document(tmp_path, "model/manifest.json")["features"] == ["last_purchase", "total_orders", "monetary"]
     assert by_hand.roc_area(held_out(scores)) > 0.8
+    with pytest.raises(ValueError, match="does not build: last_purchase, total_orders"):
+        scoring.score_customers(spark, messy_dir, f"{tmp_path}/model")
+    with pytest.raises(ValueError, match="does not build"):
+        explanation.evaluate_and_explain_model(spark, str(tmp_path))
 
 
 def test_the_refit_covers_all_customers_and_records_its_version(spark, messy_dir, tmp_path):
@@ -111,7 +112,7 @@ def test_logistic_coefficients_equal_those_of_newtons_method(spark, messy_dir, e
 
 
 def test_compared_metrics_are_those_of_the_written_scores(spark, messy_dir, tmp_path):
-    rows = training.compare_models(spark, messy_dir, str(tmp_path)).collect()
+    rows = training.compare_models(spark, messy_dir, str(tmp_path), FEW_TREES).collect()
     scores = spark.read.parquet(f"{tmp_path}/test_scores").collect()
     assert {row.model for row in rows} == {"logistic_regression", "decision_tree", "random_forest", "boosted_trees"}
     for row in rows:
@@ -137,26 +138,12 @@ def test_a_random_search_is_a_repeatable_part_of_its_grid():
     assert len(set(selection.random_settings(grid, 4)) & set(grid)) == 4
 
 
-def test_a_trigger_adds_one_version_a_week_and_it_can_be_rolled_back(spark, messy_tables, tmp_path):
-    def shop_with_log(name: str, *times: datetime) -> str:
-        log = [{"log_id": n, "logged_at": time, "model_version": "r1"} for n, time in enumerate(times)]
-        return made_up.write_tables(tmp_path / name, **messy_tables | {"serving_log": log})
-
-    def retrain(data_dir: str) -> list[tuple]:
-        history = training.retrain_on_trigger(spark, data_dir, registry.path, STUMPS)
-        return history.select("version", "triggers", "in_service").collect()
-
-    registry = ModelRegistry(spark, f"{tmp_path}/registry")
-    released = datetime(2025, 7, 20)
-    assert retrain(shop_with_log("fresh", released, datetime(2025, 7, 28))) == [(1, [], True)]
-    aged = shop_with_log("aged", released, datetime(2025, 8, 28))
-    assert retrain(aged) == retrain(aged) == [(1, [], False), (2, ["month_elapsed"], True)]
-
-    useless = replace(STUMPS, min_leaf_rows=1000)
-    assert retraining.train_version(registry, read_shop(spark, aged), date(2025, 9, 1), ["drift"], useless) == 3
-    assert registry.in_service() == 2
-
-    assert training.roll_back_model(spark, registry.path).where(F.col("in_service")).first().version == 1
-    assert registry.load().manifest["version"] == 1
-    with pytest.raises(ValueError, match="no such version"):
-        registry.roll_back()
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    columns = [f"string(id) AS {CUSTOMER}", *(f"double(hash(id, '{name}')) AS {name}" for name in RFM_FEATURES.names)]
+    rows = spark.range(40_000).selectExpr(*columns, "int(recency + monetary > hash(id)) AS is_churn")
+    trees = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted = ChurnModel.fit(rows.repartition(cores), RFM_FEATURES, boosted_trees(replace(STUMPS, depth=3)))
+        trees.append(fitted.classifier.toDebugString.splitlines()[1:])
+    assert trees[0] == trees[1]

@@ -87,3 +87,9 @@ def test_previews_show_the_first_rows(spark, lines, lines_dir):
     uploads = {upload: [number for owner, number in keys if owner == upload] for upload in dict(keys)}
     expected = [(upload, number, n + 1) for upload, numbers in uploads.items() for n, number in enumerate(numbers[:10])]
     assert_same_rows(intake.upload_previews(spark, lines_dir).select("upload_id", "line_no", "row_no"), expected)
+
+
+def test_a_preview_shows_a_malformed_line_as_it_was_sent(spark, tmp_path):
+    lines = [{"upload_id": 1, "line_no": n, "line": line} for n, line in enumerate(["order_id,price", "o1,2", "cut"])]
+    previews = intake.upload_previews(spark, made_up.write_tables(tmp_path, upload_lines=lines))
+    assert_same_rows(previews.select("malformed", "order_id", "line"), [(False, "o1", "o1,2"), (True, None, "cut")])
