@@ -174,11 +174,15 @@ def campaign_profit(scored: DataFrame, by: Sequence[str] = (), campaign: Campaig
 
 
 def best_cutoff(ladder: DataFrame, by: Sequence[str] = (), campaign: Campaign = CAMPAIGN) -> DataFrame:
-    """The threshold of a :func:`score_ladder` at and above which contacts earn the most, ties to the highest."""
+    """The threshold of a :func:`score_ladder` at and above which contacts earn the most, ties to the highest.
+
+    Where no threshold earns anything it is best to contact nobody: the threshold is null and all else 0.
+    """
     contacts = ladder.withColumnsRenamed({"churned_through": "true_positives", "retained_through": "false_positives"})
-    outcome = F.struct("threshold", "true_positives", "false_positives", "cost", "value_saved", "profit")
-    best = F.max_by(outcome, F.struct("profit", "threshold")).alias("best")
-    return _with_profit(contacts, campaign).groupBy(*by).agg(best).select(*by, "best.*")
+    amounts = ("true_positives", "false_positives", "cost", "value_saved", "profit")
+    best = F.max_by(F.struct("threshold", *amounts), F.when(F.col("profit") > 0, F.struct("profit", "threshold")))
+    chosen = _with_profit(contacts, campaign).groupBy(*by).agg(best.alias("best"))
+    return chosen.select(*by, "best.*").fillna(0, amounts)
 
 
 def _with_profit(contacts: DataFrame, campaign: Campaign) -> DataFrame:
