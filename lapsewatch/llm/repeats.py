@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm import bwt
 from lapsewatch.llm.arrays import changes, mix, offsets_of, small_batches, unpack
-from lapsewatch.llm.columns import row_key, text_or_empty
+from lapsewatch.llm.columns import let, row_key, text_or_empty
 from lapsewatch.operators.joins import splittable_join
 from lapsewatch.sources.storage import Workspace
 
@@ -56,12 +56,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, block_bytes: i
         removed = work.result(_maximal_runs(spans))
 
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row")).join(removed, "key", "left")
-    data = F.coalesce("row.text", F.lit("")).cast("binary")
+    text = F.coalesce("row.text", F.lit("")).cast("binary")
     runs = F.coalesce("runs", F.array())
     added = {
         "removed": runs,
-        "kept_bytes": _outside(data, runs).cast("binary"),
-        "kept_text": _outside(data, F.transform(runs, partial(_whole_characters, data))),
+        "kept_bytes": let(text, lambda data: _outside(data, runs)).cast("binary"),
+        "kept_text": let(text, lambda data: _outside(data, F.transform(runs, partial(_whole_characters, data)))),
     }
     carried = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added)
     computed = rows.select("row", *(column.alias(name) for name, column in added.items()))
@@ -101,9 +101,13 @@ def _distinct_segments(places: DataFrame, texts: DataFrame) -> DataFrame:
     )
     segment = F.struct("first.start", "size", "digest", "anchor", "copies")
     wanted = firsts.groupBy(F.col("first.key").alias("key")).agg(F.sort_array(F.collect_list(segment)).alias("wanted"))
-    cut = texts.select("key", "data").join(wanted, "key").select("data", F.inline("wanted"))
-    segments = cut.selectExpr("digest AS key", "substring(data, start + 1, size) AS data", "copies", "anchor", "size")
-    return segments.distinct()
+
+    def with_bytes(data: Column, place: Column) -> Column:
+        cut = data.substr(place["start"] + 1, place["size"]).alias("data")
+        return F.struct(place["digest"].alias("key"), cut, *(place[n].alias(n) for n in ("copies", "anchor", "size")))
+
+    segments = let(F.col("data"), lambda data: F.transform("wanted", partial(with_bytes, data)))
+    return texts.select("key", "data").join(wanted, "key").select(F.inline(segments)).distinct()
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:

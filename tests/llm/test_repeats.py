@@ -83,6 +83,13 @@ def test_a_passage_in_most_documents_is_cut_again_until_it_fits(large_spark):
     assert_matches_counting(large_spark, rows, 60, block_bytes=1_500)
 
 
+def test_a_long_text_with_thousands_of_repeats(spark):
+    draw = random.Random(3)
+    passages = [" ".join(prose(draw, 20)) for _ in range(2_000)]
+    text = " ".join(part for passage in passages * 2 for part in (passage, *prose(draw, 25)))
+    assert_matches_counting(spark, [(1, text)], 80)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_search(spark, rows):
     assert_matches_counting(spark, rows, 400)
