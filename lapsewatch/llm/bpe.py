@@ -12,7 +12,7 @@ shuffle, so ids, repeats and other columns play no part.
 from __future__ import annotations
 
 import json
-import struct
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +54,8 @@ def pack_ids(ids: Column | str) -> Column:
     return F.arrow_udf(packed, "binary")(F.array_compact(ids))
 
 
-def as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def pack_lists(ids: list[list[int]]) -> pa.Array:
+    return pack(np.fromiter(chain.from_iterable(ids), ID), offsets_of(list(map(len, ids))))
 
 
 def encode_word(vocabulary: Vocabulary, word: str) -> list[int]:
@@ -93,7 +93,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self._splitter, self._vocabulary = Splitter(definition), Vocabulary(definition)
-        self._chunks = ChunkMap(self._splitter, lambda chunks: [as_bytes(self._ids(chunk)) for chunk in chunks])
+        self._chunks = ChunkMap(self._splitter, lambda chunks: pack_lists(list(map(self._ids, chunks))))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         return self._chunks(texts)

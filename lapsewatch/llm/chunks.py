@@ -23,8 +23,7 @@ from tokenizers import Tokenizer
 
 from lapsewatch.llm.arrays import among, pack, slices, unpack
 
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 48
+_MAX_REMEMBERED_BYTES = 96 << 20
 
 # The split pattern of vocabularies with word ends. Byte-level vocabularies have theirs built into the library.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -123,30 +122,36 @@ class Splitter:
 
 
 class ChunkMap:
-    """Maps each text to the concatenated values of its chunks, remembering those of short chunks."""
+    """Maps each text to the concatenated values of its chunks, which it remembers in two Arrow arrays.
 
-    def __init__(self, splitter: Splitter, work_out: Callable[[list[str]], list[bytes]]) -> None:
+    When those are full it keeps the older half. Common chunks come early, so that is where they are.
+    """
+
+    def __init__(self, splitter: Splitter, work_out: Callable[[list[str]], pa.Array]) -> None:
         self._splitter, self._work_out = splitter, work_out
-        self._known: dict[bytes, bytes] = {}
+        self._chunks = self._values = pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = unpack(texts)
         bounds = self._splitter.bounds(data, offsets)
         chunks = pc.dictionary_encode(pack(data, bounds))
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        values = list(map(self._known.get, distinct))
-        new = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(new, self._work_out([distinct[place].decode() for place in new])):
-            values[place] = value
-            if len(distinct[place]) <= _MAX_REMEMBERED_BYTES:
-                self._known[distinct[place]] = value
-
-        joined, ends = unpack(pa.array(values, pa.large_binary()).take(chunks.indices))
+        joined, ends = unpack(self._look_up(chunks.dictionary).take(chunks.indices))
         return pack(joined, ends[np.searchsorted(bounds, offsets)])
 
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        while self._chunks.nbytes + self._values.nbytes > _MAX_REMEMBERED_BYTES:
+            self._chunks, self._values = (known[: len(known) // 2] for known in (self._chunks, self._values))
+        wanted = pc.index_in(self._chunks, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._chunks) + np.arange(len(new))
+        unknown = distinct.take(new)
+        values = self._work_out(unknown.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+        self._chunks, self._values = pa.concat_arrays([self._chunks, unknown]), pa.concat_arrays([self._values, values])
+        return self._values.take(places)
+
 
 def _steps(part: dict | None, name: str) -> list[dict]:
     return [] if part is None else part.get(name, [part])

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lapsewatch.llm.arrays import offsets_of, pack, small_batches, unpack
-from lapsewatch.llm.bpe import ID, as_bytes, unpack_ids
+from lapsewatch.llm.bpe import ID, pack_lists, unpack_ids
 from lapsewatch.llm.chunks import ChunkMap, Splitter, per_worker
 from lapsewatch.llm.columns import text_or_empty
 from lapsewatch.operators.frames import aggregate
@@ -159,8 +159,8 @@ def _library_encoder(definition: str) -> ChunkMap:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        return [as_bytes(encoding.ids) for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def encode(chunks: list[str]) -> pa.Array:
+        return pack_lists([encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
 
     return ChunkMap(Splitter(definition), encode)
 

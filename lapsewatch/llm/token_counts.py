@@ -90,11 +90,11 @@ class PrefixCounter:
         running = np.cumsum(np.insert(steps, offsets[:-1], 0), dtype=np.int32)
         return lists(running - np.repeat(running[starts[:-1]], np.diff(starts)), starts)
 
-    def _steps(self, chunks: list[str]) -> list[bytes]:
+    def _steps(self, chunks: list[str]) -> pa.Array:
         offsets = offsets_of(list(map(len, chunks)))
         counts = np.fromiter(chain.from_iterable(map(self._table, chunks)), np.int32)
         steps = np.delete(np.diff(counts, prepend=np.int32(0)), offsets[:-1] + np.arange(len(chunks)))
-        return pack(steps, offsets).to_numpy(zero_copy_only=False).tolist()
+        return pack(steps, offsets)
 
     def _table(self, chunk: str) -> list[int]:
         if chunk.isascii() and chunk.removeprefix(" ").isalpha():

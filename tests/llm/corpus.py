@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from collections.abc import Iterable, Sequence
 from functools import cache
 
@@ -48,6 +49,10 @@ def library_ids(name: str, text: str | None) -> list[int]:
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
+def as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def area_under_roc(scored: Sequence[tuple[float, int]]) -> float:
     pairs = [(high, low) for high, label in scored if label for low, other in scored if not other]
     return sum((high > low) + (high == low) / 2 for high, low in pairs) / len(pairs)

@@ -10,10 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lapsewatch.llm import jobs
-from lapsewatch.llm.bpe import as_bytes
 from lapsewatch.llm.chunks import tokenizer_path
 from lapsewatch.llm.packing import Item, Packing, balance_steps, pack_documents, plan_windows, training_sequences
-from tests.llm.corpus import ODD_TEXTS, documents, library_ids, stored_rows
+from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, library_ids, stored_rows
 
 
 def tiles(runs: list[tuple[int, int]]) -> int:

@@ -15,9 +15,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lapsewatch.llm import bpe, jobs, token_counts
+from lapsewatch.llm import bpe, chunks, jobs, token_counts
 from lapsewatch.llm.chunks import Splitter, tokenizer_path
-from tests.llm.corpus import ODD_TEXTS, documents, library, library_ids, stored_rows
+from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, library, library_ids, stored_rows
 
 NAMES = (jobs.BYTE_TOKENIZER, jobs.WORD_TOKENIZER)
 # Pieces that meet at the places where splitting, normalization and special strings interact.
@@ -91,10 +91,16 @@ def test_very_long_words(name):
 @settings(max_examples=200, deadline=None, derandomize=True)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 50_300), max_size=12))
 def test_any_ids_decode_as_in_the_library(ids):
-    decoded = built(bpe.Decoder, jobs.BYTE_TOKENIZER)(pa.array([bpe.as_bytes(ids), None]))
+    decoded = built(bpe.Decoder, jobs.BYTE_TOKENIZER)(pa.array([as_bytes(ids), None]))
     assert decoded.to_pylist() == [library(jobs.BYTE_TOKENIZER).decode(ids, skip_special_tokens=False), ""]
 
 
+def test_forgetting_chunks_changes_nothing(monkeypatch):
+    monkeypatch.setattr(chunks, "_MAX_REMEMBERED_BYTES", 60)
+    for text in ("one two three four five", "five six two seven", "one seven eight five"):
+        assert encoded(jobs.BYTE_TOKENIZER, [text]) == [library_ids(jobs.BYTE_TOKENIZER, text)]
+
+
 def test_an_unknown_split_pattern_is_refused():
     definition = json.loads(Path(tokenizer_path(jobs.BYTE_TOKENIZER)).read_text())
     with pytest.raises(ValueError, match="not supported"):
@@ -136,7 +142,7 @@ def test_jobs_on_the_stored_corpus(spark, corpus_dir):
     budgets = {row.doc_id: row for row in jobs.token_budgets(spark, corpus_dir).collect()}
     for doc_id, text in stored_rows(corpus_dir, "documents", "doc_id", "text"):
         ids, n_tokens = library_ids(jobs.BYTE_TOKENIZER, text), len(library_ids(jobs.WORD_TOKENIZER, text))
-        digests = (hashlib.sha256(data).hexdigest() for data in (bpe.as_bytes(ids), text.encode()))
+        digests = (hashlib.sha256(data).hexdigest() for data in (as_bytes(ids), text.encode()))
         assert trips[doc_id] == (doc_id, len(ids), *digests)
         assert budgets[doc_id][:4] == (doc_id, len(text.encode()), n_tokens, n_tokens > 2048)
         assert len(library_ids(jobs.WORD_TOKENIZER, text[: budgets[doc_id].chars_within_limit])) <= 2048
