@@ -101,8 +101,10 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = 64 << 10, max_
     A revisit has a null ``payload``, the size and digest of the full one, and in ``refers_to`` the response's
     page id. Records at most ``max_gap`` bytes apart are fetched together, up to ``max_read`` bytes at once.
     """
-    ranges = selected.select("file", "offset", "length")
-    ranges = ranges.repartition("file", F.expr(f"offset DIV {_TASK_BYTES}")).sortWithinPartitions("file", "offset")
+    # A few index rows stand for many megabytes, so the number of tasks is fixed against adaptive coalescing.
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = selected.select("file", "offset", "length").repartition(tasks, "file", F.expr(f"offset DIV {_TASK_BYTES}"))
+    ranges = ranges.sortWithinPartitions("file", "offset")
     location = qualified(selected.sparkSession, f"{folder}/archives")
     read = partial(_read_ranges, location=location, max_gap=max_gap, max_read=max_read)
     return ranges.mapInArrow(read, from_arrow_schema(RECORDS))
