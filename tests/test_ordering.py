@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.frames import fits_one_task, small_table
+from lapsewatch.operators.frames import small_table
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.quantiles import exact_quantiles
 from tests.compare import assert_same_rows
@@ -44,7 +44,9 @@ def test_quantiles_interpolate_like_numpy(any_spark):
     assert_same_rows(found, expected)
 
 
-def test_only_inputs_of_known_small_size_count_as_small(spark):
-    assert fits_one_task(spark.range(1000))
-    assert not fits_one_task(spark.range(10**9).where("id < 5"))
-    assert not fits_one_task(spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id int"))
+def test_quantiles_are_identical_under_any_size_limits(spark, large_spark):
+    def quantiles(session) -> list:
+        values = session.range(1_000).selectExpr("'all' AS kind", "sqrt(id) AS value")
+        return exact_quantiles(values, ["kind"], [level / 7 for level in range(8)]).collect()
+
+    assert quantiles(spark) == quantiles(large_spark)
