@@ -37,7 +37,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lapsewatch.llm.arrays import small_batches
 from lapsewatch.operators.frames import aggregate, stack
 from lapsewatch.operators.joins import splittable_join
-from lapsewatch.sources.storage import Workspace, qualified, store_table
+from lapsewatch.sources.storage import Workspace, qualified
 
 _TEXT, _LONG = pa.string(), pa.int64()
 _DESCRIPTION = [("page_id", _LONG), ("url", _TEXT), ("payload_digest", _TEXT), ("record_type", _TEXT)]
@@ -63,7 +63,7 @@ def write_archives(
 
     Of equal payloads with at least ``min_revisit_bytes`` bytes, the one with the smallest id is a
     response and the others revisit it. Null ids come last, and ties go to the smaller URL. A new file
-    starts after ``file_bytes`` bytes. The index replaces an earlier one in the folder.
+    starts after ``file_bytes`` bytes. A folder that already has an index is refused.
     """
     spark = pages.sparkSession
     rows = pages.selectExpr(
@@ -87,7 +87,8 @@ def write_archives(
         write = partial(_write_files, location=qualified(spark, f"{folder}/archives"), date=date, file_bytes=file_bytes)
         small = rows.where(~shareable & F.lit(min_revisit_bytes > 0))
         records = stack([originals.select("content", "first.*"), small, revisits])
-        return store_table(records.mapInArrow(write, from_arrow_schema(INDEX)), f"{folder}/index")
+        records.mapInArrow(write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

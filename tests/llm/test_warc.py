@@ -9,7 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 
 from lapsewatch.llm import jobs, warc
 from lapsewatch.operators.frames import small_table
@@ -85,6 +85,11 @@ def test_the_files_are_plain_gzipped_records(spark, folder):
     assert warc.read_index(spark, folder).where("page_id = 40").first().url.endswith("/%0D%0AWARC-Type:%20revisit")
 
 
+def test_an_existing_archive_is_not_replaced(spark, folder):
+    with pytest.raises(AnalysisException, match="already exists"):
+        warc.write_archives(pages(spark, PAGES[:1]), folder)
+
+
 def test_small_payloads_are_all_responses(spark, tmp_path):
     index = warc.write_archives(pages(spark, PAGES), str(tmp_path), min_revisit_bytes=16)
     assert read_back(index, str(tmp_path)) == expected_records(PAGES, 16)
