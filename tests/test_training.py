@@ -55,7 +55,8 @@ def test_the_default_settings_reach_the_classifier(spark):
     trees = boosted_trees(FULL_BOOSTING)
     assert (trees.getMaxIter(), trees.getStepSize(), trees.getMaxDepth()) == (300, 0.05, 5)
     assert (trees.getMinInstancesPerNode(), trees.getFeatureSubsetStrategy(), trees.getSeed()) == (20, "0.8", 42)
-    assert trees.getMaxBins() == 255 and FULL_BOOSTING in selection.DEFAULT_CANDIDATES
+    assert trees.getMaxBins() == 255 and FULL_BOOSTING in selection.SEARCH_SPACE
+    assert (0.05, 5) in {(candidate.rate, candidate.depth) for candidate in selection.DEFAULT_CANDIDATES}
 
 
 def test_training_from_csv_replaces_a_run_from_tables_with_the_same_result(spark, shop_dir, tmp_path):
