@@ -23,6 +23,7 @@ from lapsewatch.llm import (
 )
 from lapsewatch.llm.chunks import tokenizer_path
 from lapsewatch.llm.columns import text_or_empty
+from lapsewatch.llm.tables import read_table
 from lapsewatch.sources.storage import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -30,12 +31,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component under links of at least 85% Jaccard similarity on four-word shingles."""
+    """Each document's component under links of at least 0.85 Jaccard similarity on four-word shingles."""
     similarity = jaccard.Similarity(shingle_words=4, threshold=0.85)
     return jaccard.jaccard_classes(read_table(spark, data_dir, "documents"), similarity)
 
