@@ -7,11 +7,13 @@ import math
 import numpy as np
 import pytest
 
-from lapsewatch.llm import jobs, kdtree
+from lapsewatch.llm import jobs, kdtree, neighbours
 from lapsewatch.llm.arrays import offsets_of
 from lapsewatch.llm.neighbours import Indexing, build_index, chi_square_quantile, nearest_neighbours
 from lapsewatch.operators.frames import small_table
+from lapsewatch.sources.storage import Workspace
 from tests.llm.corpus import stored_rows, with_clashing_columns
+from tests.test_scale import executed_plan
 
 
 def embeddings(spark, rows):
@@ -63,6 +65,37 @@ def test_recall_over_many_shards_with_one_very_common_vector(large_spark):
     assert sorted(row.vec_id for row in found if row.query_id == 150) == list(range(0, 30, 3))
 
 
+def test_queries_meet_shards_in_bounded_blocks_and_any_layout_finds_the_same(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(2_000, 24)).tolist()))
+    table = embeddings(spark, rows)
+    index, queries = build_index(table, Indexing(shard_bytes=40_000)), table.where("vec_id % 50 = 0")
+    expected = sorted(nearest_neighbours(index, queries).collect())
+    assert recall(expected, rows, list(range(0, 2_000, 50))) >= 0.97
+
+    plans, store = [], Workspace.result
+
+    def recorded(work, frame):
+        plans.append(executed_plan(frame))
+        return store(work, frame)
+
+    monkeypatch.setattr(Workspace, "result", recorded)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(neighbours, "_BLOCK_BYTES", 15 * 24 * 8, raising=False)
+    assert sorted(nearest_neighbours(index, queries).collect()) == expected
+    # A list of queries for every shard would grow with the square of the table.
+    assert "collect_list" not in plans[0] and "FlatMapCoGroupsInArrow" in plans[0]
+
+
+@pytest.mark.parametrize(("scale", "offset"), [(1, 0), (1e-4, 1e6), (1e-60, 0), (1e60, 0)])
+def test_the_screen_keeps_every_pair_within_the_radius_and_few_others(scale, offset):
+    vectors, queries = np.random.default_rng(4).normal(size=(2, 200, 24)) * scale + offset
+    shard = neighbours._screened({"ids": np.arange(200), "vectors": vectors, "points": vectors}, 11)
+    distances = np.linalg.norm(queries[:, None] - shard["vectors"], axis=2)
+    radii = np.sort(distances, axis=1)[:, 9]
+    kept = {pair for run in neighbours._maybe_within(shard, queries, radii) for pair in zip(*run)}
+    assert set(zip(*np.nonzero(distances <= radii[:, None]))) <= kept and len(kept) < 2_100
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(5, [1.0, 0.0]), (4, [1.0, 2.0]), (3, [1.0, -2.0]), (3, [1.0, -2.0]), (9, [1.0, 0.0]), (9, [7.0, 7.0])]
     rows += [(None, [1.0, 0.0]), (10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [1.0, math.nan])]
