@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.config import SCORING_DATE
-from lapsewatch.operators import labels, serving, transactions, uploads
+from lapsewatch.operators import labels, serving, snapshots, transactions, uploads
 from lapsewatch.plans import evaluation, explanation, intake, outreach, scoring
 from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import SHOP_TABLES, Shop, read_shop
+from tests.compare import assert_same_rows
 
 ROWS = 60_000
 HOT_KEY = "if(id % 3 = 0, '0', string(id))"
@@ -90,6 +91,17 @@ def test_each_table_is_scanned_once(large_spark, messy_dir):
     assert executed_plan(weighted).count("Exchange") == 4
 
 
+def test_monthly_snapshots_shuffle_the_tallies_of_heavy_customers_only(large_spark, messy_dir, monkeypatch):
+    shop, shuffled_tallies = read_shop(large_spark, messy_dir), r"Exchange hashpartitioning\([^)]*facet"
+    ordinary = snapshots.monthly_snapshots(shop)
+    assert not re.search(shuffled_tallies, executed_plan(ordinary))
+
+    monkeypatch.setattr(snapshots, "_MOST_ORDERS_IN_ONE_TASK", 2)
+    mixed = snapshots.monthly_snapshots(shop)
+    assert re.search(shuffled_tallies, executed_plan(mixed))
+    assert_same_rows(mixed, ordinary)
+
+
 def test_outcomes_skip_the_orders_before_the_log(spark, messy_dir, messy_tables):
     first = min(entry["logged_at"] for entry in messy_tables["serving_log"])
     plan = formatted_plan(evaluation.prediction_outcomes(spark, messy_dir))
