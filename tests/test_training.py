@@ -12,10 +12,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from lapsewatch.config import COMPACT_FEATURES, CUSTOMER, FEATURES, FULL_BOOSTING, RFM_FEATURES
+from lapsewatch.config import COMPACT_FEATURES, CUSTOMER, FEATURES, FULL_BOOSTING, RFM_FEATURES, FeatureSet
 from lapsewatch.models import selection
 from lapsewatch.models.churn_model import ChurnModel
-from lapsewatch.models.classifiers import boosted_trees
+from lapsewatch.models.classifiers import boosted_trees, training_input
+from lapsewatch.models.preparation import FeaturePreparer
 from lapsewatch.plans import explanation, scoring, training
 from lapsewatch.plans.sql import statement
 from lapsewatch.sources.csv_files import write_csv
@@ -148,3 +149,14 @@ def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
         fitted = ChurnModel.fit(rows.repartition(cores), RFM_FEATURES, boosted_trees(replace(STUMPS, depth=3)))
         trees.append(fitted.classifier.toDebugString.splitlines()[1:])
     assert trees[0] == trees[1]
+
+
+def test_many_categories_cut_the_training_rows_into_smaller_tasks(spark):
+    columns = [f"string(id) AS {CUSTOMER}", "id % 2 AS x", "string(id % 10000) AS kind", "int(id % 2) AS is_churn"]
+    rows = spark.range(40_000).selectExpr(*columns)
+    prepared = FeaturePreparer(FeatureSet(("x",), ("kind",))).fit(rows).transform(rows)
+    tasks = training_input(prepared).selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [n for _, n in tasks.collect()]
+    assert sum(sizes) == 40_000
+    # Tree fitting keeps four bytes for every row and category.
+    assert max(sizes) * 10_000 * 4 <= 128 << 20
