@@ -11,14 +11,16 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import Classifier
 
 from lapsewatch.config import COMPACT_FEATURES, CUSTOMER, FEATURES, FULL_BOOSTING, RFM_FEATURES, FeatureSet
-from lapsewatch.models import selection
+from lapsewatch.models import classifiers, selection
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.classifiers import boosted_trees, training_input
 from lapsewatch.models.preparation import FeaturePreparer
 from lapsewatch.plans import explanation, scoring, training
 from lapsewatch.plans.sql import statement
+from lapsewatch.session import cache_memory
 from lapsewatch.sources.csv_files import write_csv
 from lapsewatch.sources.tables import read_shop
 from tests import by_hand, made_up
@@ -160,3 +162,32 @@ def test_many_categories_cut_the_training_rows_into_smaller_tasks(spark):
     assert sum(sizes) == 40_000
     # Tree fitting keeps four bytes for every row and category.
     assert max(sizes) * 10_000 * 4 <= 128 << 20
+
+
+@pytest.fixture
+def running_fits(monkeypatch) -> list[int]:
+    """How many classifiers were being fitted whenever one more had started."""
+    running, counts, fit = [], [], Classifier.fit
+
+    def counted(classifier, rows):
+        running.append(classifier)
+        counts.append(len(running))
+        fitted = fit(classifier, rows)
+        running.remove(classifier)
+        return fitted
+
+    monkeypatch.setattr(Classifier, "fit", counted)
+    return counts
+
+
+def test_folds_take_turns_when_memory_is_short_and_keep_their_areas(spark, run_dir, running_fits, monkeypatch):
+    train = spark.read.parquet(f"{run_dir}/split")
+    assert 0 < cache_memory(spark) < spark._jvm.Runtime.getRuntime().maxMemory()
+    side_by_side, _ = selection.cross_validate(train, [STUMPS], folds=3)
+    assert max(running_fits) > 1
+
+    running_fits.clear()
+    monkeypatch.setattr(classifiers, "cache_memory", lambda _: 1_000)
+    in_turn, _ = selection.cross_validate(train, [STUMPS], folds=3)
+    assert running_fits == [1, 1, 1]
+    assert in_turn.collect() == side_by_side.collect()
