@@ -191,3 +191,13 @@ def test_folds_take_turns_when_memory_is_short_and_keep_their_areas(spark, run_d
     in_turn, _ = selection.cross_validate(train, [STUMPS], folds=3)
     assert running_fits == [1, 1, 1]
     assert in_turn.collect() == side_by_side.collect()
+
+
+def test_compared_trees_share_their_rows_and_take_turns_when_memory_is_short(spark, run_dir, running_fits, monkeypatch):
+    split, arranged = spark.read.parquet(f"{run_dir}/split"), []
+    monkeypatch.setattr(classifiers, "training_input", lambda rows: arranged.append(rows) or training_input(rows))
+    monkeypatch.setattr(classifiers, "cache_memory", lambda _: 1_000)
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    scores = selection.contender_scores(train, test, FEW_TREES).where("model = 'boosted_trees'").drop("model")
+    assert (len(arranged), running_fits) == (2, [1, 1, 1, 1])
+    assert_same_rows(scores, spark.read.parquet(f"{run_dir}/scores").where("split = 'test'").select(*scores.columns))
