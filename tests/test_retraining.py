@@ -5,10 +5,13 @@ from __future__ import annotations
 import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
+from threading import Barrier
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from lapsewatch.config import CUSTOMER, RFM_FEATURES
+from lapsewatch.models import classifiers
 from lapsewatch.models.registry import ModelRegistry
 from lapsewatch.models.training import read_split
 from lapsewatch.plans import monitoring, outreach, scoring, training
@@ -65,6 +68,33 @@ def test_the_month_counts_from_the_last_training_and_needs_new_purchases(run, me
     assert run(entries(datetime(2025, 10, 12))) == versions
 
 
+def test_an_outdated_first_version_and_its_successor_are_fitted_together_if_memory_allows(
+    spark, messy_tables, run, registry, tmp_path, monkeypatch
+):
+    log, fit = entries(datetime(2025, 9, 5)), GBTClassifier.fit
+    together, in_turn = (ModelRegistry(spark, f"{tmp_path}/{name}") for name in ("together", "in_turn"))
+    assert run(log) == [[], ["month_elapsed"]]
+
+    def start(empty: ModelRegistry, before_fit) -> None:
+        def watched(classifier, rows):
+            before_fit()
+            return fit(classifier, rows)
+
+        monkeypatch.setattr(GBTClassifier, "fit", watched)
+        retrain(spark, messy_tables, tmp_path, empty.path, log)
+
+    def trees(stored: ModelRegistry) -> list[list[str]]:
+        return [stored.load(version).classifier.toDebugString.splitlines()[1:] for version in (1, 2)]
+
+    start(together, Barrier(2, timeout=60).wait)
+    serving = []
+    monkeypatch.setattr(classifiers, "cache_memory", lambda _: 1_000)
+    start(in_turn, lambda: serving.append(in_turn.in_service()))
+    assert serving == [None, 1]
+    assert together.events() == in_turn.events() == registry.events()
+    assert trees(together) == trees(in_turn) == trees(registry)
+
+
 def test_drift_fires_once_its_week_is_complete_and_has_enough_rows(run):
     log = drifted(MONDAY - timedelta(days=10), 12) + drifted(MONDAY - timedelta(days=7), 100)
     assert run(log) == [[]]
