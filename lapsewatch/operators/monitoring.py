@@ -7,15 +7,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.config import ALERT_DROP, BASELINE_METRICS, PREDICTED, RFM_FEATURES, SEVERE_DROP, WINDOWS
+from lapsewatch.config import (
+    ALERT_DROP,
+    BASELINE_METRICS,
+    LOGGED_FEATURES,
+    PREDICTED,
+    RFM_FEATURES,
+    SEVERE_DROP,
+    WINDOWS,
+    AlertLimits,
+)
 from lapsewatch.functions.numbers import or_false
 from lapsewatch.functions.times import days, week_of
-from lapsewatch.operators.drift import compare_numeric, drifted, numeric_baseline
+from lapsewatch.operators.drift import compare_categories, compare_numeric, drifted, numeric_baseline
+from lapsewatch.operators.encoding import category_counts
 from lapsewatch.operators.evaluation import METRICS, class_measures
-from lapsewatch.operators.frames import numeric_values, small_table
+from lapsewatch.operators.frames import aggregate, numeric_values, small_table, stack
 from lapsewatch.operators.quantiles import exact_quantiles
 from lapsewatch.operators.serving import distinct_entries
 from lapsewatch.sources.storage import materialize
@@ -82,6 +92,41 @@ def weekly_feature_watch(
     )
 
 
+def weekly_category_drift(
+    log: DataFrame, training: DataFrame, features: Sequence[str] = LOGGED_FEATURES.categorical
+) -> DataFrame:
+    """Per week and logged categorical feature with values, its drift from the training data."""
+    counts = category_counts(_logged_features(log, features), features, ["week"])
+    compared = compare_categories(category_counts(training, features), counts, ["week"])
+    return compared.select("week", "feature", "n", "psi", drifted(), "n_new_categories", "n_missing_categories")
+
+
+def weekly_alerts(
+    watch: DataFrame, categories: DataFrame, quality: DataFrame, training: DataFrame, limits: AlertLimits
+) -> DataFrame:
+    """One row per raised flag of the three weekly tables, with its ``value`` and the ``threshold`` it crossed."""
+
+    def raised(weeks: DataFrame, flag: str, alert: str, value: str, threshold: Column | float) -> DataFrame:
+        fields = {"alert": F.lit(alert), "subject": F.col("feature"), "value": F.col(value)}
+        fields["threshold"] = F.lit(threshold).cast("double")
+        return weeks.where(flag).select("week", *(column.alias(name) for name, column in fields.items()))
+
+    values = numeric_values(training, RFM_FEATURES.numerical)
+    usual = F.broadcast(aggregate(values, ["feature"], centre="avg(value)", spread="stddev_samp(value)"))
+    edge = F.col("centre") + F.sign(F.col("mean") - F.col("centre")) * limits.max_deviations * F.col("spread")
+    quality = quality.withColumn("feature", F.lit("predictions"))
+    return stack(
+        [
+            raised(watch, "drift_detected", "numerical_drift", "psi", limits.psi),
+            raised(watch.join(usual, "feature"), "mean_alert", "mean_shift", "mean", edge),
+            raised(categories, "drift_detected", "category_drift", "psi", limits.psi),
+            raised(quality, "low_precision", "low_precision", "precision", limits.min_precision),
+            raised(quality, "low_recall", "low_recall", "recall", limits.min_recall),
+            raised(quality, "rate_alert", "rate_alert", "rate_change", F.sign("rate_change") * limits.max_rate_change),
+        ]
+    )
+
+
 def retrain_decision(
     log: DataFrame,
     weekly_drift: DataFrame,

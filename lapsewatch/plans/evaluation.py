@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.config import CAMPAIGN, RFM_FEATURES, Campaign
 from lapsewatch.functions.times import month_of
 from lapsewatch.operators import evaluation, serving
+from lapsewatch.sources.storage import materialize
 from lapsewatch.sources.tables import read_shop, read_table
 
 RELEASE = ("model_version",)
@@ -62,6 +63,11 @@ def best_campaign_cutoff(spark: SparkSession, data_dir: str, campaign: Campaign
     return evaluation.best_cutoff(_ladder(spark, data_dir), RELEASE, campaign)
 
 
+def release_ab_test(spark: SparkSession, data_dir: str, campaign: Campaign = CAMPAIGN) -> DataFrame:
+    """Releases that served side by side: their quality, their profit and whether one is clearly more accurate."""
+    return evaluation.compare_releases(materialize(prediction_outcomes(spark, data_dir)), campaign)
+
+
 def _ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score_ladder(prediction_outcomes(spark, data_dir), RELEASE)
 

@@ -8,9 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.config import ALERT_DROP, BASELINE_METRICS, FEATURES, PSI_DRIFT, RFM_FEATURES, SCORING_DATE, FeatureSet
+from lapsewatch.config import (
+    ALERT_DROP,
+    ALERT_LIMITS,
+    BASELINE_METRICS,
+    FEATURES,
+    LOGGED_FEATURES,
+    PSI_DRIFT,
+    RFM_FEATURES,
+    SCORING_DATE,
+    AlertLimits,
+    FeatureSet,
+)
 from lapsewatch.models.training import read_split
-from lapsewatch.operators import drift, monitoring, serving
+from lapsewatch.operators import drift, evaluation, monitoring, serving
 from lapsewatch.operators.features import NULLABLE_FEATURES
 from lapsewatch.operators.imputation import impute_medians
 from lapsewatch.operators.snapshots import training_and_current
@@ -18,7 +29,7 @@ from lapsewatch.plans.evaluation import RELEASE, classification_metrics, predict
 from lapsewatch.plans.features import features_as_of
 from lapsewatch.plans.inputs import labelled_customers, shop_and_snapshot
 from lapsewatch.sources.json_files import append_new_lines
-from lapsewatch.sources.storage import frees_scratch, new_folder
+from lapsewatch.sources.storage import frees_scratch, materialize, new_folder, store_table, store_tables
 from lapsewatch.sources.tables import read_table
 
 
@@ -106,6 +117,39 @@ def prediction_summary_log(spark: SparkSession, data_dir: str, out_dir: str | No
     return append_new_lines(serving.batch_summaries(read_table(spark, data_dir, "serving_log")), log_dir, "batch_id")
 
 
+@frees_scratch
+def monitoring_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: AlertLimits = ALERT_LIMITS,
+    baseline: Mapping[str, float] = BASELINE_METRICS,
+    max_drop: float = ALERT_DROP,
+) -> DataFrame:
+    """Write the dashboard's tables and ``alerts``, replacing earlier ones; list each alert with its limit."""
+    out_dir = out_dir or new_folder(spark, "monitoring")
+    log = read_table(spark, data_dir, "serving_log")
+    training = labelled_customers(spark, data_dir, *RFM_FEATURES.names, *LOGGED_FEATURES.categorical)
+    outcomes = materialize(prediction_outcomes(spark, data_dir))
+    metrics = evaluation.classification_metrics(outcomes, RELEASE)
+    watch = monitoring.weekly_feature_watch(log, training, max_deviations=limits.max_deviations)
+    graded = {"drift_detected": drift.drifted(limits.psi)}
+    weekly = {
+        "weekly_feature_watch": watch.withColumns(graded),
+        "weekly_category_drift": monitoring.weekly_category_drift(log, training).withColumns(graded),
+        "weekly_quality_alerts": monitoring.weekly_quality_alerts(
+            outcomes, limits.min_precision, limits.min_recall, limits.max_rate_change
+        ),
+    }
+    others = {
+        "performance_alerts": monitoring.performance_alerts(metrics, RELEASE, baseline, max_drop),
+        "serving_rollup": serving.daily_rollup(log),
+    }
+    stored = store_tables(out_dir, weekly | others)
+    alerts = monitoring.weekly_alerts(*(stored[name] for name in weekly), training, limits)
+    return store_table(alerts, f"{out_dir}/alerts")
+
+
 def _compared_sides(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """The training features as they were built, and the current ones with their gaps filled."""
     training, current = training_and_current(*shop_and_snapshot(spark, data_dir), as_of)

@@ -7,20 +7,24 @@ from __future__ import annotations
 
 import hashlib
 from datetime import datetime
+from time import perf_counter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.config import AS_OF, CUSTOMER, LABEL, PROBABILITY, SCORING_DATE
 from lapsewatch.functions.times import at
 from lapsewatch.models.churn_model import ChurnModel
 from lapsewatch.models.forest import Forest
 from lapsewatch.models.registry import ModelRegistry
+from lapsewatch.models.training import read_split
 from lapsewatch.operators import requests, snapshots, uploads
 from lapsewatch.operators.features import customer_features
 from lapsewatch.operators.outreach import score_summary
-from lapsewatch.operators.serving import log_entries
+from lapsewatch.operators.serving import batch_summaries, log_entries
+from lapsewatch.operators.splits import TRAIN, rows_of
 from lapsewatch.sources.csv_files import read_csv, write_csv
-from lapsewatch.sources.json_files import read_request_files, write_responses
+from lapsewatch.sources.json_files import append_new_lines, read_request_files, write_responses
 from lapsewatch.sources.schemas import REQUIRED_TRANSACTION_FIELDS, TABLES, TRANSACTION
 from lapsewatch.sources.storage import exists, frees_scratch, materialize, new_folder, store_table, store_tables
 from lapsewatch.sources.tables import read_shop, read_table
@@ -50,6 +54,42 @@ def score_and_log(
     return read_table(spark, log_dir, "serving_log").where(f"batch_id = {batch_id}").select(TABLES["serving_log"].names)
 
 
+@frees_scratch
+def score_and_log_customers(
+    spark: SparkSession, data_dir: str, registry_dir: str, log_dir: str, batch_id: int, as_of: datetime = SCORING_DATE
+) -> DataFrame:
+    """Score and log a numbered batch with the version in service, once however often it runs; return the whole log.
+
+    Version 1 is logged as release ``1.0.0``, and each entry has the time that scoring its batch took.
+    The batch also gets a line in ``prediction_summaries``.
+    """
+    registry = ModelRegistry(spark, registry_dir)
+    version = registry.in_service()
+    model = registry.load(version)
+    batch_dir = f"{log_dir}/serving_log.parquet/batch_id={batch_id}"
+    if not exists(spark, f"{batch_dir}/_SUCCESS"):
+        customers = materialize(snapshots.scoring_features(read_shop(spark, data_dir), as_of, model.windows))
+        started = perf_counter()
+        entries = materialize(log_entries(model.score(customers), batch_id, f"{version}.0.0", as_of))
+        elapsed = F.lit(round(1000 * (perf_counter() - started))).cast("long")
+        store_table(entries.withColumn("inference_time_ms", elapsed).drop("batch_id"), batch_dir)
+    log = read_table(spark, log_dir, "serving_log")
+    summary = batch_summaries(log.where(F.col("batch_id") == batch_id))
+    append_new_lines(summary, f"{log_dir}/prediction_summaries", "batch_id")
+    return log.select("batch_id", CUSTOMER, "log_id", "logged_at", "model_version", PROBABILITY, "features.*")
+
+
+def score_in_service(
+    spark: SparkSession, data_dir: str, registry_dir: str, as_of: datetime = SCORING_DATE
+) -> DataFrame:
+    """Score the active customers with the ``version`` in service, which was fitted on ``n_fitted`` rows."""
+    registry = ModelRegistry(spark, registry_dir)
+    version = registry.in_service()
+    scores = score_customers(spark, data_dir, registry.model_dir(version), as_of)
+    n_fitted = rows_of(read_split(spark, registry.run_dir(version)), TRAIN).count()
+    return scores.selectExpr(CUSTOMER, f"{version} AS version", f"{n_fitted}L AS n_fitted", PROBABILITY, LABEL)
+
+
 @frees_scratch
 def score_exported_model(spark: SparkSession, data_dir: str, as_of: datetime = SCORING_DATE) -> DataFrame:
     """Score the same customers with ``model_trees``, a boosted model that was fitted elsewhere."""
